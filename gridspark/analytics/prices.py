@@ -7,7 +7,7 @@ from gridspark.conventions import SPOT_LOOKBACK_DAYS
 from gridspark.functions.dates import month_of
 from gridspark.functions.numbers import comparable_price, steady_mean
 from gridspark.operators.joins import join_lookup
-from gridspark.plans.plants import Directory, enrich
+from gridspark.plans.plants import Directory
 from gridspark.plans.spot import HOUR_KEY
 from gridspark.storage.scratch import materialize
 
@@ -40,7 +40,7 @@ def offer_spread(offers: DataFrame, spot_price: DataFrame, directory: Directory)
         F.count("*").alias("offers"), F.expr("count_if(price <= spot) AS in_merit"), F.expr("sum(price - spot) AS spread")
     )
     figures = ("sum(offers) AS offers", "sum(in_merit) AS in_merit", "sum(spread) / sum(offers) AS avg_spread")
-    return enrich(plant_months, directory).groupBy("month", "operator").agg(*map(F.expr, figures))
+    return directory.enrich(plant_months).groupBy("month", "operator").agg(*map(F.expr, figures))
 
 
 def marginal_offers(spot_price: DataFrame, offer_days: DataFrame) -> DataFrame:

@@ -3,6 +3,8 @@
 Each runs its job from start to finish in a scratch warehouse, and returns what the job stored.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -148,7 +150,7 @@ def generation_operator_reassignment(spark: SparkSession, folder: str) -> DataFr
     snapshot = fetches.fetched_plants(market.raw("feed_replies"), allow_empty=True)
     plants = merges.compare_plants(market.plants, snapshot.rows).select(*market.plants.columns)
     warehouse = Warehouse.scratch(spark, generation=market.generation)
-    return merges.reassign_operators(market.directory._replace(plants=plants), warehouse)
+    return merges.reassign_operators(replace(market.directory, plants=plants), warehouse)
 
 
 def spot_history_backfill(spark: SparkSession, folder: str) -> DataFrame:

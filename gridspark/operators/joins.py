@@ -11,6 +11,16 @@ BROADCAST_BYTES = 64 << 20
 ROWS_PER_TASK = 4_000_000
 
 
+def measured(df: DataFrame) -> DataFrame:
+    """Have adaptive execution see the real size of a computed join side.
+
+    Spark's estimate for the result of a join or an aggregate is far too high, and it cannot split
+    a skewed join against one. Ending the side in a shuffle of its own gives it the true size in
+    time to broadcast the side if it is small, and to split hot keys if it is not.
+    """
+    return df.hint("rebalance", df.columns[0])
+
+
 def join_lookup(
     rows: DataFrame,
     lookup: DataFrame,

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridspark.conventions import HOUR_COLUMNS
+from gridspark.operators.ordering import sort
 
 MAX_DATE_COLUMNS = 3660
 
@@ -21,17 +22,20 @@ def pivot_hours(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     return df.groupBy(*keys).pivot("hour", list(range(24))).avg(value).toDF(*keys, *HOUR_COLUMNS)
 
 
-def pivot_dates(cells: DataFrame, keys: Sequence[str], value: str, dates: Sequence[date] | None = None) -> DataFrame:
+def pivot_dates(
+    cells: DataFrame, keys: Sequence[str], value: str, dates: Sequence[date] | None = None, order_by: Sequence[str] = ()
+) -> DataFrame:
     """Spread one row per key and ``date`` over one column per date, labelled ``yyyy-MM-dd``, ascending.
 
-    Without ``dates`` the columns are the dates present, which takes a job to find.
+    Without ``dates`` the columns are the dates present, which takes a job to find. Rows are in
+    the order of their keys, unless ``order_by`` gives another.
     """
+    cells = cells.where("date IS NOT NULL")
     if dates is None:
-        dates = [row.date for row in cells.select("date").dropna().distinct().take(MAX_DATE_COLUMNS + 1)]
+        dates = [row.date for row in cells.select("date").distinct().take(MAX_DATE_COLUMNS + 1)]
     if len(dates) > MAX_DATE_COLUMNS:
         raise ValueError(f"a matrix has at most {MAX_DATE_COLUMNS} dates; narrow the range or keep the long form")
-    if not dates:
-        return cells.select(*keys).distinct()
-    labels = [day.isoformat() for day in sorted(dates)]
-    labelled = cells.withColumn("date", F.col("date").cast("string"))
-    return labelled.groupBy(*keys).pivot("date", labels).agg(F.max(value))
+    # A map per row is shuffled and sorted far more cheaply than hundreds of columns.
+    rows = cells.groupBy(*keys).agg(F.map_from_entries(F.collect_list(F.struct("date", value))).alias("_cells"))
+    columns = (f"try_element_at(_cells, DATE '{day}') AS `{day}`" for day in sorted(dates))
+    return sort(rows, order_by or keys).selectExpr(*keys, *columns)

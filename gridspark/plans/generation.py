@@ -8,7 +8,7 @@ from gridspark.conventions import GENERATION_MEASURES, PLANT_DAY
 from gridspark.functions.numbers import total
 from gridspark.functions.parsing import parse_number
 from gridspark.operators.filters import keep_times
-from gridspark.plans.plants import Directory, enrich, label_unmatched
+from gridspark.plans.plants import Directory, label_unmatched
 
 
 def readings(feed: DataFrame, *carry: str) -> DataFrame:
@@ -30,7 +30,7 @@ def daily_sums(rows: DataFrame, *extras: Column) -> DataFrame:
 
 def generation_table(days: DataFrame, directory: Directory) -> DataFrame:
     """Daily sums with plant details and operator."""
-    return label_unmatched(enrich(days, directory)).select(*schemas.GENERATION.names)
+    return label_unmatched(directory.enrich(days)).select(*schemas.GENERATION.names)
 
 
 def build_generation(feed: DataFrame, directory: Directory) -> DataFrame:

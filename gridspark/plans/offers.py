@@ -10,7 +10,7 @@ from gridspark.conventions import PLANT_DAY
 from gridspark.functions.numbers import steady_mean
 from gridspark.functions.parsing import parse_date, parse_number
 from gridspark.operators.filters import keep_numbers, keep_times
-from gridspark.plans.plants import Directory, enrich
+from gridspark.plans.plants import Directory
 
 
 def _attributable(feed: DataFrame) -> DataFrame:
@@ -40,7 +40,7 @@ def daily_means(rows: DataFrame, value: str = "price") -> DataFrame:
 
 def offer_table(days: DataFrame, directory: Directory) -> DataFrame:
     """Daily means with plant details and operator; what is unknown stays null."""
-    return enrich(days, directory).select(*schemas.OFFER_PRICE.names)
+    return directory.enrich(days).select(*schemas.OFFER_PRICE.names)
 
 
 def build_offer_price(feed: DataFrame, directory: Directory) -> DataFrame:

@@ -6,6 +6,8 @@ Spark does so when their measured size allows, and shuffles otherwise.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -16,9 +18,50 @@ from gridspark.conventions import NO_OPERATOR
 from gridspark.functions.names import name_key, strip
 from gridspark.functions.parsing import parse_date
 from gridspark.operators.dedup import keep_first
+from gridspark.operators.joins import measured
+from gridspark.storage.scratch import materialize
 
 
-class Directory(NamedTuple):
+class Lookups(NamedTuple):
+    """A ``Directory`` worked out per plant code, so that names are matched once per plant and never per fact."""
+
+    by_name: DataFrame
+    by_code: DataFrame
+    # A registry row without a name takes in every plant without one, unknown codes included. The
+    # operator map has one row per key, so this is one row at most.
+    by_default: DataFrame
+
+    def pinned(self) -> "Lookups":
+        """Computed once and for all, for a job that enriches batch after batch."""
+        return Lookups(*map(materialize, self))
+
+    def enrich(self, facts: DataFrame) -> DataFrame:
+        """Add the plant's details, its ``match_key``, its ``operator`` and the rule that decided, ``matched_by``.
+
+        An override by code beats a match by name. No row is added or lost. Aggregate facts to
+        plant-days first: that bounds the rows of any one plant, so no join here can be skewed.
+        """
+        matched = (
+            attach_plant(facts, measured(self.by_name))
+            .join(self.by_code, "plant_code", "left")
+            .join(F.broadcast(self.by_default), F.expr("match_key <=> no_key"), "left")
+        )
+        return matched.selectExpr(
+            *facts.columns,
+            "unit_name",
+            "gen_type",
+            "commissioned_on",
+            "match_key",
+            "coalesce(by_code, by_name, by_default) AS operator",
+            """CASE WHEN by_code IS NOT NULL THEN 'override'
+                    WHEN coalesce(by_name, by_default) IS NULL THEN 'none'
+                    WHEN aliased THEN 'alias'
+                    ELSE 'name' END AS matched_by""",
+        )
+
+
+@dataclass(frozen=True)
+class Directory:
     """All that it takes to resolve a plant code: two clean tables and the two hand-kept rule tables."""
 
     plants: DataFrame
@@ -26,6 +69,19 @@ class Directory(NamedTuple):
     aliases: DataFrame
     overrides: DataFrame
 
+    @cached_property
+    def lookups(self) -> Lookups:
+        operators = self.operator_map.selectExpr("name_key AS match_key", "operator AS by_name")
+        return Lookups(
+            by_name=with_match_key(self.plants, self.aliases).join(measured(operators), "match_key", "left"),
+            by_code=self.overrides.selectExpr("codigo_planta AS plant_code", "operador AS by_code"),
+            by_default=operators.where("match_key IS NULL").toDF("no_key", "by_default"),
+        )
+
+    def enrich(self, facts: DataFrame) -> DataFrame:
+        """See ``Lookups.enrich``."""
+        return self.lookups.enrich(facts)
+
 
 def build_plants(master: DataFrame, order_by: Sequence[str] = ("seq",)) -> DataFrame:
     """One row per plant code, taken from the first of its units."""
@@ -62,10 +118,10 @@ def build_operator_map(registry: DataFrame, order_by: Sequence[str] = ("seq",))
 
 
 def with_match_key(plants: DataFrame, aliases: DataFrame) -> DataFrame:
-    """Add the ``match_key`` to look a plant up by: its ``own_key``, or that key's alias. Aliases do not chain."""
+    """Add the ``match_key`` to look a plant up by, and whether it was ``aliased``. Aliases do not chain."""
     keyed = plants.withColumn("own_key", name_key("unit_name"))
     aliased = keyed.join(aliases.selectExpr("from_key AS own_key", "to_key"), "own_key", "left")
-    return aliased.selectExpr(*plants.columns, "own_key", "coalesce(to_key, own_key) AS match_key")
+    return aliased.selectExpr(*plants.columns, "coalesce(to_key, own_key) AS match_key", "to_key != own_key AS aliased")
 
 
 def attach_plant(facts: DataFrame, plants: DataFrame) -> DataFrame:
@@ -73,44 +129,12 @@ def attach_plant(facts: DataFrame, plants: DataFrame) -> DataFrame:
     return facts.join(plants, "plant_code", "left")
 
 
-def enrich(facts: DataFrame, directory: Directory) -> DataFrame:
-    """Add the plant's details, its ``match_key``, its ``operator`` and the rule that decided, ``matched_by``.
-
-    An override by code beats a match by name. No row is added or lost. Aggregate facts to
-    plant-days first: that bounds the rows of any one plant, so no join here can be skewed.
-    """
-    operators = directory.operator_map.selectExpr("name_key AS match_key", "operator AS by_name")
-    known = with_match_key(directory.plants, directory.aliases).join(operators, "match_key", "left")
-    overrides = directory.overrides.selectExpr("codigo_planta AS plant_code", "operador AS by_code")
-    # A registry row without a name takes in every plant without one, unknown codes included. The
-    # map has one row per key, so this is one row at most.
-    nameless = F.broadcast(operators.where("match_key IS NULL").toDF("no_key", "by_default"))
-
-    matched = (
-        attach_plant(facts, known)
-        .join(overrides, "plant_code", "left")
-        .join(nameless, F.expr("match_key <=> no_key"), "left")
-    )
-    return matched.selectExpr(
-        *facts.columns,
-        "unit_name",
-        "gen_type",
-        "commissioned_on",
-        "match_key",
-        "coalesce(by_code, by_name, by_default) AS operator",
-        """CASE WHEN by_code IS NOT NULL THEN 'override'
-                WHEN coalesce(by_name, by_default) IS NULL THEN 'none'
-                WHEN match_key != own_key THEN 'alias'
-                ELSE 'name' END AS matched_by""",
-    )
-
-
 def resolve_codes(directory: Directory, *feeds: DataFrame) -> DataFrame:
     """How each code of the plant table, and of any raw feeds, is resolved."""
     codes = directory.plants.select("plant_code")
     for feed in feeds:
         codes = codes.union(feed.select("codigo_planta"))
-    return enrich(codes.where("plant_code IS NOT NULL").distinct(), directory)
+    return directory.enrich(codes.where("plant_code IS NOT NULL").distinct())
 
 
 def label_unmatched(facts: DataFrame) -> DataFrame:

@@ -55,8 +55,7 @@ def plant_matrix(daily: DataFrame) -> DataFrame:
 def wide(cells: DataFrame, dates: Sequence[date] | None = None) -> DataFrame:
     """Lay a matrix out with one column per date, its rows by ``rank`` if it has one and else by name."""
     labels = [name for name in cells.columns if name not in ("date", "offer_price")]
-    matrix = pivot_dates(cells, labels, "offer_price", dates)
-    return sort(matrix, ["rank"] if "rank" in labels else labels).drop("rank")
+    return pivot_dates(cells, labels, "offer_price", dates, order_by=["rank"] if "rank" in labels else []).drop("rank")
 
 
 def top_operators(daily: DataFrame, k: int = RANKING_LENGTH, by: Sequence[str] = ()) -> DataFrame:

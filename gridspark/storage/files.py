@@ -41,8 +41,3 @@ def publish_json(spark: SparkSession, path: str, value: Any) -> None:
         stream.close()
     if system.exists(location) or not system.rename(draft, location):
         raise FileExistsError(path)
-
-
-def set_modified(spark: SparkSession, path: str, seconds: float) -> None:
-    system, location = _locate(spark, path)
-    system.setTimes(location, int(seconds * 1000), -1)

@@ -8,7 +8,7 @@ from gridspark.conventions import GENERATION_MEASURES
 from gridspark.functions.numbers import total
 from gridspark.operators.joins import upsert
 from gridspark.plans.generation import daily_sums, readings, with_deviation
-from gridspark.plans.plants import Directory, enrich, label_unmatched
+from gridspark.plans.plants import Directory, label_unmatched
 from gridspark.schemas import DATE, DOUBLE, LONG, TEXT, TIME, struct
 from gridspark.storage.scratch import cached
 from gridspark.storage.tables import BY_MONTH, Layout, Mark
@@ -28,14 +28,14 @@ WORKLIST = Layout(
 
 def operator_deviation(feed: DataFrame, directory: Directory, warehouse: Warehouse) -> StreamJob:
     """Keep each operator's daily actual, scheduled and deviating energy current."""
-    table = warehouse.table("operator_deviation", OPERATOR_DAYS)
+    table, lookups = warehouse.table("operator_deviation", OPERATOR_DAYS), directory.lookups.pinned()
 
     def per_operator(rows: DataFrame) -> DataFrame:
         sums = (F.sum(name).alias(name) for name in ("readings", "gen_actual", "gen_scheduled"))
         return with_deviation(rows.groupBy("date", "operator").agg(*sums))
 
     def apply_batch(rows: DataFrame, mark: Mark) -> None:
-        plant_days = label_unmatched(enrich(daily_sums(rows, F.count("*").alias("readings")), directory))
+        plant_days = label_unmatched(lookups.enrich(daily_sums(rows, F.count("*").alias("readings"))))
         table.merge(per_operator(plant_days), lambda stored, new: per_operator(stored.union(new)), mark)
 
     return StreamJob(readings(feed), apply_batch, table)
@@ -59,8 +59,11 @@ def distinct_readings(feed: DataFrame, warehouse: Warehouse) -> StreamJob:
 
 
 def unmatched_plants(feed: DataFrame, directory: Directory, warehouse: Warehouse) -> StreamJob:
-    """Keep a worklist of the plant codes that report generation but have no operator."""
-    table = warehouse.table("unmatched_plants", WORKLIST)
+    """Keep a worklist of the plant codes that report generation but have no operator.
+
+    The whole list is resolved with every batch, so a restart with better rules clears the plants they fix.
+    """
+    table, lookups = warehouse.table("unmatched_plants", WORKLIST), directory.lookups.pinned()
     plants = (
         readings(feed, "received_at")
         .groupBy("plant_code")
@@ -73,6 +76,7 @@ def unmatched_plants(feed: DataFrame, directory: Directory, warehouse: Warehouse
     )
 
     def combine(stored: DataFrame, changed: DataFrame) -> DataFrame:
-        return upsert(stored, enrich(changed, directory), ["plant_code"]).where(lacks_operator(stored))
+        listed = lookups.enrich(upsert(stored.select(*changed.columns), changed, ["plant_code"]))
+        return listed.where(lacks_operator(listed))
 
     return StreamJob(plants, lambda changed, _: table.merge(changed, combine), table)

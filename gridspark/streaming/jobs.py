@@ -1,8 +1,8 @@
 """Starting streaming jobs, and feeding them from a landing folder or from an archived table."""
 
-import time
 from collections.abc import Callable
 from dataclasses import dataclass
+from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -51,14 +51,12 @@ def replay(market: Market, name: str, batches: int = REPLAY_BATCHES) -> DataFram
     """An archived raw table as a stream of about ``batches`` micro-batches, to bring a new job up to date.
 
     A file stream cannot split a file. A table with enough files is streamed where it lies; any
-    other is first cut up in order of arrival.
+    other is first copied into smaller ones.
     """
     spark, archive, folder = market.spark, market.raw(name), market.path(name)
     count = len(archive.inputFiles())
     if count < batches:
-        folder, count = scratch_folder(spark, "landing"), batches
-        arrival = "received_at" if "received_at" in archive.columns else "reply_id"
-        archive.repartitionByRange(count, arrival).write.parquet(folder)
-        for age, file in enumerate(reversed(files.list_names(spark, folder))):
-            files.set_modified(spark, f"{folder}/{file}", time.time() - age)
-    return read_landing(spark, folder, name, -(-count // batches))
+        folder = scratch_folder(spark, "landing")
+        archive.write.option("maxRecordsPerFile", ceil(archive.count() / batches)).parquet(folder)
+        count = len(files.list_names(spark, folder))
+    return read_landing(spark, folder, name, max(round(count / batches), 1))
