@@ -2,14 +2,17 @@
 
 from collections.abc import Mapping
 from datetime import date
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridspark.conventions import PLANT_DAY
 from gridspark.functions.dates import month_of
 from gridspark.functions.numbers import total
-from gridspark.functions.parsing import parse_date, parse_number
+from gridspark.functions.parsing import is_malformed_time, parse_date, parse_number
+from gridspark.operators.reshape import union_all
+from gridspark.operators.runs import gaps
+from gridspark.plans.plants import attach_plant
 from gridspark.sources.remote import HISTORY_STARTS, month_windows
 
 # Each feed's key, time and main value.
@@ -34,7 +37,7 @@ def quality_profile(feeds: Mapping[str, DataFrame]) -> DataFrame:
             "received_at",
         )
 
-    rows = reduce(lambda above, below: above.union(below), map(inspected, feeds))
+    rows = union_all(map(inspected, feeds))
     figures = (
         "count(*) AS row_count",
         "count_if(key IS NULL) AS null_keys",
@@ -48,6 +51,35 @@ def quality_profile(feeds: Mapping[str, DataFrame]) -> DataFrame:
     return rows.groupBy("feed", month_of()).agg(*map(F.expr, figures))
 
 
+def malformed_times(feeds: Mapping[str, DataFrame]) -> DataFrame:
+    """Every feed row that the loads leave out for a malformed time, as it was delivered."""
+
+    def malformed(name: str) -> DataFrame:
+        rows = feeds[name].select(F.lit(name), *_FEED_COLUMNS[name], "received_at")
+        return rows.toDF("feed", "series", "time_text", "value_text", "received_at").where(is_malformed_time("time_text"))
+
+    return union_all(map(malformed, feeds))
+
+
+def reporting_gaps(readings: DataFrame) -> DataFrame:
+    """Each plant's runs of days without any generation reading, between its first day and its last.
+
+    Daily totals are short by these plants on these days, which no report shows.
+    """
+    silences = gaps(readings.select(*PLANT_DAY).distinct(), ["plant_code"], F.unix_date("date"))
+    return silences.selectExpr(
+        "plant_code", "date_from_unix_date(first) AS start_date", "date_from_unix_date(last) AS end_date", "length AS days"
+    )
+
+
+def output_before_commissioning(readings: DataFrame, plants: DataFrame) -> DataFrame:
+    """Plants that report output before their commissioning date: trial runs, or a wrong date in the master."""
+    early = attach_plant(readings.where("gen_actual > 0"), plants).where("date < commissioned_on")
+    return early.groupBy("plant_code", "unit_name", "commissioned_on").agg(
+        F.min("date").alias("first_date"), F.count_distinct("date").alias("days"), F.sum("gen_actual").alias("gen_actual")
+    )
+
+
 def repeated_deliveries(readings: DataFrame) -> DataFrame:
     """Per plant and month with repeats: how many generation readings are surplus copies, and the energy they add."""
     copies = readings.groupBy(*readings.columns).count()

@@ -1,12 +1,17 @@
 """Audits of the match between plants and operators."""
 
+from collections.abc import Mapping
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridspark.conventions import NO_OPERATOR
+from gridspark.functions.names import strip
 from gridspark.operators.components import connected_components
 from gridspark.operators.joins import join_lookup
 from gridspark.operators.ordering import top_k
+from gridspark.operators.reshape import union_all
 from gridspark.operators.similarity import near_matches
 from gridspark.plans.plants import Directory, registry_entries, resolve_codes, unit_names, with_match_key
 from gridspark.storage.scratch import materialize
@@ -44,6 +49,41 @@ def key_collisions(registry: DataFrame, plants: DataFrame, aliases: DataFrame) -
     return keys.where("operators > 1").join(affected, "name_key", "left").fillna(0, "plants")
 
 
+def rule_usage(directory: Directory, *feeds: DataFrame) -> DataFrame:
+    """For each hand-kept alias and override: the ``plants`` it applies to, and how many of them it ``decides``.
+
+    A rule decides a plant if the plant would have another operator without it. A rule that decides
+    nothing can be retired.
+    """
+    codes = materialize(resolve_codes(directory, *feeds).select("plant_code", "operator"))
+    by_own_name = replace(directory, aliases=directory.aliases.limit(0)).enrich(codes.select("plant_code"))
+    by_name = replace(directory, overrides=directory.overrides.limit(0)).enrich(codes.select("plant_code"))
+
+    def usage(kind: str, rules: DataFrame, without: DataFrame, subject: str) -> DataFrame:
+        otherwise = without.selectExpr("plant_code", f"{subject} AS applies_to", "operator AS otherwise")
+        effects = otherwise.join(codes, "plant_code").groupBy("applies_to")
+        counts = effects.agg(F.count("*").alias("plants"), F.expr("count_if(NOT operator <=> otherwise) AS decides"))
+        listed = rules.toDF("applies_to", "gives").join(counts, "applies_to", "left")
+        return listed.select(F.lit(kind).alias("rule"), "*").fillna(0)
+
+    aliases = usage("alias", directory.aliases.select("from_key", "to_key"), by_own_name, "match_key")
+    return aliases.union(usage("override", directory.overrides.select("codigo_planta", "operador"), by_name, "plant_code"))
+
+
+def code_variants(plants: DataFrame, feeds: Mapping[str, DataFrame]) -> DataFrame:
+    """Feed codes that the master lacks only because of case or padding, with the ``master_code`` they seem to mean.
+
+    Codes are compared exactly everywhere else, so these rows count as plants of their own. If
+    several master codes fit, the lowest is named.
+    """
+    folded = F.upper(strip("plant_code"))
+    sent = union_all(feed.select(F.lit(name).alias("feed"), "codigo_planta") for name, feed in feeds.items())
+    codes = sent.groupBy("feed", F.col("codigo_planta").alias("plant_code")).agg(F.count("*").alias("row_count"))
+    meant = plants.groupBy(folded.alias("folded")).agg(F.min("plant_code").alias("master_code"))
+    unknown = codes.join(plants, "plant_code", "left_anti").withColumn("folded", folded)
+    return unknown.join(meant, "folded").select("feed", "plant_code", "master_code", "row_count")
+
+
 def name_suggestions(directory: Directory, k: int = SUGGESTIONS) -> DataFrame:
     """For each plant without operator, the ``k`` nearest registry keys within two edits: candidates for an alias."""
     unmatched = materialize(

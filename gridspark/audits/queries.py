@@ -21,6 +21,18 @@ def name_key_collisions(spark: SparkSession, folder: str) -> DataFrame:
     return matching.key_collisions(market.raw("plant_registry"), market.plants, market.raw("name_aliases"))
 
 
+def matching_rule_usage(spark: SparkSession, folder: str) -> DataFrame:
+    """How many plants each hand-kept alias and override applies to, and for how many it changes the operator."""
+    market = Market(spark, folder)
+    return matching.rule_usage(market.directory, market.raw("offer_feed"), market.raw("generation_feed"))
+
+
+def plant_code_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Feed codes that differ from a master code only in case or padding, and how many rows carry them."""
+    market = Market(spark, folder)
+    return matching.code_variants(market.plants, {name: market.raw(f"{name}_feed") for name in ("offer", "generation")})
+
+
 def unmatched_name_suggestions(spark: SparkSession, folder: str) -> DataFrame:
     """Registry names that are spelt almost like a plant without operator."""
     return matching.name_suggestions(Market(spark, folder).directory)
@@ -37,6 +49,23 @@ def feed_quality_profile(spark: SparkSession, folder: str) -> DataFrame:
     return feeds.quality_profile({name: market.raw(f"{name}_feed") for name in TIME_SERIES})
 
 
+def malformed_time_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows of the three feeds that no load can use because their time is malformed."""
+    market = Market(spark, folder)
+    return feeds.malformed_times({name: market.raw(f"{name}_feed") for name in TIME_SERIES})
+
+
+def plant_reporting_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """The days on which a plant sent no generation reading at all, as runs."""
+    return feeds.reporting_gaps(Market(spark, folder).generation_readings)
+
+
+def generation_before_commissioning(spark: SparkSession, folder: str) -> DataFrame:
+    """The plants that report output before the master says they were commissioned, and how much."""
+    market = Market(spark, folder)
+    return feeds.output_before_commissioning(market.generation_readings, market.plants)
+
+
 def repeated_delivery_audit(spark: SparkSession, folder: str) -> DataFrame:
     """How much repeated deliveries inflate each plant's monthly generation."""
     return feeds.repeated_deliveries(Market(spark, folder).generation_readings)

@@ -6,6 +6,11 @@ from gridspark.sources.sql import FEED_REQUEST_OUTCOMES
 
 _MASTER_PLANTS = clean.enriched(f"SELECT plant_code FROM ({clean.PLANTS}) WHERE plant_code IS NOT NULL")
 
+_FEED_ROWS = """
+SELECT 'spot' AS feed, codigo_variable AS code, fecha_hora AS moment, valor AS amount, received_at FROM spot_feed
+UNION ALL SELECT 'offer', codigo_planta, fecha_hora, valor, received_at FROM offer_feed
+UNION ALL SELECT 'generation', codigo_planta, fecha, generacion_real_estimada, received_at FROM generation_feed"""
+
 UNMATCHED_OFFER_PLANTS = f"""
 SELECT plant_code, unit_name, gen_type, count(*) AS plant_days
 FROM ({clean.OFFER_PRICE}) WHERE operator IS NULL GROUP BY ALL"""
@@ -17,6 +22,24 @@ FROM (SELECT {name_key("nombre")} AS name_key, count(*) AS registry_rows, count(
       FROM plant_registry WHERE nombre IS NOT NULL GROUP BY ALL) shared
 WHERE operators > 1"""
 
+MATCHING_RULE_USAGE = f"""
+WITH codes AS (SELECT *, {name_key("unit_name")} AS own_key FROM ({clean.PLANT_OPERATOR_MATCH})),
+     entries AS (SELECT name_key, operator AS otherwise FROM ({clean.OPERATOR_MAP}))
+SELECT 'alias' AS rule, from_key AS applies_to, to_key AS gives, count(plant_code) AS plants,
+       count(*) FILTER (matched_by != 'override' AND operator IS DISTINCT FROM otherwise) AS decides
+FROM name_aliases LEFT JOIN codes ON own_key = from_key LEFT JOIN entries ON name_key = from_key GROUP BY ALL
+UNION ALL
+SELECT 'override', codigo_planta, operador, count(plant_code),
+       count(plant_code) FILTER (operator IS DISTINCT FROM otherwise)
+FROM operator_overrides LEFT JOIN codes ON plant_code = codigo_planta
+LEFT JOIN entries ON name_key IS NOT DISTINCT FROM match_key GROUP BY ALL"""
+
+PLANT_CODE_VARIANTS = f"""
+SELECT feed, plant_code, min(codigo_planta) AS master_code, row_count
+FROM (SELECT feed, code AS plant_code, count(*) AS row_count FROM ({_FEED_ROWS}) WHERE feed != 'spot' GROUP BY ALL)
+JOIN plant_master ON upper({clean.stripped("codigo_planta")}) = upper({clean.stripped("plant_code")})
+GROUP BY ALL HAVING NOT bool_or(codigo_planta = plant_code)"""
+
 UNMATCHED_NAME_SUGGESTIONS = f"""
 SELECT plant_code, match_key,
        row_number() OVER (PARTITION BY plant_code ORDER BY levenshtein(match_key, name_key), name_key)::INT AS rank,
@@ -36,15 +59,26 @@ reach(plant_code, code) AS (
 SELECT plant_code, min(code) AS site_code, count(*) AS site_plants FROM reach GROUP BY plant_code"""
 
 FEED_QUALITY_PROFILE = f"""
-WITH raw(feed, code, moment, amount, received_at) AS (
-    SELECT 'spot', codigo_variable, fecha_hora, valor, received_at FROM spot_feed
-    UNION ALL SELECT 'offer', codigo_planta, fecha_hora, valor, received_at FROM offer_feed
-    UNION ALL SELECT 'generation', codigo_planta, fecha, generacion_real_estimada, received_at FROM generation_feed)
 SELECT feed, {MONTH} AS month, count(*) AS row_count, count(*) - count(code) AS null_keys,
        count(*) - count(amount) AS null_values, count(amount) - count({number("amount")}) AS junk_values,
        count(DISTINCT code) AS distinct_keys, min(date) AS first_date, max(date) AS last_date,
        max(received_at::DATE - date)::INT AS max_delay_days
-FROM (SELECT *, ({time("moment")})::DATE AS date FROM raw) GROUP BY ALL"""
+FROM (SELECT *, ({time("moment")})::DATE AS date FROM ({_FEED_ROWS})) GROUP BY ALL"""
+
+MALFORMED_TIME_ROWS = f"""
+SELECT feed, code AS series, moment AS time_text, amount AS value_text, received_at
+FROM ({_FEED_ROWS}) WHERE moment IS NOT NULL AND {time("moment")} IS NULL"""
+
+PLANT_REPORTING_GAPS = f"""
+SELECT plant_code, date + 1 AS start_date, lead(date) OVER plant - 1 AS end_date,
+       (lead(date) OVER plant - date - 1)::INT AS days
+FROM ({clean.GENERATION}) WINDOW plant AS (PARTITION BY plant_code ORDER BY date) QUALIFY days > 0"""
+
+GENERATION_BEFORE_COMMISSIONING = f"""
+SELECT plant_code, unit_name, commissioned_on, min(date) AS first_date, count(DISTINCT date) AS days,
+       sum(gen_actual) AS gen_actual
+FROM ({clean.GENERATION_READINGS}) JOIN ({clean.PLANTS}) USING (plant_code)
+WHERE date < commissioned_on AND gen_actual > 0 GROUP BY ALL"""
 
 REPEATED_DELIVERY_AUDIT = f"""
 SELECT plant_code, {MONTH} AS month, count(*) AS row_count, count(*) FILTER (nth > 1) AS surplus_rows,

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from gridspark.functions import ColumnOrName
+from gridspark.functions import ColumnOrName, as_column
 
 
 def position_in(value: ColumnOrName, order: Sequence[str]) -> Column:
@@ -17,4 +17,4 @@ def position_in(value: ColumnOrName, order: Sequence[str]) -> Column:
 def passes_list(value: ColumnOrName, allowed: ColumnOrName) -> Column:
     """Whether a value is in an array column. A null or empty array lets everything pass, nulls included."""
     unrestricted = F.coalesce(F.array_size(allowed), F.lit(0)) == 0
-    return unrestricted | F.arrays_overlap(allowed, F.array(value)).eqNullSafe(True)
+    return unrestricted | F.array_contains(allowed, as_column(value)).eqNullSafe(True)

@@ -14,7 +14,7 @@ from gridspark.conventions import PLANT_DAY
 from gridspark.functions.numbers import clamp
 from gridspark.operators.dedup import check_unique
 from gridspark.plans import offers, spot
-from gridspark.plans.plants import Directory, Lookups, label_unmatched
+from gridspark.plans.plants import Directory, label_unmatched
 from gridspark.schemas import DATE, DOUBLE, INT, LONG, TEXT
 from gridspark.storage.scratch import cached, materialize
 from gridspark.storage.tables import Mark, StoredTable
@@ -50,7 +50,7 @@ def upsert_spot(feed: DataFrame, batch: int, warehouse: Warehouse) -> StoredTabl
     return table
 
 
-def fold_offers(rows: DataFrame, increment: int, lookups: Lookups, table: StoredTable, mark: Mark) -> None:
+def fold_offers(rows: DataFrame, increment: int, directory: Directory, table: StoredTable, mark: Mark) -> None:
     """Add ``offers.offer_rows`` to a ``RUNNING_OFFERS`` table, unless ``mark`` says that they are in already."""
 
     def totals(parts: DataFrame) -> DataFrame:
@@ -62,7 +62,7 @@ def fold_offers(rows: DataFrame, increment: int, lookups: Lookups, table: Stored
     def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
         summed = totals(stored.select(*new.columns).union(new))
         mean = clamp(F.try_divide("price_sum", "readings"), "lowest", "highest")
-        return lookups.enrich(summed.withColumn("offer_price", mean))
+        return directory.enrich(summed.withColumn("offer_price", mean))
 
     singles = rows.selectExpr(
         *PLANT_DAY,
@@ -79,7 +79,7 @@ def add_offers(feed: DataFrame, increment: int, directory: Directory, warehouse:
     Returns the table, with a ``merge_action`` that tells what the increment did to each row.
     """
     table = warehouse.table("running_offers", RUNNING_OFFERS)
-    fold_offers(offers.offer_rows(feed), increment, directory.lookups, table, Mark(f"increment {increment}"))
+    fold_offers(offers.offer_rows(feed), increment, directory, table, Mark(f"increment {increment}"))
     action = f"CASE {increment} WHEN first_increment THEN 'inserted' WHEN last_increment THEN 'updated' ELSE 'kept' END"
     return table.read().selectExpr(*schemas.OFFER_PRICE.names, "readings", f"{action} AS merge_action")
 

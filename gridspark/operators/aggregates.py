@@ -5,10 +5,11 @@ A report has no line for "unknown", so rows with a null key are left out. Null v
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from gridspark.functions.numbers import steady_mean, total
+from gridspark.storage.scratch import materialize
 
 
 def _grouped(df: DataFrame, keys: Sequence[str]) -> GroupedData:
@@ -25,7 +26,19 @@ def sum_by(df: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFra
     return _grouped(df, keys).agg(*(total(value).alias(value) for value in values))
 
 
-def band(df: DataFrame, keys: Sequence[str], value: str, *extras) -> DataFrame:
+def at_grains(df: DataFrame, grains: Sequence[Sequence[str]], *aggregates: Column) -> list[DataFrame]:
+    """The same aggregates for each of several sets of keys, out of one pass over ``df``. Null keys are kept."""
+    keys = list(dict.fromkeys(key for grain in grains for key in grain))
+    cube = materialize(df.groupingSets(grains, *keys).agg(F.grouping_id().alias("_rolled_up"), *aggregates))
+
+    def only(grain: Sequence[str]) -> DataFrame:
+        rolled_up = int("".join("0" if key in grain else "1" for key in keys), 2)
+        return cube.where(F.col("_rolled_up") == rolled_up).drop("_rolled_up", *set(keys).difference(grain))
+
+    return [only(grain) for grain in grains]
+
+
+def band(df: DataFrame, keys: Sequence[str], value: str, *extras: Column) -> DataFrame:
     """``avg_<value>``, ``min_<value>`` and ``max_<value>`` per key, followed by any further aggregates."""
     return _grouped(df, keys).agg(
         steady_mean(value).alias(f"avg_{value}"),

@@ -11,14 +11,19 @@ BROADCAST_BYTES = 64 << 20
 ROWS_PER_TASK = 4_000_000
 
 
-def measured(df: DataFrame) -> DataFrame:
-    """Have adaptive execution see the real size of a computed join side.
+def fits_broadcast(df: DataFrame) -> bool:
+    """Whether Spark would broadcast ``df`` by itself, going by the size of the files behind it. Runs no job."""
+    limit = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
 
-    Spark's estimate for the result of a join or an aggregate is far too high, and it cannot split
-    a skewed join against one. Ending the side in a shuffle of its own gives it the true size in
-    time to broadcast the side if it is small, and to split hot keys if it is not.
+
+def lookup_side(df: DataFrame) -> DataFrame:
+    """Prepare a computed table to be the smaller side of a join.
+
+    Adaptive execution can neither measure the result of a join or an aggregate, nor split a hot key
+    against it, unless it ends in a shuffle. A side too large to broadcast outright is given one.
     """
-    return df.hint("rebalance", df.columns[0])
+    return df if fits_broadcast(df) else df.hint("rebalance")
 
 
 def join_lookup(

@@ -53,28 +53,25 @@ def running_totals(
     more than shuffle partitions. The cuts come from a sample, so they are fixed by materializing.
     """
     order = sort_columns(order_by)
-    slice_keys = [*by, "_slice"]
+    keys = [*by, "_slice"]
     sliced = materialize(df.repartitionByRange(*by, *order).withColumn("_slice", F.spark_partition_id()))
 
+    so_far = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    within = sliced.withColumns({name: F.sum(value).over(so_far) for name, value in totals.items()})
+
     group = Window.partitionBy(*by).orderBy("_slice")
     before = group.rowsBetween(Window.unboundedPreceding, -1)
     overall = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    offsets = (
-        sliced.groupBy(*slice_keys)
-        .agg(*(F.sum(value).alias(name) for name, value in totals.items()))
-        .select(
-            F.struct(*slice_keys).alias("_key"),
-            *(F.coalesce(F.sum(name).over(before), F.lit(0)).alias(name) for name in totals),
-            *(F.sum(name).over(overall).alias(f"{name}_overall") for name in totals),
-        )
+    slices = sliced.groupBy(*keys).agg(*(F.sum(value).alias(name) for name, value in totals.items()))
+    offsets = slices.select(
+        *(F.col(key).alias(f"{key}_again") for key in keys),
+        *(F.sum(name).over(before).alias(f"{name}_before") for name in totals),
+        *(F.sum(name).over(overall).alias(f"{name}_overall") for name in totals),
     )
-
-    so_far = Window.partitionBy("_key").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    return (
-        sliced.withColumn("_key", F.struct(*slice_keys))
-        .join(offsets, "_key")
-        .withColumns({name: F.col(name) + F.sum(value).over(so_far) for name, value in totals.items()})
-        .drop("_key", "_slice")
+    return within.join(offsets, [F.expr(f"{key} <=> {key}_again") for key in keys]).selectExpr(
+        *df.columns,
+        *(f"coalesce({name}_before, 0) + {name} AS {name}" for name in totals),
+        *(f"{name}_overall" for name in totals),
     )
 
 

@@ -1,7 +1,8 @@
 """Between long tables and matrices. Compute in long form and pivot last; empty cells are null, never 0."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +13,11 @@ from gridspark.operators.ordering import sort
 MAX_DATE_COLUMNS = 3660
 
 
+def union_all(parts: Iterable[DataFrame]) -> DataFrame:
+    """Append tables by column name, keeping repeats. A column that a table lacks is null in its rows."""
+    return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), parts)
+
+
 def unpivot_hours(df: DataFrame, ids: Sequence[str], value: str) -> DataFrame:
     """Turn the columns ``h00`` to ``h23`` into 24 rows of ``hour`` and ``value``, nulls included."""
     return df.select(*ids, F.posexplode(F.array(*HOUR_COLUMNS)).alias("hour", value))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from gridspark import schemas
 from gridspark.conventions import GENERATION_MEASURES, PLANT_DAY
+from gridspark.functions.dates import month_of
 from gridspark.functions.numbers import total
 from gridspark.functions.parsing import parse_number
 from gridspark.operators.filters import keep_times
@@ -28,6 +29,11 @@ def daily_sums(rows: DataFrame, *extras: Column) -> DataFrame:
     return rows.groupBy(*PLANT_DAY).agg(*(total(name).alias(name) for name in GENERATION_MEASURES), *extras)
 
 
+def monthly_sums(rows: DataFrame) -> DataFrame:
+    """Like ``daily_sums``, with each month's first day as ``date``. Monthly figures need no finer grain."""
+    return daily_sums(rows.withColumn("date", month_of()))
+
+
 def generation_table(days: DataFrame, directory: Directory) -> DataFrame:
     """Daily sums with plant details and operator."""
     return label_unmatched(directory.enrich(days)).select(*schemas.GENERATION.names)

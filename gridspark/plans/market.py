@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridspark import schemas
 from gridspark.plans import offers, spot
-from gridspark.plans.generation import daily_sums, generation_table, readings
+from gridspark.plans.generation import daily_sums, generation_table, monthly_sums, readings
 from gridspark.plans.plants import Directory, build_operator_map, build_plants
 
 
@@ -87,3 +87,8 @@ class Market:
     @cached_property
     def generation(self) -> DataFrame:
         return generation_table(self.generation_days, self.directory)
+
+    @cached_property
+    def monthly_generation(self) -> DataFrame:
+        """``generation`` with one row per plant and month, for work that needs no days."""
+        return generation_table(monthly_sums(self.generation_readings), self.directory)

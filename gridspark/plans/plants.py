@@ -2,13 +2,11 @@
 
 Facts carry a plant code, the master gives that code a name, and the registry knows operators by
 name only. Plants and the operator map grow with the market, so neither is broadcast by hint:
-Spark does so when their measured size allows, and shuffles otherwise.
+Spark does so while their size allows, and otherwise shuffles and splits the hot plants.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
-from functools import cached_property
-from typing import NamedTuple
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,69 +16,56 @@ from gridspark.conventions import NO_OPERATOR
 from gridspark.functions.names import name_key, strip
 from gridspark.functions.parsing import parse_date
 from gridspark.operators.dedup import keep_first
-from gridspark.operators.joins import measured
+from gridspark.operators.joins import fits_broadcast, lookup_side
 from gridspark.storage.scratch import materialize
 
 
-class Lookups(NamedTuple):
-    """A ``Directory`` worked out per plant code, so that names are matched once per plant and never per fact."""
+@dataclass(frozen=True)
+class Directory:
+    """All that it takes to resolve a plant code: two clean tables and the two hand-kept rule tables."""
 
-    by_name: DataFrame
-    by_code: DataFrame
-    # A registry row without a name takes in every plant without one, unknown codes included. The
-    # operator map has one row per key, so this is one row at most.
-    by_default: DataFrame
+    plants: DataFrame
+    operator_map: DataFrame
+    aliases: DataFrame
+    overrides: DataFrame
 
-    def pinned(self) -> "Lookups":
-        """Computed once and for all, for a job that enriches batch after batch."""
-        return Lookups(*map(materialize, self))
+    def pinned(self) -> "Directory":
+        """With both clean tables computed once and for all, for a job that enriches batch after batch."""
+        return replace(self, plants=materialize(self.plants), operator_map=materialize(self.operator_map))
 
     def enrich(self, facts: DataFrame) -> DataFrame:
         """Add the plant's details, its ``match_key``, its ``operator`` and the rule that decided, ``matched_by``.
 
-        An override by code beats a match by name. No row is added or lost. Aggregate facts to
-        plant-days first: that bounds the rows of any one plant, so no join here can be skewed.
+        An override by code beats a match by name. A registry row without a name matches every plant
+        without one, unknown codes included. No row is added or lost.
         """
-        matched = (
-            attach_plant(facts, measured(self.by_name))
-            .join(self.by_code, "plant_code", "left")
-            .join(F.broadcast(self.by_default), F.expr("match_key <=> no_key"), "left")
-        )
-        return matched.selectExpr(
+        if fits_broadcast(self.plants) and fits_broadcast(self.operator_map):
+            matched = self._match_names(attach_plant(facts, _with_own_key(self.plants)))
+        else:
+            matched = self._match_per_plant(facts)
+        overrides = self.overrides.selectExpr("codigo_planta AS plant_code", "operador AS by_code")
+        return matched.join(overrides, "plant_code", "left").selectExpr(
             *facts.columns,
             "unit_name",
             "gen_type",
             "commissioned_on",
             "match_key",
-            "coalesce(by_code, by_name, by_default) AS operator",
-            """CASE WHEN by_code IS NOT NULL THEN 'override'
-                    WHEN coalesce(by_name, by_default) IS NULL THEN 'none'
-                    WHEN aliased THEN 'alias'
-                    ELSE 'name' END AS matched_by""",
+            "coalesce(by_code, by_name) AS operator",
+            """CASE WHEN by_code IS NOT NULL THEN 'override' WHEN by_name IS NULL THEN 'none'
+                    WHEN match_key != own_key THEN 'alias' ELSE 'name' END AS matched_by""",
         )
 
+    def _match_names(self, keyed: DataFrame) -> DataFrame:
+        operators = lookup_side(self.operator_map.selectExpr("name_key", "operator AS by_name"))
+        return _aliased(keyed, self.aliases).join(operators, F.expr("match_key <=> name_key"), "left").drop("name_key")
 
-@dataclass(frozen=True)
-class Directory:
-    """All that it takes to resolve a plant code: two clean tables and the two hand-kept rule tables."""
-
-    plants: DataFrame
-    operator_map: DataFrame
-    aliases: DataFrame
-    overrides: DataFrame
-
-    @cached_property
-    def lookups(self) -> Lookups:
-        operators = self.operator_map.selectExpr("name_key AS match_key", "operator AS by_name")
-        return Lookups(
-            by_name=with_match_key(self.plants, self.aliases).join(measured(operators), "match_key", "left"),
-            by_code=self.overrides.selectExpr("codigo_planta AS plant_code", "operador AS by_code"),
-            by_default=operators.where("match_key IS NULL").toDF("no_key", "by_default"),
-        )
-
-    def enrich(self, facts: DataFrame) -> DataFrame:
-        """See ``Lookups.enrich``."""
-        return self.lookups.enrich(facts)
+    def _match_per_plant(self, facts: DataFrame) -> DataFrame:
+        """For tables too large to broadcast: match the plants by themselves, so that the facts are shuffled only once."""
+        matched = attach_plant(facts, self._match_names(_with_own_key(self.plants)))
+        # The map has one row per key, so this is one row at most.
+        nameless = self.operator_map.where("name_key IS NULL").selectExpr("name_key", "operator AS by_default")
+        defaulted = matched.join(F.broadcast(nameless), F.expr("match_key <=> name_key"), "left")
+        return defaulted.withColumn("by_name", F.coalesce("by_name", "by_default"))
 
 
 def build_plants(master: DataFrame, order_by: Sequence[str] = ("seq",)) -> DataFrame:
@@ -118,15 +103,13 @@ def build_operator_map(registry: DataFrame, order_by: Sequence[str] = ("seq",))
 
 
 def with_match_key(plants: DataFrame, aliases: DataFrame) -> DataFrame:
-    """Add the ``match_key`` to look a plant up by, and whether it was ``aliased``. Aliases do not chain."""
-    keyed = plants.withColumn("own_key", name_key("unit_name"))
-    aliased = keyed.join(aliases.selectExpr("from_key AS own_key", "to_key"), "own_key", "left")
-    return aliased.selectExpr(*plants.columns, "coalesce(to_key, own_key) AS match_key", "to_key != own_key AS aliased")
+    """Add the ``match_key`` to look a plant up by: its ``own_key``, or that key's alias. Aliases do not chain."""
+    return _aliased(_with_own_key(plants), aliases)
 
 
 def attach_plant(facts: DataFrame, plants: DataFrame) -> DataFrame:
-    """Add name, type and commissioning date; null for a code that the master lacks."""
-    return facts.join(plants, "plant_code", "left")
+    """Add the columns of a table that has one row per plant; null for a code that it lacks."""
+    return facts.join(lookup_side(plants), "plant_code", "left")
 
 
 def resolve_codes(directory: Directory, *feeds: DataFrame) -> DataFrame:
@@ -140,3 +123,12 @@ def resolve_codes(directory: Directory, *feeds: DataFrame) -> DataFrame:
 def label_unmatched(facts: DataFrame) -> DataFrame:
     """Call a missing operator ``SIN OPERADOR``, so that its energy stays in reports by operator."""
     return facts.fillna(NO_OPERATOR, "operator")
+
+
+def _with_own_key(plants: DataFrame) -> DataFrame:
+    return plants.withColumn("own_key", name_key("unit_name"))
+
+
+def _aliased(keyed: DataFrame, aliases: DataFrame) -> DataFrame:
+    joined = keyed.join(aliases, F.expr("own_key = from_key"), "left")
+    return joined.selectExpr(*keyed.columns, "coalesce(to_key, own_key) AS match_key")

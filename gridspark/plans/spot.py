@@ -45,7 +45,9 @@ def settle(
 
 def latest_by_series(feed: DataFrame, version_order: Sequence[str] = VERSION_ORDER) -> DataFrame:
     """The standing delivery of every series and hour, priced or not, and how many ``deliveries`` there were."""
-    return settle(deliveries(feed), SERIES_HOUR_KEY, F.count("*").alias("deliveries"), version_order=version_order)
+    # Spark sorts this aggregate's input, and does so fastest by a leading key that varies a lot.
+    keys = [*HOUR_KEY, "variable"]
+    return settle(deliveries(feed), keys, F.count("*").alias("deliveries"), version_order=version_order)
 
 
 def priced(settled: DataFrame, keys: Sequence[str] = HOUR_KEY) -> DataFrame:

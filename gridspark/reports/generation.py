@@ -1,6 +1,7 @@
 """Reports over daily generation.
 
-The four that only add up accept rows at any grain; the two rankings by mean need plant-days.
+The four that only add up accept rows at any grain. The two rankings take means over plant-days,
+so they need one row per plant and date, or sums of such rows that count them in ``plant_days``.
 """
 
 from collections.abc import Sequence
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from gridspark.conventions import MAIN_TYPES, RANKING_LENGTH
 from gridspark.functions.lookups import position_in
-from gridspark.operators.aggregates import mean_by, sum_by
+from gridspark.operators.aggregates import sum_by
 from gridspark.operators.ordering import top_k
 from gridspark.plans.generation import with_deviation
 
@@ -39,17 +40,20 @@ def daily_deviation(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return with_deviation(sums).select(*by, "date", "deviation")
 
 
-def top_deviating_operators(plant_days: DataFrame, k: int = RANKING_LENGTH, by: Sequence[str] = ()) -> DataFrame:
-    return _most_deviating(plant_days, ["operator"], k, by).drop("abs_deviation")
+def top_deviating_operators(rows: DataFrame, k: int = RANKING_LENGTH, by: Sequence[str] = ()) -> DataFrame:
+    return _most_deviating(rows, ["operator"], k, by).drop("abs_deviation")
 
 
-def top_deviating_plants(plant_days: DataFrame, k: int = RANKING_LENGTH, by: Sequence[str] = ()) -> DataFrame:
+def top_deviating_plants(rows: DataFrame, k: int = RANKING_LENGTH, by: Sequence[str] = ()) -> DataFrame:
     """Plants without a name, such as codes that the master lacks, are left out."""
-    return _most_deviating(plant_days, ["plant_code", "unit_name"], k, by)
+    return _most_deviating(rows, ["plant_code", "unit_name"], k, by)
 
 
-def _most_deviating(plant_days: DataFrame, keys: Sequence[str], k: int, by: Sequence[str]) -> DataFrame:
+def _most_deviating(rows: DataFrame, keys: Sequence[str], k: int, by: Sequence[str]) -> DataFrame:
     """Ranks by the size of the signed mean, which shows a standing bias: +10 and -10 give 0."""
-    means = mean_by(with_deviation(plant_days), [*by, *keys], "deviation")
-    ranked = top_k(means.withColumn("abs_deviation", F.abs("deviation")), ["-abs_deviation", *keys], k, by)
+    if "plant_days" not in rows.columns:
+        rows = rows.withColumn("plant_days", F.lit(1))
+    mean = F.expr("deviation / plant_days")
+    sums = sum_by(with_deviation(rows), [*by, *keys], ["deviation", "plant_days"])
+    ranked = top_k(sums.withColumns({"deviation": mean, "abs_deviation": F.abs(mean)}), ["-abs_deviation", *keys], k, by)
     return ranked.select(*by, "rank", *keys, "deviation", "abs_deviation")

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridspark.conventions import OFFER_LOOKBACK_DAYS, SPOT_LOOKBACK_DAYS
 from gridspark.plans.market import Market
-from gridspark.plans.plants import attach_plant
+from gridspark.plans.offers import offer_rows
+from gridspark.plans.plants import attach_plant, label_unmatched
 from gridspark.problems import report_problems
 from gridspark.reports import generation, offers, saved_filters, saved_pages, spot
 from gridspark.storage.scratch import materialize, scratch_folder
@@ -75,12 +76,14 @@ def generation_daily_total(spark: SparkSession, folder: str) -> DataFrame:
 def generation_by_type(spark: SparkSession, folder: str) -> DataFrame:
     """The four main technologies' output per date, in stacking order."""
     market = Market(spark, folder)
-    return generation.by_type(attach_plant(market.generation_days, market.plants)).orderBy("date", "type_order")
+    return generation.by_type(attach_plant(market.generation_readings, market.plants)).orderBy("date", "type_order")
 
 
 def generation_top_operator_series(spark: SparkSession, folder: str) -> DataFrame:
     """The daily output of the ten operators that generated most."""
-    return generation.top_operator_series(Market(spark, folder).generation).orderBy("date", "rank")
+    market = Market(spark, folder)
+    readings = label_unmatched(market.directory.enrich(market.generation_readings))
+    return generation.top_operator_series(readings).orderBy("date", "rank")
 
 
 def deviation_daily(spark: SparkSession, folder: str) -> DataFrame:
@@ -102,19 +105,19 @@ def deviation_top_plants(spark: SparkSession, folder: str) -> DataFrame:
 def report_filter_selection(spark: SparkSession, folder: str) -> DataFrame:
     """Each saved filter's resolved dates and how much it selects. Rejected filters are reported with their reason."""
     market = Market(spark, folder)
-    tables = {"spot": market.spot_price, "offer": market.offer_price, "generation": market.generation}
-    rows = materialize(saved_filters.stack_pages(tables))
-    resolved = saved_filters.resolve(market.raw("report_filters"), saved_filters.date_spans(rows))
+    hours = saved_filters.calendar(market.spot_price, ["hour"])
+    calendars, spans = saved_filters.stack_calendars({"spot": hours, **_plant_calendars(market)})
+    resolved = saved_filters.resolve(market.raw("report_filters"), spans)
     report_problems("rejected filter", saved_filters.rejected(resolved))
-    return saved_filters.selection_sizes(rows, resolved)
+    return saved_filters.selection_sizes(calendars, resolved)
 
 
 def filter_options(spark: SparkSession, folder: str) -> DataFrame:
     """What the three pick lists offer under each saved offer or generation filter."""
     market = Market(spark, folder)
-    rows = materialize(saved_filters.stack_pages({"offer": market.offer_price, "generation": market.generation}))
-    resolved = saved_filters.resolve(market.raw("report_filters"), saved_filters.date_spans(rows))
-    return saved_filters.choices(saved_filters.in_range(rows, resolved), by=("filter_id",))
+    calendars, spans = saved_filters.stack_calendars(_plant_calendars(market))
+    resolved = saved_filters.resolve(market.raw("report_filters"), spans)
+    return saved_filters.choices(saved_filters.days_in_range(calendars, resolved), by=("filter_id",))
 
 
 def spot_page(spark: SparkSession, folder: str) -> DataFrame:
@@ -138,6 +141,13 @@ def generation_page(spark: SparkSession, folder: str) -> DataFrame:
     return saved_pages.generation_page(stored.read(), market.raw("report_filters"))
 
 
+def _plant_calendars(market: Market) -> dict[str, DataFrame]:
+    """The calendars of the offer and generation tables, straight from the feeds."""
+    feeds = (offer_rows(market.raw("offer_feed")), market.generation_readings)
+    offering, generating = (market.directory.enrich(saved_filters.calendar(rows, ["plant_code"])) for rows in feeds)
+    return {"offer": offering, "generation": label_unmatched(generating)}
+
+
 def _with_wide_copy(cells: DataFrame, purpose: str) -> DataFrame:
     cells = materialize(cells)
     write_table(offers.wide(cells), scratch_folder(cells.sparkSession, purpose), "csv")

@@ -1,9 +1,7 @@
 """Many saved selections at once, as a join between the ``report_filters`` table and the facts."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import date
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +10,9 @@ from gridspark.conventions import OFFER_LOOKBACK_DAYS
 from gridspark.functions.dates import month_of, months_spanned
 from gridspark.functions.lookups import passes_list
 from gridspark.operators.ordering import sort
+from gridspark.operators.reshape import union_all
 from gridspark.reports.selection import FACETS
+from gridspark.storage.scratch import materialize
 
 PAGES = ("spot", "offer", "generation")
 
@@ -20,18 +20,21 @@ PAGES = ("spot", "offer", "generation")
 Spans = Mapping[str, tuple[date | None, date | None]]
 
 
-def stack_pages(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """The columns that filters look at, from the tables of several pages, under their ``report_page``."""
-    parts = (
-        table.select(F.lit(page).alias("report_page"), "date", *(name for name in FACETS if name in table.columns))
-        for page, table in tables.items()
-    )
-    return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), parts)
+def calendar(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per key and ``month``, with a bit in ``days`` for each date on which the key has rows.
+
+    That is all it takes to count or list what a filter selects, in a thirtieth of the rows.
+    """
+    days = F.expr("bit_or(shiftleft(1L, day(date) - 1)) AS days")
+    return rows.groupBy(*keys, month_of()).agg(days, F.min("date").alias("first_day"), F.max("date").alias("last_day"))
 
 
-def date_spans(rows: DataFrame) -> Spans:
-    spans = rows.groupBy("report_page").agg(F.min("date"), F.max("date"))
-    return {page: (first, last) for page, first, last in spans.collect()}
+def stack_calendars(calendars: Mapping[str, DataFrame]) -> tuple[DataFrame, Spans]:
+    """The calendars of several pages' tables in one, under their ``report_page``, and each table's span."""
+    parts = (part.withColumn("report_page", F.lit(page)) for page, part in calendars.items())
+    stacked = materialize(union_all(parts).select("report_page", *FACETS, "month", "days", "first_day", "last_day"))
+    spans = stacked.groupBy("report_page").agg(F.min("first_day"), F.max("last_day"))
+    return stacked, {page: (first, last) for page, first, last in spans.collect()}
 
 
 def resolve(filters: DataFrame, spans: Spans) -> DataFrame:
@@ -67,27 +70,28 @@ def rejected(resolved: DataFrame) -> DataFrame:
     return resolved.where("problem IS NOT NULL").select("filter_id", "report_page", "problem")
 
 
-def in_range(rows: DataFrame, resolved: DataFrame) -> DataFrame:
-    """Each row, once for every valid filter of its ``report_page`` whose date range holds it.
-
-    Filters are repeated for each month that they share with the table, which makes this an
-    equi-join in which a row meets only the filters of its own month.
-    """
-    months = months_spanned(F.greatest("start_date", "first_date"), F.least("end_date", "last_date"))
-    by_month = resolved.where("problem IS NULL AND last_date IS NOT NULL").withColumn("month", F.explode(months))
-    joined = rows.withColumn("month", month_of()).join(by_month, ["report_page", "month"])
-    return joined.where("date BETWEEN start_date AND end_date").drop("month", "first_date", "last_date", "problem")
+def select(table: DataFrame, resolved: DataFrame) -> DataFrame:
+    """Each row of a page's table, once for every one of that page's filters that selects it."""
+    paired = table.withColumn("month", month_of()).join(_by_month(resolved), "month")
+    return _passing(paired.where("date BETWEEN start_date AND end_date"))
 
 
-def select(rows: DataFrame, resolved: DataFrame) -> DataFrame:
-    """Each row, once for every valid filter that selects it."""
-    passes = (passes_list(column, picked) for column, picked in FACETS.items() if column in rows.columns)
-    return in_range(rows, resolved).where(reduce(and_, passes, F.lit(True))).drop(*FACETS.values())
+def days_in_range(calendars: DataFrame, resolved: DataFrame) -> DataFrame:
+    """Stacked calendars, once per filter of their page, with only the ``days`` in that filter's date range."""
+    first, last = "greatest(datediff(start_date, month), 0)", "least(datediff(end_date, month), 30)"
+    paired = calendars.join(_by_month(resolved), ["report_page", "month"])
+    return paired.withColumn("days", F.expr(f"days & (shiftleft(2L, {last}) - shiftleft(1L, {first}))")).where("days > 0")
 
 
-def selection_sizes(rows: DataFrame, resolved: DataFrame) -> DataFrame:
+def selection_sizes(calendars: DataFrame, resolved: DataFrame) -> DataFrame:
     """Every filter with its resolved dates, whether it is ``valid``, and how many rows and dates it selects."""
-    sizes = select(rows, resolved).groupBy("filter_id").agg(F.expr("count(*) AS n"), F.expr("count(DISTINCT date) AS d"))
+    sizes = (
+        _passing(days_in_range(calendars, resolved))
+        .groupBy("filter_id", "month")
+        .agg(F.expr("sum(bit_count(days)) AS n"), F.expr("bit_count(bit_or(days)) AS d"))
+        .groupBy("filter_id")
+        .agg(F.sum("n").alias("n"), F.sum("d").alias("d"))
+    )
     return resolved.join(sizes, "filter_id", "left").selectExpr(
         "filter_id",
         "report_page",
@@ -114,3 +118,19 @@ def choices(rows: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     )
     values = offered.unpivot(list(by), list(FACETS), "facet", "value").where("value IS NOT NULL").distinct()
     return sort(values, [*by, "facet", "value"])
+
+
+def _by_month(resolved: DataFrame) -> DataFrame:
+    """Valid filters, once for each month that they share with their table.
+
+    That makes selecting an equi-join, in which a row meets only the filters of its own month.
+    """
+    months = months_spanned(F.greatest("start_date", "first_date"), F.least("end_date", "last_date"))
+    return resolved.where("problem IS NULL AND last_date IS NOT NULL").withColumn("month", F.explode(months))
+
+
+def _passing(paired: DataFrame) -> DataFrame:
+    for column, picked in FACETS.items():
+        if column in paired.columns:
+            paired = paired.where(passes_list(column, picked))
+    return paired

@@ -1,19 +1,19 @@
 """Whole pages for every saved filter in one run, each as one long table with a ``report`` column."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridspark.conventions import SPOT_LOOKBACK_DAYS
 from gridspark.functions.dates import hour_label
-from gridspark.functions.numbers import total
-from gridspark.operators.aggregates import mean_by
+from gridspark.functions.numbers import steady_mean
+from gridspark.operators.aggregates import at_grains
+from gridspark.operators.reshape import union_all
 from gridspark.problems import report_problems
 from gridspark.reports import generation, offers, saved_filters, spot
 from gridspark.storage.scratch import materialize
 
 _BY = ("filter_id",)
+_SPOT_LINE = ("report", "date", "measure", "value")
 
 
 def spot_page(table: DataFrame, filters: DataFrame) -> DataFrame:
@@ -26,11 +26,13 @@ def spot_page(table: DataFrame, filters: DataFrame) -> DataFrame:
 
     headline = spot.summary(prices, _BY).select(*_BY, "avg_price", "max_price", "min_price", "days")
     heatmap = prices.where(F.col("date") >= F.date_sub("end_date", SPOT_LOOKBACK_DAYS))
-    return _stacked(
-        measures("summary", headline.withColumn("date", F.lit(None).cast("date"))),
-        measures("band", spot.daily_band(prices, _BY)),
-        measures("monthly", spot.monthly_distribution(prices, _BY).withColumnRenamed("month", "date")),
-        heatmap.select(*_BY, F.lit("heatmap"), "date", hour_label("hour"), "price"),
+    return union_all(
+        [
+            measures("summary", headline.withColumn("date", F.lit(None).cast("date"))),
+            measures("band", spot.daily_band(prices, _BY)),
+            measures("monthly", spot.monthly_distribution(prices, _BY).withColumnRenamed("month", "date")),
+            heatmap.select(*_BY, F.lit("heatmap"), "date", hour_label("hour"), "price").toDF(*_BY, *_SPOT_LINE),
+        ]
     )
 
 
@@ -39,45 +41,46 @@ def offer_page(table: DataFrame, filters: DataFrame) -> DataFrame:
     priced = _selected(table, filters, "offer").where("offer_price IS NOT NULL")
     as_offered, trimmed = (offers.plant_days(priced.where(F.col("drop_outliers") == f), f, _BY) for f in (False, True))
     daily = as_offered.union(materialize(trimmed))
-
-    def means(*keys: str) -> DataFrame:
-        return offers.rounded(mean_by(daily, [*_BY, *keys], "offer_price"))
-
-    return _stacked(
-        _lines("operator", means("operator", "date"), "offer_price", label="operator"),
-        _lines("type", means("gen_type", "date"), "offer_price", label="gen_type"),
-        _lines("plant", offers.rounded(daily), "offer_price", label="plant_code"),
-        _lines("plant_period", means("plant_code"), "offer_price", label="plant_code"),
-        _lines("top_operator", offers.top_operators(daily, by=_BY), "offer_price", label="operator", rank="rank"),
+    grains = [[*_BY, "operator", "date"], [*_BY, "gen_type", "date"], [*_BY, "plant_code"], [*_BY, "operator"]]
+    operator_days, type_days, plants, operators = at_grains(daily, grains, steady_mean("offer_price").alias("offer_price"))
+    return union_all(
+        [
+            _lines("operator", offers.rounded(operator_days), "offer_price", label="operator"),
+            _lines("type", offers.rounded(type_days), "offer_price", label="gen_type"),
+            _lines("plant", offers.rounded(daily), "offer_price", label="plant_code"),
+            _lines("plant_period", offers.rounded(plants), "offer_price", label="plant_code"),
+            _lines("top_operator", offers.top_operators(operators, by=_BY), "offer_price", "operator", "rank"),
+        ]
     )
 
 
 def generation_page(table: DataFrame, filters: DataFrame) -> DataFrame:
     """One row per filter, report, ``label`` and date, with energy or deviation as ``value``."""
-    rows = _selected(table, filters, "generation")
-    # The four reports that only add up share one pass over the table.
-    energy = (total(name).alias(name) for name in ("gen_actual", "gen_scheduled"))
-    sums = materialize(rows.groupBy(*_BY, "date", "operator", "gen_type").agg(*energy))
-
-    mix = generation.by_type(sums, by=_BY)
-    leaders = generation.top_operator_series(sums, by=_BY)
-    operators = generation.top_deviating_operators(rows, by=_BY)
-    plants = generation.top_deviating_plants(rows, by=_BY)
-    return _stacked(
-        _lines("generation_daily_total", generation.daily_total(sums, _BY), "gen_actual"),
-        _lines("generation_by_type", mix, "gen_actual", label="gen_type", rank="type_order"),
-        _lines("generation_top_operator_series", leaders, "gen_actual", label="operator", rank="rank"),
-        _lines("deviation_daily", generation.daily_deviation(sums, _BY), "deviation"),
-        _lines("deviation_top_operators", operators, "deviation", label="operator", rank="rank"),
-        _lines("deviation_top_plants", plants, "deviation", label="plant_code", rank="rank"),
+    grains = [[*_BY, "date", "gen_type"], [*_BY, "date", "operator"], [*_BY, "operator", "plant_code", "unit_name"]]
+    sums = map(F.expr, ("sum(gen_actual) AS gen_actual", "sum(gen_scheduled) AS gen_scheduled", "count(*) AS plant_days"))
+    type_days, operator_days, plants = at_grains(_selected(table, filters, "generation"), grains, *sums)
+
+    mix = generation.by_type(type_days, by=_BY)
+    leaders = generation.top_operator_series(operator_days, by=_BY)
+    straying_operators = generation.top_deviating_operators(plants, by=_BY)
+    straying_plants = generation.top_deviating_plants(plants, by=_BY)
+    return union_all(
+        [
+            _lines("generation_daily_total", generation.daily_total(type_days, _BY), "gen_actual"),
+            _lines("generation_by_type", mix, "gen_actual", label="gen_type", rank="type_order"),
+            _lines("generation_top_operator_series", leaders, "gen_actual", label="operator", rank="rank"),
+            _lines("deviation_daily", generation.daily_deviation(type_days, _BY), "deviation"),
+            _lines("deviation_top_operators", straying_operators, "deviation", label="operator", rank="rank"),
+            _lines("deviation_top_plants", straying_plants, "deviation", label="plant_code", rank="rank"),
+        ]
     )
 
 
 def _selected(table: DataFrame, filters: DataFrame, page: str) -> DataFrame:
-    rows = table.withColumn("report_page", F.lit(page))
-    resolved = saved_filters.resolve(filters.where(F.col("report_page") == page), saved_filters.date_spans(rows))
+    span = table.agg(F.min("date"), F.max("date")).first()
+    resolved = saved_filters.resolve(filters.where(F.col("report_page") == page), {page: span})
     report_problems("rejected filter", saved_filters.rejected(resolved))
-    return saved_filters.select(rows, resolved)
+    return saved_filters.select(table, resolved)
 
 
 def _lines(report: str, result: DataFrame, value: str, label: str = "NULL", rank: str = "NULL") -> DataFrame:
@@ -89,7 +92,3 @@ def _lines(report: str, result: DataFrame, value: str, label: str = "NULL", rank
         f"{value} AS value",
         f"int({rank}) AS rank",
     )
-
-
-def _stacked(*parts: DataFrame) -> DataFrame:
-    return reduce(lambda above, below: above.union(below), parts)

@@ -18,8 +18,9 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-# On one machine, inputs of a few megabytes should still keep every core busy.
 LOCAL_SETTINGS = {
+    "spark.driver.defaultJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=1g",
+    # On one machine, inputs of a few megabytes should still keep every core busy.
     "spark.sql.files.openCostInBytes": "1m",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
 }

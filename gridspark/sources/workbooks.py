@@ -89,34 +89,30 @@ class SheetTable:
     ):
         self._sheets, self._header_row = sheets, header_row
         self._required, self._columns = list(required), [*required, *optional]
-        self._labels = F.transform("texts", lambda text: label(text)) if label else F.col("texts")
-        complete = F.array_size(F.array_except(F.lit(self._required), self._labels)) == 0
-        self._is_header = (F.col("row_no") == header_row) & complete
+        labels = F.transform("texts", lambda text: label(text)) if label else F.col("texts")
+        self._headers = (
+            sheets.where(F.col("row_no") == header_row)
+            .withColumn("labels", labels)
+            .where(F.array_size(F.array_except(F.lit(self._required), "labels")) == 0)
+        )
 
     def rows(self) -> DataFrame:
         """``source_file``, ``row_no`` and the columns as text: dates as ``yyyy-MM-dd``, empty cells null."""
-        wanted = F.split(F.lit("\n".join(self._columns)), "\n")
-        places = F.transform(wanted, lambda name: _beside(self._labels, name, "col_nos"))
-        headers = self._sheets.where(self._is_header).select("file_name", places.alias("places"))
+        places = ", ".join(_beside("labels", repr(name), "col_nos") for name in self._columns)
+        headers = self._headers.selectExpr("file_name", f"array({places}) AS places")
         body = self._sheets.where(F.col("row_no") > self._header_row).join(headers, "file_name")
-        values = F.transform("places", lambda place: _beside(F.col("col_nos"), place, "texts"))
-        return body.select("file_name", "row_no", values.alias("values")).selectExpr(
-            "file_name AS source_file",
-            "bigint(row_no) AS row_no",
-            *(f"values[{index}] AS `{name}`" for index, name in enumerate(self._columns)),
-        )
+        cells = (f"{_beside('col_nos', f'places[{at}]', 'texts')} AS `{name}`" for at, name in enumerate(self._columns))
+        return body.selectExpr("file_name AS source_file", "bigint(row_no) AS row_no", *cells)
 
     def accepted(self) -> DataFrame:
         """The ``file_name`` of the files that have all required columns."""
-        return self._sheets.where(self._is_header).select("file_name")
+        return self._headers.select("file_name")
 
     def rejected(self) -> DataFrame:
         """``file_name`` and ``problem`` of the files that give no rows because they are broken or lack a column."""
         lacking = F.lit(f"row {self._header_row} lacks one of: {', '.join(self._required)}")
-        files = self._sheets.groupBy("file_name").agg(
-            F.count_if(self._is_header).alias("headers"), F.coalesce(F.max("problem"), lacking).alias("problem")
-        )
-        return files.where("headers = 0").drop("headers")
+        files = self._sheets.select("file_name", F.coalesce("problem", lacking).alias("problem")).distinct()
+        return files.join(self.accepted(), "file_name", "left_anti")
 
 
 def read_workbooks(
@@ -126,6 +122,6 @@ def read_workbooks(
     return SheetTable(decode_workbooks(read_files(spark, folder, glob)), columns, header_row=header_row).rows()
 
 
-def _beside(keys: Column, key: Column, values: str) -> Column:
-    """The element of ``values`` that stands where ``key`` first stands in ``keys``; null if it is not there."""
-    return F.get(values, F.array_position(keys, key).cast("int") - 1)
+def _beside(keys: str, key: str, values: str) -> str:
+    """SQL for the element of ``values`` that stands where ``key`` first stands in ``keys``; null if it is not there."""
+    return f"get({values}, int(array_position({keys}, {key})) - 1)"

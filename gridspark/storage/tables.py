@@ -86,10 +86,18 @@ class StoredTable:
         """The folders that hold the table now, by partition."""
         return {label: [f"{self.path}/{name}" for name in names] for label, names in self._latest().folders.items()}
 
+    def folder(self) -> str:
+        """The one folder that holds an export, or any unpartitioned table that was written in one go."""
+        (only,) = self.folders()[_UNPARTITIONED]
+        return only
+
     def superseded_folders(self) -> list[str]:
         """Folders of earlier commits that the current one no longer uses."""
-        *earlier, current = [set(), *({f for fs in c.folders.values() for f in fs} for c in self._history())]
-        return sorted(f"{self.path}/{name}" for name in set().union(*earlier) - current)
+        ever, current = set(), set()
+        for commit in self._history():
+            current = set().union(*commit.folders.values())
+            ever |= current
+        return sorted(f"{self.path}/{name}" for name in ever - current)
 
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
         """The table as it is now, or some of its partitions. Later writes do not affect the result."""

@@ -28,14 +28,14 @@ WORKLIST = Layout(
 
 def operator_deviation(feed: DataFrame, directory: Directory, warehouse: Warehouse) -> StreamJob:
     """Keep each operator's daily actual, scheduled and deviating energy current."""
-    table, lookups = warehouse.table("operator_deviation", OPERATOR_DAYS), directory.lookups.pinned()
+    table, directory = warehouse.table("operator_deviation", OPERATOR_DAYS), directory.pinned()
 
     def per_operator(rows: DataFrame) -> DataFrame:
         sums = (F.sum(name).alias(name) for name in ("readings", "gen_actual", "gen_scheduled"))
         return with_deviation(rows.groupBy("date", "operator").agg(*sums))
 
     def apply_batch(rows: DataFrame, mark: Mark) -> None:
-        plant_days = label_unmatched(lookups.enrich(daily_sums(rows, F.count("*").alias("readings"))))
+        plant_days = label_unmatched(directory.enrich(daily_sums(rows, F.count("*").alias("readings"))))
         table.merge(per_operator(plant_days), lambda stored, new: per_operator(stored.union(new)), mark)
 
     return StreamJob(readings(feed), apply_batch, table)
@@ -63,7 +63,7 @@ def unmatched_plants(feed: DataFrame, directory: Directory, warehouse: Warehouse
 
     The whole list is resolved with every batch, so a restart with better rules clears the plants they fix.
     """
-    table, lookups = warehouse.table("unmatched_plants", WORKLIST), directory.lookups.pinned()
+    table, directory = warehouse.table("unmatched_plants", WORKLIST), directory.pinned()
     plants = (
         readings(feed, "received_at")
         .groupBy("plant_code")
@@ -76,7 +76,7 @@ def unmatched_plants(feed: DataFrame, directory: Directory, warehouse: Warehouse
     )
 
     def combine(stored: DataFrame, changed: DataFrame) -> DataFrame:
-        listed = lookups.enrich(upsert(stored.select(*changed.columns), changed, ["plant_code"]))
+        listed = directory.enrich(upsert(stored.select(*changed.columns), changed, ["plant_code"]))
         return listed.where(lacks_operator(listed))
 
     return StreamJob(plants, lambda changed, _: table.merge(changed, combine), table)

@@ -15,6 +15,8 @@ from gridspark.storage.tables import Mark, StoredTable
 
 REPLAY_BATCHES = 3
 
+_FEWEST_ROWS_PER_TASK = 25_000
+
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -48,7 +50,7 @@ def read_landing(spark: SparkSession, folder: str, name: str, files_per_batch: i
 
 
 def replay(market: Market, name: str, batches: int = REPLAY_BATCHES) -> DataFrame:
-    """An archived raw table as a stream of about ``batches`` micro-batches, to bring a new job up to date.
+    """An archived raw table as a stream of up to ``batches`` micro-batches, to bring a new job up to date.
 
     A file stream cannot split a file. A table with enough files is streamed where it lies; any
     other is first copied into smaller ones.
@@ -56,7 +58,8 @@ def replay(market: Market, name: str, batches: int = REPLAY_BATCHES) -> DataFram
     spark, archive, folder = market.spark, market.raw(name), market.path(name)
     count = len(archive.inputFiles())
     if count < batches:
-        folder = scratch_folder(spark, "landing")
-        archive.write.option("maxRecordsPerFile", ceil(archive.count() / batches)).parquet(folder)
+        folder, per_batch = scratch_folder(spark, "landing"), archive.count() / batches
+        tasks = min(per_batch // _FEWEST_ROWS_PER_TASK + 1, spark.sparkContext.defaultParallelism)
+        archive.write.option("maxRecordsPerFile", ceil(per_batch / tasks)).parquet(folder)
         count = len(files.list_names(spark, folder))
-    return read_landing(spark, folder, name, max(round(count / batches), 1))
+    return read_landing(spark, folder, name, ceil(count / batches))

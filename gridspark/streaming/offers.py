@@ -26,12 +26,12 @@ COVERED_OFFERS = OFFER_LEVELS.with_columns(in_merit=LONG)
 def offer_price(feed: DataFrame, directory: Directory, warehouse: Warehouse) -> StreamJob:
     """Keep the enriched daily offers in ``running_offers`` current. Malformed times are reported and left out."""
     table = warehouse.table("running_offers", replace(RUNNING_OFFERS, order_by=()))
-    lookups = directory.lookups.pinned()
+    directory = directory.pinned()
 
     def apply_batch(rows: DataFrame, mark: Mark) -> None:
         with suppress(EmptyInput):
             check_times(rows, "fecha_hora", f"offer batch {mark.position}", strict=False)
-        fold_offers(offers.offer_rows(rows), mark.position, lookups, table, mark)
+        fold_offers(offers.offer_rows(rows), mark.position, directory, table, mark)
 
     return StreamJob(feed.drop("received_at"), apply_batch, table)
 
