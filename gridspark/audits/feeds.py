@@ -73,11 +73,17 @@ def reporting_gaps(readings: DataFrame) -> DataFrame:
 
 
 def output_before_commissioning(readings: DataFrame, plants: DataFrame) -> DataFrame:
-    """Plants that report output before their commissioning date: trial runs, or a wrong date in the master."""
-    early = attach_plant(readings.where("gen_actual > 0"), plants).where("date < commissioned_on")
-    return early.groupBy("plant_code", "unit_name", "commissioned_on").agg(
-        F.min("date").alias("first_date"), F.count_distinct("date").alias("days"), F.sum("gen_actual").alias("gen_actual")
+    """Per generating plant with a commissioning date: its first output, and the days and energy before that date.
+
+    Any such energy is a trial run, or the master has the wrong date.
+    """
+    dated = attach_plant(readings.where("gen_actual > 0"), plants).where("commissioned_on IS NOT NULL")
+    figures = (
+        "min(date) AS first_output",
+        "count(DISTINCT if(date < commissioned_on, date, NULL)) AS early_days",
+        "sum(if(date < commissioned_on, gen_actual, 0)) AS early_output",
     )
+    return dated.groupBy("plant_code", "unit_name", "commissioned_on").agg(*map(F.expr, figures))
 
 
 def repeated_deliveries(readings: DataFrame) -> DataFrame:

@@ -61,7 +61,7 @@ def plant_reporting_gaps(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def generation_before_commissioning(spark: SparkSession, folder: str) -> DataFrame:
-    """The plants that report output before the master says they were commissioned, and how much."""
+    """Each plant's first output beside its commissioning date, and how much it reported before that date."""
     market = Market(spark, folder)
     return feeds.output_before_commissioning(market.generation_readings, market.plants)
 

@@ -75,10 +75,11 @@ SELECT plant_code, date + 1 AS start_date, lead(date) OVER plant - 1 AS end_date
 FROM ({clean.GENERATION}) WINDOW plant AS (PARTITION BY plant_code ORDER BY date) QUALIFY days > 0"""
 
 GENERATION_BEFORE_COMMISSIONING = f"""
-SELECT plant_code, unit_name, commissioned_on, min(date) AS first_date, count(DISTINCT date) AS days,
-       sum(gen_actual) AS gen_actual
+SELECT plant_code, unit_name, commissioned_on, min(date) AS first_output,
+       count(DISTINCT date) FILTER (date < commissioned_on) AS early_days,
+       coalesce(sum(gen_actual) FILTER (date < commissioned_on), 0) AS early_output
 FROM ({clean.GENERATION_READINGS}) JOIN ({clean.PLANTS}) USING (plant_code)
-WHERE date < commissioned_on AND gen_actual > 0 GROUP BY ALL"""
+WHERE commissioned_on IS NOT NULL AND gen_actual > 0 GROUP BY ALL"""
 
 REPEATED_DELIVERY_AUDIT = f"""
 SELECT plant_code, {MONTH} AS month, count(*) AS row_count, count(*) FILTER (nth > 1) AS surplus_rows,

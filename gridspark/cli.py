@@ -75,8 +75,7 @@ def _fetch(arguments: argparse.Namespace) -> None:
         options["directory"] = stored_directory(Market(spark, arguments.rules), warehouse)
 
     requests = plan_requests(spark, dataset, arguments.start, arguments.end)
-    transport = HttpTransport(arguments.url, arguments.timeout)
-    replies = fetch_replies(requests, transport, Retries(arguments.attempts), arguments.connections)
+    replies = fetch_replies(requests, _transport(arguments), Retries(arguments.attempts), arguments.connections)
     if arguments.on_error == "fail":
         settle_fetch(replies, [], on_error="fail")
     load(replies, warehouse=warehouse, **options)
@@ -123,6 +122,10 @@ def _session() -> SparkSession:
     return SparkSession.getActiveSession() or build_session()
 
 
+def _transport(arguments: argparse.Namespace) -> HttpTransport:
+    return HttpTransport(arguments.url, arguments.timeout)
+
+
 def _loaded(warehouse: Warehouse, name: str) -> StoredTable:
     table = warehouse.table(name)
     if not table.version():

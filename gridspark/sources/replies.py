@@ -52,22 +52,21 @@ def decode_bodies(payloads: DataFrame, members: Sequence[str], blank_is_empty: C
     A body must be one whole JSON array of objects. Absent members are null and others are ignored.
     """
     record = "STRUCT<" + ", ".join(f"`{name}`: STRING" for name in members) + ">"
-    # By itself ``from_json`` accepts a lone object and ignores whatever follows the first value.
-    # As the first of two elements of an outer array, the body has to be an array and has to end.
-    wrapped = F.concat(F.lit("["), "body", F.lit(",null]"))
+    # By itself ``from_json`` accepts a lone object and ignores whatever follows the first value. So
+    # the body is followed by a seal that it cannot contain, its own hash, which must parse too.
+    sealed = F.expr("""'[{"items":' || body || '},{"seal":' || xxhash64(body) || '}]'""")
     parsed = payloads.withColumns(
         {
-            "_parsed": F.from_json(wrapped, f"ARRAY<ARRAY<{record}>>", _STRICT_JSON),
+            "_parsed": F.from_json(sealed, f"ARRAY<STRUCT<items: ARRAY<{record}>, seal: BIGINT>>", _STRICT_JSON),
             "_blank": ~F.col("body").rlike(r"(?U)\S").eqNullSafe(True),
         }
     )
-    whole = F.expr(
-        "array_size(_parsed) = 2 AND get(_parsed, 1) IS NULL AND forall(get(_parsed, 0), item -> item IS NOT NULL)"
-    ).eqNullSafe(True)
+    items = F.expr("get(_parsed, 0).items")
+    whole = (F.expr("get(_parsed, 1).seal = xxhash64(body)") & F.forall(items, F.isnotnull)).eqNullSafe(True)
     blank = F.col("_blank")
     return parsed.withColumns(
         {
-            "records": F.when(whole, F.get("_parsed", 0)).when(blank & blank_is_empty, F.array()),
+            "records": F.when(whole, items).when(blank & blank_is_empty, F.array()),
             "problem": F.when(blank & ~blank_is_empty, "blank body").when(
                 ~blank & ~whole, "not a whole JSON array of objects"
             ),

@@ -8,7 +8,7 @@ import zipfile
 import zlib
 from collections.abc import Iterator
 from datetime import date, timedelta
-from math import floor
+from math import floor, isfinite
 from xml.etree import ElementTree
 
 TEXT, NUMBER, DATE = "text", "number", "date"
@@ -102,6 +102,8 @@ def _date_styles(styles: ElementTree.Element) -> set[str]:
 
 
 def _numeric(number: float, day_zero: date | None) -> tuple[str, str]:
+    if not isfinite(number):
+        raise ValueError(f"a numeric cell holds {number}")
     if day_zero and (date.min - day_zero).days <= number <= (date.max - day_zero).days:
         return DATE, (day_zero + timedelta(days=floor(number))).isoformat()
     return NUMBER, repr(number).removesuffix(".0")
