@@ -22,7 +22,8 @@ def outlier_readings(offers: DataFrame) -> DataFrame:
     """The single offers outside their plant's interquartile fences, by exact quartiles over all its offers."""
     quartiles = exact_quantiles(offers, ["plant_code"], "price", QUARTILES)
     outside = join_lookup(offers, quartiles, ["plant_code"]).where(~within_fences("price"))
-    return outside.selectExpr("plant_code", "offer_time", "price", "p25", "p75", "if(price < p25, 'low', 'high') AS side")
+    side = F.expr("if(price < p25, 'low', 'high') AS side")
+    return outside.select("plant_code", "offer_time", "price", "p25", "p75", side)
 
 
 def filter_outliers_approx(offers: DataFrame, kept_path: str) -> DataFrame:

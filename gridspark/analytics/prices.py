@@ -37,7 +37,9 @@ def offer_spread(offers: DataFrame, spot_price: DataFrame, directory: Directory)
     hourly = spot_price.withColumnRenamed("price", "spot")
     compared = join_lookup(offers.withColumn("hour", F.hour("offer_time")), hourly, HOUR_KEY)
     plant_months = compared.groupBy(month_of(), "plant_code").agg(
-        F.count("*").alias("offers"), F.expr("count_if(price <= spot) AS in_merit"), F.expr("sum(price - spot) AS spread")
+        F.count("*").alias("offers"),
+        F.expr("count_if(price <= spot) AS in_merit"),
+        F.expr("sum(price - spot) AS spread"),
     )
     figures = ("sum(offers) AS offers", "sum(in_merit) AS in_merit", "sum(spread) / sum(offers) AS avg_spread")
     return directory.enrich(plant_months).groupBy("month", "operator").agg(*map(F.expr, figures))

@@ -56,7 +56,8 @@ def malformed_times(feeds: Mapping[str, DataFrame]) -> DataFrame:
 
     def malformed(name: str) -> DataFrame:
         rows = feeds[name].select(F.lit(name), *_FEED_COLUMNS[name], "received_at")
-        return rows.toDF("feed", "series", "time_text", "value_text", "received_at").where(is_malformed_time("time_text"))
+        named = rows.toDF("feed", "series", "time_text", "value_text", "received_at")
+        return named.where(is_malformed_time("time_text"))
 
     return union_all(map(malformed, feeds))
 
@@ -68,7 +69,10 @@ def reporting_gaps(readings: DataFrame) -> DataFrame:
     """
     silences = gaps(readings.select(*PLANT_DAY).distinct(), ["plant_code"], F.unix_date("date"))
     return silences.selectExpr(
-        "plant_code", "date_from_unix_date(first) AS start_date", "date_from_unix_date(last) AS end_date", "length AS days"
+        "plant_code",
+        "date_from_unix_date(first) AS start_date",
+        "date_from_unix_date(last) AS end_date",
+        "length AS days",
     )
 
 

@@ -67,7 +67,8 @@ def rule_usage(directory: Directory, *feeds: DataFrame) -> DataFrame:
         return listed.select(F.lit(kind).alias("rule"), "*").fillna(0)
 
     aliases = usage("alias", directory.aliases.select("from_key", "to_key"), by_own_name, "match_key")
-    return aliases.union(usage("override", directory.overrides.select("codigo_planta", "operador"), by_name, "plant_code"))
+    overrides = usage("override", directory.overrides.select("codigo_planta", "operador"), by_name, "plant_code")
+    return aliases.union(overrides)
 
 
 def code_variants(plants: DataFrame, feeds: Mapping[str, DataFrame]) -> DataFrame:

@@ -20,7 +20,7 @@ def reconcile_sources(from_feed: DataFrame, from_sheets: DataFrame, tolerance: f
         from_sheets.withColumnRenamed("price", "sheet_price"), list(spot.HOUR_KEY), "full"
     )
     status = f"""CASE WHEN sheet_price IS NULL THEN 'feed_only' WHEN feed_price IS NULL THEN 'sheet_only'
-                      WHEN abs(feed_price - sheet_price) <= {tolerance} THEN 'agree' ELSE 'differ' END"""
+                      WHEN round(abs(feed_price - sheet_price), 9) <= {tolerance} THEN 'agree' ELSE 'differ' END"""
     return both.selectExpr("*", "feed_price - sheet_price AS difference", f"{status} AS status")
 
 
@@ -40,7 +40,8 @@ def revision_impact(feed: DataFrame) -> DataFrame:
 def price_as_of(feed: DataFrame, lags: Sequence[int] = BACKTEST_LAGS) -> DataFrame:
     """The national price as it stood ``lag_days`` after each date, for back-tests without hindsight."""
     rows = spot.deliveries(spot.national(feed), ["seq", "received_at"])
-    known = rows.withColumn("lag_days", F.explode(F.lit(list(lags)))).where("datediff(date(received_at), date) < lag_days")
+    lagged = rows.withColumn("lag_days", F.explode(F.lit(list(lags))))
+    known = lagged.where("datediff(date(received_at), date) < lag_days")
     standing = spot.settle(known.drop("variable", "received_at"), [*spot.HOUR_KEY, "lag_days"])
     return standing.where("price IS NOT NULL").select(*spot.HOUR_KEY, "lag_days", "price", "tx_version")
 

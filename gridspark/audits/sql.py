@@ -105,7 +105,7 @@ GROUP BY windows.dataset, window_start, window_end"""
 SPOT_SOURCE_RECONCILIATION = f"""
 SELECT date, hour, feed.price AS feed_price, sheet.price AS sheet_price, feed.price - sheet.price AS difference,
        CASE WHEN sheet.price IS NULL THEN 'feed_only' WHEN feed.price IS NULL THEN 'sheet_only'
-            WHEN abs(feed.price - sheet.price) <= 0.01 THEN 'agree' ELSE 'differ' END AS status
+            WHEN round(abs(feed.price - sheet.price), 9) <= 0.01 THEN 'agree' ELSE 'differ' END AS status
 FROM ({clean.SPOT_PRICE}) feed FULL JOIN ({clean.SHEET_PRICE}) sheet USING (date, hour)"""
 
 SPOT_REVISION_IMPACT = f"""

@@ -13,13 +13,15 @@ from gridspark.jobs.refresh import RefreshFailed, refresh_market, stored_directo
 from gridspark.plans.market import Market
 from gridspark.reports import pages
 from gridspark.reports.selection import Selection
-from gridspark.session import build_session
+from gridspark.session import build_session, local_session
 from gridspark.sources.http import HttpTransport, Retries
 from gridspark.sources.landed import read_files
 from gridspark.sources.remote import fetch_replies, plan_requests, settle_fetch
 from gridspark.sources.replies import DATASETS
 from gridspark.storage.tables import StoredTable, write_table
 from gridspark.storage.warehouse import LAYOUTS, Warehouse
+from gridspark.streaming import generation, offers, replies, spot
+from gridspark.streaming.jobs import read_landing
 
 log = logging.getLogger(__name__)
 
@@ -33,12 +35,26 @@ _PAGES = {
     "offer": ("offer_price", pages.offer_reports),
     "generation": ("generation", pages.generation_reports),
 }
+# Each streaming job, and what it takes before the warehouse: feeds, and perhaps the plant directory.
+_STREAMS = {
+    "spot_price": (spot.spot_price, "spot_feed"),
+    "spot_daily_band": (spot.daily_band, "spot_feed"),
+    "price_alerts": (spot.price_alerts, "spot_feed"),
+    "offer_price": (offers.offer_price, "offer_feed", "directory"),
+    "offers_against_spot": (offers.offers_against_spot, "offer_feed", "spot_feed"),
+    "operator_deviation": (generation.operator_deviation, "generation_feed", "directory"),
+    "distinct_readings": (generation.distinct_readings, "generation_feed"),
+    "unmatched_plants": (generation.unmatched_plants, "generation_feed", "directory"),
+    "replies": (replies.ingest_replies, "feed_replies"),
+}
 
 
 def main(argv: Sequence[str] | None = None) -> int:
     arguments = _parser().parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("gridspark").setLevel(logging.INFO)
+    if arguments.cores:
+        local_session(arguments.cores, {"spark.driver.memory": arguments.memory})
     try:
         arguments.run(arguments)
     except (ValueError, FileNotFoundError, RefreshFailed) as error:
@@ -75,10 +91,25 @@ def _fetch(arguments: argparse.Namespace) -> None:
         options["directory"] = stored_directory(Market(spark, arguments.rules), warehouse)
 
     requests = plan_requests(spark, dataset, arguments.start, arguments.end)
-    replies = fetch_replies(requests, _transport(arguments), Retries(arguments.attempts), arguments.connections)
+    answers = fetch_replies(requests, _transport(arguments), Retries(arguments.attempts), arguments.connections)
     if arguments.on_error == "fail":
-        settle_fetch(replies, [], on_error="fail")
-    load(replies, warehouse=warehouse, **options)
+        settle_fetch(answers, [], on_error="fail")
+    load(answers, warehouse=warehouse, **options)
+
+
+def _stream(arguments: argparse.Namespace) -> None:
+    """Keep a table current from raw tables that are folders in which Parquet files land."""
+    spark, (build, *inputs) = _session(), _STREAMS[arguments.job]
+    market = Market(spark, arguments.raw)
+    opened = (
+        market.directory if name == "directory" else read_landing(spark, market.path(name), name, arguments.files)
+        for name in inputs
+    )
+    job = build(*opened, Warehouse(spark, arguments.warehouse))
+    if arguments.every:
+        job.start(processingTime=arguments.every).awaitTermination()
+    else:
+        log.info("%s has %d rows", job.table.path, job.catch_up().count())
 
 
 def _report(arguments: argparse.Namespace) -> None:
@@ -143,6 +174,8 @@ def _deliver(title: str, result: DataFrame, arguments: argparse.Namespace) -> No
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="gridspark", description="Wholesale electricity market analytics on Spark.")
+    parser.add_argument("--cores", type=int, help="run on this machine, instead of where spark-submit says")
+    parser.add_argument("--memory", default="4g", help="heap size, with --cores")
     commands = parser.add_subparsers(required=True, metavar="command")
     shared = {
         "raw": {"help": "folder of raw tables"},
@@ -158,7 +191,7 @@ def _parser() -> argparse.ArgumentParser:
         added = commands.add_parser(run.__name__.lstrip("_"), help=run.__doc__, description=run.__doc__)
         added.set_defaults(run=run)
         for name, options in choices.items():
-            added.add_argument(name, choices=list(options), metavar=name if len(options) > len(LAYOUTS) else None)
+            added.add_argument(name, choices=list(options), metavar=name if name == "name" else None)
         for name in common:
             added.add_argument(name, **shared.get(name, {}))
         return added
@@ -175,6 +208,10 @@ def _parser() -> argparse.ArgumentParser:
     fetch.add_argument("--connections", type=int, default=4, help="how many requests may run at once")
     fetch.add_argument("--on-error", choices=["fail", "skip"], default="fail", help="what a failed month does")
 
+    stream = command(_stream, "raw", "warehouse", job=_STREAMS)
+    stream.add_argument("--files", type=int, default=100, help="how many files make a micro-batch at most")
+    stream.add_argument("--every", metavar="INTERVAL", help="such as '1 minute'; without it, catch up and stop")
+
     report = command(_report, "warehouse", "--start", "--end", "--csv", "--rows", page=_PAGES)
     for picked in ("--operator", "--type", "--unit"):
         report.add_argument(picked, action="append", default=[], help="may be repeated")

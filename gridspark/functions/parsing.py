@@ -4,7 +4,8 @@ Spark's casts are too forgiving for these feeds: they read ``1d`` and ``NaN`` as
 ``2024-1`` as a date. Each cast is therefore guarded, and whatever fails the guard is null.
 """
 
-import sys
+import math
+import string
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,8 +19,10 @@ _TIME = r"\A(?!0000)\d\d\d\d-\d\d-\d\d(?:[T ]\d\d:\d\d:\d\d)?+\z"
 def parse_number(column: ColumnOrName) -> Column:
     """A finite decimal with optional sign, exponent and outer white space; anything else is null, never NaN."""
     text = as_column(column)
-    value = text.try_cast("double")
-    return F.when(text.rlike(_NUMBER) & (F.abs(value) <= sys.float_info.max), value)
+    # What the cast wrongly accepts shows in the first or last character, so most values can skip the pattern.
+    plain = (text >= "1") & F.contains(F.lit(string.digits), F.substring(text, -1, 1))
+    value = F.when(plain | text.rlike(_NUMBER), text).try_cast("double")
+    return F.nullif(F.nullif(value, F.lit(math.inf)), F.lit(-math.inf))
 
 
 def parse_timestamp(column: ColumnOrName) -> Column:

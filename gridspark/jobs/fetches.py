@@ -14,7 +14,7 @@ from gridspark.errors import EmptyInput
 from gridspark.functions.numbers import steady_mean
 from gridspark.functions.parsing import is_malformed_time
 from gridspark.jobs.checks import LoadReport, check_times, publish
-from gridspark.operators.joins import spread
+from gridspark.operators.joins import lookup_side, spread
 from gridspark.plans import offers
 from gridspark.plans.generation import build_generation
 from gridspark.plans.plants import Directory, build_plants
@@ -82,7 +82,7 @@ def _replies_about(replies: DataFrame, dataset: str) -> DataFrame:
     """All replies to the requests that concern a dataset. No other body needs decoding."""
     check_schema(replies, RAW["feed_replies"], "feed_replies")
     requests = replies.where(F.col("dataset") == dataset).select("request_id").distinct()
-    return spread(replies, "request_id").join(requests, "request_id", "left_semi")
+    return spread(replies, "reply_id").join(lookup_side(requests), "request_id", "left_semi")
 
 
 def _records(replies: DataFrame, dataset: str, all_or_nothing: str | None = None, allow_empty: bool = False) -> Fetched:

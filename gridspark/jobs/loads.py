@@ -43,7 +43,7 @@ def load_spot_price(
 
 
 def load_spot_sheets(sheets: DataFrame, warehouse: Warehouse, strict: bool = False, **problems: Problems) -> LoadReport:
-    """Replace the spot table by the sheets' history. To add to the feed's prices instead, see ``merges.backfill_spot``."""
+    """Replace the spot table by the sheets' history. ``merges.backfill_spot`` adds to the table instead."""
     check_schema(sheets, RAW["spot_sheets"], "spot_sheets")
     source = check_times(sheets, "fecha", "spot_sheets", strict)
     report = publish(spot.spot_from_sheets(sheets), warehouse.table("spot_price"), source, **problems)

@@ -98,7 +98,7 @@ def restate_generation(fetched: DataFrame, warehouse: Warehouse) -> DataFrame:
         return old.join(new, list(PLANT_DAY), "full").selectExpr(
             *PLANT_DAY,
             *(f"if(new IS NULL, {name}, new.{name}) AS {name}" for name in values),
-            "CASE WHEN new IS NULL THEN merge_action WHEN was_stored THEN 'replaced' ELSE 'inserted' END AS merge_action",
+            "if(new IS NULL, merge_action, if(was_stored, 'replaced', 'inserted')) AS merge_action",
             f"if(new IS NULL, merged_in, {version}) AS merged_in",
         )
 

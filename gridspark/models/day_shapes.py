@@ -29,9 +29,11 @@ def day_shapes(series_prices: DataFrame) -> DataFrame:
 
 
 def train(shapes: DataFrame, warehouse: Warehouse, clusters: int = CLUSTERS) -> None:
-    """Store the centres of the best of a few k-means runs."""
-    days, centres = shapes.count(), []
-    if days:
+    """Store the centres of the best of a few k-means runs. There are never more centres than different shapes."""
+    days, lowest, highest = shapes.agg(F.count("*"), F.min("shape"), F.max("shape")).first()
+    if lowest == highest:
+        centres = [lowest] if days else []
+    else:
         # K-means samples by position, so the rows are laid out in a way that depends on them alone.
         laid_out = shapes.repartition(days // _DAYS_PER_TASK + 1, *_KEYS).sortWithinPartitions(*_KEYS)
         points = materialize(laid_out.select(array_to_vector(F.col("shape")).alias("features")))

@@ -42,7 +42,9 @@ def anomaly_scores(
     All windows are over one plant's days.
     """
     moves = materialize(_moves(offer_days, generation_days, daily_prices, plants))
-    peers = moves.groupBy("date", "peer_group").agg(F.sum(_ordinary("move")).alias("all_moves"), F.count("*").alias("n"))
+    peers = moves.groupBy("date", "peer_group").agg(
+        F.sum(_ordinary("move")).alias("all_moves"), F.count("*").alias("n")
+    )
     others = F.try_divide(F.col("all_moves") - _ordinary("move"), F.col("n") - 1)
     rows = join_lookup(moves, peers, ["date", "peer_group"]).withColumns(
         {"peer_move": F.coalesce(others, F.lit(0.0)), "surprise": F.col("move")}
@@ -73,7 +75,9 @@ def _moves(offer_days: DataFrame, generation_days: DataFrame, daily_prices: Data
     days = attach_plant(join_lookup(days, daily_prices.select("date", "avg_price"), ["date"], "left"), plants)
     history = Window.partitionBy("plant_code").orderBy("date")
     recent = history.rowsBetween(-RECENT_DAYS, -1)
-    levels = days.withColumns({"bid": F.asinh("offer_price"), "spot": F.asinh("avg_price"), "output": F.asinh("gen_actual")})
+    levels = days.selectExpr(
+        "*", "asinh(offer_price) AS bid", "asinh(avg_price) AS spot", "asinh(gen_actual) AS output"
+    )
     moves = levels.select(
         *PLANT_DAY,
         "gen_type",

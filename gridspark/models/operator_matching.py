@@ -49,14 +49,14 @@ _WITHHELD_SHARE = 0.4
 
 
 def clues(names: DataFrame, name: str) -> DataFrame:
-    """Each row once per clue in its ``name``: the ``kind``, the ``clue``, and its number of ``siblings`` of that kind."""
+    """Each row once per ``clue`` in its ``name``, with the clue's ``kind`` and its number of ``siblings``."""
     by_kind = ", ".join(f"'{kind}', array_distinct({found})" for kind, found in _CLUES.items())
     kinds = _with_words(names, name).selectExpr(*names.columns, f"stack({len(_CLUES)}, {by_kind}) AS (kind, clues)")
     return kinds.selectExpr(*names.columns, "kind", "array_size(clues) AS siblings", "explode(clues) AS clue")
 
 
 def clue_owners(registry: DataFrame) -> DataFrame:
-    """Per clue, the ``operator`` with most registry names that have it, that operator's ``share``, and one such name."""
+    """Per clue: the ``operator`` with most of the names that have it, its ``share`` of them, and one such name."""
     held = clues(registry, "name_key").groupBy("kind", "clue", "operator")
     counts = held.agg(F.count("*").alias("names"), F.min("name_key").alias("name_key"))
     owners = keep_first(counts, ["kind", "clue"], [-F.col("names"), "operator"], F.sum("names").alias("all_names"))
@@ -90,13 +90,14 @@ def train(matched: DataFrame, registry: DataFrame, warehouse: Warehouse) -> None
 
 
 def predict(names: DataFrame, registry: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Per ``match_key`` with any vote: the likeliest ``operator``, its ``confidence``, and a ``name_key`` as evidence."""
+    """Per ``match_key`` with a vote: the likeliest ``operator``, a ``confidence``, and a ``name_key`` as evidence."""
     model = load_parameters(warehouse, MODEL)
     odds = " + ".join([f"{model['intercept']}D", *(f"{weight}D * {name}" for name, weight in model["weights"].items())])
     scored = votes(names.select("match_key").distinct(), registry).selectExpr(
         "match_key", "operator", "name_key", f"round(1 / (1 + exp(-({odds}))), 6) AS confidence", "word_support"
     )
-    return keep_first(scored, ["match_key"], [-F.col("confidence"), -F.col("word_support"), "operator"]).drop("word_support")
+    best_first = [-F.col("confidence"), -F.col("word_support"), "operator"]
+    return keep_first(scored, ["match_key"], best_first).drop("word_support")
 
 
 def propose_operators(directory: Directory, warehouse: Warehouse) -> DataFrame:

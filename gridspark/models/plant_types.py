@@ -51,7 +51,7 @@ def plant_traits(plant_days: DataFrame) -> DataFrame:
 
 
 def split() -> Column:
-    """``unlabelled`` unless the type is a main one; else ``test`` for a fifth of the codes and ``train`` for the rest."""
+    """``test`` for a fifth of the plants of a main type, ``train`` for the rest of them, else ``unlabelled``."""
     held_out = F.crc32(F.encode("plant_code", "UTF-8")) % 5 == 0
     labelled = F.col("gen_type").isin(*MAIN_TYPES)
     return F.when(labelled & held_out, "test").when(labelled, "train").otherwise("unlabelled")
@@ -66,7 +66,8 @@ def train(labelled: DataFrame, warehouse: Warehouse) -> None:
 
     def steadied(own: tuple, overall: tuple) -> list[float]:
         (count, *figures), (_, *priors) = own, overall
-        mean, variance = ((count * (f or 0) + _PRIOR_PLANTS * p) / (count + _PRIOR_PLANTS) for f, p in zip(figures, priors))
+        trust = count / (count + _PRIOR_PLANTS)
+        mean, variance = (trust * (figure or 0) + (1 - trust) * prior for figure, prior in zip(figures, priors))
         return [reproducible(mean), reproducible(max(variance, _SMALLEST_VARIANCE))]
 
     fitted = {

@@ -14,17 +14,15 @@ TEST_DAYS = 14
 
 def save_parameters(warehouse: Warehouse, model: str, parameters: Any) -> None:
     """Store a model of fixed size as the next numbered JSON file of its folder."""
-    folder = warehouse.path(f"models/{model}")
-    latest = max(files.list_names(warehouse.spark, folder), default="0")
-    files.publish_json(warehouse.spark, f"{folder}/{int(latest.removesuffix('.json')) + 1:010d}.json", parameters)
+    spark, folder = warehouse.spark, warehouse.path(f"models/{model}")
+    files.publish_json(spark, files.numbered(folder, files.last_number(spark, folder) + 1), parameters)
 
 
 def load_parameters(warehouse: Warehouse, model: str) -> Any:
-    folder = warehouse.path(f"models/{model}")
-    versions = files.list_names(warehouse.spark, folder)
-    if not versions:
+    spark, folder = warehouse.spark, warehouse.path(f"models/{model}")
+    if not (version := files.last_number(spark, folder)):
         raise FileNotFoundError(f"no model has been stored in {folder}")
-    return files.read_json(warehouse.spark, f"{folder}/{versions[-1]}")
+    return files.read_json(spark, files.numbered(folder, version))
 
 
 def first_test_date(rows: DataFrame, days: int = TEST_DAYS) -> date:

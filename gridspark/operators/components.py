@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridspark.operators.joins import join_lookup
-from gridspark.storage.scratch import materialize
+from gridspark.storage.scratch import rewritten
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -20,7 +20,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     ends = edges.columns
     links = edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
     while True:
-        links = materialize(_join_up_batches(links.where("node != root").distinct()))
+        links = rewritten(_join_up_batches(links.where("node != root").distinct()))
         if _all_stars(links):
             return links
         links = _small_star(_large_star(links))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from gridspark.storage.scratch import materialize
 
 MAX_EDITS = 2
-BUCKET_SIZE = 64
+BUCKET_SIZE = 32
 
 _PIECES = 6
 _PAIRS = list(combinations(range(_PIECES), 2))
@@ -45,8 +45,10 @@ def near_matches(sought: DataFrame, known: DataFrame, bucket_size: int = BUCKET_
         crowded = materialize(
             known.where(F.length("rest") > MAX_EDITS).groupBy("bucket").count().where(F.col("count") > bucket_size)
         )
-        roomy = known.join(crowded, "bucket", "left_anti").select("bucket", F.col("text").alias(right))
-        found = sought.select("bucket", F.col("text").alias(left)).join(roomy, "bucket").drop("bucket")
+        roomy = known.join(crowded, "bucket", "left_anti").withColumnsRenamed({"text": right, "rest": "other"})
+        # Spark's size estimate overlooks that each text is in many buckets, so it must not choose to broadcast.
+        pairs = sought.withColumnRenamed("text", left).join(roomy.hint("merge"), "bucket")
+        found = pairs.where(F.levenshtein("rest", "other", MAX_EDITS) >= 0).select(left, right)
         candidates = found if candidates is None else candidates.union(found)
         if crowded.isEmpty():
             break

@@ -60,7 +60,7 @@ class Directory:
         return _aliased(keyed, self.aliases).join(operators, F.expr("match_key <=> name_key"), "left").drop("name_key")
 
     def _match_per_plant(self, facts: DataFrame) -> DataFrame:
-        """For tables too large to broadcast: match the plants by themselves, so that the facts are shuffled only once."""
+        """For tables too large to broadcast: match the plants first, so that the facts are shuffled only once."""
         matched = attach_plant(facts, self._match_names(_with_own_key(self.plants)))
         # The map has one row per key, so this is one row at most.
         nameless = self.operator_map.where("name_key IS NULL").selectExpr("name_key", "operator AS by_default")

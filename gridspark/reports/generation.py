@@ -55,5 +55,6 @@ def _most_deviating(rows: DataFrame, keys: Sequence[str], k: int, by: Sequence[s
         rows = rows.withColumn("plant_days", F.lit(1))
     mean = F.expr("deviation / plant_days")
     sums = sum_by(with_deviation(rows), [*by, *keys], ["deviation", "plant_days"])
-    ranked = top_k(sums.withColumns({"deviation": mean, "abs_deviation": F.abs(mean)}), ["-abs_deviation", *keys], k, by)
+    means = sums.withColumns({"deviation": mean, "abs_deviation": F.abs(mean)})
+    ranked = top_k(means, ["-abs_deviation", *keys], k, by)
     return ranked.select(*by, "rank", *keys, "deviation", "abs_deviation")

@@ -47,7 +47,8 @@ def type_matrix(daily: DataFrame) -> DataFrame:
 def plant_matrix(daily: DataFrame) -> DataFrame:
     """Each plant's daily offers with its ``period_avg``, and its ``rank`` by that mean, dearest first."""
     cells = materialize(daily)
-    ranks = with_rank(mean_by(cells, PLANT_LABELS, "offer_price"), ["-offer_price", "operator", "gen_type", "plant_code"])
+    means = mean_by(cells, PLANT_LABELS, "offer_price")
+    ranks = with_rank(means, ["-offer_price", "operator", "gen_type", "plant_code"])
     leads = ranks.select("plant_code", round_to_int("offer_price").alias("period_avg"), "rank")
     return rounded(cells).join(leads, "plant_code").select(*daily.columns, "period_avg", "rank")
 

@@ -80,7 +80,8 @@ def days_in_range(calendars: DataFrame, resolved: DataFrame) -> DataFrame:
     """Stacked calendars, once per filter of their page, with only the ``days`` in that filter's date range."""
     first, last = "greatest(datediff(start_date, month), 0)", "least(datediff(end_date, month), 30)"
     paired = calendars.join(_by_month(resolved), ["report_page", "month"])
-    return paired.withColumn("days", F.expr(f"days & (shiftleft(2L, {last}) - shiftleft(1L, {first}))")).where("days > 0")
+    in_range = F.expr(f"days & (shiftleft(2L, {last}) - shiftleft(1L, {first}))")
+    return paired.withColumn("days", in_range).where("days > 0")
 
 
 def selection_sizes(calendars: DataFrame, resolved: DataFrame) -> DataFrame:

@@ -42,7 +42,8 @@ def offer_page(table: DataFrame, filters: DataFrame) -> DataFrame:
     as_offered, trimmed = (offers.plant_days(priced.where(F.col("drop_outliers") == f), f, _BY) for f in (False, True))
     daily = as_offered.union(materialize(trimmed))
     grains = [[*_BY, "operator", "date"], [*_BY, "gen_type", "date"], [*_BY, "plant_code"], [*_BY, "operator"]]
-    operator_days, type_days, plants, operators = at_grains(daily, grains, steady_mean("offer_price").alias("offer_price"))
+    mean = steady_mean("offer_price").alias("offer_price")
+    operator_days, type_days, plants, operators = at_grains(daily, grains, mean)
     return union_all(
         [
             _lines("operator", offers.rounded(operator_days), "offer_price", label="operator"),
@@ -57,7 +58,7 @@ def offer_page(table: DataFrame, filters: DataFrame) -> DataFrame:
 def generation_page(table: DataFrame, filters: DataFrame) -> DataFrame:
     """One row per filter, report, ``label`` and date, with energy or deviation as ``value``."""
     grains = [[*_BY, "date", "gen_type"], [*_BY, "date", "operator"], [*_BY, "operator", "plant_code", "unit_name"]]
-    sums = map(F.expr, ("sum(gen_actual) AS gen_actual", "sum(gen_scheduled) AS gen_scheduled", "count(*) AS plant_days"))
+    sums = [*(F.sum(name).alias(name) for name in ("gen_actual", "gen_scheduled")), F.count("*").alias("plant_days")]
     type_days, operator_days, plants = at_grains(_selected(table, filters, "generation"), grains, *sums)
 
     mix = generation.by_type(type_days, by=_BY)

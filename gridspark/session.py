@@ -4,12 +4,19 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_STATE_STORES = "org.apache.spark.sql.execution.streaming.state"
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     # Split a skewed join even where that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Streaming state is never evicted, so it must not live on the heap.
+    _STATE_STORE: f"{_STATE_STORES}.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Jobs share most of their generated code. Keep it compiled, also across streams and caches.
     "spark.sql.codegen.cache.maxEntries": "3000",
     "spark.sql.artifact.isolation.enabled": "false",
@@ -20,6 +27,7 @@ SETTINGS = {
 
 LOCAL_SETTINGS = {
     "spark.driver.defaultJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=1g",
+    _STATE_STORE: f"{_STATE_STORES}.HDFSBackedStateStoreProvider",
     # On one machine, inputs of a few megabytes should still keep every core busy.
     "spark.sql.files.openCostInBytes": "1m",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",

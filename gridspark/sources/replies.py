@@ -51,18 +51,18 @@ def decode_bodies(payloads: DataFrame, members: Sequence[str], blank_is_empty: C
 
     A body must be one whole JSON array of objects. Absent members are null and others are ignored.
     """
-    record = "STRUCT<" + ", ".join(f"`{name}`: STRING" for name in members) + ">"
-    # By itself ``from_json`` accepts a lone object and ignores whatever follows the first value. So
-    # the body is followed by a seal that it cannot contain, its own hash, which must parse too.
-    sealed = F.expr("""'[{"items":' || body || '},{"seal":' || xxhash64(body) || '}]'""")
+    record = ", ".join(f"`{name}`: STRING" for name in (*members, "_seal"))
+    # By itself ``from_json`` accepts a lone object and ignores whatever follows the first value. So the
+    # body goes into an outer array, and must be followed there by a seal that it cannot contain: its hash.
+    sealed = F.expr("""'[' || body || ',[{"_seal":' || xxhash64(body) || '}]]'""")
     parsed = payloads.withColumns(
         {
-            "_parsed": F.from_json(sealed, f"ARRAY<STRUCT<items: ARRAY<{record}>, seal: BIGINT>>", _STRICT_JSON),
+            "_parsed": F.from_json(sealed, f"ARRAY<ARRAY<STRUCT<{record}>>>", _STRICT_JSON),
             "_blank": ~F.col("body").rlike(r"(?U)\S").eqNullSafe(True),
         }
     )
-    items = F.expr("get(_parsed, 0).items")
-    whole = (F.expr("get(_parsed, 1).seal = xxhash64(body)") & F.forall(items, F.isnotnull)).eqNullSafe(True)
+    items, intact = F.get("_parsed", 0), F.expr("get(get(_parsed, 1), 0)._seal = string(xxhash64(body))")
+    whole = (intact & F.forall(items, F.isnotnull)).eqNullSafe(True)
     blank = F.col("_blank")
     return parsed.withColumns(
         {
@@ -107,12 +107,12 @@ def request_outcomes(settled: DataFrame) -> DataFrame:
         "attempts",
         "if(problem IS NULL, reply_id, NULL) AS reply_id",
         "if(problem IS NULL, bigint(array_size(records)), NULL) AS records",
-        "CASE WHEN problem IS NOT NULL THEN 'failed' WHEN array_size(records) = 0 THEN 'empty' ELSE 'ok' END AS outcome",
+        "if(problem IS NULL, if(array_size(records) = 0, 'empty', 'ok'), 'failed') AS outcome",
     )
 
 
 def raw_records(settled: DataFrame, datasets: Sequence[str]) -> DataFrame:
-    """The records of the replies that count, under the columns of the datasets' raw tables, and where each came from."""
+    """The records of the replies that count, with their origin, under the columns of the datasets' raw tables."""
     records = _one_row_per_record(settled, datasets)
     return records.selectExpr("dataset", "request_id", *ARRIVAL, *_as_raw_columns(datasets))
 

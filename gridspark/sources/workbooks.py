@@ -61,7 +61,7 @@ def decode_workbooks(files: DataFrame) -> DataFrame:
 
 def typed_cells(sheets: DataFrame) -> DataFrame:
     """One row per cell of decoded workbooks, with its position and a text, number or date value."""
-    cells = sheets.selectExpr("file_name", "row_no", "inline(arrays_zip(col_nos, kinds, texts)) AS (col_no, kind, text)")
+    cells = sheets.selectExpr("*", "inline(arrays_zip(col_nos, kinds, texts)) AS (col_no, kind, text)")
     return cells.selectExpr(
         "file_name",
         "row_no",

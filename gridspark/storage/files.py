@@ -2,6 +2,7 @@
 
 import json
 import uuid
+from bisect import bisect_left
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -21,6 +22,24 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
+def numbered(folder: str, number: int) -> str:
+    """The path of a file in a series that is numbered 1, 2, 3 without gaps."""
+    return f"{folder}/{number:010d}.json"
+
+
+def last_number(spark: SparkSession, folder: str) -> int:
+    """Where a series of ``numbered`` files ends; 0 if there is none. A stream makes too many of them to list."""
+
+    def is_missing(number: int) -> bool:
+        system, location = _locate(spark, numbered(folder, number))
+        return not system.exists(location)
+
+    beyond = 1
+    while not is_missing(beyond):
+        beyond *= 2
+    return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_missing) - 1
+
+
 def read_json(spark: SparkSession, path: str) -> Any:
     system, location = _locate(spark, path)
     stream = system.open(location)

@@ -35,6 +35,17 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def rewritten(df: DataFrame) -> DataFrame:
+    """Like ``materialize``, but through Parquet, so that Spark also knows the result's true size.
+
+    Loops need this. A checkpoint inherits the size estimate of its plan, every join multiplies
+    those estimates, and after a dozen passes the planner spends minutes on million-digit numbers.
+    """
+    folder = scratch_folder(df.sparkSession, "pass")
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep ``df`` for the actions inside the block. Lineage stays, so lost blocks are recomputed."""

@@ -31,6 +31,8 @@ from gridspark.storage.scratch import cached
 BY_MONTH = "trunc(date, 'month')"
 BY_YEAR = "trunc(date, 'year')"
 
+MOST_FOLDERS = 64
+
 _UNPARTITIONED = ""
 
 
@@ -77,7 +79,7 @@ class StoredTable:
 
     def version(self) -> int:
         """How many commits the table has had; 0 if it was never written."""
-        return self._latest().version
+        return files.last_number(self.spark, f"{self.path}/commits")
 
     def has_applied(self, mark: Mark) -> bool:
         return self._latest().covers(mark)
@@ -94,8 +96,8 @@ class StoredTable:
     def superseded_folders(self) -> list[str]:
         """Folders of earlier commits that the current one no longer uses."""
         ever, current = set(), set()
-        for commit in self._history():
-            current = set().union(*commit.folders.values())
+        for version in range(1, self.version() + 1):
+            current = set().union(*self._commit_of(version).folders.values())
             ever |= current
         return sorted(f"{self.path}/{name}" for name in ever - current)
 
@@ -127,8 +129,11 @@ class StoredTable:
         self._commit(base, written, mark)
 
     def append(self, rows: DataFrame, mark: Mark | None = None) -> None:
-        """Add rows without rewriting any, unless ``mark`` was applied before."""
-        self.replace_partitions(rows, [], mark)
+        """Add rows, unless ``mark`` was applied before. A partition is rewritten only once it has many folders."""
+        scattered = [label for label, names in self._latest().folders.items() if len(names) >= MOST_FOLDERS]
+        if scattered:
+            rows = self.read(scattered).union(rows.select(*self.layout.schema.names))
+        self.replace_partitions(rows, scattered, mark)
 
     def replace_partitions(self, rows: DataFrame, partitions: Iterable[str], mark: Mark | None = None) -> None:
         """Drop ``partitions`` and add ``rows`` in one commit, unless ``mark`` was applied before."""
@@ -156,12 +161,11 @@ class StoredTable:
         self._commit(base, written, mark, dropped=touched)
         return touched
 
-    def _history(self, last: int = 0) -> list[_Commit]:
-        names = files.list_names(self.spark, f"{self.path}/commits")[-last:]
-        return [_Commit(**files.read_json(self.spark, f"{self.path}/commits/{name}")) for name in names]
+    def _commit_of(self, version: int) -> _Commit:
+        return _Commit(**files.read_json(self.spark, files.numbered(f"{self.path}/commits", version)))
 
     def _latest(self) -> _Commit:
-        return next(iter(self._history(last=1)), _Commit())
+        return self._commit_of(version) if (version := self.version()) else _Commit()
 
     def _read(self, folders: dict[str, list[str]], partitions: Iterable[str] | None = None) -> DataFrame:
         labels = folders if partitions is None else sorted(set(partitions))
@@ -199,7 +203,7 @@ class StoredTable:
         for label, names in written.items():
             folders[label] = [*folders.get(label, []), *names]
         commit = _Commit(base.version + 1, folders, base.marks | dict([mark] if mark else []))
-        files.publish_json(self.spark, f"{self.path}/commits/{commit.version:010d}.json", asdict(commit))
+        files.publish_json(self.spark, files.numbered(f"{self.path}/commits", commit.version), asdict(commit))
 
 
 def write_table(rows: DataFrame, path: str, format: str = "parquet", order_by: Iterable[str] = ()) -> StoredTable:

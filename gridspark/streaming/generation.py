@@ -21,7 +21,13 @@ OPERATOR_DAYS = Layout(
 READINGS = Layout(struct(plant_code=TEXT, date=DATE, **dict.fromkeys(GENERATION_MEASURES, DOUBLE)), BY_MONTH)
 WORKLIST = Layout(
     struct(
-        plant_code=TEXT, unit_name=TEXT, gen_type=TEXT, first_seen=TIME, last_date=DATE, readings=LONG, gen_actual=DOUBLE
+        plant_code=TEXT,
+        unit_name=TEXT,
+        gen_type=TEXT,
+        first_seen=TIME,
+        last_date=DATE,
+        readings=LONG,
+        gen_actual=DOUBLE,
     )
 )
 

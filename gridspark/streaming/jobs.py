@@ -57,7 +57,7 @@ def replay(market: Market, name: str, batches: int = REPLAY_BATCHES) -> DataFram
     """
     spark, archive, folder = market.spark, market.raw(name), market.path(name)
     count = len(archive.inputFiles())
-    if count < batches:
+    if count < 2 * batches:
         folder, per_batch = scratch_folder(spark, "landing"), archive.count() / batches
         tasks = min(per_batch // _FEWEST_ROWS_PER_TASK + 1, spark.sparkContext.defaultParallelism)
         archive.write.option("maxRecordsPerFile", ceil(per_batch / tasks)).parquet(folder)

@@ -47,7 +47,9 @@ def offers_against_spot(offer_feed: DataFrame, spot_feed: DataFrame, warehouse:
     prices = warehouse.table("standing_spot", STANDING_SPOT)
     table = warehouse.table("offers_against_spot", COVERED_OFFERS)
 
-    offered = offers.single_offers(offer_feed).selectExpr("date", "hour(offer_time) AS hour", "price", "true AS is_offer")
+    offered = offers.single_offers(offer_feed).selectExpr(
+        "date", "hour(offer_time) AS hour", "price", "true AS is_offer"
+    )
     revised = spot.deliveries(spot.national(spot_feed)).drop("variable").withColumn("is_offer", F.lit(False))
 
     def apply_batch(rows: DataFrame, mark: Mark) -> None:

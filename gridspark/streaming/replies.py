@@ -33,7 +33,7 @@ SET_ASIDE = Layout(struct(reply_id=LONG, request_id=LONG, dataset=TEXT, start_da
 
 
 def ingest_replies(replies: DataFrame, warehouse: Warehouse) -> StreamJob:
-    """Keep ``requests`` settled, their chosen replies' records in ``reply_records``, and failures in ``unusable_replies``.
+    """Keep ``requests`` settled, the records that count in ``reply_records``, and failures in ``unusable_replies``.
 
     A request's earliest usable reply counts, even if it lands after a later one, whose records are
     then withdrawn. ``requests`` is committed last, so a replayed batch sees what it saw before.

@@ -17,6 +17,7 @@ DATES = [first + timedelta(offset) for first, length in _SPANS for offset in ran
 
 JUNK_NUMBERS = (None, "", "n/a", "1,5", "NaN", "1d", "Infinity", "1e999", "0x1p3", "-", "1 5")
 JUNK_TIMES = (None, "", "soon", "2024-02-30", "2024-09-01 24:00:00", "2024-9-1", " 2024-09-01", "2024-09-01T00:00:00Z")
+BODIES_WITHOUT_RECORDS = (None, "", " \n", "[]", "{}", '[{"Valor": 1}', "[{}] x", "[{}, null]", "[1]", "<html>")
 
 MASTER = [
     ("BIG", "Peñón Alto 1", "Hidraulica", "1990-01-01"),
@@ -117,20 +118,22 @@ def odd_tables(seed: int = 7) -> dict[str, list[tuple]]:
         for _ in range(chance.choice((0, 1, 2, 2, 3, 3, 4)))
     ]
     for day, level in zip(DATES[-4:], (100, 200, -50, 0)):
-        spot += [("WHOLE DAYS", f"{day} {hour:02d}:00:00", "TX1", str(level * hour), arrival(day)) for hour in range(24)]
+        spot += [("WHOLE", f"{day} {hour:02d}:00:00", "TX1", str(level * hour), arrival(day)) for hour in range(24)]
     sheets = [
-        (file, row, moment(chance.choice(DATES) - timedelta(2)), *(number(chance.choice((400, 405))) for _ in range(24)))
+        (file, row, moment(chance.choice(DATES) - timedelta(2)))
+        + tuple(number(chance.choice((400, 405))) for _ in range(24))
         for file in ("a.xlsx", "B.xlsx", "á.xlsx")
         for row in range(8, 16)
     ]
 
     def body(dataset: str) -> str | None:
         if chance.random() < 0.3:
-            return chance.choice((None, "", " \n", "[]", "{}", '[{"Valor": 1}', "[{}] x", "[{}, null]", "[1]", "<html>"))
+            return chance.choice(BODIES_WITHOUT_RECORDS)
         source = {
             "spot": spot,
             "offer": [(time, code, value) for code, time, value, _ in offers[:40]],
-            "generation": [(time, code, *rest[:3]) for code, time, *rest in generation] + [("2024-10-01", "NA", 5)] * 50,
+            "generation": [(time, code, *rest[:3]) for code, time, *rest in generation]
+            + [("2024-10-01", "NA", 5)] * 50,
             "plants": [*MASTER, ("UNKNOWN", " Sur Ⅱ ", "Solar", "2020-01-01"), ("NA", "GEMELA", None, None)],
         }[dataset]
         records = [{**dict(zip(MEMBERS[dataset], row)), "Extra": [{}]} for row in chance.choices(source, k=8)]

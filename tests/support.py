@@ -79,7 +79,7 @@ def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: DataFrame
 
 
 def workbook(rows: Mapping[int, Sequence], shared_strings: bool = False, **replaced_parts: str) -> bytes:
-    """An XLSX file whose first tab holds ``rows`` by row number. That tab is ``sheet2.xml``; ``sheet1.xml`` is a decoy."""
+    """An XLSX file whose first tab, ``sheet2.xml``, holds ``rows`` by row number. ``sheet1.xml`` is a decoy."""
     strings: list[str] = []
 
     def cell(address: str, value) -> str:

@@ -33,6 +33,12 @@ def test_an_export_prints_its_folder(loaded, capsys):
     assert first.read_text().startswith("date,hour,price\n2023-12-30,")
 
 
+def test_a_stream_catches_up_with_its_landing_folder(odd, warehouse, tmp_path):
+    odd.raw("spot_feed").repartition(2).write.parquet(str(tmp_path / "spot_feed.parquet"))
+    assert cli.main(["stream", "spot_price", str(tmp_path), warehouse.folder, "--files", "1"]) == 0
+    assert_same_rows(warehouse.table("spot_price").read(), odd.spot_price)
+
+
 def test_mistakes_end_in_a_message(loaded, warehouse, caplog):
     assert cli.main(["report", "spot", loaded.folder, "--start", "2024-09-02", "--end", "2024-09-01"]) == 1
     assert cli.main(["unmatched", "generation", warehouse.folder]) == 1

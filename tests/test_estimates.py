@@ -66,10 +66,13 @@ def test_active_plants(spark, market):
 
 def test_active_plants_beyond_what_a_sketch_counts_exactly(spark):
     readings = spark.range(200_000).selectExpr(
-        "string(id % 150000) AS plant_code", "date_add(DATE '2024-01-01', int(id DIV 50000)) AS date", "1D AS gen_actual"
+        "string(id % 150000) AS plant_code",
+        "date_add(DATE '2024-01-01', int(id DIV 50000)) AS date",
+        "1D AS gen_actual",
     )
     plants = frame(spark, schemas.PLANTS, [])
     once = generation.approx_active_plants(readings, plants).drop("readings").orderBy("date").collect()
     assert [row.plants_day for row in once] == pytest.approx([50_000] * 4, rel=0.05)
     assert [row.plants_lookback for row in once] == pytest.approx([50_000, 100_000, 150_000, 150_000], rel=0.05)
-    assert_same_rows(generation.approx_active_plants(readings.union(readings).coalesce(1), plants).drop("readings"), once)
+    twice = generation.approx_active_plants(readings.union(readings).coalesce(1), plants)
+    assert_same_rows(twice.drop("readings"), once)

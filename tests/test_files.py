@@ -57,7 +57,7 @@ def test_a_broken_workbook_gives_a_problem_and_no_cells(spark):
     # Made up for the test: files damaged in different ways.
     whole = workbook({1: ["a"]})
     broken = [b"", b"<html>", whole[:300], workbook({}, sheet="<row><c><v>1</v></c></row><row>")]
-    broken += [workbook({}, sheet='<row><c t="s"><v>5</v></c></row>'), workbook({}, sheet="<row><c><v>NaN</v></c></row>")]
+    broken += [workbook({}, sheet=f"<row>{cell}</row>") for cell in ('<c t="s"><v>5</v></c>', "<c><v>NaN</v></c>")]
     sheets = workbooks.decode_workbooks(frame(spark, "landed_files", zip("abcdefg", [*broken, whole])))
     assert_same_rows(sheets.where("problem IS NOT NULL").select("file_name"), "abcdef")
     assert_same_rows(workbooks.typed_cells(sheets).select("file_name"), "g")
@@ -81,7 +81,9 @@ class TestPriceWorkbooks:
     @pytest.fixture
     def folder(self, tmp_path):
         books = {
-            "precio_bolsa_1.xlsx": workbook({1: ["Title"], 3: ["Fecha", 0, 1, 2], 4: [day(1), 5, None, "n/a"], 6: ["Total"]}),
+            "precio_bolsa_1.xlsx": workbook(
+                {1: ["Title"], 3: ["Fecha", 0, 1, 2], 4: [day(1), 5, None, "n/a"], 6: ["Total"]}
+            ),
             "precio_bolsa_2.xlsx": workbook({3: ["1", "Versión", "0", "Fecha"], 4: [" 7", "TX1", 8, "2024-01-01"]}),
             "precio_bolsa_3.xlsx": workbook({3: ["Fecha", 1], 4: [day(1), 9], 5: [45293, 9]}),
             "precio_bolsa_4.xlsx": workbook({1: ["Fecha", 3], 4: [day(1), 9]}),
@@ -98,7 +100,8 @@ class TestPriceWorkbooks:
         files.refresh_spot_from_folder(spark, folder, warehouse.folder)
         report = files.refresh_spot_from_folder(spark, folder, warehouse.folder)
         assert_same_rows(warehouse.table("spot_price").read(), [(day(1), 0, 5), (day(1), 1, 7)])
-        assert {row.file_name for row in report.problems["files"].logged} >= {"precio_bolsa_4.xlsx", "precio_bolsa_6.xlsx"}
+        rejected = {row.file_name for row in report.problems["files"].logged}
+        assert rejected >= {"precio_bolsa_4.xlsx", "precio_bolsa_6.xlsx"}
         assert report.source.malformed_times == 2
 
     def test_a_strict_run_stops_on_a_footer(self, spark, folder, warehouse):

@@ -56,13 +56,14 @@ def test_times(spark):
 
 
 def test_hour_headers(spark):
-    expected = {"0": "h00", "07": "h07", "23.0": "h23", "24": None, "-1": None, "1.5": None, "Versión": None, None: None}
+    expected = {"0": "h00", "07": "h07", "23.0": "h23"} | dict.fromkeys(("24", "-1", "1.5", "Versión", None))
     assert applied(spark, lambda text: dates.hour_label(parsing.parse_hour(text)), expected) == expected
 
 
 def test_hour_numbers_run_through_midnight_and_daylight_saving(spark):
     hours = [(date(1969, 12, 31), 23), (date(1970, 1, 1), 0), (date(2024, 3, 10), 2)]
-    numbered = frame(spark, "date date, hour int", hours).select(dates.hour_number(), dates.hour_start(dates.hour_number()))
+    rows = frame(spark, "date date, hour int", hours)
+    numbered = rows.select(dates.hour_number(), dates.hour_start(dates.hour_number()))
     assert [number for number, _ in in_order(numbered)][:2] == [-1, 0]
     assert [(start.date(), start.hour) for _, start in in_order(numbered)] == hours
 
@@ -96,7 +97,8 @@ def test_name_keys(spark):
 
 
 def test_accent_folding_agrees_with_unicode_on_every_character(spark):
-    assigned = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if unicodedata.category(c) not in ("Cn", "Co", "Cs"))
+    characters = map(chr, range(sys.maxunicode + 1))
+    assigned = "".join(c for c in characters if unicodedata.category(c) not in ("Cn", "Co", "Cs"))
     marks = dict.fromkeys(ord(c) for c in assigned if unicodedata.combining(c))
     chunks = re.findall(".{1,500}", assigned, re.DOTALL)
     expected = {chunk: unicodedata.normalize("NFKD", chunk).translate(marks) for chunk in chunks}

@@ -1,3 +1,4 @@
+import json
 import logging
 from pathlib import Path
 
@@ -104,15 +105,17 @@ def test_the_label_for_no_operator_hides_nothing_from_the_audit(market_of, wareh
 
 class TestFetch:
     def replies(self, spark, dataset, *bodies):
-        return frame(spark, "feed_replies", [(at, at, dataset, None, None, 1, 200, body) for at, body in enumerate(bodies)])
+        landed = [(at, at, dataset, None, None, 1, 200, body) for at, body in enumerate(bodies)]
+        return frame(spark, "feed_replies", landed)
 
     def test_replies_weigh_the_same_and_a_spoilt_one_is_skipped_whole(self, spark, market_of, warehouse):
         def body(*offers: tuple[str, int]) -> str:
-            return str([{"CodigoPlanta": "A", "FechaHora": time, "Valor": value} for time, value in offers]).replace("'", '"')
+            return json.dumps([{"CodigoPlanta": "A", "FechaHora": time, "Valor": value} for time, value in offers])
 
         first = "2024-01-01"
         bodies = body((first, 10), (first, 10)), body((first, 40)), body((first, 99), ("soon", 99)), "<html>"
-        report = fetches.load_offer_price(self.replies(spark, "offer", *bodies), market_of(**TABLES).directory, warehouse)
+        directory = market_of(**TABLES).directory
+        report = fetches.load_offer_price(self.replies(spark, "offer", *bodies), directory, warehouse)
         assert report.table.read().first().offer_price == 25
         skipped = {row.request_id: row.problem for row in report.problems["requests"].logged}
         assert skipped == {2: "malformed FechaHora", 3: "not a whole JSON array of objects"}

@@ -24,7 +24,12 @@ def stopped_before_the_commit():
 @pytest.fixture
 def market(market_of):
     return market_of(
-        generation_feed=[("A", "2024-01-01", "1"), ("A", "2024-02-01", "2"), ("B", "2024-02-01", "3"), ("B", "2024-02-02", "4")],
+        generation_feed=[
+            ("A", "2024-01-01", "1"),
+            ("A", "2024-02-01", "2"),
+            ("B", "2024-02-01", "3"),
+            ("B", "2024-02-02", "4"),
+        ],
         plant_master=[(1, "A", "UNO", "Solar"), (2, "B", "DOS"), (3, None, "TRES")],
         plant_registry=[(1, "UNO", "One"), (2, "DOS", "Two")],
     )
@@ -83,8 +88,9 @@ class TestPlantMerge:
     def test_what_changed(self, spark, market, warehouse):
         warehouse.table("plants").overwrite(market.plants)
         snapshot = frame(spark, schemas.PLANTS, [("A", "UNO"), ("C",), (None, "X")])
+        merged = merges.merge_plants(snapshot, warehouse).read()
         assert_same_rows(
-            merges.merge_plants(snapshot, warehouse).read().select("plant_code", "gen_type", "merge_action", "old_gen_type"),
+            merged.select("plant_code", "gen_type", "merge_action", "old_gen_type"),
             [("A", None, "changed", "Solar"), ("B", None, "absent", None), ("C", None, "added", None)],
         )
         again = merges.merge_plants(snapshot, warehouse).read()
@@ -101,7 +107,8 @@ def test_history_follows_a_plant_to_its_new_operator(spark, market, warehouse):
     table = warehouse.table("generation")
     table.overwrite(market.generation)
     before = table.folders()
-    renamed = replace(market.directory, plants=frame(spark, schemas.PLANTS, [("A", "UNO", "Solar"), ("B", "UNO 2", "Eolica")]))
+    plants = frame(spark, schemas.PLANTS, [("A", "UNO", "Solar"), ("B", "UNO 2", "Eolica")])
+    renamed = replace(market.directory, plants=plants)
 
     with stopped_before_the_commit():
         merges.reassign_operators(renamed, warehouse)

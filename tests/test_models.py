@@ -38,7 +38,7 @@ def test_spot_forecast(sample, warehouse):
     assert rmse(paired.predicted - paired.price) < rmse(paired.yesterday - paired.price)
 
     midway = first + pd.Timedelta(days=5)
-    other_future = sample.series_prices.withColumn("price", F.when(F.col("date") < midway, F.col("price")).otherwise(1.0))
+    other_future = sample.series_prices.withColumn("price", F.expr(f"if(date < '{midway}', price, 1)"))
     blind = spot_forecast.backtest(other_future.repartition(5), warehouse)
     assert_same_rows(*(rows.where(F.col("date") <= midway).drop("price") for rows in (blind, forecast)))
 
@@ -52,7 +52,7 @@ def test_generation_forecast(sample, warehouse):
     assert error.predicted < 0.9 * min(error.gen_scheduled, error.gen_redispatch)
 
     midway = result.date.min() + pd.Timedelta(days=5)
-    other_future = plant_days.withColumn("gen_actual", F.when(F.col("date") < midway, F.col("gen_actual")).otherwise(1.0))
+    other_future = plant_days.withColumn("gen_actual", F.expr(f"if(date < '{midway}', gen_actual, 1)"))
     blind = generation_forecast.backtest(other_future.repartition(5), warehouse)
     assert_same_rows(*(rows.where(F.col("date") <= midway).drop("gen_actual") for rows in (blind, forecast)))
 
@@ -64,7 +64,8 @@ def test_plant_types(sample, warehouse):
     assert (held_out.predicted_type == held_out.gen_type).mean() >= 0.85
 
     hidden = F.when(plant_types.split() == "train", F.col("gen_type"))
-    blind = plant_types.infer_types(sample.generation_days.repartition(5), sample.plants.withColumn("gen_type", hidden), warehouse)
+    unlabelled = sample.plants.withColumn("gen_type", hidden)
+    blind = plant_types.infer_types(sample.generation_days.repartition(5), unlabelled, warehouse)
     assert_same_rows(*(rows.select("plant_code", "predicted_type") for rows in (blind, inferred)))
 
 
@@ -97,7 +98,11 @@ def test_a_lone_jump_is_an_anomaly_but_following_the_market_is_not(spark):
     ]
     scores = offer_anomalies.anomaly_scores(
         frame(spark, "date date, plant_code string, offer_price double", offers),
-        frame(spark, "date date, plant_code string, gen_actual double", [(*row[:2], chance.uniform(9, 11)) for row in offers]),
+        frame(
+            spark,
+            "date date, plant_code string, gen_actual double",
+            [(*row[:2], chance.uniform(9, 11)) for row in offers],
+        ),
         frame(spark, "date date, avg_price double", [(day(n), price) for n, price in spot.items()]),
         frame(spark, schemas.PLANTS, [(f"P{number}", None, "Termica") for number in range(9)]),
     )

@@ -39,7 +39,8 @@ class TestFilters:
 
 class TestDedup:
     def test_the_first_row_is_kept_whole(self, spark):
-        rows = frame(spark, "at int, key string, value string", [(2, "a", "x"), (1, "a", None), (4, None, "z"), (3, None, "y")])
+        values = [(2, "a", "x"), (1, "a", None), (4, None, "z"), (3, None, "y")]
+        rows = frame(spark, "at int, key string, value string", values)
         assert_same_rows(dedup.keep_first(rows.repartition(3), ["key"], ["at"]), [(1, "a", None), (3, None, "y")])
 
     @pytest.mark.parametrize(
@@ -113,7 +114,8 @@ class TestReshape:
         assert_same_rows(cells.dropna(), prices)
 
     def test_date_columns_ascend_and_empty_cells_are_null(self, spark):
-        cells = frame(spark, "key string, date date, value long", [("b", day(2), 1), ("a", day(1), 2), ("c", day(1), None)])
+        values = [("b", day(2), 1), ("a", day(1), 2), ("c", day(1), None)]
+        cells = frame(spark, "key string, date date, value long", values)
         matrix = reshape.pivot_dates(cells, ["key"], "value")
         assert matrix.columns == ["key", "2024-01-01", "2024-01-02"]
         assert in_order(matrix) == [("a", 2, None), ("b", None, 1), ("c", None, None)]
@@ -169,7 +171,8 @@ def test_exact_quantiles_of_a_group_that_spans_slices(spark, as_on_a_cluster):
         "tied": [0.0] * 900 + [chance.random() for _ in range(301)],
         **{f"size {size}": [chance.random() for _ in range(size)] for size in range(1, 7)},
     }
-    rows = frame(spark, "key string, value double", [(key, v) for key, values in groups.items() for v in [*values, None]])
+    pairs = [(key, value) for key, values in groups.items() for value in [*values, None]]
+    rows = frame(spark, "key string, value double", pairs)
     shares = {"least": 0.0, "p25": 0.25, "p60": 0.6, "p75": 0.75, "most": 1.0}
     expected = [(key, *np.quantile(values, list(shares.values()))) for key, values in groups.items()]
     assert_same_rows(quantiles.exact_quantiles(rows, ["key"], "value", shares), expected)

@@ -29,7 +29,13 @@ def scan_of(plan: str, table: str) -> str:
 
 @pytest.mark.parametrize(
     "name",
-    ["plant_operator_match", "offer_daily_without_outliers", "filter_options", "unmatched_name_suggestions", "spot_page"],
+    [
+        "plant_operator_match",
+        "offer_daily_without_outliers",
+        "filter_options",
+        "unmatched_name_suggestions",
+        "spot_page",
+    ],
 )
 def test_no_python_and_no_nested_loops(spark, odd, plan_of, name):
     assert not re.search("Python|Pandas|MapInArrow|Cartesian|NestedLoop", plan_of(QUERIES[name](spark, odd.folder)))

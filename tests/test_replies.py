@@ -22,7 +22,8 @@ def reply(reply_id, body, status=200, dataset="offer", request_id=None):
 def test_only_a_whole_array_of_objects_is_usable(spark, datasets):
     usable = {"[]": 0, ' [{"Valor": 1}, {}]\n': 2, '[{"Valor": {"a": [1]}}]': 1, None: 0, "": 0, " \n\t": 0}
     # Made up for the test: bodies that are cut off, or are not JSON arrays of objects.
-    unusable = ['[{"Valor": 1}', "[{}] x", "[{}]]", "[{}],[{}]", "[{}],null]", "{}", "[1]", "[{}, null]", "[[]]", "null"]
+    unusable = ['[{"Valor": 1}', "[{}] x", "[{}]]", "[{}],[{}]", "[{}],null]", '[]},{"seal":0}]']
+    unusable += ["{}", "[1]", "[{}, null]", "[[]]", "null", '[{}],"x":[]', '[{}],"items":[]']
     unusable += ["[{'Valor': 1}]", '[{"Valor": NaN}]', '[{"Other": tru}]', "[{},]", '[""]', '""', "<html></html>"]
     bodies = [*usable, *unusable]
     judged = replies.judge_replies(frame(spark, "feed_replies", map(reply, range(99), bodies)), datasets)
@@ -31,7 +32,8 @@ def test_only_a_whole_array_of_objects_is_usable(spark, datasets):
 
 
 def test_each_unusable_reply_has_a_reason(spark):
-    landed = [reply(1, "[]", 429), reply(2, None, None), reply(3, " ", dataset="plants"), reply(4, "{}"), reply(5, "[]", 399)]
+    landed = [reply(1, "[]", 429), reply(2, None, None), reply(3, " ", dataset="plants"), reply(4, "{}")]
+    landed.append(reply(5, "[]", 399))
     problems = replies.unusable_replies(replies.judge_replies(frame(spark, "feed_replies", landed)))
     expected = [(1, "HTTP 429"), (2, "no answer"), (3, "blank body"), (4, "not a whole JSON array of objects")]
     assert_same_rows(problems.select("reply_id", "problem"), expected)
@@ -111,7 +113,8 @@ class TestHttp:
         monkeypatch.setattr(http.request, "urlopen", urlopen)
         assert self.TRANSPORT(self.MONTH, 1) == (200, "ñ")
         (request,), options = urlopen.call_args
-        assert request.full_url == "https://service.invalid/data?datasetId=EC6945&startDate=2024-01-01&endDate=2024-01-31"
+        query = "datasetId=EC6945&startDate=2024-01-01&endDate=2024-01-31"
+        assert request.full_url == f"https://service.invalid/data?{query}"
         assert (request.get_method(), request.data, options) == ("POST", b"[]", {"timeout": 5})
 
     def test_a_snapshot_has_no_dates(self):

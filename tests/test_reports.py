@@ -18,7 +18,8 @@ class TestSpot:
         assert in_order(spot.summary(frame(spark, schemas.SPOT_PRICE, []))) == [(None, None, None, 0, *[None] * 4)]
 
     def test_hours_weigh_the_same_in_the_summary_and_days_in_the_month(self, spark):
-        reports = pages.spot_reports(frame(spark, schemas.SPOT_PRICE, [(day(1), 0, 1000), (day(1), 1, 1000), (day(2), 0, 4000)]))
+        prices = [(day(1), 0, 1000), (day(1), 1, 1000), (day(2), 0, 4000)]
+        reports = pages.spot_reports(frame(spark, schemas.SPOT_PRICE, prices))
         assert in_order(reports["summary"]) == [(2000, 4000, 1000, 2, day(2), "2,000.00", "4,000.00", "1,000.00")]
         assert reports["monthly_distribution"].first().avg_price == 2500
 
@@ -32,7 +33,8 @@ class TestSpot:
 class TestOffers:
     @pytest.fixture
     def table(self, spark):
-        rows = [offer(1, "A", "A1", 10), offer(1, "A", "A2", 10), offer(2, "A", "A1", 40), offer(1, "B", "B1", 22.5, "Eolica")]
+        rows = [offer(1, "A", "A1", 10), offer(1, "A", "A2", 10), offer(2, "A", "A1", 40)]
+        rows.append(offer(1, "B", "B1", 22.5, "Eolica"))
         return frame(spark, schemas.OFFER_PRICE, [*rows, offer(2, "C", "C1", None, "Otro"), offer(2, None, "X1", 99)])
 
     def test_the_page(self, table):
@@ -64,13 +66,15 @@ class TestOffers:
 class TestGeneration:
     def test_other_types_count_in_the_total_but_not_in_the_mix(self, spark):
         energy = {"Termica": 1, "Solar": 5, "Otro": 3, None: 2}
-        table = frame(spark, schemas.GENERATION, [output(1, "A", f"P{n}", n, gen_type=kind) for kind, n in energy.items()])
+        rows = [output(1, "A", f"P{actual}", actual, gen_type=kind) for kind, actual in energy.items()]
+        table = frame(spark, schemas.GENERATION, rows)
         reports = pages.generation_reports(table)
         assert in_order(reports["daily_total"]) == in_order(reports["daily_deviation"]) == [(day(1), 11)]
         assert in_order(reports["by_type"]) == [(day(1), "Solar", 1, 5), (day(1), "Termica", 4, 1)]
 
     def test_rankings(self, spark):
-        rows = [output(1, "A", "A1", 10), output(2, "A", "A1", 0, 10), output(1, "B", "B1", 10, 13), output(1, "C", "C1", 2)]
+        rows = [output(1, "A", "A1", 10), output(2, "A", "A1", 0, 10)]
+        rows += [output(1, "B", "B1", 10, 13), output(1, "C", "C1", 2)]
         table = frame(spark, schemas.GENERATION, rows)
         assert in_order(generation.top_deviating_operators(table)) == [(1, "B", -3), (2, "C", 2), (3, "A", 0)]
         assert in_order(generation.top_deviating_plants(table, k=1)) == [(1, "B1", "b1", -3, 3)]

@@ -7,9 +7,10 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
+from gridspark.operators.joins import fits_broadcast
 from gridspark.schemas import DATE, DOUBLE, TEXT, struct
 from gridspark.sources.csv import read_csv
-from gridspark.storage import scratch
+from gridspark.storage import files, scratch, tables
 from gridspark.storage.tables import BY_MONTH, Layout, Mark, write_table
 from tests.support import assert_same_rows, day, frame, in_order
 
@@ -70,6 +71,26 @@ def test_marked_input_counts_once(table, rows):
     assert_same_rows(table.read(), [JANUARY, FEBRUARY, MARCH, MARCH])
 
 
+def test_many_appends_are_gathered_up(table, rows, monkeypatch):
+    monkeypatch.setattr(tables, "MOST_FOLDERS", 2)
+    for _ in range(2):
+        table.append(rows(JANUARY))
+    assert len(table.folders()["2024-01-01"]) == 1
+    assert_same_rows(table.read(), [JANUARY, JANUARY, JANUARY, FEBRUARY])
+
+
+def test_a_rewritten_result_is_planned_by_its_true_size(spark):
+    joined = spark.range(10_000).join(spark.range(10_000), "id")
+    assert not fits_broadcast(scratch.materialize(joined))
+    assert fits_broadcast(scratch.rewritten(joined))
+
+
+def test_the_end_of_a_series_of_files_is_found(spark, tmp_path):
+    for number in range(20):
+        assert files.last_number(spark, str(tmp_path)) == number
+        files.publish_json(spark, files.numbered(str(tmp_path), number + 1), None)
+
+
 def test_the_slower_of_two_writers_fails(table, rows):
     with pytest.raises(FileExistsError):
         table.overwrite(rows(JANUARY), check=lambda _: table.overwrite(rows(MARCH)))
@@ -93,7 +114,7 @@ def test_rows_are_ordered_across_files(table, rows, as_on_a_cluster):
 
 class TestCsv:
     SCHEMA = struct(text=TEXT, date=DATE, value=DOUBLE)
-    TEXTS = ("NA", "00731", "7E120", " padded\t", "Peñón", 'a, "b"', '"', "\\", '\\"', "#x", "null", "﻿x", None)
+    TEXTS = ("NA", "00731", "7E120", " padded\t", "Peñón", 'a, "b"', '"', "\\", '\\"', "#x", "null", "\ufeffx", None)
     LINE_BREAKS = ("a\nb", "a\r\nb", "a\rb", "\n", "end\r")
 
     def test_round_trip(self, spark, tmp_path):
