@@ -11,13 +11,13 @@ from gridspark import catalog
 from gridspark.jobs import exports, fetches, files
 from gridspark.jobs.refresh import RefreshFailed, refresh_market, stored_directory
 from gridspark.plans.market import Market
+from gridspark.plans.plants import Directory
 from gridspark.reports import pages
 from gridspark.reports.selection import Selection
 from gridspark.session import build_session, local_session
 from gridspark.sources.http import HttpTransport, Retries
 from gridspark.sources.landed import read_files
 from gridspark.sources.remote import fetch_replies, plan_requests, settle_fetch
-from gridspark.sources.replies import DATASETS
 from gridspark.storage.tables import StoredTable, write_table
 from gridspark.storage.warehouse import LAYOUTS, Warehouse
 from gridspark.streaming import generation, offers, replies, spot
@@ -30,6 +30,12 @@ _WORKBOOK_LOADS = {
     "master": (files.MASTER_WORKBOOKS, files.load_master_workbooks),
     "registry": (files.REGISTRY_WORKBOOKS, files.load_registry_workbooks),
 }
+_FETCH_LOADS = {
+    "spot": fetches.load_spot_price,
+    "offer": fetches.load_offer_price,
+    "generation": fetches.load_generation,
+    "plants": fetches.load_plants,
+}
 _PAGES = {
     "spot": ("spot_price", pages.spot_reports),
     "offer": ("offer_price", pages.offer_reports),
@@ -80,21 +86,12 @@ def _fetch(arguments: argparse.Namespace) -> None:
     """Rebuild a clean table from the market's data service."""
     spark, dataset = _session(), arguments.dataset
     warehouse = Warehouse(spark, arguments.warehouse)
-    load = {"spot": fetches.load_spot_price, "plants": fetches.load_plants}.get(dataset)
-    options = {}
-    if load is None:
-        if not arguments.rules:
-            raise ValueError(f"{dataset} needs --rules to find each plant's operator")
-        for name in ("plants", "operator_map"):
-            _loaded(warehouse, name)
-        load = fetches.load_offer_price if dataset == "offer" else fetches.load_generation
-        options["directory"] = stored_directory(Market(spark, arguments.rules), warehouse)
-
+    options = {"directory": _directory(warehouse, arguments.rules)} if dataset in ("offer", "generation") else {}
     requests = plan_requests(spark, dataset, arguments.start, arguments.end)
     answers = fetch_replies(requests, _transport(arguments), Retries(arguments.attempts), arguments.connections)
     if arguments.on_error == "fail":
         settle_fetch(answers, [], on_error="fail")
-    load(answers, warehouse=warehouse, **options)
+    _FETCH_LOADS[dataset](answers, warehouse=warehouse, **options)
 
 
 def _stream(arguments: argparse.Namespace) -> None:
@@ -164,6 +161,11 @@ def _loaded(warehouse: Warehouse, name: str) -> StoredTable:
     return table
 
 
+def _directory(warehouse: Warehouse, rules: str | None) -> Directory:
+    tables = [_loaded(warehouse, name).read() for name in ("plants", "operator_map")]
+    return stored_directory(Market(warehouse.spark, rules), warehouse) if rules else Directory.with_rules(*tables)
+
+
 def _deliver(title: str, result: DataFrame, arguments: argparse.Namespace) -> None:
     if arguments.csv:
         print(f"{title}: {write_table(result, f'{arguments.csv}/{title}', 'csv').folder()}")
@@ -201,8 +203,8 @@ def _parser() -> argparse.ArgumentParser:
     workbooks = command(_workbooks, "folder", "warehouse", "--strict", kind=_WORKBOOK_LOADS)
     workbooks.add_argument("--glob", help="which files to read, if not the usual names")
 
-    fetch = command(_fetch, "url", "warehouse", "--start", "--end", dataset=DATASETS)
-    fetch.add_argument("--rules", metavar="RAW", help="folder with name_aliases and operator_overrides")
+    fetch = command(_fetch, "url", "warehouse", "--start", "--end", dataset=_FETCH_LOADS)
+    fetch.add_argument("--rules", metavar="RAW", help="take aliases and overrides from the tables in this folder")
     fetch.add_argument("--attempts", type=int, default=Retries.attempts)
     fetch.add_argument("--timeout", type=float, default=HttpTransport.timeout_seconds, metavar="SECONDS")
     fetch.add_argument("--connections", type=int, default=4, help="how many requests may run at once")

@@ -9,6 +9,11 @@ VERSION_ORDER = ("TX1", "TX2", "TX3", "TXF", "TXR")
 # What the generation table calls the operator of a plant that has none.
 NO_OPERATOR = "SIN OPERADOR"
 
+# The hand-kept matching rules that apply where no tables of rules are given: a name key and the key
+# to look up instead, and a plant code with its operator.
+NAME_ALIASES = {"TERMOSIERRA": "TERMOSIERRA CC"}
+OPERATOR_OVERRIDES = {"TSR1": "EMPRESAS PUBLICAS DE MEDELLIN E.S.P."}
+
 # The four main technologies, in the order in which mix reports stack them.
 MAIN_TYPES = ("Solar", "Eolica", "Hidraulica", "Termica")
 

@@ -14,24 +14,22 @@ from pyspark.sql import functions as F
 
 from gridspark.functions import ColumnOrName
 
-# Unicode has no white space beyond U+3000.
-WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
+# Makes Java's digits and white space those of Unicode, and the line feed its only line end.
+_UNICODE_MODE = "(?Ud)"
+_SPACE = r"[\s\x1c-\x1f]"
 
 # Unit suffixes and what replaces them, in the order they apply: a unit number, a generator number,
 # a numbered combined cycle.
-_SPACE = r"[\s\x1c-\x1f]"
 _UNIT_SUFFIXES = (
     (rf"{_SPACE}\d+$", ""),
     (rf"{_SPACE}G\d+$", ""),
     (rf"{_SPACE}CC{_SPACE}*\d*$", " CC"),
 )
-# Makes Java's digits and white space those of Unicode, and the line feed its only line end.
-_UNICODE_MODE = "(?Ud)"
 
 
 def strip(text: ColumnOrName) -> Column:
     """Trim all Unicode white space; Spark's ``trim`` leaves tabs and no-break spaces."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    return F.regexp_replace(text, rf"{_UNICODE_MODE}\A{_SPACE}+|(?<!{_SPACE}){_SPACE}++\z", "")
 
 
 def fold_accents(text: ColumnOrName) -> Column:

@@ -22,7 +22,9 @@ def parse_number(column: ColumnOrName) -> Column:
     # What the cast wrongly accepts shows in the first or last character, so most values can skip the pattern.
     plain = (text >= "1") & F.contains(F.lit(string.digits), F.substring(text, -1, 1))
     value = F.when(plain | text.rlike(_NUMBER), text).try_cast("double")
-    return F.nullif(F.nullif(value, F.lit(math.inf)), F.lit(-math.inf))
+    # The remainder leaves finite values as they are and makes NaN of an overflow. Unlike a comparison
+    # it names the value only once, so a filter on the result does not parse the text again and again.
+    return F.nanvl(value % math.inf, F.lit(None))
 
 
 def parse_timestamp(column: ColumnOrName) -> Column:

@@ -4,7 +4,7 @@ These are aggregates rather than windows: every task reduces its own rows first,
 holds much of the table still sends one row per task through the shuffle. Null counts as a key.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +19,7 @@ def keep_first(df: DataFrame, keys: Sequence[str], order_by: Sequence[ColumnOrNa
 
     ``extras`` are further aggregates over all rows of the key.
     """
-    return _keep(df, keys, F.min_by, order_by, extras)
+    return _keep(df, keys, "min_by", order_by, extras)
 
 
 def keep_latest_version(
@@ -32,7 +32,7 @@ def keep_latest_version(
     unknown_wins: bool = True,
 ) -> DataFrame:
     """The row with the highest ``version_rank`` per key; among equal ranks, the last by ``order_by``."""
-    return _keep(df, keys, F.max_by, [version_rank(version, precedence, unknown_wins), *order_by], extras)
+    return _keep(df, keys, "max_by", [version_rank(version, precedence, unknown_wins), *order_by], extras)
 
 
 def version_rank(version: str, precedence: Sequence[str], unknown_wins: bool = True) -> Column:
@@ -52,9 +52,9 @@ def check_unique(df: DataFrame, keys: Sequence[str]) -> None:
 
 
 def _keep(
-    df: DataFrame, keys: Sequence[str], pick: Callable, order_by: Sequence[ColumnOrName], extras: Sequence[Column]
+    df: DataFrame, keys: Sequence[str], pick: str, order_by: Sequence[ColumnOrName], extras: Sequence[Column]
 ) -> DataFrame:
-    row = F.struct(*(name for name in df.columns if name not in keys))
-    picked = df.groupBy(*keys).agg(pick(row, F.struct(*order_by)).alias("_row"), *extras)
-    own = (name if name in keys else f"_row.{name}" for name in df.columns)
-    return picked.select(*own, *picked.columns[len(keys) + 1 :])
+    # One aggregate per column, so that unused ones are pruned. All see the rows in one order and pick the same.
+    columns = (F.expr(f"{pick}(`{name}`, _order) AS `{name}`") for name in df.columns if name not in keys)
+    picked = df.withColumn("_order", F.struct(*order_by)).groupBy(*keys).agg(*columns, *extras)
+    return picked.select(*df.columns, *picked.columns[len(df.columns) :])

@@ -5,14 +5,15 @@ name only. Plants and the operator map grow with the market, so neither is broad
 Spark does so while their size allows, and otherwise shuffles and splits the hot plants.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridspark import schemas
-from gridspark.conventions import NO_OPERATOR
+from gridspark.conventions import NAME_ALIASES, NO_OPERATOR, OPERATOR_OVERRIDES
 from gridspark.functions.names import name_key, strip
 from gridspark.functions.parsing import parse_date
 from gridspark.operators.dedup import keep_first
@@ -29,6 +30,22 @@ class Directory:
     aliases: DataFrame
     overrides: DataFrame
 
+    @classmethod
+    def with_rules(
+        cls,
+        plants: DataFrame,
+        operator_map: DataFrame,
+        aliases: Mapping[str, str] = NAME_ALIASES,
+        overrides: Mapping[str, str] = OPERATOR_OVERRIDES,
+    ) -> "Directory":
+        """A directory whose rules are given in code rather than as tables."""
+
+        def as_table(rules: Mapping[str, str], name: str) -> DataFrame:
+            columns = [pa.array(side, pa.string()) for side in (rules.keys(), rules.values())]
+            return plants.sparkSession.createDataFrame(pa.table(columns, schemas.RAW[name].names))
+
+        return cls(plants, operator_map, as_table(aliases, "name_aliases"), as_table(overrides, "operator_overrides"))
+
     def pinned(self) -> "Directory":
         """With both clean tables computed once and for all, for a job that enriches batch after batch."""
         return replace(self, plants=materialize(self.plants), operator_map=materialize(self.operator_map))

@@ -49,6 +49,9 @@ def rewritten(df: DataFrame) -> DataFrame:
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep ``df`` for the actions inside the block. Lineage stays, so lost blocks are recomputed."""
+    if df.is_cached:
+        yield df
+        return
     df.persist()
     try:
         yield df

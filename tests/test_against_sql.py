@@ -29,7 +29,7 @@ def outcomes(request, spark, sample, odd):
             return result.toArrow(), expected.columns, expected.fetchall()
 
     cases = [item.callspec.params for item in request.session.items if item.module is request.module]
-    pool = ThreadPoolExecutor(4)
+    pool = ThreadPoolExecutor(6)
     yield {(case["name"], case["tables"]): pool.submit(run, **case) for case in cases}
     pool.shutdown(cancel_futures=True)
 

@@ -42,8 +42,8 @@ def test_a_stream_catches_up_with_its_landing_folder(odd, warehouse, tmp_path):
 def test_mistakes_end_in_a_message(loaded, warehouse, caplog):
     assert cli.main(["report", "spot", loaded.folder, "--start", "2024-09-02", "--end", "2024-09-01"]) == 1
     assert cli.main(["unmatched", "generation", warehouse.folder]) == 1
-    assert cli.main(["fetch", "offer", "https://service.invalid", loaded.folder]) == 1
-    assert all(hint in caplog.text for hint in ("after it ends", "has not been loaded yet", "needs --rules"))
+    assert cli.main(["fetch", "offer", "https://service.invalid", warehouse.folder]) == 1
+    assert all(hint in caplog.text for hint in ("after it ends", "generation has not been", "plants has not been"))
 
 
 def test_from_workbooks_and_the_service_to_an_offer_table(spark, market_of, warehouse, tmp_path, monkeypatch):
@@ -56,5 +56,7 @@ def test_from_workbooks_and_the_service_to_an_offer_table(spark, market_of, ware
     service = ["https://service.invalid", warehouse.folder]
     assert cli.main(["workbooks", "registry", str(tmp_path), warehouse.folder, "--glob", "companies.xlsx"]) == 0
     assert cli.main(["fetch", "plants", *service]) == 0
-    assert cli.main(["fetch", "offer", *service, "--end", "2024-01-31", "--rules", market_of().folder]) == 0
-    assert_same_rows(warehouse.table("offer_price").read(), [(day(1), "One", "A", "Uno 1", None, None, 5)])
+    rules = market_of(operator_overrides=[("A", "Forced")]).folder
+    for options, operator in (([], "One"), (["--rules", rules], "Forced")):
+        assert cli.main(["fetch", "offer", *service, "--end", "2024-01-31", *options]) == 0
+        assert_same_rows(warehouse.table("offer_price").read(), [(day(1), operator, "A", "Uno 1", None, None, 5)])

@@ -106,7 +106,8 @@ def test_accent_folding_agrees_with_unicode_on_every_character(spark):
 
 
 def test_strip_takes_all_outer_white_space(spark):
-    texts = [f"{space}a{space}b{space}" for space in names.WHITE_SPACE] + ["\N{ZERO WIDTH SPACE}a", " "]
+    spaces = filter(str.isspace, map(chr, range(sys.maxunicode + 1)))
+    texts = [f"{space}a{space}b{space * 2}" for space in spaces] + ["\N{ZERO WIDTH SPACE}a", " "]
     assert applied(spark, names.strip, texts) == {text: text.strip() for text in texts}
 
 

@@ -9,7 +9,7 @@ import pytest
 from gridspark.errors import EmptyInput, MalformedTimes, SchemaMismatch
 from gridspark.jobs import exports, fetches, loads
 from gridspark.jobs.refresh import RefreshFailed, refresh_market
-from gridspark.plans.plants import resolve_codes
+from gridspark.plans.plants import Directory, resolve_codes
 from gridspark.schemas import RAW
 from gridspark.storage.warehouse import LAYOUTS
 from tests.support import arrow_table, assert_same_rows, day, frame
@@ -92,6 +92,12 @@ def test_override_beats_alias_beats_name(odd, settings, broadcast_limit):
     }.items()
 
 
+def test_rules_can_be_given_in_code(odd):
+    directory = Directory.with_rules(odd.plants, odd.operator_map, aliases={"GEMELO": "GEMELA"}, overrides={})
+    resolved = resolve_codes(directory).where("plant_code IN ('TYPO', 'FORCED')")
+    assert_same_rows(resolved.select("operator", "matched_by"), [("zeta", "alias"), ("Árbol", "name")])
+
+
 def test_the_label_for_no_operator_hides_nothing_from_the_audit(market_of, warehouse, caplog):
     caplog.set_level(logging.INFO, "gridspark")
     market = market_of(**TABLES)
