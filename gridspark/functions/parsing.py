@@ -2,6 +2,9 @@
 
 Spark's casts are too forgiving for these feeds: they read ``1d`` and ``NaN`` as numbers and
 ``2024-1`` as a date. Each cast is therefore guarded, and whatever fails the guard is null.
+
+This runs on every raw row, and a pattern costs three times as much as the cast that it guards. So
+``plain`` text, for which the cast can be trusted, is recognized by a few comparisons and skips it.
 """
 
 import math
@@ -19,8 +22,8 @@ _TIME = r"\A(?!0000)\d\d\d\d-\d\d-\d\d(?:[T ]\d\d:\d\d:\d\d)?+\z"
 def parse_number(column: ColumnOrName) -> Column:
     """A finite decimal with optional sign, exponent and outer white space; anything else is null, never NaN."""
     text = as_column(column)
-    # What the cast wrongly accepts shows in the first or last character, so most values can skip the pattern.
-    plain = (text >= "1") & F.contains(F.lit(string.digits), F.substring(text, -1, 1))
+    # Whatever the cast wrongly accepts shows in the first or the last character.
+    plain = (text >= "1") & _ends_in_digit(text)
     value = F.when(plain | text.rlike(_NUMBER), text).try_cast("double")
     # The remainder leaves finite values as they are and makes NaN of an overflow. Unlike a comparison
     # it names the value only once, so a filter on the result does not parse the text again and again.
@@ -30,7 +33,11 @@ def parse_number(column: ColumnOrName) -> Column:
 def parse_timestamp(column: ColumnOrName) -> Column:
     """The wall-clock time in ``yyyy-MM-dd``, optionally followed by ``T`` or a space and ``HH:mm:ss``; else null."""
     text = as_column(column)
-    return F.when(text.rlike(_TIME), text.try_cast("timestamp_ntz"))
+    on_the_hour = (F.octet_length(text) == 19) & text.endswith(":00:00")
+    whole_day = (F.octet_length(text) == 10) & (F.substring(text, 8, 1) == "-") & _ends_in_digit(text)
+    # After a year of four digits, these lengths leave no room for anything but fields of full width.
+    plain = (on_the_hour | whole_day) & (text >= "1") & (F.substring(text, 5, 1) == "-")
+    return F.when(plain | text.rlike(_TIME), text.try_cast("timestamp_ntz"))
 
 
 def parse_date(column: ColumnOrName) -> Column:
@@ -46,3 +53,7 @@ def parse_hour(column: ColumnOrName) -> Column:
     """An hour of the day, however the number is written (``7``, ``07``, ``7.0``); else null."""
     number = parse_number(column)
     return F.when(number.between(0, 23) & (number == F.rint(number)), number.try_cast("int"))
+
+
+def _ends_in_digit(text: Column) -> Column:
+    return F.contains(F.lit(string.digits), F.substring(text, -1, 1))

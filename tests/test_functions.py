@@ -1,7 +1,9 @@
 import math
+import random
 import re
 import sys
 import unicodedata
+from contextlib import suppress
 from datetime import date, datetime
 
 import numpy as np
@@ -55,6 +57,26 @@ def test_times(spark):
     assert [text for text, flagged in flags.items() if flagged] == malformed
 
 
+def test_mangled_times_agree_with_python(spark):
+    chance = random.Random(1)
+
+    def mangled(text: str) -> str:
+        for _ in range(chance.randint(1, 4)):
+            at = chance.randint(0, min(len(text), 14))
+            text = text[:at] + chance.choice(("", "", "", *"0129 TZ+-:.\t")) + text[at + chance.randint(0, 1) :]
+        return text
+
+    def time(text: str) -> str | None:
+        with suppress(ValueError):
+            if re.fullmatch(r"\d{4}-\d\d-\d\d([T ]\d\d:\d\d:\d\d)?", text):
+                return str(datetime(*map(int, re.split(r"\D", text))))
+
+    seeds = ("2024-01-02 03:00:00", "2024-1-2T3:4:00:00", "2024-11-02")
+    texts = {mangled(seed) for seed in seeds for _ in range(40_000)}
+    parsed = applied(spark, lambda text: parsing.parse_timestamp(text).cast("string"), texts)
+    assert [text for text in texts if parsed[text] != time(text)] == []
+
+
 def test_hour_headers(spark):
     expected = {"0": "h00", "07": "h07", "23.0": "h23"} | dict.fromkeys(("24", "-1", "1.5", "Versión", None))
     assert applied(spark, lambda text: dates.hour_label(parsing.parse_hour(text)), expected) == expected
