@@ -12,7 +12,8 @@ from gridspark.storage.scratch import scratch_folder
 
 def generation_mix_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly generation by technology and operator, with subtotals for drilling down."""
-    return generation.mix_rollup(Market(spark, folder).monthly_generation)
+    market = Market(spark, folder)
+    return generation.mix_rollup(market.directory.attribute(market.generation_months))
 
 
 def generation_by_department(spark: SparkSession, folder: str) -> DataFrame:
@@ -34,7 +35,8 @@ def plant_idle_spells(spark: SparkSession, folder: str) -> DataFrame:
 
 def operator_market_concentration(spark: SparkSession, folder: str) -> DataFrame:
     """How concentrated each month's generation is among operators."""
-    return generation.market_concentration(Market(spark, folder).monthly_generation)
+    market = Market(spark, folder)
+    return generation.market_concentration(market.directory.attribute(market.generation_months))
 
 
 def generation_spot_value(spark: SparkSession, folder: str) -> DataFrame:

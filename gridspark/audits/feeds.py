@@ -12,6 +12,7 @@ from gridspark.functions.numbers import total
 from gridspark.functions.parsing import is_malformed_time, parse_date, parse_number
 from gridspark.operators.reshape import union_all
 from gridspark.operators.runs import gaps
+from gridspark.plans.generation import daily_sums
 from gridspark.plans.plants import attach_plant
 from gridspark.sources.remote import HISTORY_STARTS, month_windows
 
@@ -81,10 +82,10 @@ def output_before_commissioning(readings: DataFrame, plants: DataFrame) -> DataF
 
     Any such energy is a trial run, or the master has the wrong date.
     """
-    dated = attach_plant(readings.where("gen_actual > 0"), plants).where("commissioned_on IS NOT NULL")
+    dated = attach_plant(daily_sums(readings.where("gen_actual > 0")), plants).where("commissioned_on IS NOT NULL")
     figures = (
         "min(date) AS first_output",
-        "count(DISTINCT if(date < commissioned_on, date, NULL)) AS early_days",
+        "count_if(date < commissioned_on) AS early_days",
         "sum(if(date < commissioned_on, gen_actual, 0)) AS early_output",
     )
     return dated.groupBy("plant_code", "unit_name", "commissioned_on").agg(*map(F.expr, figures))

@@ -5,6 +5,7 @@ import logging
 from collections.abc import Sequence
 from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from gridspark import catalog
@@ -63,7 +64,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         local_session(arguments.cores, {"spark.driver.memory": arguments.memory})
     try:
         arguments.run(arguments)
-    except (ValueError, FileNotFoundError, RefreshFailed) as error:
+    except (ValueError, OSError, AnalysisException, RefreshFailed) as error:
         log.error("%s", error)
         return 1
     return 0
@@ -83,7 +84,7 @@ def _workbooks(arguments: argparse.Namespace) -> None:
 
 
 def _fetch(arguments: argparse.Namespace) -> None:
-    """Rebuild a clean table from the market's data service."""
+    """Rebuild a clean table from the market's data service. It then holds the months fetched, and no others."""
     spark, dataset = _session(), arguments.dataset
     warehouse = Warehouse(spark, arguments.warehouse)
     options = {"directory": _directory(warehouse, arguments.rules)} if dataset in ("offer", "generation") else {}

@@ -17,6 +17,14 @@ def months_spanned(start: ColumnOrName, end: ColumnOrName) -> Column:
     return F.when(as_column(start) <= as_column(end), months)
 
 
+def days_present(date: ColumnOrName = "date") -> Column:
+    """Aggregate over rows of one month: a bit for each day that has rows, the lowest for day 1.
+
+    This counts distinct days without grouping by them, which makes a shuffle a thirtieth of the size.
+    """
+    return F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), F.dayofmonth(date) - 1))
+
+
 def hour_number(date: ColumnOrName = "date", hour: ColumnOrName = "hour") -> Column:
     """Hours since 1970, so that consecutive hours differ by one across midnight too."""
     return F.unix_date(date) * 24 + as_column(hour)

@@ -14,7 +14,7 @@ from gridspark.conventions import PLANT_DAY
 from gridspark.functions.numbers import clamp
 from gridspark.operators.dedup import check_unique
 from gridspark.plans import offers, spot
-from gridspark.plans.plants import Directory, label_unmatched
+from gridspark.plans.plants import Directory
 from gridspark.schemas import DATE, DOUBLE, INT, LONG, TEXT
 from gridspark.storage.scratch import cached, materialize
 from gridspark.storage.tables import Mark, StoredTable
@@ -146,7 +146,7 @@ def reassign_operators(directory: Directory, warehouse: Warehouse) -> DataFrame:
         .groupBy("plant_code", F.struct(*_LABELS).alias("old"), F.expr(table.layout.partition).alias("date"))
         .agg(F.count("*").alias("plant_days"), F.sum("gen_actual").alias("gen_actual"))
     )
-    resolved = label_unmatched(directory.enrich(plant_months)).withColumn("new", F.struct(*_LABELS))
+    resolved = directory.attribute(plant_months).withColumn("new", F.struct(*_LABELS))
     changed = materialize(resolved.where("old != new").select(*plant_months.columns, "new"))
 
     months = table.partitions_of(changed)

@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from gridspark import schemas
 from gridspark.conventions import GENERATION_MEASURES, PLANT_DAY
-from gridspark.functions.dates import month_of
+from gridspark.functions.dates import days_present, month_of
 from gridspark.functions.numbers import total
 from gridspark.functions.parsing import parse_number
 from gridspark.operators.filters import keep_times
-from gridspark.plans.plants import Directory, label_unmatched
+from gridspark.plans.plants import Directory
 
 
 def readings(feed: DataFrame, *carry: str) -> DataFrame:
@@ -30,13 +30,14 @@ def daily_sums(rows: DataFrame, *extras: Column) -> DataFrame:
 
 
 def monthly_sums(rows: DataFrame) -> DataFrame:
-    """Like ``daily_sums``, with each month's first day as ``date``. Monthly figures need no finer grain."""
-    return daily_sums(rows.withColumn("date", month_of()))
+    """Like ``daily_sums``, with each month's first day as ``date``, and its number of ``plant_days``."""
+    by_month = rows.withColumns({"day": F.col("date"), "date": month_of()})
+    return daily_sums(by_month, F.bit_count(days_present("day")).alias("plant_days"))
 
 
 def generation_table(days: DataFrame, directory: Directory) -> DataFrame:
     """Daily sums with plant details and operator."""
-    return label_unmatched(directory.enrich(days)).select(*schemas.GENERATION.names)
+    return directory.attribute(days).select(*schemas.GENERATION.names)
 
 
 def build_generation(feed: DataFrame, directory: Directory) -> DataFrame:

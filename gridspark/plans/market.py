@@ -7,6 +7,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from gridspark import schemas
+from gridspark.operators.joins import fits_broadcast
 from gridspark.plans import offers, spot
 from gridspark.plans.generation import daily_sums, generation_table, monthly_sums, readings
 from gridspark.plans.plants import Directory, build_operator_map, build_plants
@@ -75,20 +76,28 @@ class Market:
         first = date.fromordinal(max(last.toordinal() - days, 1))
         return offers.build_offer_price(offers.since(feed, first), self.directory)
 
+    @cached_property
+    def generation_readings(self) -> DataFrame:
+        return readings(self.raw("generation_feed"))
+
     @cached_property
     def generation_days(self) -> DataFrame:
         """``generation`` without the plants' details, for work that needs none."""
         return daily_sums(self.generation_readings)
 
     @cached_property
-    def generation_readings(self) -> DataFrame:
-        return readings(self.raw("generation_feed"))
+    def generation_months(self) -> DataFrame:
+        """``generation_days`` by month, for work that needs no single days either."""
+        return monthly_sums(self.generation_readings)
+
+    def generation_to_join(self, *tables: DataFrame) -> DataFrame:
+        """Generation that is to be joined to plant ``tables`` and then only added up.
+
+        While the tables are broadcast, the readings need no shuffle at all. Otherwise they are
+        reduced to plant-days first, so that no plant is hot in the join.
+        """
+        return self.generation_readings if all(map(fits_broadcast, tables)) else self.generation_days
 
     @cached_property
     def generation(self) -> DataFrame:
         return generation_table(self.generation_days, self.directory)
-
-    @cached_property
-    def monthly_generation(self) -> DataFrame:
-        """``generation`` with one row per plant and month, for work that needs no days."""
-        return generation_table(monthly_sums(self.generation_readings), self.directory)

@@ -72,6 +72,10 @@ class Directory:
                     WHEN match_key != own_key THEN 'alias' ELSE 'name' END AS matched_by""",
         )
 
+    def attribute(self, energy: DataFrame) -> DataFrame:
+        """``enrich``, with a missing operator called ``SIN OPERADOR`` so that its energy stays in every report."""
+        return self.enrich(energy).fillna(NO_OPERATOR, "operator")
+
     def _match_names(self, keyed: DataFrame) -> DataFrame:
         operators = lookup_side(self.operator_map.selectExpr("name_key", "operator AS by_name"))
         return _aliased(keyed, self.aliases).join(operators, F.expr("match_key <=> name_key"), "left").drop("name_key")
@@ -137,11 +141,6 @@ def resolve_codes(directory: Directory, *feeds: DataFrame) -> DataFrame:
     return directory.enrich(codes.where("plant_code IS NOT NULL").distinct())
 
 
-def label_unmatched(facts: DataFrame) -> DataFrame:
-    """Call a missing operator ``SIN OPERADOR``, so that its energy stays in reports by operator."""
-    return facts.fillna(NO_OPERATOR, "operator")
-
-
 def _with_own_key(plants: DataFrame) -> DataFrame:
     return plants.withColumn("own_key", name_key("unit_name"))
 

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gridspark.conventions import OFFER_LOOKBACK_DAYS, SPOT_LOOKBACK_DAYS
 from gridspark.plans.market import Market
 from gridspark.plans.offers import offer_rows
-from gridspark.plans.plants import attach_plant, label_unmatched
+from gridspark.plans.plants import attach_plant
 from gridspark.problems import report_problems
 from gridspark.reports import generation, offers, saved_filters, saved_pages, spot
 from gridspark.storage.scratch import materialize, scratch_folder
@@ -76,14 +76,15 @@ def generation_daily_total(spark: SparkSession, folder: str) -> DataFrame:
 def generation_by_type(spark: SparkSession, folder: str) -> DataFrame:
     """The four main technologies' output per date, in stacking order."""
     market = Market(spark, folder)
-    return generation.by_type(attach_plant(market.generation_readings, market.plants)).orderBy("date", "type_order")
+    rows = attach_plant(market.generation_to_join(market.plants), market.plants)
+    return generation.by_type(rows).orderBy("date", "type_order")
 
 
 def generation_top_operator_series(spark: SparkSession, folder: str) -> DataFrame:
     """The daily output of the ten operators that generated most."""
     market = Market(spark, folder)
-    readings = label_unmatched(market.directory.enrich(market.generation_readings))
-    return generation.top_operator_series(readings).orderBy("date", "rank")
+    rows = market.directory.attribute(market.generation_to_join(market.plants, market.operator_map))
+    return generation.top_operator_series(rows).orderBy("date", "rank")
 
 
 def deviation_daily(spark: SparkSession, folder: str) -> DataFrame:
@@ -93,13 +94,14 @@ def deviation_daily(spark: SparkSession, folder: str) -> DataFrame:
 
 def deviation_top_operators(spark: SparkSession, folder: str) -> DataFrame:
     """The ten operators whose mean deviation from schedule is largest, either way."""
-    return generation.top_deviating_operators(Market(spark, folder).generation)
+    market = Market(spark, folder)
+    return generation.top_deviating_operators(market.directory.attribute(market.generation_months))
 
 
 def deviation_top_plants(spark: SparkSession, folder: str) -> DataFrame:
     """The ten plants whose mean deviation from schedule is largest, either way."""
     market = Market(spark, folder)
-    return generation.top_deviating_plants(attach_plant(market.generation_days, market.plants))
+    return generation.top_deviating_plants(attach_plant(market.generation_months, market.plants))
 
 
 def report_filter_selection(spark: SparkSession, folder: str) -> DataFrame:
@@ -143,9 +145,9 @@ def generation_page(spark: SparkSession, folder: str) -> DataFrame:
 
 def _plant_calendars(market: Market) -> dict[str, DataFrame]:
     """The calendars of the offer and generation tables, straight from the feeds."""
-    feeds = (offer_rows(market.raw("offer_feed")), market.generation_readings)
-    offering, generating = (market.directory.enrich(saved_filters.calendar(rows, ["plant_code"])) for rows in feeds)
-    return {"offer": offering, "generation": label_unmatched(generating)}
+    offering = saved_filters.calendar(offer_rows(market.raw("offer_feed")), ["plant_code"])
+    generating = saved_filters.calendar(market.generation_readings, ["plant_code"])
+    return {"offer": market.directory.enrich(offering), "generation": market.directory.attribute(generating)}
 
 
 def _with_wide_copy(cells: DataFrame, purpose: str) -> DataFrame:

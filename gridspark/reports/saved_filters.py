@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridspark.conventions import OFFER_LOOKBACK_DAYS
-from gridspark.functions.dates import month_of, months_spanned
+from gridspark.functions.dates import days_present, month_of, months_spanned
 from gridspark.functions.lookups import passes_list
 from gridspark.operators.ordering import sort
 from gridspark.operators.reshape import union_all
@@ -25,7 +25,7 @@ def calendar(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     That is all it takes to count or list what a filter selects, in a thirtieth of the rows.
     """
-    days = F.expr("bit_or(shiftleft(1L, day(date) - 1)) AS days")
+    days = days_present().alias("days")
     return rows.groupBy(*keys, month_of()).agg(days, F.min("date").alias("first_day"), F.max("date").alias("last_day"))
 
 

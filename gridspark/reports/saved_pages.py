@@ -39,8 +39,10 @@ def spot_page(table: DataFrame, filters: DataFrame) -> DataFrame:
 def offer_page(table: DataFrame, filters: DataFrame) -> DataFrame:
     """One row per filter, report, ``label`` and date, with the rounded mean offer as ``value``."""
     priced = _selected(table, filters, "offer").where("offer_price IS NOT NULL")
-    as_offered, trimmed = (offers.plant_days(priced.where(F.col("drop_outliers") == f), f, _BY) for f in (False, True))
+    as_offered = offers.plant_days(priced.where("NOT drop_outliers"), by=_BY)
+    trimmed = offers.plant_days(priced.where("drop_outliers"), drop_outliers=True, by=_BY)
     daily = as_offered.union(materialize(trimmed))
+
     grains = [[*_BY, "operator", "date"], [*_BY, "gen_type", "date"], [*_BY, "plant_code"], [*_BY, "operator"]]
     mean = steady_mean("offer_price").alias("offer_price")
     operator_days, type_days, plants, operators = at_grains(daily, grains, mean)

@@ -8,7 +8,7 @@ from gridspark.conventions import GENERATION_MEASURES
 from gridspark.functions.numbers import total
 from gridspark.operators.joins import upsert
 from gridspark.plans.generation import daily_sums, readings, with_deviation
-from gridspark.plans.plants import Directory, label_unmatched
+from gridspark.plans.plants import Directory
 from gridspark.schemas import DATE, DOUBLE, LONG, TEXT, TIME, struct
 from gridspark.storage.scratch import cached
 from gridspark.storage.tables import BY_MONTH, Layout, Mark
@@ -41,7 +41,7 @@ def operator_deviation(feed: DataFrame, directory: Directory, warehouse: Warehou
         return with_deviation(rows.groupBy("date", "operator").agg(*sums))
 
     def apply_batch(rows: DataFrame, mark: Mark) -> None:
-        plant_days = label_unmatched(directory.enrich(daily_sums(rows, F.count("*").alias("readings"))))
+        plant_days = directory.attribute(daily_sums(rows, F.count("*").alias("readings")))
         table.merge(per_operator(plant_days), lambda stored, new: per_operator(stored.union(new)), mark)
 
     return StreamJob(readings(feed), apply_batch, table)

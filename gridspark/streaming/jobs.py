@@ -22,7 +22,8 @@ _FEWEST_ROWS_PER_TASK = 25_000
 class StreamJob:
     """A stream, and how each of its micro-batches changes ``table``.
 
-    Progress is kept beside the table, so a job that is built and started again resumes where it stopped.
+    Progress is kept beside the table, so a job that is built and started again resumes where it
+    stopped. The job must have written all of the table: it cannot know what is behind other rows.
     """
 
     stream: DataFrame
@@ -31,9 +32,12 @@ class StreamJob:
 
     def start(self, **trigger) -> StreamingQuery:
         """Start with the arguments of ``DataStreamWriter.trigger``, for instance ``processingTime="1 minute"``."""
+        progress = f"{self.table.path}/progress"
+        if self.table.version() and not files.list_names(self.table.spark, progress):
+            raise FileExistsError(f"{self.table.path} was not written by this stream; use another warehouse")
         writer = (
             self.stream.writeStream.outputMode("update")
-            .option("checkpointLocation", f"{self.table.path}/progress")
+            .option("checkpointLocation", progress)
             .foreachBatch(lambda rows, number: self.apply_batch(rows, Mark("stream", number)))
         )
         return (writer.trigger(**trigger) if trigger else writer).start()
