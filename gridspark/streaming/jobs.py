@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gridspark.plans.market import Market
 from gridspark.schemas import RAW
+from gridspark.session import by_default, is_local
 from gridspark.storage import files
 from gridspark.storage.scratch import scratch_folder
 from gridspark.storage.tables import Mark, StoredTable
@@ -32,15 +33,18 @@ class StreamJob:
 
     def start(self, **trigger) -> StreamingQuery:
         """Start with the arguments of ``DataStreamWriter.trigger``, for instance ``processingTime="1 minute"``."""
-        progress = f"{self.table.path}/progress"
-        if self.table.version() and not files.list_names(self.table.spark, progress):
+        spark, progress = self.table.spark, f"{self.table.path}/progress"
+        if self.table.version() and not files.list_names(spark, progress):
             raise FileExistsError(f"{self.table.path} was not written by this stream; use another warehouse")
         writer = (
             self.stream.writeStream.outputMode("update")
             .option("checkpointLocation", progress)
             .foreachBatch(lambda rows, number: self.apply_batch(rows, Mark("stream", number)))
         )
-        return (writer.trigger(**trigger) if trigger else writer).start()
+        # State partitions are never merged, and one machine takes seconds to commit Spark's default of 200.
+        one_per_core = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+        with by_default(spark, one_per_core if is_local(spark) else {}):
+            return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self) -> DataFrame:
         """Work through everything that has landed, stop, and return the table."""

@@ -21,6 +21,11 @@ def test_every_query_is_listed_with_what_it_does(capsys):
     assert list(described) == list(catalog.queries()) and "None" not in described.values()
 
 
+def test_the_readme_names_every_query():
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    assert [name for name in catalog.queries() if f"`{name}`" not in readme] == []
+
+
 def test_a_page_for_a_selection(loaded, capsys):
     assert cli.main(["report", "generation", loaded.folder, "--start", "2024-09-01", "--operator", "Zeta"]) == 0
     ranking = capsys.readouterr().out.partition("top_deviating_operators")[2]

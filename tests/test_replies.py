@@ -1,9 +1,11 @@
 import json
-from datetime import date
+from datetime import date, timedelta
 from unittest.mock import MagicMock
 from urllib.error import HTTPError
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
@@ -68,6 +70,15 @@ class TestRemote:
             ("2024-03-01", "2024-03-10"),
         ]
 
+    @settings(max_examples=3, deadline=None, database=None, derandomize=True)
+    @given(st.lists(st.tuples(st.dates(date(1990, 1, 1), date(2100, 1, 1)), st.integers(0, 800)), min_size=30))
+    def test_windows_have_no_gaps_or_overlaps(self, spark, ranges):
+        rows = [(at, start, start + timedelta(days)) for at, (start, days) in enumerate(ranges)]
+        windows = remote.month_windows(frame(spark, "at int, start date, end date", rows), "start", "end")
+        covered = windows.selectExpr("at", "explode(sequence(window_start, window_end))")
+        expected = [(at, end - timedelta(n)) for at, start, end in rows for n in range((end - start).days + start.day)]
+        assert_same_rows(covered, expected)
+
     @pytest.mark.parametrize("start", [date(2024, 5, 1), date(2024, 3, 11)])
     def test_a_reversed_range_asks_for_nothing(self, spark, start):
         assert remote.plan_requests(spark, "offer", start, date(2024, 3, 10)).count() == 0

@@ -9,6 +9,7 @@ from pyspark.errors import PySparkException
 
 from gridspark.operators.joins import fits_broadcast
 from gridspark.schemas import DATE, DOUBLE, TEXT, struct
+from gridspark.session import by_default
 from gridspark.sources.csv import read_csv
 from gridspark.storage import files, scratch, tables
 from gridspark.storage.tables import BY_MONTH, Layout, Mark, write_table
@@ -140,6 +141,13 @@ class TestCsv:
             read_csv(spark, str(tmp_path), self.SCHEMA).collect()
 
 
+def test_defaults_yield_to_the_sessions_own_settings_and_do_not_last(spark):
+    chosen, unset = "spark.sql.shuffle.partitions", "spark.sql.files.maxRecordsPerFile"
+    with by_default(spark, {chosen: "3", unset: "5"}):
+        assert (spark.conf.get(chosen), spark.conf.get(unset)) == ("8", "5")
+    assert spark.conf.get(unset, None) is None
+
+
 class TestSharedFolder:
     def session(self, master: str, setting: str | None) -> MagicMock:
         answers = {"conf.get.return_value": setting, "sparkContext.getCheckpointDir.return_value": None}
