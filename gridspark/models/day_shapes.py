@@ -30,14 +30,13 @@ def day_shapes(series_prices: DataFrame) -> DataFrame:
 
 def train(shapes: DataFrame, warehouse: Warehouse, clusters: int = CLUSTERS) -> None:
     """Store the centres of the best of a few k-means runs. There are never more centres than different shapes."""
-    days, lowest, highest = shapes.agg(F.count("*"), F.min("shape"), F.max("shape")).first()
-    if lowest == highest:
-        centres = [lowest] if days else []
-    else:
+    days, centres = shapes.count(), []
+    if days:
         # K-means samples by position, so the rows are laid out in a way that depends on them alone.
         laid_out = shapes.repartition(days // _DAYS_PER_TASK + 1, *_KEYS).sortWithinPartitions(*_KEYS)
         points = materialize(laid_out.select(array_to_vector(F.col("shape")).alias("features")))
-        runs = (KMeans(k=clusters, seed=seed, maxIter=200, tol=1e-4).fit(points) for seed in range(_STARTS))
+        # The default solver fails where there are fewer different shapes than clusters.
+        runs = (KMeans(k=clusters, seed=seed, maxIter=200, solver="row").fit(points) for seed in range(_STARTS))
         best = min(runs, key=lambda run: reproducible(run.summary.trainingCost))
         centres = sorted([reproducible(value) for value in centre] for centre in best.clusterCenters())
     save_parameters(warehouse, MODEL, centres)

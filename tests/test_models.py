@@ -86,6 +86,14 @@ def test_day_shapes(sample, warehouse):
     assert_same_rows(day_shapes.cluster_days(sample.series_prices.repartition(5), warehouse), clustered)
 
 
+@pytest.mark.parametrize("shapes", [1, 3])
+def test_fewer_shapes_than_clusters(spark, warehouse, shapes):
+    prices = [("A", day(n), hour, 1.0 + (hour == n % shapes)) for n in range(6) for hour in range(24)]
+    rows = frame(spark, "variable string, date date, hour int, price double", prices)
+    result = table(day_shapes.cluster_days(rows, warehouse))
+    assert result.cluster.nunique() == shapes and result.distance.max() < 1e-6
+
+
 def test_a_lone_jump_is_an_anomaly_but_following_the_market_is_not(spark):
     # Made up for the test: twelve plants follow a spot price that rises and then swings widely.
     chance = random.Random(1)
