@@ -93,14 +93,10 @@ def restate_generation(fetched: DataFrame, warehouse: Warehouse) -> DataFrame:
     version = table.version() + 1
 
     def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
-        values = [name for name in schemas.GENERATION.names if name not in PLANT_DAY]
-        old, new = stored.withColumn("was_stored", F.lit(True)), new.select(*PLANT_DAY, F.struct(*values).alias("new"))
-        return old.join(new, list(PLANT_DAY), "full").selectExpr(
-            *PLANT_DAY,
-            *(f"if(new IS NULL, {name}, new.{name}) AS {name}" for name in values),
-            "if(new IS NULL, merge_action, if(was_stored, 'replaced', 'inserted')) AS merge_action",
-            f"if(new IS NULL, merged_in, {version}) AS merged_in",
-        )
+        key = list(PLANT_DAY)
+        replaced = stored.join(new, key, "left_semi").select(*key, F.lit("replaced").alias("merge_action"))
+        marked = new.join(replaced, key, "left").fillna("inserted", "merge_action")
+        return stored.join(new, key, "left_anti").unionByName(marked.withColumn("merged_in", F.lit(version)))
 
     table.merge(fetched, combine)
     action = f"if(merged_in = {version}, merge_action, 'kept') AS merge_action"

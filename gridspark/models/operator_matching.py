@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from gridspark.models.support import load_parameters, save_parameters
 from gridspark.operators.dedup import keep_first
-from gridspark.operators.joins import join_lookup
+from gridspark.operators.joins import join_lookup, spread
 from gridspark.plans.plants import Directory, resolve_codes
 from gridspark.storage.scratch import materialize
 from gridspark.storage.warehouse import Warehouse
@@ -74,16 +74,19 @@ def votes(names: DataFrame, registry: DataFrame) -> DataFrame:
 def train(matched: DataFrame, registry: DataFrame, warehouse: Warehouse) -> None:
     """Fit and store the confidence model, from the ``match_key`` and ``operator`` of plants that matched by name."""
     reworded = ", ".join(f"array_join({words}, ' ')" for words in _REWORDINGS)
-    lessons = _with_words(matched.select("match_key", "operator").distinct(), "match_key").selectExpr(
+    names = spread(materialize(matched.select("match_key", "operator").distinct()), "match_key")
+    lessons = _with_words(names, "match_key").selectExpr(
         "match_key AS original", "operator AS truth", f"explode(array_distinct(array({reworded}))) AS match_key"
     )
     shown = registry.where(F.crc32(F.encode("name_key", "UTF-8")) >= _WITHHELD_SHARE * 2**32)
-    features = array_to_vector(F.array(*FEATURES)).alias("features")
-    examples = materialize(votes(lessons, shown).select(features, F.expr("double(operator = truth) AS label")))
+    # Votes look much alike. Counting the alike ones leaves the fit a small table to iterate over.
+    looks = F.array(*(F.round(name, 2) for name in FEATURES)).alias("features")
+    counted = votes(lessons, shown).groupBy(looks, F.expr("double(operator = truth) AS label")).count()
+    examples = materialize(counted.withColumn("features", array_to_vector(F.col("features"))))
 
     intercept, weights = 0.0, [0.0] * len(FEATURES)
     if examples.select("label").distinct().count() == 2:
-        fitted = LogisticRegression(regParam=0.01, maxIter=50, tol=1e-4).fit(examples)
+        fitted = LogisticRegression(weightCol="count", regParam=0.01, maxIter=50, tol=1e-4).fit(examples)
         intercept, weights = fitted.intercept, fitted.coefficients.toArray().tolist()
     rounded = {name: round(weight, 5) for name, weight in zip(FEATURES, weights)}
     save_parameters(warehouse, MODEL, {"intercept": round(intercept, 5), "weights": rounded})

@@ -63,7 +63,7 @@ def upsert(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFr
 
 
 def spread(df: DataFrame, key: str) -> DataFrame:
-    """Give every core a share of a scan whose rows are costly to decode. Large inputs are not shuffled."""
+    """Give every core a share of stored rows that are costly to decode or expand. Large inputs are not shuffled."""
     cores = df.sparkSession.sparkContext.defaultParallelism
     return df.repartition(cores, key) if df.rdd.getNumPartitions() < cores else df
 

@@ -14,6 +14,7 @@ from itertools import combinations, product
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridspark.operators.joins import spread
 from gridspark.storage.scratch import materialize
 
 MAX_EDITS = 2
@@ -62,7 +63,8 @@ def _file_in_buckets(texts: DataFrame, cuts: list[tuple[int, int, int, int]]) ->
     """One row per text and cut: the ``bucket`` named by the kept pieces, and the ``rest`` that was left out."""
     listed = ", ".join(f"struct{cut}" for cut in cuts)
     return (
-        texts.selectExpr("*", "length(rest) AS own", f"inline(array({listed})) AS (i, j, i_growth, j_growth)")
+        spread(texts, "text")
+        .selectExpr("*", "length(rest) AS own", f"inline(array({listed})) AS (i, j, i_growth, j_growth)")
         .selectExpr("*", "own - i_growth - j_growth AS size")
         .selectExpr(
             "*",

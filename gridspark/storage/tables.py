@@ -129,17 +129,21 @@ class StoredTable:
         self._commit(base, written, mark)
 
     def append(self, rows: DataFrame, mark: Mark | None = None) -> None:
-        """Add rows, unless ``mark`` was applied before. A partition is rewritten only once it has many folders."""
-        scattered = [label for label, names in self._latest().folders.items() if len(names) >= MOST_FOLDERS]
-        if scattered:
-            rows = self.read(scattered).union(rows.select(*self.layout.schema.names))
-        self.replace_partitions(rows, scattered, mark)
+        """Add rows, unless ``mark`` was applied before."""
+        self.replace_partitions(rows, [], mark)
 
     def replace_partitions(self, rows: DataFrame, partitions: Iterable[str], mark: Mark | None = None) -> None:
-        """Drop ``partitions`` and add ``rows`` in one commit, unless ``mark`` was applied before."""
-        base = self._latest()
-        if not base.covers(mark):
-            self._commit(base, self._write(rows), mark, dropped=partitions)
+        """Drop ``partitions`` and add ``rows`` in one commit, unless ``mark`` was applied before.
+
+        A partition that many additions have scattered over many folders is gathered up on the way.
+        """
+        base, dropped = self._latest(), set(partitions)
+        if base.covers(mark):
+            return
+        scattered = {label for label, names in base.folders.items() if len(names) >= MOST_FOLDERS} - dropped
+        if scattered:
+            rows = self._read(base.folders, scattered).union(rows.select(*self.layout.schema.names))
+        self._commit(base, self._write(rows), mark, dropped | scattered)
 
     def merge(
         self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], mark: Mark | None = None

@@ -83,6 +83,6 @@ def unmatched_plants(feed: DataFrame, directory: Directory, warehouse: Warehouse
 
     def combine(stored: DataFrame, changed: DataFrame) -> DataFrame:
         listed = directory.enrich(upsert(stored.select(*changed.columns), changed, ["plant_code"]))
-        return listed.where(lacks_operator(listed))
+        return listed.where(lacks_operator(listed)).hint("rebalance")
 
     return StreamJob(plants, lambda changed, _: table.merge(changed, combine), table)
