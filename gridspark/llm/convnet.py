@@ -1,18 +1,30 @@
 """A convolutional text classifier in numpy, after Kim (2014), over hashed word embeddings.
 
-A word's vector is the sum of two rows of one table, so words that collide in one row still differ. Filters of several
-widths slide over the vectors, each keeps its highest response, and a logistic layer weighs those and the text's length.
+A word's vector is the sum of three rows of one table: two by its hash, so that words which collide in one row still
+differ, and one by its stem, which its other forms share. Filters of several widths slide over the vectors, each keeps
+its highest response, and a logistic layer weighs those and the text's length.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from numpy.lib.stride_tricks import as_strided
 
-from gridspark.llm.words import ngrams
+from gridspark.llm.words import PlainText, ngrams
 
 _WORDS_AT_ONCE = 1 << 14
+_STEM_BYTES = 6
+_FIELD_BITS = 21
+
+
+def word_codes(texts: pa.Array) -> list[np.ndarray]:
+    """Per text, a number for each word, with two fields of bits from the word's hash and one from its stem's."""
+    plain = PlainText(texts)
+    codes = plain.words.hashes << _FIELD_BITS | plain.stems(_STEM_BYTES) >> 64 - _FIELD_BITS
+    return plain.words._replace(hashes=codes).per_text()
 
 
 @dataclass(frozen=True)
@@ -38,18 +50,18 @@ class ConvNet:
         self.weights = np.zeros(len(widths) + 2, np.float32)
 
     def rows(self, words: np.ndarray) -> np.ndarray:
-        """The two rows of the table that each word has."""
-        return (np.stack([words, words >> 32]) & len(self.table) - 1).view(np.int64)
+        """The three rows of the table that each word has."""
+        return (np.stack([words, words >> _FIELD_BITS, words >> 2 * _FIELD_BITS]) & len(self.table) - 1).view(np.int64)
 
     def pool(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each filter's highest response over the whole text, and at which word. Memory does not grow with the text."""
         width, dimensions = max(self.shape.widths), self.shape.dimensions
         highest, places = np.zeros_like(self.offsets), np.zeros(len(self.offsets), np.int64)
         for start in range(0, rows.shape[1], _WORDS_AT_ONCE):
-            first, second = rows[:, start : start + _WORDS_AT_ONCE + width - 1]
-            count = min(len(first), _WORDS_AT_ONCE)
+            count = min(rows.shape[1] - start, _WORDS_AT_ONCE)
             vectors = np.zeros((count + width - 1, dimensions), np.float32)
-            np.add(self.table.take(first, 0), self.table.take(second, 0), vectors[: len(first)])
+            for own in rows[:, start : start + len(vectors)]:
+                vectors[: len(own)] += self.table.take(own, 0)
             windows = np.ascontiguousarray(as_strided(vectors, (count, width * dimensions), vectors.strides))
             responses = self.filters @ windows.T
             best = responses.argmax(1)
@@ -67,9 +79,9 @@ class ConvNet:
 
 
 def train(
-    texts: Sequence[np.ndarray], labels: np.ndarray, shape: Shape = Shape(), steps: int = 24_000, seed: int = 0
+    texts: Sequence[np.ndarray], labels: np.ndarray, shape: Shape = Shape(), steps: int = 12_000, seed: int = 0
 ) -> ConvNet:
-    """Fit a network to hashed words and 0/1 labels by ``steps`` steps of AdaGrad, each on one text.
+    """Fit a network to ``word_codes`` and 0/1 labels by ``steps`` steps of AdaGrad, each on one text.
 
     Without both labels there is nothing to tell apart, and every text scores close to the one label, or to 0.
     """
@@ -79,10 +91,11 @@ def train(
         net.weights[-1] = 8 if labels.any() else -8
         return net
     weights = _novelty(texts)
-    _start_from_counts(net, texts, labels, weights, random)
-    learner = _AdaGrad(net)
+    evidence, learner = _Evidence(net, texts, labels, weights), _AdaGrad(net)
+    evidence.start(random)
     for at in random.choice(len(texts), steps, p=weights / weights.sum()):
-        learner.step(texts[at], labels[at])
+        with evidence.leaving_out(texts[at], labels[at], weights[at]):
+            learner.step(texts[at], labels[at])
     return net
 
 
@@ -97,30 +110,45 @@ def _novelty(texts: Sequence[np.ndarray]) -> np.ndarray:
     return np.array([1 / np.median(counts[np.searchsorted(distinct, own)]) if len(own) else 1.0 for own in marks])
 
 
-def _start_from_counts(
-    net: ConvNet, texts: Sequence[np.ndarray], labels: np.ndarray, weights: np.ndarray, random: np.random.Generator
-) -> None:
-    """Let the first dimension start as each word's evidence for the label, and the narrowest filters look for it.
+class _Evidence:
+    """How much each row of the table speaks for the positive label, by the texts that it occurs in.
 
     Max pooling passes a gradient to one word per filter. From a random start that is seldom a telling word, and the
-    network learns its texts by heart. One positive text is discounted, so that no text vouches for its own words.
+    network learns its texts by heart. So the first dimension of the table starts as this evidence.
     """
-    counts, exposure = np.zeros((2, len(net.table))), np.ones(2)
-    for words, label, weight in zip(texts, labels, weights):
-        counts[label, net.rows(words).ravel()] += weight
-        exposure[label] += weight * len(words)
-    base = exposure[1] / exposure.sum()
-    odds = (np.maximum(counts[1] - 1, 0) + 4 * base) / (counts[0] + 4 * (1 - base))
-    seen = counts.sum(0) > 2
-    net.table[seen] = random.normal(0, 0.01, (seen.sum(), net.shape.dimensions))
-    net.table[:, 0] = np.maximum(np.log(odds * (1 - base) / base), 0) / 2
-
-    narrowest = slice(first := np.argmin(net.shape.widths) * net.shape.filters, first + net.shape.filters)
-    net.filters[narrowest, 0] = 1
-    net.offsets[narrowest] = -np.linspace(0, 3, net.shape.filters)
-    net.weights[:-2] = 0.05
-    net.weights[narrowest] = 2 / net.shape.filters
-    net.weights[-1] = -4
+
+    PRIOR_TEXTS = 4
+
+    def __init__(self, net: ConvNet, texts: Sequence[np.ndarray], labels: np.ndarray, weights: np.ndarray):
+        self.net, self.counts, exposure = net, np.zeros((2, len(net.table))), np.ones(2)
+        for words, label, weight in zip(texts, labels, weights):
+            self.counts[label, net.rows(words).ravel()] += weight
+            exposure[label] += weight * len(words)
+        self.prior = self.PRIOR_TEXTS * exposure[:, None] / exposure.sum()
+
+    def start(self, random: np.random.Generator) -> None:
+        """Put the evidence in the table, and let the narrowest filters look for it, each from another level on."""
+        net, seen = self.net, self.counts.sum(0) > 2
+        net.table[seen] = random.normal(0, 0.01, (seen.sum(), net.shape.dimensions))
+        net.table[:, 0] = self._of(self.counts)
+        narrowest = np.repeat(net.shape.widths, net.shape.filters) == min(net.shape.widths)
+        net.filters[narrowest, 0] = 1
+        net.offsets[narrowest] = -np.linspace(0, 3, narrowest.sum())
+        net.weights[:] = [*np.where(narrowest, 2 / narrowest.sum(), 0.05), 0, -4]
+
+    @contextmanager
+    def leaving_out(self, words: np.ndarray, label: int, weight: float) -> Iterator[None]:
+        """Within the block a text does not vouch for its own words, and so looks as an unseen text would."""
+        rows, column = self.net.rows(words).ravel(), self.net.table[:, 0]
+        counts = self.counts[:, rows]
+        own = self._of(counts) - self._of(counts - weight * np.eye(2)[:, [label]])
+        column[rows] -= own
+        yield
+        column[rows] += own
+
+    def _of(self, counts: np.ndarray) -> np.ndarray:
+        negative, positive = 1 + counts / self.prior
+        return np.maximum(np.log(positive / negative), 0) / 3
 
 
 class _AdaGrad:

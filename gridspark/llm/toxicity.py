@@ -12,9 +12,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridspark.llm.convnet import ConvNet, Shape, train
+from gridspark.llm.convnet import ConvNet, Shape, train, word_codes
 from gridspark.llm.documents import ROW_KEY, keyed_texts, row_key, whole_text
-from gridspark.llm.words import PlainText, by_bytes
+from gridspark.llm.words import by_bytes
 from gridspark.operators.joins import join_lookup
 from gridspark.operators.ordering import top_k
 from gridspark.storage.scratch import materialize, rewritten
@@ -50,7 +50,7 @@ def fit_toxicity(
 
     sample = join_lookup(keyed_texts(docs), chosen, ROW_KEY).select("turn", "toxic", "text").distinct().toArrow()
     sample = sample.sort_by([("turn", "ascending"), ("toxic", "ascending")])
-    texts = [words for batch in by_bytes(sample.to_batches()) for words in PlainText(batch["text"]).words.per_text()]
+    texts = [words for batch in by_bytes(sample.to_batches()) for words in word_codes(batch["text"])]
     toxic = sample["toxic"].to_numpy()
     net = train(texts, toxic, shape, seed=seed)
 
@@ -67,7 +67,7 @@ def score_toxicity(docs: DataFrame, net: ConvNet) -> DataFrame:
     def score(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in columns:
             batches = by_bytes([pa.record_batch({"text": texts})])
-            scores = (net.score(words) for batch in batches for words in PlainText(batch["text"]).words.per_text())
+            scores = (net.score(words) for batch in batches for words in word_codes(batch["text"]))
             yield pa.array(np.fromiter(scores, np.float64, len(texts)))
 
     return docs.withColumn("score", score(whole_text()))

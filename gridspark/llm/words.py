@@ -107,8 +107,13 @@ class PlainText:
     def __init__(self, texts: pa.Array):
         self._data, self._offsets = utf8(pc.utf8_lower(texts))
         self._starts, self._ends = _runs(_in_words(self._data), self._offsets)
-        folded = np.frombuffer(self._data.tobytes().replace("ß".encode(), b"ss"), np.uint8)
-        self.words = Words(_hashes(folded, self._starts, self._ends), np.searchsorted(self._starts, self._offsets))
+        self._folded = np.frombuffer(self._data.tobytes().replace("ß".encode(), b"ss"), np.uint8)
+        bounds = np.searchsorted(self._starts, self._offsets)
+        self.words = Words(_hashes(self._folded, self._starts, self._ends), bounds)
+
+    def stems(self, length: int) -> np.ndarray:
+        """The hash of the first ``length`` bytes of each word."""
+        return _hashes(self._folded, self._starts, np.minimum(self._ends, self._starts + length))
 
     def span(self, text: int, first_word: int, end_word: int) -> tuple[int, int]:
         """Where a run of ``words`` lies in its original text, in code points."""

@@ -8,7 +8,6 @@ import pytest
 
 from gridspark.llm import convnet, toxicity
 from gridspark.llm.queries import toxicity_scores
-from gridspark.llm.words import PlainText
 from tests.llm.support import documents, numbered, prose, with_clashing_columns, words
 from tests.support import assert_same_rows, frame
 
@@ -16,7 +15,7 @@ LABELS = "doc_id long, toxic int"
 
 
 def hashed(texts: list[str]) -> list[np.ndarray]:
-    return PlainText(pa.array(texts)).words.per_text()
+    return convnet.word_codes(pa.array(texts))
 
 
 def test_held_out_documents_are_told_apart(spark, corpus):
