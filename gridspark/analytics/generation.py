@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from gridspark.conventions import NO_OPERATOR, PLANT_DAY, SPOT_LOOKBACK_DAYS
 from gridspark.functions.dates import month_of
 from gridspark.functions.numbers import total
+from gridspark.operators.joins import lookup_side
 from gridspark.operators.ordering import top_k
 from gridspark.operators.runs import consecutive_runs
 from gridspark.plans.plants import Directory, attach_plant, with_match_key
@@ -30,7 +31,7 @@ def mix_rollup(generation: DataFrame) -> DataFrame:
 def by_department(readings: DataFrame, directory: Directory) -> DataFrame:
     """Monthly output by the department and status that the registry gives each plant's name; null if it gives none."""
     entries = directory.operator_map.selectExpr("name_key AS match_key", "department", "status")
-    located = with_match_key(directory.plants, directory.aliases).join(entries, "match_key")
+    located = with_match_key(directory.plants, directory.aliases).join(lookup_side(entries), "match_key")
     plant_months = readings.groupBy(month_of(), "plant_code").agg(total("gen_actual").alias("gen_actual"))
     regions = attach_plant(plant_months, located).groupBy("month", "department", "status")
     return regions.agg(F.count("*").alias("plants"), F.sum("gen_actual").alias("gen_actual"))

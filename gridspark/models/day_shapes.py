@@ -5,14 +5,13 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridspark.models.support import load_parameters, reproducible, save_parameters
+from gridspark.models.support import check_converged, load_parameters, reproducible, save_parameters
 from gridspark.storage.scratch import materialize
 from gridspark.storage.warehouse import Warehouse
 
 MODEL = "day_shapes"
 CLUSTERS = 4
 
-_DAYS_PER_TASK = 100_000
 _STARTS = 3
 _KEYS = ("variable", "date")
 
@@ -28,16 +27,22 @@ def day_shapes(series_prices: DataFrame) -> DataFrame:
     )
 
 
-def train(shapes: DataFrame, warehouse: Warehouse, clusters: int = CLUSTERS) -> None:
-    """Store the centres of the best of a few k-means runs. There are never more centres than different shapes."""
-    days, centres = shapes.count(), []
-    if days:
-        # K-means samples by position, so the rows are laid out in a way that depends on them alone.
-        laid_out = shapes.repartition(days // _DAYS_PER_TASK + 1, *_KEYS).sortWithinPartitions(*_KEYS)
+def train(
+    shapes: DataFrame, warehouse: Warehouse, clusters: int = CLUSTERS, tasks: int = 4, iterations: int = 1000
+) -> None:
+    """Store the centres of the best of a few k-means runs. There are never more centres than different shapes.
+
+    K-means draws its starts by position, so the days are dealt to a fixed number of ``tasks`` by their keys. If the
+    best run needs more than ``iterations``, ``NotConverged`` is raised.
+    """
+    centres = []
+    if not shapes.isEmpty():
+        laid_out = shapes.repartition(tasks, *_KEYS).sortWithinPartitions(*_KEYS)
         points = materialize(laid_out.select(array_to_vector(F.col("shape")).alias("features")))
         # The default solver fails where there are fewer different shapes than clusters.
-        runs = (KMeans(k=clusters, seed=seed, maxIter=200, solver="row").fit(points) for seed in range(_STARTS))
+        runs = (KMeans(k=clusters, seed=seed, maxIter=iterations, solver="row").fit(points) for seed in range(_STARTS))
         best = min(runs, key=lambda run: reproducible(run.summary.trainingCost))
+        check_converged(MODEL, best.summary.numIter, iterations)
         centres = sorted([reproducible(value) for value in centre] for centre in best.clusterCenters())
     save_parameters(warehouse, MODEL, centres)
 

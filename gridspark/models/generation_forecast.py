@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from gridspark.conventions import GENERATION_MEASURES, PLANT_DAY
 from gridspark.functions.numbers import trailing_median
 from gridspark.models.support import first_test_date
+from gridspark.operators.joins import join_lookup
 from gridspark.schemas import DOUBLE, LONG, TEXT, struct
 from gridspark.storage.scratch import materialize
 from gridspark.storage.tables import Layout
@@ -69,9 +70,8 @@ def predict(guided: DataFrame, warehouse: Warehouse) -> DataFrame:
     shares = warehouse.table(MODEL, SHARES).read()
     typical = f"round(avg(least(greatest(share, 0), {_LARGEST_TYPICAL_SHARE})), 8) AS type_share"
     by_type = shares.groupBy("gen_type", "guide_kind").agg(F.expr(typical))
-    known = guided.join(shares.drop("gen_type"), ["plant_code", "guide_kind"], "left").join(
-        by_type, ["gen_type", "guide_kind"], "left"
-    )
+    known = guided.join(shares.drop("gen_type"), ["plant_code", "guide_kind"], "left")
+    known = join_lookup(known, by_type, ["gen_type", "guide_kind"], "left")
     blend = f"(coalesce(days * share, 0) + {_TYPE_DAYS} * coalesce(type_share, 1)) / (coalesce(days, 0) + {_TYPE_DAYS})"
     return known.selectExpr(*guided.columns, f"guide * {blend} AS predicted")
 

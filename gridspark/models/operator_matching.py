@@ -1,20 +1,23 @@
 """Propose operators for plants whose names differ from the registry's by more than a misspelling.
 
-A name is broken into clues: its words, its pairs of neighbouring words, and the ends of its words.
+A name is broken into clues: its words, its pairs of neighbouring words, every five letters in a row,
+and its numbers and short words.
 The registry is summed up per clue, as the operator that most often has it and how exclusively. A
 name's clues then vote, so names are never compared in pairs, however common a word is.
 
 A logistic regression turns the votes into a confidence. It learns from the plants that did match,
-under the conditions of those that did not: their names are reworded, and part of the registry is
-withheld, so that it also sees what votes look like when the right entry is not there at all.
+under the conditions of those that did not: their names are reworded, and each fold of the registry is
+withheld in turn, so that it also sees what votes look like when the right entry is not there at all.
 """
 
+from collections.abc import Sequence
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridspark.models.support import load_parameters, save_parameters
+from gridspark.models.support import check_converged, load_parameters, save_parameters
 from gridspark.operators.dedup import keep_first
 from gridspark.operators.joins import join_lookup, spread
 from gridspark.plans.plants import Directory, resolve_codes
@@ -23,19 +26,20 @@ from gridspark.storage.warehouse import Warehouse
 
 MODEL = "operator_matching"
 
-# Clues of each kind, out of the array ``words``.
+# Clues of each kind, out of the arrays ``words`` and ``tags``.
 _CLUES = {
     "word": "words",
     "pair": """transform(slice(words, 2, array_size(words)),
                          (word, at) -> least(word, words[at]) || ' ' || greatest(word, words[at]))""",
-    "stem": """flatten(transform(filter(words, word -> length(word) > 5),
-                                 word -> array(left(word, 5) || '-', '-' || right(word, 5))))""",
+    "stem": """flatten(transform(filter(words, word -> length(word) >= 5),
+                                 word -> transform(sequence(1, length(word) - 4), at -> substr(word, at, 5))))""",
+    "tag": "tags",
 }
 
 # Per kind: how much of the name votes for the operator, and how many of its clues no one else has.
 FEATURES = {
     **{f"{kind}_support": f"sum(if(kind = '{kind}', share * share / siblings, 0))" for kind in _CLUES},
-    **{f"{kind}_exclusive": f"double(least(count_if(kind = '{kind}' AND share = 1), 3))" for kind in _CLUES},
+    **{f"{kind}_exclusive": f"log1p(count_if(kind = '{kind}' AND share = 1))" for kind in _CLUES},
 }
 
 # The ways in which a unit's name strays from its plant's: more words, fewer, another order, one word changed.
@@ -45,7 +49,6 @@ _REWORDINGS = (
     "reverse(words)",
     "transform(words, (word, at) -> if(at = array_size(words) - 1, word || 'X', word))",
 )
-_WITHHELD_SHARE = 0.4
 
 
 def clues(names: DataFrame, name: str) -> DataFrame:
@@ -55,38 +58,45 @@ def clues(names: DataFrame, name: str) -> DataFrame:
     return kinds.selectExpr(*names.columns, "kind", "array_size(clues) AS siblings", "explode(clues) AS clue")
 
 
-def clue_owners(registry: DataFrame) -> DataFrame:
+def clue_owners(registry: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Per clue: the ``operator`` with most of the names that have it, its ``share`` of them, and one such name."""
-    held = clues(registry, "name_key").groupBy("kind", "clue", "operator")
+    keys = [*by, "kind", "clue"]
+    held = clues(registry, "name_key").groupBy(*keys, "operator")
     counts = held.agg(F.count("*").alias("names"), F.min("name_key").alias("name_key"))
-    owners = keep_first(counts, ["kind", "clue"], [-F.col("names"), "operator"], F.sum("names").alias("all_names"))
-    return owners.selectExpr("kind", "clue", "operator", "name_key", "names / all_names AS share", "all_names")
+    owners = keep_first(counts, keys, [-F.col("names"), "operator"], F.sum("names").alias("all_names"))
+    return owners.selectExpr(*keys, "operator", "name_key", "names / all_names AS share", "all_names")
 
 
-def votes(names: DataFrame, registry: DataFrame) -> DataFrame:
+def votes(names: DataFrame, registry: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """One row per row of ``names`` and operator that a clue of its ``match_key`` points to, with the ``FEATURES``."""
-    cast = join_lookup(clues(names, "match_key"), clue_owners(registry), ["kind", "clue"])
+    cast = join_lookup(clues(names, "match_key"), clue_owners(registry, by), [*by, "kind", "clue"])
     evidence = F.expr("min_by(name_key, struct(all_names, -length(clue), name_key)) AS name_key")
     features = (F.expr(f"{feature} AS {name}") for name, feature in FEATURES.items())
     return cast.groupBy(*names.columns, "operator").agg(evidence, *features)
 
 
-def train(matched: DataFrame, registry: DataFrame, warehouse: Warehouse) -> None:
-    """Fit and store the confidence model, from the ``match_key`` and ``operator`` of plants that matched by name."""
-    reworded = ", ".join(f"array_join({words}, ' ')" for words in _REWORDINGS)
+def train(matched: DataFrame, registry: DataFrame, warehouse: Warehouse, folds: int = 3, iterations: int = 200) -> None:
+    """Fit and store the confidence model, from the ``match_key`` and ``operator`` of plants that matched by name.
+
+    The registry is cut into ``folds``, and every name is voted on without each of them in turn. So the model expects
+    one name in ``folds`` to have no entry. A fit that needs more than ``iterations`` raises ``NotConverged``.
+    """
+    reworded = ", ".join(f"array_join(concat({words}, tags), ' ')" for words in _REWORDINGS)
     names = spread(materialize(matched.select("match_key", "operator").distinct()), "match_key")
     lessons = _with_words(names, "match_key").selectExpr(
         "match_key AS original", "operator AS truth", f"explode(array_distinct(array({reworded}))) AS match_key"
     )
-    shown = registry.where(F.crc32(F.encode("name_key", "UTF-8")) >= _WITHHELD_SHARE * 2**32)
+    lessons, shown = (rows.withColumn("withheld", F.explode(F.lit(list(range(folds))))) for rows in (lessons, registry))
+    shown = shown.where(F.crc32(F.encode("name_key", "UTF-8")) % folds != F.col("withheld"))
     # Votes look much alike. Counting the alike ones leaves the fit a small table to iterate over.
     looks = F.array(*(F.round(name, 2) for name in FEATURES)).alias("features")
-    counted = votes(lessons, shown).groupBy(looks, F.expr("double(operator = truth) AS label")).count()
+    counted = votes(lessons, shown, ["withheld"]).groupBy(looks, F.expr("double(operator = truth) AS label")).count()
     examples = materialize(counted.withColumn("features", array_to_vector(F.col("features"))))
 
     intercept, weights = 0.0, [0.0] * len(FEATURES)
     if examples.select("label").distinct().count() == 2:
-        fitted = LogisticRegression(weightCol="count", regParam=0.01, maxIter=50, tol=1e-4).fit(examples)
+        fitted = LogisticRegression(weightCol="count", regParam=0.01, maxIter=iterations, tol=1e-4).fit(examples)
+        check_converged(MODEL, fitted.summary.totalIterations, iterations)
         intercept, weights = fitted.intercept, fitted.coefficients.toArray().tolist()
     rounded = {name: round(weight, 5) for name, weight in zip(FEATURES, weights)}
     save_parameters(warehouse, MODEL, {"intercept": round(intercept, 5), "weights": rounded})
@@ -104,15 +114,16 @@ def predict(names: DataFrame, registry: DataFrame, warehouse: Warehouse) -> Data
 
 
 def propose_operators(directory: Directory, warehouse: Warehouse) -> DataFrame:
-    """A proposal for each plant without operator whose name shares any clue with the registry."""
+    """A row for each named plant without operator. If no clue is in the registry, it has none, with confidence 0."""
     registry = materialize(directory.operator_map.select("name_key", "operator").dropna())
     plants = materialize(resolve_codes(directory).where("match_key IS NOT NULL"))
     train(plants.where("matched_by = 'name'"), registry, warehouse)
     unmatched = plants.where("operator IS NULL").select("plant_code", "unit_name", "match_key")
-    proposals = join_lookup(unmatched, predict(unmatched, registry, warehouse), ["match_key"])
+    proposals = join_lookup(unmatched, predict(unmatched, registry, warehouse), ["match_key"], "left").fillna(0.0)
     return proposals.select("plant_code", "unit_name", "match_key", "name_key", "operator", "confidence")
 
 
 def _with_words(names: DataFrame, name: str) -> DataFrame:
-    """Numbers and words of one or two letters tell units apart, not plants, and are dropped."""
-    return names.withColumn("words", F.regexp_extract_all(name, F.lit(r"\p{L}{3,}"), 0))
+    """Numbers and words of one or two letters mostly tell units apart, not plants, so they are weighed as ``tags``."""
+    patterns = {"words": r"\p{L}{3,}", "tags": r"\p{N}+|(?<!\p{L})\p{L}{1,2}(?!\p{L})"}
+    return names.withColumns({kind: F.regexp_extract_all(name, F.lit(found), 0) for kind, found in patterns.items()})

@@ -12,6 +12,15 @@ from gridspark.storage.warehouse import Warehouse
 TEST_DAYS = 14
 
 
+class NotConverged(RuntimeError):
+    """A fit used up its iterations, so its parameters are not stored."""
+
+
+def check_converged(model: str, used: int, allowed: int) -> None:
+    if used >= allowed:
+        raise NotConverged(f"{model} did not converge in {allowed} iterations; allow more")
+
+
 def save_parameters(warehouse: Warehouse, model: str, parameters: Any) -> None:
     """Store a model of fixed size as the next numbered JSON file of its folder."""
     spark, folder = warehouse.spark, warehouse.path(f"models/{model}")

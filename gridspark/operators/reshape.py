@@ -10,8 +10,6 @@ from pyspark.sql import functions as F
 from gridspark.conventions import HOUR_COLUMNS
 from gridspark.operators.ordering import sort
 
-MAX_DATE_COLUMNS = 3660
-
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """Append tables by column name, keeping repeats. A column that a table lacks is null in its rows."""
@@ -38,9 +36,7 @@ def pivot_dates(
     """
     cells = cells.where("date IS NOT NULL")
     if dates is None:
-        dates = [row.date for row in cells.select("date").distinct().take(MAX_DATE_COLUMNS + 1)]
-    if len(dates) > MAX_DATE_COLUMNS:
-        raise ValueError(f"a matrix has at most {MAX_DATE_COLUMNS} dates; narrow the range or keep the long form")
+        dates = [row.date for row in cells.select("date").distinct().collect()]
     # A map per row is shuffled and sorted far more cheaply than hundreds of columns.
     rows = cells.groupBy(*keys).agg(F.map_from_entries(F.collect_list(F.struct("date", value))).alias("_cells"))
     columns = (f"try_element_at(_cells, DATE '{day}') AS `{day}`" for day in sorted(dates))

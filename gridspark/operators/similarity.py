@@ -1,83 +1,79 @@
 """All pairs of texts within two edits of each other, without comparing every pair.
 
-Cut a known text into six pieces. Two edits spoil at most two of them, so a text that close holds
-the other four unchanged, at most two places to the left or right. Texts are filed in a bucket for
-each such choice of pieces, and only texts that share a bucket are compared.
+Cut a known text into three segments. Two edits leave one of them intact, with no more edits before it than there are
+segments before it, and likewise after it. So a sought text need only be looked up under five stretches for each length
+that the known text may have (Li et al., "Pass-Join", 2011). Only texts that share such a bucket are compared.
 
-Names with a long common part (``PARQUE SOLAR ...``) crowd a bucket. Its members differ only in the
-two pieces left out, and those remainders are again within two edits, so a crowded bucket is split
-by the same rule until it is small. No pair is lost and none is compared on a prefix.
+Names with a long common part (``PARQUE SOLAR ...``) crowd a bucket. What remains of its members without the segment is
+again within two edits, so a bucket that either side crowds is split by the same rule until it is small. No pair is
+lost and none is compared on a prefix.
 """
 
-from itertools import combinations, product
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridspark.operators.joins import spread
-from gridspark.storage.scratch import materialize
+from gridspark.operators.joins import join_lookup
+from gridspark.operators.reshape import union_all
+from gridspark.storage.scratch import materialize, rewritten
 
 MAX_EDITS = 2
 BUCKET_SIZE = 32
 
-_PIECES = 6
-_PAIRS = list(combinations(range(_PIECES), 2))
-
-# A cut: the two pieces left out, and how much longer each is in the text at hand than in the known text.
-_KNOWN_CUTS = [(*pair, 0, 0) for pair in _PAIRS]
-_SOUGHT_CUTS = [
-    *((*pair, *growth) for pair in _PAIRS for growth in product((-1, 0, 1), repeat=2)),
-    *((0, piece, 0, growth) for piece in range(1, _PIECES) for growth in (-2, 2)),
-    *((0, 1, growth, 0) for growth in (-2, 2)),
-]
+_SEGMENTS = MAX_EDITS + 1
 
 
 def near_matches(sought: DataFrame, known: DataFrame, bucket_size: int = BUCKET_SIZE) -> DataFrame:
-    """Pairs of distinct values of two one-column frames, under the columns' names, with their edit ``distance``."""
-    (left,), (right,) = sought.columns, known.columns
-    sought, known = (
-        materialize(side.toDF("text").dropna().distinct().selectExpr("text", "0L AS bucket", "text AS rest"))
-        for side in (sought, known)
+    """Pairs of distinct values of two one-column frames, under the columns' names, with their edit ``distance``.
+
+    A bucket is split if it would give more pairs than ``bucket_size`` texts on each side do.
+    """
+    sizes = {True: f"explode(sequence(length(text) - {MAX_EDITS}, length(text) + {MAX_EDITS}))", False: "length(text)"}
+    sides = (
+        side.toDF("text").dropna().distinct().selectExpr("text", f"{is_sought} AS sought", f"{sizes[is_sought]} AS size")
+        for is_sought, side in ((True, sought), (False, known))
     )
-    candidates = None
-    while True:
-        sought, known = _file_in_buckets(sought, _SOUGHT_CUTS), _file_in_buckets(known, _KNOWN_CUTS)
+    texts = materialize(union_all(sides).where("size >= 0").selectExpr("*", "0L AS bucket", "text AS rest"))
+
+    levels = []
+    while not levels or not texts.isEmpty():
+        filed = _file_in_buckets(texts)
+        pairs = filed.groupBy("bucket").agg(F.expr("count_if(sought) * count_if(NOT sought) AS pairs"))
+        filed = rewritten(join_lookup(filed, pairs.where("pairs > 0"), ["bucket"]))
         # Remainders of two characters cannot be split; such texts are all within two edits of one another.
-        crowded = materialize(
-            known.where(F.length("rest") > MAX_EDITS).groupBy("bucket").count().where(F.col("count") > bucket_size)
-        )
-        roomy = known.join(crowded, "bucket", "left_anti").withColumnsRenamed({"text": right, "rest": "other"})
-        # Spark's size estimate overlooks that each text is in many buckets, so it must not choose to broadcast.
-        pairs = sought.withColumnRenamed("text", left).join(roomy.hint("merge"), "bucket")
-        found = pairs.where(F.levenshtein("rest", "other", MAX_EDITS) >= 0).select(left, right)
-        candidates = found if candidates is None else candidates.union(found)
-        if crowded.isEmpty():
-            break
-        sought, known = (materialize(side.join(crowded, "bucket", "left_semi").distinct()) for side in (sought, known))
+        crowded = (F.col("pairs") > bucket_size**2) & (F.col("size") > MAX_EDITS)
+        levels.append(filed.where(~crowded))
+        texts = filed.where(crowded).drop("pairs").distinct()
 
-    measured = candidates.withColumn("distance", F.levenshtein(left, right, MAX_EDITS))
+    roomy, (left,), (right,) = union_all(levels), sought.columns, known.columns
+    lefts, rights = (
+        roomy.where(side).select("bucket", F.col("text").alias(name)) for side, name in (("sought", left), ("NOT sought", right))
+    )
+    measured = lefts.join(rights, "bucket").select(left, right, F.levenshtein(left, right, MAX_EDITS).alias("distance"))
     return measured.where("distance >= 0").distinct()
 
 
-def _file_in_buckets(texts: DataFrame, cuts: list[tuple[int, int, int, int]]) -> DataFrame:
-    """One row per text and cut: the ``bucket`` named by the kept pieces, and the ``rest`` that was left out."""
-    listed = ", ".join(f"struct{cut}" for cut in cuts)
+def _file_in_buckets(texts: DataFrame) -> DataFrame:
+    """One row per text and place of a segment: the ``bucket`` that it names, and the ``rest`` of the text.
+
+    ``size`` is the length of the known texts' rest, on both sides.
+    """
+    places = [
+        f"struct({segment}, {shift})" for segment in range(_SEGMENTS) for shift in range(-segment, segment + 1)
+    ]
     return (
-        spread(texts, "text")
-        .selectExpr("*", "length(rest) AS own", f"inline(array({listed})) AS (i, j, i_growth, j_growth)")
-        .selectExpr("*", "own - i_growth - j_growth AS size")
+        texts.selectExpr("*", f"inline(array({', '.join(places)})) AS (segment, shift)")
+        .where(f"if(sought, abs(length(rest) - size - shift) <= {MAX_EDITS} - segment, shift = 0)")
         .selectExpr(
             "*",
-            f"int(i * size DIV {_PIECES}) AS i_start",
-            f"int((i + 1) * size DIV {_PIECES}) + i_growth AS i_end",
-            f"int(j * size DIV {_PIECES}) + i_growth AS j_start",
-            f"int((j + 1) * size DIV {_PIECES}) + i_growth + j_growth AS j_end",
+            f"int(segment * size DIV {_SEGMENTS}) + shift AS start",
+            f"int((segment + 1) * size DIV {_SEGMENTS}) + shift AS end",
         )
-        .where("size >= 0 AND i_end >= i_start AND j_end >= j_start")
+        .where("start >= 0 AND end <= length(rest)")
         .selectExpr(
             "text",
-            "xxhash64(bucket, size, i, j, substr(rest, 1, i_start), substr(rest, i_end + 1, j_start - i_end),"
-            " substr(rest, j_end + 1)) AS bucket",
-            "substr(rest, i_start + 1, i_end - i_start) || substr(rest, j_start + 1, j_end - j_start) AS rest",
+            "sought",
+            "size - (end - start) AS size",
+            "xxhash64(bucket, size, segment, substr(rest, start + 1, end - start)) AS bucket",
+            "left(rest, start) || substr(rest, end + 1) AS rest",
         )
     )

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from gridspark import schemas
 from gridspark.conventions import MAIN_TYPES
-from gridspark.models import day_shapes, generation_forecast, offer_anomalies, plant_types, queries, spot_forecast
+from gridspark.models import day_shapes, generation_forecast, offer_anomalies, operator_matching, plant_types, queries, spot_forecast
 from gridspark.models.operator_matching import propose_operators
-from gridspark.models.support import load_parameters
+from gridspark.models.support import NotConverged, load_parameters
 from gridspark.plans.plants import attach_plant
 from tests.support import assert_same_rows, day, frame
 
@@ -133,11 +133,30 @@ def test_operators_are_proposed_for_reworded_names_but_not_for_strangers(market_
         plant_master=[(at, str(at), name) for at, name in enumerate(names)],
         plant_registry=[(at, " ".join(plants[at]), operators[at]) for at in range(340)],
     )
-    proposals = propose_operators(market.directory, warehouse).where("confidence >= 0.5").collect()
+    everyone = propose_operators(market.directory, warehouse).collect()
+    assert sorted(int(row.plant_code) for row in everyone) == [*range(60), *range(340, 400)]
+    proposals = [row for row in everyone if row.confidence >= 0.5]
     right = [row for row in proposals if int(row.plant_code) < 60 and row.operator == operators[int(row.plant_code)]]
     assert len(right) >= 0.9 * 60
     assert len(right) >= 0.95 * len(proposals)
 
+    registry = market.operator_map.select("name_key", "operator")
+    with pytest.raises(NotConverged):
+        operator_matching.train(registry.toDF("match_key", "operator"), registry, warehouse, iterations=1)
+
+
+def test_every_part_of_a_name_is_a_clue(spark):
+    found = operator_matching.clues(frame(spark, "name string", [("EL ABCDEFG 12B",)]), "name")
+    stems, tags = [("stem", stem) for stem in ("ABCDE", "BCDEF", "CDEFG")], [("tag", tag) for tag in ("EL", "12", "B")]
+    assert_same_rows(found.select("kind", "clue"), [("word", "ABCDEFG"), *stems, *tags])
+
+
+def test_clusters_that_did_not_converge_are_not_stored(sample, warehouse):
+    with pytest.raises(NotConverged):
+        day_shapes.train(day_shapes.day_shapes(sample.series_prices), warehouse, iterations=1)
+    with pytest.raises(FileNotFoundError):
+        load_parameters(warehouse, day_shapes.MODEL)
+
 
 @pytest.mark.parametrize(
     ("query", "key", "valid"),

@@ -121,10 +121,9 @@ class TestReshape:
         assert in_order(matrix) == [("a", 2, None), ("b", None, 1), ("c", None, None)]
         assert reshape.pivot_dates(cells, ["key"], "value", [day(9)]).columns == ["key", "2024-01-09"]
 
-    def test_too_many_dates_are_refused_not_cut(self, spark):
+    def test_a_matrix_may_span_any_number_of_dates(self, spark):
         cells = frame(spark, "key int, date date, value long", [(1, day(n), n) for n in range(4000)])
-        with pytest.raises(ValueError, match="narrow the range"):
-            reshape.pivot_dates(cells, ["key"], "value")
+        assert in_order(reshape.pivot_dates(cells, ["key"], "value")) == [(1, *range(4000))]
 
     def test_union_goes_by_name(self, spark):
         parts = [frame(spark, "a int, b int", [(1, 2)] * 2), frame(spark, "b int", [(3,)])]
