@@ -4,6 +4,8 @@ Those over single offers face the largest table, in which one plant may hold a t
 None of them brings a plant's offers into one task.
 """
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,7 +17,8 @@ from gridspark.operators.ordering import running_totals
 from gridspark.operators.outliers import trim_until_stable, within_fences
 from gridspark.operators.quantiles import QUARTILES, approx_quantiles, exact_quantiles
 from gridspark.storage.scratch import materialize
-from gridspark.storage.tables import write_table
+
+log = logging.getLogger(__name__)
 
 
 def outlier_readings(offers: DataFrame) -> DataFrame:
@@ -27,11 +30,13 @@ def outlier_readings(offers: DataFrame) -> DataFrame:
 
 
 def filter_outliers_approx(offers: DataFrame, kept_path: str) -> DataFrame:
-    """Store the single offers inside their plant's approximate fences at ``kept_path``, and summarize each plant."""
+    """Write the offers inside their plant's approximate fences to a new folder, and summarize each plant."""
     # Estimates vary with the order in which tasks finish, so they are fixed before anything is judged by them.
     plants = materialize(approx_quantiles(offers, ["plant_code"], "price", QUARTILES, F.count("*").alias("offers")))
     inside = join_lookup(offers, plants, ["plant_code"]).where(within_fences("price"))
-    kept = write_table(inside.select("plant_code", "offer_time", "price"), kept_path).read()
+    inside.select("plant_code", "offer_time", "price").write.parquet(kept_path)
+    log.info("the offers kept are in %s", kept_path)
+    kept = offers.sparkSession.read.parquet(kept_path)
     figures = kept.groupBy("plant_code").agg(F.count("*").alias("kept"), F.avg("price").alias("kept_avg"))
     return plants.join(figures, "plant_code", "left").fillna(0, "kept")
 

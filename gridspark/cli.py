@@ -3,23 +3,28 @@
 import argparse
 import logging
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date
+from functools import partial
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from gridspark import catalog
 from gridspark.jobs import exports, fetches, files
+from gridspark.jobs.imports import import_csv
 from gridspark.jobs.refresh import RefreshFailed, refresh_market, stored_directory
+from gridspark.jobs.updates import FEEDS, refetch_range, update_market
 from gridspark.plans.market import Market
 from gridspark.plans.plants import Directory
 from gridspark.reports import pages
 from gridspark.reports.selection import Selection
 from gridspark.session import build_session, local_session
+from gridspark.sources.csv import write_csv
 from gridspark.sources.http import HttpTransport, Retries
 from gridspark.sources.landed import read_files
-from gridspark.sources.remote import fetch_replies, plan_requests, settle_fetch
-from gridspark.storage.tables import StoredTable, write_table
+from gridspark.sources.remote import HISTORY_STARTS, fetch_replies, plan_requests, settle_fetch
+from gridspark.storage.tables import StoredTable
 from gridspark.storage.warehouse import LAYOUTS, Warehouse
 from gridspark.streaming import generation, offers, replies, spot
 from gridspark.streaming.jobs import read_landing
@@ -83,15 +88,28 @@ def _workbooks(arguments: argparse.Namespace) -> None:
     load(read_files(spark, arguments.folder, glob), Warehouse(spark, arguments.warehouse), glob=glob, **options)
 
 
+def _merge(arguments: argparse.Namespace) -> None:
+    """Fold a folder of newly landed feed rows into the clean tables. Safe to stop and run again."""
+    market, warehouse = Market(_session(), arguments.raw), Warehouse(_session(), arguments.warehouse)
+    feeds = {name: market.as_delivered(name) for name in arguments.feed or FEEDS}
+    directory = _directory(warehouse, arguments.rules) if feeds.keys() - {"spot_feed"} else None
+    update_market(feeds, arguments.number, directory, warehouse, arguments.strict)
+
+
 def _fetch(arguments: argparse.Namespace) -> None:
-    """Rebuild a clean table from the market's data service. It then holds the months fetched, and no others."""
-    spark, dataset = _session(), arguments.dataset
-    warehouse = Warehouse(spark, arguments.warehouse)
-    options = {"directory": _directory(warehouse, arguments.rules)} if dataset in ("offer", "generation") else {}
-    requests = plan_requests(spark, dataset, arguments.start, arguments.end)
-    answers = fetch_replies(requests, _transport(arguments), Retries(arguments.attempts), arguments.connections)
+    """Rebuild a clean table from the market's data service. With --start or --end, merge those months into it."""
+    warehouse, dataset = Warehouse(_session(), arguments.warehouse), arguments.dataset
+    directory = _directory(warehouse, arguments.rules) if dataset in ("offer", "generation") else None
+    retries = Retries(arguments.attempts)
+    service = partial(fetch_replies, transport=_transport(arguments), retries=retries, connections=arguments.connections)
+    if dataset in HISTORY_STARTS and (arguments.start or arguments.end):
+        dates = arguments.start or HISTORY_STARTS[dataset], arguments.end or date.today()
+        refetch_range(service, [dataset], *dates, directory, warehouse, arguments.on_error, arguments.strict)
+        return
+    answers = service(plan_requests(warehouse.spark, dataset))
     if arguments.on_error == "fail":
         settle_fetch(answers, [], on_error="fail")
+    options = {"directory": directory} if directory else {"strict": arguments.strict} if dataset == "spot" else {}
     _FETCH_LOADS[dataset](answers, warehouse=warehouse, **options)
 
 
@@ -103,7 +121,7 @@ def _stream(arguments: argparse.Namespace) -> None:
         market.directory if name == "directory" else read_landing(spark, market.path(name), name, arguments.files)
         for name in inputs
     )
-    job = build(*opened, Warehouse(spark, arguments.warehouse))
+    job = replace(build(*opened, Warehouse(spark, arguments.warehouse)), only_new_rows=arguments.only_new_rows)
     if arguments.every:
         job.start(processingTime=arguments.every).awaitTermination()
     else:
@@ -117,9 +135,7 @@ def _report(arguments: argparse.Namespace) -> None:
     selection = Selection(
         arguments.start, arguments.end, arguments.operator, arguments.type, arguments.unit, arguments.drop_outliers
     )
-    # A default start is counted back from the whole table's last date, so only a given one lets later months go unread.
-    rows = table.read_dates(selection.start, selection.start and selection.end)
-    for title, result in reports(rows, selection).items():
+    for title, result in reports(table, selection).items():
         _deliver(title, result, arguments)
 
 
@@ -127,13 +143,27 @@ def _unmatched(arguments: argparse.Namespace) -> None:
     """List the plants of a stored table that have no operator, and export them as CSV."""
     warehouse = Warehouse(_session(), arguments.warehouse)
     _loaded(warehouse, arguments.table)
-    exports.export_unmatched(arguments.table, warehouse)
+    exports.export_unmatched(arguments.table, warehouse, arguments.bom)
 
 
 def _export(arguments: argparse.Namespace) -> None:
     """Export a clean table as sorted CSV, and print the folder that holds it."""
     warehouse = Warehouse(_session(), arguments.warehouse)
-    print(exports.export_csv(_loaded(warehouse, arguments.table).read(), arguments.table, warehouse).folder())
+    print(exports.export_csv(_loaded(warehouse, arguments.table).read(), arguments.table, warehouse, arguments.bom))
+
+
+def _publish(arguments: argparse.Namespace) -> None:
+    """Export all clean tables and the unmatched plants as CSV, under the names and headers that the market uses."""
+    warehouse = Warehouse(_session(), arguments.warehouse)
+    for name in LAYOUTS:
+        _loaded(warehouse, name)
+    exports.publish_market(warehouse, arguments.folder, arguments.bom).drop("header").show(truncate=False)
+
+
+def _import(arguments: argparse.Namespace) -> None:
+    """Replace a clean table by the records of a CSV file, or of a folder of them."""
+    spark = _session()
+    import_csv(arguments.table, read_files(spark, arguments.path, arguments.glob), Warehouse(spark, arguments.warehouse))
 
 
 def _query(arguments: argparse.Namespace) -> None:
@@ -169,7 +199,7 @@ def _directory(warehouse: Warehouse, rules: str | None) -> Directory:
 
 def _deliver(title: str, result: DataFrame, arguments: argparse.Namespace) -> None:
     if arguments.csv:
-        print(f"{title}: {write_table(result, f'{arguments.csv}/{title}', 'csv').folder()}")
+        print(f"{title}: {write_csv(result, arguments.csv, title, byte_order_mark=arguments.bom)}")
     else:
         print(title)
         result.show(arguments.rows, truncate=40)
@@ -186,7 +216,9 @@ def _parser() -> argparse.ArgumentParser:
         "--strict": {"action": "store_true", "help": "stop on malformed times instead of leaving their rows out"},
         "--start": {"type": date.fromisoformat},
         "--end": {"type": date.fromisoformat},
-        "--csv": {"metavar": "FOLDER", "help": "save all rows there instead of showing some"},
+        "--csv": {"metavar": "FOLDER", "help": "save all rows there, replacing one subfolder per result"},
+        "--bom": {"action": "store_true", "help": "start CSV files with a byte-order mark, for spreadsheets"},
+        "--rules": {"metavar": "RAW", "help": "take aliases and overrides from the tables in this folder"},
         "--rows": {"type": int, "default": 20, "help": "how many rows to show"},
     }
 
@@ -204,8 +236,13 @@ def _parser() -> argparse.ArgumentParser:
     workbooks = command(_workbooks, "folder", "warehouse", "--strict", kind=_WORKBOOK_LOADS)
     workbooks.add_argument("--glob", help="which files to read, if not the usual names")
 
-    fetch = command(_fetch, "url", "warehouse", "--start", "--end", dataset=_FETCH_LOADS)
-    fetch.add_argument("--rules", metavar="RAW", help="take aliases and overrides from the tables in this folder")
+    merge = command(_merge, "raw", "warehouse", "--strict", "--rules")
+    merge.add_argument("--number", type=int, required=True, help="names this delivery; a number counts only once")
+    merge.add_argument("--feed", action="append", choices=list(FEEDS), help="may be repeated; by default all three")
+
+    command(_import, "path", "warehouse", table=LAYOUTS).add_argument("--glob", default="*.csv")
+
+    fetch = command(_fetch, "url", "warehouse", "--start", "--end", "--strict", "--rules", dataset=_FETCH_LOADS)
     fetch.add_argument("--attempts", type=int, default=Retries.attempts)
     fetch.add_argument("--timeout", type=float, default=HttpTransport.timeout_seconds, metavar="SECONDS")
     fetch.add_argument("--connections", type=int, default=4, help="how many requests may run at once")
@@ -214,14 +251,16 @@ def _parser() -> argparse.ArgumentParser:
     stream = command(_stream, "raw", "warehouse", job=_STREAMS)
     stream.add_argument("--files", type=int, default=100, help="how many files make a micro-batch at most")
     stream.add_argument("--every", metavar="INTERVAL", help="such as '1 minute'; without it, catch up and stop")
+    stream.add_argument("--only-new-rows", action="store_true", help="add to a table that was loaded without them")
 
-    report = command(_report, "warehouse", "--start", "--end", "--csv", "--rows", page=_PAGES)
+    report = command(_report, "warehouse", "--start", "--end", "--csv", "--bom", "--rows", page=_PAGES)
     for picked in ("--operator", "--type", "--unit"):
         report.add_argument(picked, action="append", default=[], help="may be repeated")
     report.add_argument("--drop-outliers", action="store_true")
 
-    command(_unmatched, "warehouse", table=("offer_price", "generation"))
-    command(_export, "warehouse", table=LAYOUTS)
-    command(_query, "raw", "--csv", "--rows", name=catalog.queries())
+    command(_unmatched, "warehouse", "--bom", table=("offer_price", "generation"))
+    command(_export, "warehouse", "--bom", table=LAYOUTS)
+    command(_publish, "warehouse", "folder", "--bom")
+    command(_query, "raw", "--csv", "--bom", "--rows", name=catalog.queries())
     command(_list)
     return parser

@@ -1,16 +1,19 @@
 """What every load checks before it writes, and reports after."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from gridspark.audits.matching import lacks_operator
 from gridspark.errors import EmptyInput, MalformedTimes
-from gridspark.functions.parsing import is_malformed_time
-from gridspark.problems import Problems
+from gridspark.functions.parsing import is_malformed_time, parse_timestamp
+from gridspark.problems import Problems, save_problems
+from gridspark.schemas import RAW, check_schema
+from gridspark.storage.scratch import cached
 from gridspark.storage.tables import Mark, StoredTable
 
 log = logging.getLogger(__name__)
@@ -26,26 +29,53 @@ class LoadReport:
     problems: Mapping[str, Problems] = field(default_factory=dict)
 
 
-def check_times(raw: DataFrame, time: str, name: str, strict: bool) -> Row:
+def check_times(raw: DataFrame, time: str, name: str, strict: bool, output: str | None = None) -> Row:
     """Count the ``raw_rows`` of an input, and those with ``missing_times`` and ``malformed_times``.
 
-    Raises ``EmptyInput`` if there are no rows, and in a strict run ``MalformedTimes`` if any time
-    is malformed. Only the time column is read, and each distinct text is parsed once.
+    Rows with a malformed time are saved as problems under ``output``, and stop a strict run with ``MalformedTimes``.
+    An input without rows raises ``EmptyInput``. Counting reads the time column alone, and parses each text once.
     """
-    texts = raw.groupBy(time).count().withColumn("malformed", is_malformed_time(time))
-    counts = texts.selectExpr(
+    texts = raw.groupBy(F.col(time).alias("text")).agg(F.count("*").alias("raw_rows"))
+    texts = texts.withColumns({"missing": F.isnull("text"), "malformed": F.when(is_malformed_time("text"), texts.text)})
+    return _judge_times(texts, raw.where(is_malformed_time(time)), name, strict, output)
+
+
+@contextmanager
+def checked_groups(
+    feed: DataFrame, time: str, keys: Sequence[Column], figures: Sequence[Column], name: str, strict: bool, output: str
+) -> Iterator[tuple[DataFrame, Row]]:
+    """Aggregate the raw table ``name``, and do the work of ``check_times`` in the same scan.
+
+    ``keys`` may use the parsed time as ``moment``. Rows without one go through the aggregate whole, as groups of
+    their own. Within the block, the groups with all their keys are there to be stored.
+    """
+    check_schema(feed, RAW[name], name)
+    timed = feed.select(*RAW[name].names, parse_timestamp(time).alias("moment"))
+    untimed = F.when(F.isnull("moment"), F.to_json(F.struct(*RAW[name].names))).alias("untimed")
+    with cached(timed.groupBy(*keys, untimed).agg(*figures, F.count("*").alias("raw_rows"))) as groups:
+        rows = groups.select(F.from_json("untimed", RAW[name]).alias("row"), "raw_rows")
+        texts = rows.selectExpr("raw_rows", f"row IS NOT NULL AND row.{time} IS NULL AS missing", f"row.{time} AS malformed")
+        malformed = rows.where(f"row.{time} IS NOT NULL").selectExpr("row.*", "raw_rows AS copies")
+        counts = _judge_times(texts, malformed, name, strict, output)
+        yield groups.dropna(subset=groups.columns[: len(keys)]), counts
+
+
+def _judge_times(texts: DataFrame, malformed_rows: DataFrame, name: str, strict: bool, output: str | None) -> Row:
+    kinds = texts.groupBy("missing", "malformed").agg(F.sum("raw_rows").alias("count"))
+    counts = kinds.selectExpr(
         "coalesce(sum(count), 0) AS raw_rows",
-        f"coalesce(sum(count) FILTER (WHERE {time} IS NULL), 0) AS missing_times",
-        "coalesce(sum(count) FILTER (WHERE malformed), 0) AS malformed_times",
-        f"max_by({time}, count) FILTER (WHERE malformed) AS commonest_malformed",
+        "coalesce(sum(count) FILTER (WHERE missing), 0) AS missing_times",
+        "coalesce(sum(count) FILTER (WHERE malformed IS NOT NULL), 0) AS malformed_times",
+        "max_by(malformed, count) FILTER (WHERE malformed IS NOT NULL) AS commonest_malformed",
     ).first()
     if not counts.raw_rows:
         raise EmptyInput(f"{name} has no rows")
     if counts.malformed_times:
+        folder = save_problems(f"malformed times in {name}", malformed_rows, output)
         message = f"{name}: {counts.malformed_times} rows have a malformed time, such as {counts.commonest_malformed!r}"
         if strict:
-            raise MalformedTimes(message)
-        log.warning("%s; they are left out", message)
+            raise MalformedTimes(f"{message}; they are listed in {folder}")
+        log.warning("%s; they are left out, and listed in %s", message, folder)
     return counts
 
 

@@ -3,9 +3,12 @@
 Failed requests are reported and the load goes on without them; it stops only if nothing arrived.
 """
 
+from contextlib import suppress
+from dataclasses import dataclass
+from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from gridspark.audits.matching import unmatched_plants
@@ -14,89 +17,114 @@ from gridspark.errors import EmptyInput
 from gridspark.functions.numbers import steady_mean
 from gridspark.functions.parsing import is_malformed_time
 from gridspark.jobs.checks import LoadReport, check_times, publish
+from gridspark.jobs.merges import FETCHED
 from gridspark.operators.joins import lookup_side, spread
 from gridspark.plans import offers
 from gridspark.plans.generation import build_generation
 from gridspark.plans.plants import Directory, build_plants
-from gridspark.plans.spot import spot_from_feed
+from gridspark.plans.spot import standing
 from gridspark.problems import Problems, report_problems
 from gridspark.schemas import RAW, check_schema
 from gridspark.sources.replies import ARRIVAL, SNAPSHOT, judge_replies, raw_records, settle_requests, unusable_replies
 from gridspark.storage.scratch import cached, materialize
 from gridspark.storage.warehouse import Warehouse
 
+# A fetched delivery has no place in the feed's order of arrival, so it gets the lowest.
+_BEFORE_THE_FEED = -(1 << 62)
+
 
 class Fetched(NamedTuple):
-    """Rows that came out of replies, and the requests that gave none."""
+    """Rows that came out of replies, the requests that gave none, and any counts of ``check_times``."""
 
     rows: DataFrame
     skipped: Problems
+    source: Row | None = None
 
 
-def fetched_offer_price(replies: DataFrame, directory: Directory) -> Fetched:
-    """The offer table that the replies give. Where several replies cover a plant-day, each weighs the same."""
-    records, skipped = _records(replies, "offer", all_or_nothing="FechaHora")
-    per_reply = offers.offer_rows(records).groupBy("reply_id", *PLANT_DAY).agg(steady_mean("price").alias("price"))
-    return Fetched(offers.offer_table(offers.daily_means(per_reply), directory), skipped)
-
-
-def fetched_generation(replies: DataFrame, directory: Directory, allow_empty: bool = False) -> Fetched:
-    records, skipped = _records(replies, "generation", all_or_nothing="Fecha", allow_empty=allow_empty)
-    return Fetched(build_generation(records, directory), skipped)
+@dataclass(frozen=True)
+class Replies:
+    """Rows shaped like ``feed_replies``, and the clean rows that they give.
 
+    Problems are listed under ``output``. With ``asked_from``, only requests that start between those dates count.
+    """
 
-def fetched_plants(replies: DataFrame, allow_empty: bool = False) -> Fetched:
-    """The plant table that the snapshot gives. Every failed attempt is reported, also where a retry succeeded."""
-    with cached(judge_replies(_replies_about(replies, SNAPSHOT), [SNAPSHOT])) as judged:
-        failed = report_problems("failed attempt", unusable_replies(judged))
-        settled = materialize(settle_requests(judged))
-    if not allow_empty and settled.where(F.isnull("problem") & (F.col("dataset") == SNAPSHOT)).isEmpty():
-        raise EmptyInput("no request for the plant snapshot succeeded")
-    return Fetched(build_plants(raw_records(settled, [SNAPSHOT]), ARRIVAL), failed)
+    landed: DataFrame
+    output: str | None = None
+    allow_empty: bool = False
+    asked_from: tuple[date, date] | None = None
+
+    def spot(self, strict: bool = False) -> Fetched:
+        """The national delivery that stands for each hour, priced or not."""
+        records, skipped, source = self._records("spot")
+        with suppress(EmptyInput):
+            source = check_times(records, "fecha_hora", "spot replies", strict, self.output)
+        hours = standing(records, ARRIVAL).drop(*ARRIVAL)
+        return Fetched(hours.withColumn("seq", F.lit(_BEFORE_THE_FEED)), skipped, source)
+
+    def offer_price(self, directory: Directory) -> Fetched:
+        """The offer table. Where several replies cover a plant-day, each weighs the same."""
+        records, skipped, _ = self._records("offer", all_or_nothing="FechaHora")
+        per_reply = offers.offer_rows(records).groupBy("reply_id", *PLANT_DAY).agg(*offers.running_totals())
+        mean = steady_mean("offer_price")
+        days = per_reply.groupBy(*PLANT_DAY).agg(mean.alias("offer_price"), F.sum("readings").alias("readings"))
+        return Fetched(directory.enrich(days.withColumn("price_sum", F.expr("offer_price * readings"))), skipped)
+
+    def generation(self, directory: Directory) -> Fetched:
+        records, skipped, _ = self._records("generation", all_or_nothing="Fecha")
+        return Fetched(build_generation(records, directory), skipped)
+
+    def plants(self) -> Fetched:
+        """The plant table of the snapshot. Every failed attempt is reported, also where a retry succeeded."""
+        with cached(judge_replies(self._about(SNAPSHOT), [SNAPSHOT])) as judged:
+            failed = report_problems("failed attempt", unusable_replies(judged), self.output)
+            settled = materialize(settle_requests(judged))
+        if not self.allow_empty and settled.where(F.isnull("problem") & (F.col("dataset") == SNAPSHOT)).isEmpty():
+            raise EmptyInput("no request for the plant snapshot succeeded")
+        return Fetched(build_plants(raw_records(settled, [SNAPSHOT]), ARRIVAL), failed)
+
+    def _about(self, dataset: str) -> DataFrame:
+        """All replies to the requests that concern a dataset. No other body needs decoding."""
+        check_schema(self.landed, RAW["feed_replies"], "feed_replies")
+        requests = self.landed.where(F.col("dataset") == dataset).select("request_id").distinct()
+        return spread(self.landed, "reply_id").join(lookup_side(requests), "request_id", "left_semi")
+
+    def _records(self, dataset: str, all_or_nothing: str | None = None) -> Fetched:
+        """The records of a time series.
+
+        Daily means and sums would be silently wrong with some of their records gone. So where
+        ``all_or_nothing`` names a time member, a reply with a malformed one is skipped whole.
+        """
+        settled = settle_requests(judge_replies(self._about(dataset), [dataset])).where(F.col("dataset") == dataset)
+        if self.asked_from:
+            settled = settled.where(F.col("start_date").between(*self.asked_from))
+        if all_or_nothing:
+            spoilt = F.exists(F.array_distinct(f"records.{all_or_nothing}"), lambda time: is_malformed_time(time))
+            problem = F.coalesce("problem", F.when(spoilt, f"malformed {all_or_nothing}"))
+            settled = settled.withColumn("problem", problem)
+        settled = materialize(settled)
+        skipped = report_problems("skipped request", unusable_replies(settled), self.output)
+        if not self.allow_empty and settled.where("problem IS NULL AND array_size(records) > 0").isEmpty():
+            raise EmptyInput(f"no {dataset} records arrived")
+        return Fetched(raw_records(settled, [dataset]), skipped)
 
 
 def load_spot_price(replies: DataFrame, warehouse: Warehouse, strict: bool = False) -> LoadReport:
-    records, skipped = _records(replies, "spot")
-    source = check_times(records, "fecha_hora", "spot replies", strict)
-    return publish(spot_from_feed(records, ARRIVAL), warehouse.table("spot_price"), source, requests=skipped)
+    rows, skipped, source = Replies(replies, warehouse.folder).spot(strict)
+    return publish(rows.withColumn("source", F.lit(FETCHED)), warehouse.table("spot_price"), source, requests=skipped)
 
 
 def load_offer_price(replies: DataFrame, directory: Directory, warehouse: Warehouse) -> LoadReport:
-    rows, skipped = fetched_offer_price(replies, directory)
-    report = publish(rows, warehouse.table("offer_price"), requests=skipped)
-    report_problems("plant without operator", unmatched_plants(report.table.read()))
+    rows, skipped, _ = Replies(replies, warehouse.folder).offer_price(directory)
+    report = publish(rows.withColumn("source", F.lit(FETCHED)), warehouse.table("offer_price"), requests=skipped)
+    report_problems("plant without operator", unmatched_plants(report.table.read()), warehouse.folder)
     return report
 
 
 def load_generation(replies: DataFrame, directory: Directory, warehouse: Warehouse) -> LoadReport:
-    rows, skipped = fetched_generation(replies, directory)
-    return publish(rows, warehouse.table("generation"), requests=skipped)
+    rows, skipped, _ = Replies(replies, warehouse.folder).generation(directory)
+    return publish(rows.withColumn("source", F.lit(FETCHED)), warehouse.table("generation"), requests=skipped)
 
 
 def load_plants(replies: DataFrame, warehouse: Warehouse) -> LoadReport:
-    rows, failed = fetched_plants(replies)
+    rows, failed, _ = Replies(replies, warehouse.folder).plants()
     return publish(rows, warehouse.table("plants"), attempts=failed)
-
-
-def _replies_about(replies: DataFrame, dataset: str) -> DataFrame:
-    """All replies to the requests that concern a dataset. No other body needs decoding."""
-    check_schema(replies, RAW["feed_replies"], "feed_replies")
-    requests = replies.where(F.col("dataset") == dataset).select("request_id").distinct()
-    return spread(replies, "reply_id").join(lookup_side(requests), "request_id", "left_semi")
-
-
-def _records(replies: DataFrame, dataset: str, all_or_nothing: str | None = None, allow_empty: bool = False) -> Fetched:
-    """The records of a time series.
-
-    Daily means and sums would be silently wrong with some of their records gone. So where
-    ``all_or_nothing`` names a time member, a reply with a malformed one is skipped whole.
-    """
-    settled = settle_requests(judge_replies(_replies_about(replies, dataset), [dataset]))
-    if all_or_nothing:
-        spoilt = F.exists(F.array_distinct(f"records.{all_or_nothing}"), lambda time: is_malformed_time(time))
-        settled = settled.withColumn("problem", F.coalesce("problem", F.when(spoilt, f"malformed {all_or_nothing}")))
-    settled = materialize(settled.where(F.col("dataset") == dataset))
-    skipped = report_problems("skipped request", unusable_replies(settled))
-    if not allow_empty and settled.where("problem IS NULL AND array_size(records) > 0").isEmpty():
-        raise EmptyInput(f"no {dataset} records arrived")
-    return Fetched(raw_records(settled, [dataset]), skipped)

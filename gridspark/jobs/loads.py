@@ -1,18 +1,23 @@
 """Full loads of the clean tables from raw tables.
 
 A load that fails, at whatever point, leaves the stored table as it was. Rows with a malformed time
-are reported and left out, unless the run is ``strict``, which they stop.
+are reported and left out, unless the run is ``strict``, which they stop. A feed is scanned once.
 """
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from gridspark.jobs.checks import LoadReport, check_times, publish
+from gridspark.conventions import NATIONAL_SERIES, VERSION_ORDER
+from gridspark.functions.numbers import total
+from gridspark.functions.parsing import parse_number
+from gridspark.jobs.checks import LoadReport, check_times, checked_groups, publish
+from gridspark.operators.dedup import version_rank
 from gridspark.operators.ordering import first_rows, last_rows
 from gridspark.plans import spot
-from gridspark.plans.generation import build_generation
-from gridspark.plans.offers import build_offer_price
+from gridspark.plans.generation import measures
+from gridspark.plans.offers import running_totals
 from gridspark.plans.plants import Directory, build_operator_map, build_plants
 from gridspark.problems import Problems
 from gridspark.schemas import RAW, check_schema
@@ -37,15 +42,19 @@ def load_operator_map(registry: DataFrame, warehouse: Warehouse, mark: Mark | No
 def load_spot_price(
     feed: DataFrame, warehouse: Warehouse, strict: bool = False, mark: Mark | None = None
 ) -> LoadReport:
-    check_schema(feed, RAW["spot_feed"], "spot_feed")
-    source = check_times(feed, "fecha_hora", "spot_feed", strict)
-    return publish(spot.spot_from_feed(feed), warehouse.table("spot_price"), source, mark)
+    moment = F.when(F.col("codigo_variable") == NATIONAL_SERIES, F.col("moment"))
+    keys = moment.cast("date").alias("date"), F.hour(moment).alias("hour")
+    delivery = F.struct(version_rank("tx_version", VERSION_ORDER), "seq", "tx_version", "valor")
+    winner = F.max(F.when(moment.isNotNull(), delivery)).alias("winner")
+    with checked_groups(feed, "fecha_hora", keys, [winner], "spot_feed", strict, warehouse.folder) as (hours, source):
+        standing = hours.select(*spot.HOUR_KEY, "winner.*").withColumn("price", parse_number("valor"))
+        return publish(standing, warehouse.table("spot_price"), source, mark)
 
 
 def load_spot_sheets(sheets: DataFrame, warehouse: Warehouse, strict: bool = False, **problems: Problems) -> LoadReport:
     """Replace the spot table by the sheets' history. ``merges.backfill_spot`` adds to the table instead."""
     check_schema(sheets, RAW["spot_sheets"], "spot_sheets")
-    source = check_times(sheets, "fecha", "spot_sheets", strict)
+    source = check_times(sheets, "fecha", "spot_sheets", strict, warehouse.folder)
     report = publish(spot.spot_from_sheets(sheets), warehouse.table("spot_price"), source, **problems)
     stored = report.table.read()
     for end, pick in (("first", first_rows), ("last", last_rows)):
@@ -57,14 +66,20 @@ def load_spot_sheets(sheets: DataFrame, warehouse: Warehouse, strict: bool = Fal
 def load_offer_price(
     feed: DataFrame, directory: Directory, warehouse: Warehouse, strict: bool = False, mark: Mark | None = None
 ) -> LoadReport:
-    check_schema(feed, RAW["offer_feed"], "offer_feed")
-    source = check_times(feed, "fecha_hora", "offer_feed", strict)
-    return publish(build_offer_price(feed, directory), warehouse.table("offer_price"), source, mark)
+    totals = running_totals(parse_number("valor"))
+    with checked_groups(feed, "fecha_hora", _plant_day(), totals, "offer_feed", strict, warehouse.folder) as checked:
+        days, source = checked
+        return publish(directory.enrich(days), warehouse.table("offer_price"), source, mark)
 
 
 def load_generation(
     feed: DataFrame, directory: Directory, warehouse: Warehouse, strict: bool = False, mark: Mark | None = None
 ) -> LoadReport:
-    check_schema(feed, RAW["generation_feed"], "generation_feed")
-    source = check_times(feed, "fecha", "generation_feed", strict)
-    return publish(build_generation(feed, directory), warehouse.table("generation"), source, mark)
+    sums = [total(value).alias(name) for name, value in measures().items()]
+    with checked_groups(feed, "fecha", _plant_day(), sums, "generation_feed", strict, warehouse.folder) as checked:
+        days, source = checked
+        return publish(directory.attribute(days), warehouse.table("generation"), source, mark)
+
+
+def _plant_day() -> list[Column]:
+    return [F.expr("date(moment) AS date"), F.expr("codigo_planta AS plant_code")]

@@ -6,30 +6,25 @@ therefore leaves the old table or the new one, and running the merge again is al
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridspark import schemas
-from gridspark.conventions import PLANT_DAY
-from gridspark.functions.numbers import clamp
-from gridspark.operators.dedup import check_unique
-from gridspark.plans import offers, spot
+from gridspark.conventions import PLANT_DAY, VERSION_ORDER
+from gridspark.operators.dedup import check_unique, keep_first, version_rank
+from gridspark.operators.joins import upsert
+from gridspark.operators.reshape import union_all
+from gridspark.plans import generation, offers, spot
 from gridspark.plans.plants import Directory
-from gridspark.schemas import DATE, DOUBLE, INT, LONG, TEXT
+from gridspark.schemas import DATE, TEXT
 from gridspark.storage.scratch import cached, materialize
 from gridspark.storage.tables import Mark, StoredTable
 from gridspark.storage.warehouse import LAYOUTS, Warehouse
 
 log = logging.getLogger(__name__)
 
-# The standing delivery of each hour. Hours without a price stay, so that older revisions cannot come back.
-SETTLED_SPOT = LAYOUTS["spot_price"].with_columns(tx_version=TEXT, seq=LONG, batch=INT)
-# Daily offers with the totals behind each mean, and the first and last increment that added to it.
-RUNNING_OFFERS = LAYOUTS["offer_price"].with_columns(
-    readings=LONG, price_sum=DOUBLE, lowest=DOUBLE, highest=DOUBLE, first_increment=LONG, last_increment=LONG
-)
-SOURCED_SPOT = LAYOUTS["spot_price"].with_columns(source=TEXT)
-RESTATED_GENERATION = LAYOUTS["generation"].with_columns(merge_action=TEXT, merged_in=LONG)
+FETCHED = "fetch"
+
 MERGED_PLANTS = LAYOUTS["plants"].with_columns(
     merge_action=TEXT, old_unit_name=TEXT, old_gen_type=TEXT, old_commissioned_on=DATE
 )
@@ -38,71 +33,80 @@ _DETAILS = ("unit_name", "gen_type", "commissioned_on")
 _LABELS = ("operator", "unit_name", "gen_type")
 
 
-def upsert_spot(feed: DataFrame, batch: int, warehouse: Warehouse) -> StoredTable:
-    """Merge a batch of spot feed rows into ``settled_spot``. Batches may repeat and come in any order."""
+def upsert_spot(feed: DataFrame, batch: int, warehouse: Warehouse, mark: Mark | None = None) -> StoredTable:
+    """Merge a batch of spot feed rows into the spot table. Batches may repeat and come in any order."""
 
-    def standing(rows: DataFrame) -> DataFrame:
-        return spot.settle(rows, spot.HOUR_KEY, arrival=["seq", -F.col("batch")])
+    def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
+        return keep_first(union_all([stored, new]), spot.HOUR_KEY, [-_revision(), F.bitwise_not("seq"), "batch"])
 
-    table = warehouse.table("settled_spot", SETTLED_SPOT)
-    arrived = spot.deliveries(spot.national(feed)).drop("variable").withColumn("batch", F.lit(batch))
-    table.merge(standing(arrived), lambda stored, new: standing(stored.unionByName(new)))
+    table = warehouse.table("spot_price")
+    table.merge(spot.standing(feed).withColumn("batch", F.lit(batch)), combine, mark)
     return table
 
 
-def fold_offers(rows: DataFrame, increment: int, directory: Directory, table: StoredTable, mark: Mark) -> None:
-    """Add ``offers.offer_rows`` to a ``RUNNING_OFFERS`` table, unless ``mark`` says that they are in already."""
+def restate_spot(fetched: DataFrame, warehouse: Warehouse) -> None:
+    """Let each fetched delivery take its hour, unless the stored one is of a higher revision.
 
-    def totals(parts: DataFrame) -> DataFrame:
-        sums = (F.sum(name).alias(name) for name in ("readings", "price_sum"))
-        lows = (F.min(name).alias(name) for name in ("lowest", "first_increment"))
-        highs = (F.max(name).alias(name) for name in ("highest", "last_increment"))
-        return parts.groupBy(*PLANT_DAY).agg(*sums, *lows, *highs)
+    It takes over the stored ``seq``, so that only later deliveries of its revision can replace it in turn.
+    """
 
     def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
-        summed = totals(stored.select(*new.columns).union(new))
-        mean = clamp(F.try_divide("price_sum", "readings"), "lowest", "highest")
-        return directory.enrich(summed.withColumn("offer_price", mean))
-
-    singles = rows.selectExpr(
-        *PLANT_DAY,
-        "bigint(price IS NOT NULL) AS readings",
-        *(f"price AS {name}" for name in ("price_sum", "lowest", "highest")),
-        *(f"{increment}L AS {name}" for name in ("first_increment", "last_increment")),
-    )
-    table.merge(totals(singles), combine, mark)
+        both = union_all([stored, new.withColumns({"source": F.lit(FETCHED), "fresh": F.lit(True)})])
+        winners = keep_first(both, spot.HOUR_KEY, [-_revision(), F.isnull("fresh")], F.max("seq").alias("latest"))
+        return winners.withColumn("seq", F.col("latest"))
+
+    warehouse.table("spot_price").merge(fetched, combine)
+
+
+def _revision() -> Column:
+    """A price that came without a revision, out of a sheet or a CSV file, has no ``seq`` and yields to any delivery."""
+    return F.when(F.isnotnull("seq"), version_rank("tx_version", VERSION_ORDER)).otherwise(0)
 
 
 def add_offers(feed: DataFrame, increment: int, directory: Directory, warehouse: Warehouse) -> DataFrame:
-    """Fold a numbered increment of the offer feed into ``running_offers``; a number counts only once.
+    """Fold a numbered increment of the offer feed into the offer table; a number counts only once.
 
     Returns the table, with a ``merge_action`` that tells what the increment did to each row.
     """
-    table = warehouse.table("running_offers", RUNNING_OFFERS)
-    fold_offers(offers.offer_rows(feed), increment, directory, table, Mark(f"increment {increment}"))
+    table = warehouse.table("offer_price")
+    table.merge(
+        offers.daily_totals(offers.offer_rows(feed), increment),
+        lambda stored, new: directory.enrich(offers.fold_totals(union_all([stored, new]))),
+        increment_mark(increment),
+    )
     action = f"CASE {increment} WHEN first_increment THEN 'inserted' WHEN last_increment THEN 'updated' ELSE 'kept' END"
-    return table.read().selectExpr(*schemas.OFFER_PRICE.names, "readings", f"{action} AS merge_action")
+    return table.stored().selectExpr(*schemas.OFFER_PRICE.names, "readings", f"{action} AS merge_action")
 
 
-def restate_generation(fetched: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Put refetched rows in place of the generation table's own, or add them. Nothing is deleted.
+def add_generation(feed: DataFrame, increment: int, directory: Directory, warehouse: Warehouse) -> None:
+    """Add a numbered increment of the generation feed to the generation table; a number counts only once."""
+    warehouse.table("generation").merge(
+        generation.daily_sums(generation.readings(feed)),
+        lambda stored, new: directory.attribute(generation.daily_sums(union_all([stored, new]))),
+        increment_mark(increment),
+    )
 
-    Returns the table, with a ``merge_action`` that tells what this merge did to each row.
-    """
-    table = warehouse.table("generation", RESTATED_GENERATION)
-    version = table.version() + 1
 
-    def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
-        key = list(PLANT_DAY)
-        replaced = stored.join(new, key, "left_semi").select(*key, F.lit("replaced").alias("merge_action"))
-        marked = new.join(replaced, key, "left").fillna("inserted", "merge_action")
-        return stored.join(new, key, "left_anti").unionByName(marked.withColumn("merged_in", F.lit(version)))
-
-    table.merge(fetched, combine)
-    action = f"if(merged_in = {version}, merge_action, 'kept') AS merge_action"
-    result = table.read().selectExpr(*schemas.GENERATION.names, action)
+def increment_mark(increment: int) -> Mark:
+    return Mark(f"increment {increment}")
+
+
+def restate_days(fetched: DataFrame, table: StoredTable) -> None:
+    """Put refetched plant-days in place of an offer or generation table's own, or add them. Nothing is deleted."""
+    rows = schemas.conform(fetched.withColumn("source", F.lit(FETCHED)), table.layout.schema)
+    table.merge(rows, lambda stored, new: upsert(stored, new, PLANT_DAY))
+
+
+def restate_generation(fetched: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """``restate_days`` for the generation table. Returns it with a ``merge_action`` that tells what this merge did."""
+    table, key = warehouse.table("generation"), list(PLANT_DAY)
+    known = table.read().select(*key, F.lit("replaced").alias("merge_action"))
+    fetched = materialize(fetched)
+    restate_days(fetched, table)
+    actions = fetched.select(*key).join(known, key, "left").fillna("inserted", "merge_action")
+    result = table.read().join(actions, key, "left").fillna("kept", "merge_action")
     log.info("restated %s: %s", table.path, dict(result.groupBy("merge_action").count().collect()))
-    return result
+    return result.select(*schemas.GENERATION.names, "merge_action")
 
 
 def compare_plants(stored: DataFrame, snapshot: DataFrame) -> DataFrame:
@@ -146,7 +150,7 @@ def reassign_operators(directory: Directory, warehouse: Warehouse) -> DataFrame:
     changed = materialize(resolved.where("old != new").select(*plant_months.columns, "new"))
 
     months = table.partitions_of(changed)
-    rows = table.read(months).join(changed.select("plant_code", "new").distinct(), "plant_code", "left")
+    rows = table.stored(months).join(changed.select("plant_code", "new").distinct(), "plant_code", "left")
     table.replace_partitions(rows.withColumns({n: F.expr(f"if(new IS NULL, {n}, new.{n})") for n in _LABELS}), months)
 
     return (
@@ -158,10 +162,12 @@ def reassign_operators(directory: Directory, warehouse: Warehouse) -> DataFrame:
 
 def backfill_spot(sheets: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Add the sheets' prices for hours that the spot table lacks. Returns the table, with each price's ``source``."""
-    table = warehouse.table("spot_price", SOURCED_SPOT)
+    table = warehouse.table("spot_price")
     lacking = spot.spot_from_sheets(sheets).join(table.read(), list(spot.HOUR_KEY), "left_anti")
     with cached(lacking.withColumn("source", F.lit("sheet"))) as added:
         per_year = dict(added.groupBy(F.expr(table.layout.partition).cast("string")).count().collect())
-        table.replace_partitions(table.read(per_year).unionByName(added), per_year)
+        # A withdrawn hour keeps its revision, which still bars the older ones.
+        filled = added.join(table.stored(per_year).drop("price", "source"), list(spot.HOUR_KEY), "left")
+        table.replace_partitions(upsert(table.stored(per_year), filled, spot.HOUR_KEY), per_year)
     log.info("hours added to %s by year: %s", table.path, dict(sorted(per_year.items())))
-    return table.read().fillna("feed", "source")
+    return table.stored().where("price IS NOT NULL").select(*schemas.SPOT_PRICE.names, "source").fillna("feed")

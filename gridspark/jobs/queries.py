@@ -4,18 +4,29 @@ Each runs its job from start to finish in a scratch warehouse, and returns what
 """
 
 from dataclasses import replace
+from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridspark import schemas
 from gridspark.jobs import exports, fetches, files, loads, merges
 from gridspark.jobs.refresh import refresh_market
+from gridspark.jobs.updates import FACT_TABLES, FEEDS, refetch_range, update_market
+from gridspark.operators.reshape import union_all
 from gridspark.plans.market import Market
+from gridspark.plans.spot import standing
+from gridspark.reports.saved_pages import overview
+from gridspark.sources.csv import read_csv
+from gridspark.sources.remote import landed_answers
 from gridspark.storage.warehouse import Warehouse
 
 # Where the archived feeds are cut, by time of arrival, to be merged piece by piece.
-SPOT_BATCH_STARTS = ("2024-08-20", "2024-09-05")
+BATCH_STARTS = ("2024-08-20", "2024-09-05")
 OFFER_INCREMENT_STARTS = ("2024-09-01",)
+# The range that is fetched again from the landed replies.
+REFETCHED_RANGE = (date(2024, 6, 15), date(2024, 8, 31))
 
 
 def spot_price_load(spark: SparkSession, folder: str) -> DataFrame:
@@ -106,7 +117,15 @@ def plant_csv_scan(spark: SparkSession, folder: str) -> DataFrame:
 
 def offer_csv_export(spark: SparkSession, folder: str) -> DataFrame:
     """The offer table, published as sorted CSV and read back from it."""
-    return exports.export_csv(Market(spark, folder).offer_price, "offer_price", Warehouse.scratch(spark)).read()
+    exported = exports.export_csv(Market(spark, folder).offer_price, "offer_price", Warehouse.scratch(spark))
+    return read_csv(spark, exported, schemas.OFFER_PRICE)
+
+
+def market_csv_publish(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the clean tables and the unmatched plants as CSV for spreadsheet users, and describe the files."""
+    market = Market(spark, folder)
+    warehouse = Warehouse.scratch(spark, **{name: getattr(market, name) for name in schemas.KEYS})
+    return exports.publish_market(warehouse, warehouse.path("published"), byte_order_mark=True)
 
 
 def unmatched_generation_plants(spark: SparkSession, folder: str) -> DataFrame:
@@ -117,9 +136,35 @@ def unmatched_generation_plants(spark: SparkSession, folder: str) -> DataFrame:
 def spot_price_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """The standing delivery of each hour, after the feed was merged in batch by batch."""
     warehouse = Warehouse.scratch(spark)
-    for number, batch in enumerate(split_by_arrival(Market(spark, folder).raw("spot_feed"), SPOT_BATCH_STARTS), 1):
+    for number, batch in enumerate(split_by_arrival(Market(spark, folder).raw("spot_feed"), BATCH_STARTS), 1):
         table = merges.upsert_spot(batch, number, warehouse)
-    return table.read()
+    return table.stored().drop("source")
+
+
+def market_update(spark: SparkSession, folder: str) -> DataFrame:
+    """What each saved filter sees after each of three runs that fold newly landed rows into the clean tables."""
+    market, warehouse, seen = Market(spark, folder), Warehouse.scratch(spark), []
+    directory, tables = market.directory.pinned(), {page: warehouse.table(name) for page, name in FACT_TABLES.items()}
+    for run, landed in enumerate(zip(*(split_by_arrival(market.raw(name), BATCH_STARTS) for name in FEEDS)), 1):
+        update_market(dict(zip(FEEDS, landed)), run, directory, warehouse)
+        seen.append(overview(tables, market.raw("report_filters")).select(F.lit(run).alias("run"), "*"))
+    return union_all(seen)
+
+
+def market_range_refetch(spark: SparkSession, folder: str) -> DataFrame:
+    """The three fact tables after the landed replies for a range of months were merged in, and which rows those gave."""
+    market = Market(spark, folder)
+    hours = standing(market.raw("spot_feed"))
+    warehouse = Warehouse.scratch(spark, spot_price=hours, offer_price=market.offer_price, generation=market.generation)
+    service = partial(landed_answers, market.raw("feed_replies"))
+    refetch_range(service, list(FACT_TABLES), *REFETCHED_RANGE, market.directory, warehouse, on_error="skip")
+    merged = (warehouse.table(name).stored().withColumn("dataset", F.lit(of)) for of, name in FACT_TABLES.items())
+    return union_all(merged).where("dataset != 'spot' OR price IS NOT NULL").selectExpr(
+        *("dataset", "date", "hour", "plant_code", "operator"),
+        "coalesce(price, offer_price, gen_actual) AS value",
+        *("gen_scheduled", "gen_redispatch"),
+        f"source <=> '{merges.FETCHED}' AS refetched",
+    )
 
 
 def offer_price_incremental(spark: SparkSession, folder: str) -> DataFrame:
@@ -133,21 +178,21 @@ def offer_price_incremental(spark: SparkSession, folder: str) -> DataFrame:
 def generation_restatement_merge(spark: SparkSession, folder: str) -> DataFrame:
     """The generation table after refetched days replaced the stored ones."""
     market = Market(spark, folder)
-    fetched = fetches.fetched_generation(market.raw("feed_replies"), market.directory, allow_empty=True)
+    fetched = fetches.Replies(market.raw("feed_replies"), allow_empty=True).generation(market.directory)
     return merges.restate_generation(fetched.rows, Warehouse.scratch(spark, generation=market.generation))
 
 
 def plant_master_merge(spark: SparkSession, folder: str) -> DataFrame:
     """The plant table after the fetched snapshot was merged in, and what changed."""
     market = Market(spark, folder)
-    snapshot = fetches.fetched_plants(market.raw("feed_replies"), allow_empty=True)
+    snapshot = fetches.Replies(market.raw("feed_replies"), allow_empty=True).plants()
     return merges.merge_plants(snapshot.rows, Warehouse.scratch(spark, plants=market.plants)).read()
 
 
 def generation_operator_reassignment(spark: SparkSession, folder: str) -> DataFrame:
     """The plants whose stored generation changes hands once the fetched snapshot applies, and the energy that moves."""
     market = Market(spark, folder)
-    snapshot = fetches.fetched_plants(market.raw("feed_replies"), allow_empty=True)
+    snapshot = fetches.Replies(market.raw("feed_replies"), allow_empty=True).plants()
     plants = merges.compare_plants(market.plants, snapshot.rows).select(*market.plants.columns)
     warehouse = Warehouse.scratch(spark, generation=market.generation)
     return merges.reassign_operators(replace(market.directory, plants=plants), warehouse)

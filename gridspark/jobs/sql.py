@@ -2,7 +2,7 @@
 
 from gridspark.plans import sql as clean
 from gridspark.plans.sql import OFFER_COLUMNS, VERSION_RANK, enriched, number, time
-from gridspark.sources.sql import RAW_RECORDS
+from gridspark.sources.sql import FEED_REQUEST_OUTCOMES, RAW_RECORDS
 
 SPOT_PRICE_LOAD = clean.SPOT_PRICE
 SPOT_SHEET_LOAD = clean.SHEET_PRICE
@@ -95,3 +95,57 @@ FROM ({enriched(_PLANT_TOTALS, PLANT_MASTER_MERGE)}) WHERE old_operator != new_o
 SPOT_HISTORY_BACKFILL = f"""
 SELECT date, hour, coalesce(feed.price, sheet.price) AS price, if(feed.price IS NULL, 'sheet', 'feed') AS source
 FROM ({clean.SPOT_PRICE}) feed FULL JOIN ({clean.SHEET_PRICE}) sheet USING (date, hour)"""
+
+_PAGE_ROWS = f"""
+SELECT 'spot' AS page, date, NULL AS operator, NULL AS gen_type, NULL AS unit_name, price AS value
+FROM ({clean.SPOT_PRICE})
+UNION ALL SELECT 'offer', date, operator, gen_type, unit_name, offer_price FROM ({clean.OFFER_PRICE})
+UNION ALL SELECT 'generation', date, operator, gen_type, unit_name, gen_actual FROM ({clean.GENERATION})"""
+
+
+def _seen_after(run: int, cut: str) -> str:
+    feeds = ("spot_feed", "offer_feed", "generation_feed")
+    lists = (f"(coalesce(len({c}s), 0) = 0 OR list_contains({c}s, {c}))" for c in ("operator", "gen_type", "unit_name"))
+    return f"""(
+WITH {", ".join(f"{feed} AS (FROM main.{feed} WHERE received_at < '{cut}')" for feed in feeds)},
+     facts AS MATERIALIZED ({_PAGE_ROWS}),
+     resolved AS (
+    SELECT * REPLACE (coalesce(start_date, if(report_page = 'offer', latest - 180, earliest)) AS start_date,
+                      coalesce(end_date, latest) AS end_date)
+    FROM report_filters
+    LEFT JOIN (SELECT page AS report_page, min(date) AS earliest, max(date) AS latest FROM facts GROUP BY page)
+    USING (report_page))
+SELECT {run} AS run, filter_id, report_page, start_date, end_date,
+       (report_page IN ('spot', 'offer', 'generation') AND start_date <= end_date) IS TRUE AS valid,
+       count(date) AS row_count, if(report_page = 'generation', sum(value), avg(value)) AS value,
+       latest AS last_available_date
+FROM resolved LEFT JOIN facts
+  ON page = report_page AND date BETWEEN start_date AND end_date AND (page = 'spot' OR {" AND ".join(lists)})
+GROUP BY filter_id, report_page, start_date, end_date, latest)"""
+
+
+MARKET_UPDATE = " UNION ALL ".join(map(_seen_after, (1, 2, 3), ("2024-08-20", "2024-09-05", "infinity")))
+
+MARKET_RANGE_REFETCH = f"""
+WITH feed_replies AS (
+    FROM main.feed_replies SEMI JOIN (
+        FROM ({FEED_REQUEST_OUTCOMES}) WHERE start_date BETWEEN '2024-06-01' AND '2024-08-31') USING (request_id)),
+     fetched AS (
+    SELECT dataset, moment::DATE AS date, hour(moment)::INT AS hour, {number("valor")} AS price,
+           {VERSION_RANK} AS revision, reply_id, record_no
+    FROM (SELECT *, {time("fecha_hora")} AS moment FROM ({RAW_RECORDS}))
+    WHERE dataset = 'spot' AND codigo_variable = 'PB_Nal'
+    UNION ALL BY NAME SELECT 'offer' AS dataset, * FROM ({OFFER_PRICE_FETCH})
+    UNION ALL BY NAME SELECT 'generation' AS dataset, * FROM ({GENERATION_FETCH})),
+     loaded AS (
+    SELECT 'spot' AS dataset, date, hour, price, {VERSION_RANK} AS revision
+    FROM ({clean.SPOT_LATEST_ALL_VARIABLES}) WHERE variable = 'PB_Nal'
+    UNION ALL BY NAME SELECT 'offer' AS dataset, * FROM ({clean.OFFER_PRICE})
+    UNION ALL BY NAME SELECT 'generation' AS dataset, * FROM ({clean.GENERATION}))
+SELECT dataset, date, hour, plant_code, operator, coalesce(price, offer_price, gen_actual) AS value,
+       gen_scheduled, gen_redispatch, refetched
+FROM (SELECT *, true AS refetched FROM fetched WHERE date BETWEEN '2024-06-01' AND '2024-08-31'
+      UNION ALL BY NAME SELECT *, false AS refetched FROM loaded)
+QUALIFY (dataset != 'spot' OR price IS NOT NULL) AND row_number() OVER (
+    PARTITION BY dataset, date, hour, plant_code
+    ORDER BY revision DESC, refetched DESC, reply_id DESC, record_no DESC) = 1"""

@@ -12,14 +12,18 @@ from gridspark.operators.filters import keep_times
 from gridspark.plans.plants import Directory
 
 
+def measures() -> dict[str, Column]:
+    """The three numbers of a feed row, by their names in the clean table."""
+    raw = ("generacion_real_estimada", "generacion_programada_despacho", "generacion_programada_redespacho")
+    return dict(zip(GENERATION_MEASURES, map(parse_number, raw)))
+
+
 def readings(feed: DataFrame, *carry: str) -> DataFrame:
     """Feed rows with a plant code and a readable date, typed. A measure is null where there is no number."""
     return keep_times(feed.where("codigo_planta IS NOT NULL"), "fecha").select(
         F.expr("codigo_planta AS plant_code"),
         F.expr("date(fecha) AS date"),
-        parse_number("generacion_real_estimada").alias("gen_actual"),
-        parse_number("generacion_programada_despacho").alias("gen_scheduled"),
-        parse_number("generacion_programada_redespacho").alias("gen_redispatch"),
+        *(value.alias(name) for name, value in measures().items()),
         *carry,
     )
 

@@ -2,12 +2,13 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridspark import schemas
 from gridspark.conventions import PLANT_DAY
-from gridspark.functions.numbers import steady_mean
+from gridspark.functions import ColumnOrName
+from gridspark.functions.numbers import clamp, steady_mean
 from gridspark.functions.parsing import parse_date, parse_number
 from gridspark.operators.filters import keep_numbers, keep_times
 from gridspark.plans.plants import Directory
@@ -38,6 +39,40 @@ def daily_means(rows: DataFrame, value: str = "price") -> DataFrame:
     return rows.groupBy(*PLANT_DAY).agg(steady_mean(value).alias("offer_price"))
 
 
+def running_totals(value: ColumnOrName = "price") -> list[Column]:
+    """Aggregates: the mean ``offer_price``, and the totals that let more offers be folded into it later."""
+    totals = {"readings": F.count, "price_sum": F.sum, "lowest": F.min, "highest": F.max}
+    return [steady_mean(value).alias("offer_price"), *(total(value).alias(name) for name, total in totals.items())]
+
+
+def daily_totals(rows: DataFrame, increment: int) -> DataFrame:
+    """The ``running_totals`` per plant and date of a numbered increment of ``offer_rows``."""
+    number = F.lit(increment).cast("long")
+    totals = rows.groupBy(*PLANT_DAY).agg(*running_totals())
+    return totals.withColumns({"first_increment": number, "last_increment": number})
+
+
+def fold_totals(parts: DataFrame, *extras: Column) -> DataFrame:
+    """One row of ``daily_totals`` out of several. A mean that was stored without totals counts as one offer."""
+    figures = (
+        "sum(coalesce(readings, bigint(offer_price IS NOT NULL))) AS readings",
+        "sum(coalesce(price_sum, offer_price)) AS price_sum",
+        "min(coalesce(lowest, offer_price)) AS lowest",
+        "max(coalesce(highest, offer_price)) AS highest",
+        "if(every(first_increment IS NOT NULL), min(first_increment), NULL) AS first_increment",
+        "max(last_increment) AS last_increment",
+        "if(count(*) = 1, max(source), NULL) AS source",
+    )
+    summed = parts.groupBy(*PLANT_DAY).agg(*map(F.expr, figures), *extras)
+    return summed.withColumn("offer_price", clamp(F.try_divide("price_sum", "readings"), "lowest", "highest"))
+
+
+def fold_labelled(parts: DataFrame) -> DataFrame:
+    """``fold_totals`` for rows that have their plant's details and operator. Those of the latest increment stand."""
+    labels = "max_by(struct(operator, unit_name, gen_type, commissioned_on), struct(last_increment)) AS labels"
+    return fold_totals(parts, F.expr(labels)).selectExpr("* EXCEPT (labels)", "labels.*")
+
+
 def offer_table(days: DataFrame, directory: Directory) -> DataFrame:
     """Daily means with plant details and operator; what is unknown stays null."""
     return directory.enrich(days).select(*schemas.OFFER_PRICE.names)

@@ -60,8 +60,7 @@ class Directory:
             matched = self._match_names(attach_plant(facts, _with_own_key(self.plants)))
         else:
             matched = self._match_per_plant(facts)
-        overrides = self.overrides.selectExpr("codigo_planta AS plant_code", "operador AS by_code")
-        return matched.join(overrides, "plant_code", "left").selectExpr(
+        return self._match_codes(matched).selectExpr(
             *facts.columns,
             "unit_name",
             "gen_type",
@@ -76,6 +75,15 @@ class Directory:
         """``enrich``, with a missing operator called ``SIN OPERADOR`` so that its energy stays in every report."""
         return self.enrich(energy).fillna(NO_OPERATOR, "operator")
 
+    def plants_with_operators(self) -> DataFrame:
+        """The plant table with each row's ``operator``, also for a plant without code, which no fact can name."""
+        matched = self._match_codes(self._match_names(_with_own_key(self.plants)))
+        return matched.selectExpr(*self.plants.columns, "coalesce(by_code, by_name) AS operator")
+
+    def _match_codes(self, rows: DataFrame) -> DataFrame:
+        overrides = self.overrides.selectExpr("codigo_planta AS plant_code", "operador AS by_code")
+        return rows.join(overrides, "plant_code", "left")
+
     def _match_names(self, keyed: DataFrame) -> DataFrame:
         operators = lookup_side(self.operator_map.selectExpr("name_key", "operator AS by_name"))
         return _aliased(keyed, self.aliases).join(operators, F.expr("match_key <=> name_key"), "left").drop("name_key")

@@ -54,12 +54,17 @@ def priced(settled: DataFrame, keys: Sequence[str] = HOUR_KEY) -> DataFrame:
     return settled.select(*keys, "price").where("price IS NOT NULL")
 
 
+def standing(feed: DataFrame, arrival: Sequence[str] = ("seq",)) -> DataFrame:
+    """The national delivery that stands per date and hour, priced or not."""
+    return settle(deliveries(national(feed), arrival).drop("variable"), HOUR_KEY, arrival=arrival)
+
+
 def spot_from_feed(feed: DataFrame, arrival: Sequence[str] = ("seq",)) -> DataFrame:
     """The national price per date and hour.
 
     Revisions are settled before prices are looked at: a final revision without a number withdraws the hour.
     """
-    return priced(settle(deliveries(national(feed), arrival).drop("variable"), HOUR_KEY, arrival=arrival))
+    return priced(standing(feed, arrival))
 
 
 def spot_from_sheets(sheets: DataFrame) -> DataFrame:

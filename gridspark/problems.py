@@ -1,6 +1,7 @@
 """Telling people about input that was left out."""
 
 import logging
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row
@@ -14,20 +15,29 @@ LOGGED_PROBLEMS = 20
 
 @dataclass(frozen=True)
 class Problems:
-    """The problems that were logged and, if there were more, the Parquet folder that lists them all."""
+    """How many problems there were, the Parquet folder that lists them all, and the few that the log shows."""
 
-    logged: tuple[Row, ...] = ()
+    count: int = 0
     full_list: str | None = None
+    logged: tuple[Row, ...] = ()
 
 
-def report_problems(what: str, problems: DataFrame) -> Problems:
-    """Log as many rows of ``problems`` as a person would read. A longer list is also saved whole."""
-    rows = problems.take(LOGGED_PROBLEMS + 1)
-    for row in rows[:LOGGED_PROBLEMS]:
-        log.warning("%s: %s", what, ", ".join(f"{name}={value}" for name, value in row.asDict().items()))
-    if len(rows) <= LOGGED_PROBLEMS:
-        return Problems(tuple(rows))
-    folder = scratch_folder(problems.sparkSession, "problems")
+def save_problems(what: str, problems: DataFrame, output: str | None = None) -> str:
+    """Write a list under ``problems`` in a job's ``output`` folder, or else to the scratch folder, and say where."""
+    name = what.replace(" ", "-")
+    folder = f"{output}/problems/{name}-{uuid.uuid4().hex}" if output else scratch_folder(problems.sparkSession, name)
     problems.write.parquet(folder)
-    log.warning("%s: there are more; all are listed in %s", what, folder)
-    return Problems(tuple(rows[:LOGGED_PROBLEMS]), folder)
+    return folder
+
+
+def report_problems(what: str, problems: DataFrame, output: str | None = None) -> Problems:
+    """Save all of ``problems``, if there are any, and log their number, their folder and the first few."""
+    shown = tuple(problems.take(LOGGED_PROBLEMS))
+    if not shown:
+        return Problems()
+    folder = save_problems(what, problems, output)
+    count = problems.sparkSession.read.schema(problems.schema).parquet(folder).count()
+    log.warning("%s: %d in all, listed in %s", what, count, folder)
+    for row in shown:
+        log.warning("%s: %s", what, ", ".join(f"{column}={value}" for column, value in row.asDict().items()))
+    return Problems(count, folder, shown)

@@ -6,24 +6,27 @@ from pyspark.sql import functions as F
 from gridspark.conventions import OFFER_LOOKBACK_DAYS
 from gridspark.reports import generation, offers, spot
 from gridspark.reports.saved_filters import choices
-from gridspark.reports.selection import FACETS, Selection
+from gridspark.reports.selection import FACETS, Selection, Table
 from gridspark.storage.scratch import materialize
+from gridspark.storage.warehouse import last_date
 
 
-def spot_reports(table: DataFrame, selection: Selection = Selection()) -> dict[str, DataFrame]:
+def spot_reports(table: Table, selection: Selection = Selection()) -> dict[str, DataFrame]:
     prices = selection.in_range(table)
+    last = table.agg(F.max("date")).first()[0] if isinstance(table, DataFrame) else last_date(table)
     return {
-        "summary": spot.summary(prices),
+        "summary": spot.summary(prices).withColumn("last_available_date", F.lit(last).cast("date")),
         "daily_band": spot.daily_band(prices).orderBy("date"),
         "hour_heatmap": spot.hour_heatmap(prices, selection.end).orderBy("date"),
         "monthly_distribution": spot.monthly_distribution(prices).orderBy("month"),
     }
 
 
-def offer_reports(table: DataFrame, selection: Selection = Selection()) -> dict[str, DataFrame]:
-    daily = materialize(offers.plant_days(selection.apply(table, OFFER_LOOKBACK_DAYS), selection.drop_outliers))
+def offer_reports(table: Table, selection: Selection = Selection()) -> dict[str, DataFrame]:
+    in_range = selection.in_range(table, OFFER_LOOKBACK_DAYS)
+    daily = materialize(offers.plant_days(selection.picked(in_range), selection.drop_outliers))
     return {
-        "choices": _choices(selection.in_range(table, OFFER_LOOKBACK_DAYS), selection),
+        "choices": _choices(in_range, selection),
         "operator_matrix": offers.wide(offers.operator_matrix(daily)),
         "type_matrix": offers.wide(offers.type_matrix(daily)),
         "plant_matrix": offers.wide(offers.plant_matrix(daily)),
@@ -32,7 +35,7 @@ def offer_reports(table: DataFrame, selection: Selection = Selection()) -> dict[
     }
 
 
-def generation_reports(table: DataFrame, selection: Selection = Selection()) -> dict[str, DataFrame]:
+def generation_reports(table: Table, selection: Selection = Selection()) -> dict[str, DataFrame]:
     rows = selection.apply(table)
     return {
         "choices": _choices(selection.in_range(table), selection),

@@ -1,5 +1,7 @@
 """The reports as queries over a folder of raw tables, under each page's default selection or every saved one."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from gridspark.conventions import OFFER_LOOKBACK_DAYS, SPOT_LOOKBACK_DAYS
@@ -8,10 +10,12 @@ from gridspark.plans.offers import offer_rows
 from gridspark.plans.plants import attach_plant
 from gridspark.problems import report_problems
 from gridspark.reports import generation, offers, saved_filters, saved_pages, spot
+from gridspark.sources.csv import write_csv
 from gridspark.storage.scratch import materialize, scratch_folder
-from gridspark.storage.tables import write_table
 from gridspark.storage.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 
 def spot_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Mean, highest and lowest hourly price over all history, and the days covered."""
@@ -45,17 +49,17 @@ def offer_daily_without_outliers(spark: SparkSession, folder: str) -> DataFrame:
 
 def offer_operator_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """The cells of the operator by date matrix, dearest operator first. The wide matrix is written too."""
-    return _with_wide_copy(offers.operator_matrix(offer_daily(spark, folder)), "operator-matrix")
+    return _with_wide_copy(offers.operator_matrix(offer_daily(spark, folder)), "operator_matrix")
 
 
 def offer_type_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """The cells of the generation type by date matrix. The wide matrix is written too."""
-    return _with_wide_copy(offers.type_matrix(offer_daily(spark, folder)), "type-matrix")
+    return _with_wide_copy(materialize(offers.type_matrix(offer_daily(spark, folder))), "type_matrix")
 
 
 def offer_plant_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """The cells of the plant by date matrix, dearest plant first. The wide matrix is written too."""
-    return _with_wide_copy(offers.plant_matrix(offer_daily(spark, folder)), "plant-matrix")
+    return _with_wide_copy(offers.plant_matrix(offer_daily(spark, folder)), "plant_matrix")
 
 
 def offer_top_operators(spark: SparkSession, folder: str) -> DataFrame:
@@ -126,21 +130,21 @@ def spot_page(spark: SparkSession, folder: str) -> DataFrame:
     """All four spot reports for every saved spot filter, from the stored table."""
     market = Market(spark, folder)
     stored = Warehouse.scratch(spark, spot_price=market.spot_price).table("spot_price")
-    return saved_pages.spot_page(stored.read(), market.raw("report_filters"))
+    return saved_pages.spot_page(stored, market.raw("report_filters"))
 
 
 def offer_page(spark: SparkSession, folder: str) -> DataFrame:
     """The offer matrices and ranking for every saved offer filter, from the stored table."""
     market = Market(spark, folder)
     stored = Warehouse.scratch(spark, offer_price=market.offer_price).table("offer_price")
-    return saved_pages.offer_page(stored.read(), market.raw("report_filters"))
+    return saved_pages.offer_page(stored, market.raw("report_filters"))
 
 
 def generation_page(spark: SparkSession, folder: str) -> DataFrame:
     """All six generation reports for every saved generation filter, from the stored table."""
     market = Market(spark, folder)
     stored = Warehouse.scratch(spark, generation=market.generation).table("generation")
-    return saved_pages.generation_page(stored.read(), market.raw("report_filters"))
+    return saved_pages.generation_page(stored, market.raw("report_filters"))
 
 
 def _plant_calendars(market: Market) -> dict[str, DataFrame]:
@@ -150,7 +154,7 @@ def _plant_calendars(market: Market) -> dict[str, DataFrame]:
     return {"offer": market.directory.enrich(offering), "generation": market.directory.attribute(generating)}
 
 
-def _with_wide_copy(cells: DataFrame, purpose: str) -> DataFrame:
-    cells = materialize(cells)
-    write_table(offers.wide(cells), scratch_folder(cells.sparkSession, purpose), "csv")
+def _with_wide_copy(cells: DataFrame, name: str) -> DataFrame:
+    folder = write_csv(offers.wide(cells), scratch_folder(cells.sparkSession, "matrices"), name)
+    log.info("the wide matrix is in %s", folder)
     return cells

@@ -76,6 +76,11 @@ def select(table: DataFrame, resolved: DataFrame) -> DataFrame:
     return _passing(paired.where("date BETWEEN start_date AND end_date"))
 
 
+def months_selected(resolved: DataFrame) -> DataFrame:
+    """The first ``date`` of every month that some filter has rows to look for in."""
+    return _by_month(resolved).select(F.col("month").alias("date"))
+
+
 def days_in_range(calendars: DataFrame, resolved: DataFrame) -> DataFrame:
     """Stacked calendars, once per filter of their page, with only the ``days`` in that filter's date range."""
     first, last = "greatest(datediff(start_date, month), 0)", "least(datediff(end_date, month), 30)"

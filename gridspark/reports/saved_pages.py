@@ -1,5 +1,7 @@
 """Whole pages for every saved filter in one run, each as one long table with a ``report`` column."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,14 +13,17 @@ from gridspark.operators.reshape import union_all
 from gridspark.problems import report_problems
 from gridspark.reports import generation, offers, saved_filters, spot
 from gridspark.storage.scratch import materialize
+from gridspark.storage.tables import StoredTable
+from gridspark.storage.warehouse import date_span
 
 _BY = ("filter_id",)
+_OVERVIEW_VALUES = {"spot": "avg(price)", "offer": "avg(offer_price)", "generation": "sum(gen_actual)"}
 _SPOT_LINE = ("report", "date", "measure", "value")
 
 
-def spot_page(table: DataFrame, filters: DataFrame) -> DataFrame:
+def spot_page(table: StoredTable, filters: DataFrame) -> DataFrame:
     """One row per filter, report, date and ``measure``."""
-    prices = _selected(table, filters, "spot")
+    prices = materialize(_selected(table, filters, "spot").select(*_BY, "end_date", "date", "hour", "price"))
 
     def measures(report: str, figures: DataFrame) -> DataFrame:
         values = [F.col(name).cast("double").alias(name) for name in figures.columns if name not in (*_BY, "date")]
@@ -36,12 +41,12 @@ def spot_page(table: DataFrame, filters: DataFrame) -> DataFrame:
     )
 
 
-def offer_page(table: DataFrame, filters: DataFrame) -> DataFrame:
+def offer_page(table: StoredTable, filters: DataFrame) -> DataFrame:
     """One row per filter, report, ``label`` and date, with the rounded mean offer as ``value``."""
     priced = _selected(table, filters, "offer").where("offer_price IS NOT NULL")
     as_offered = offers.plant_days(priced.where("NOT drop_outliers"), by=_BY)
     trimmed = offers.plant_days(priced.where("drop_outliers"), drop_outliers=True, by=_BY)
-    daily = as_offered.union(materialize(trimmed))
+    daily = materialize(as_offered.union(trimmed))
 
     grains = [[*_BY, "operator", "date"], [*_BY, "gen_type", "date"], [*_BY, "plant_code"], [*_BY, "operator"]]
     mean = steady_mean("offer_price").alias("offer_price")
@@ -57,7 +62,7 @@ def offer_page(table: DataFrame, filters: DataFrame) -> DataFrame:
     )
 
 
-def generation_page(table: DataFrame, filters: DataFrame) -> DataFrame:
+def generation_page(table: StoredTable, filters: DataFrame) -> DataFrame:
     """One row per filter, report, ``label`` and date, with energy or deviation as ``value``."""
     grains = [[*_BY, "date", "gen_type"], [*_BY, "date", "operator"], [*_BY, "operator", "plant_code", "unit_name"]]
     sums = [*(F.sum(name).alias(name) for name in ("gen_actual", "gen_scheduled")), F.count("*").alias("plant_days")]
@@ -79,11 +84,33 @@ def generation_page(table: DataFrame, filters: DataFrame) -> DataFrame:
     )
 
 
-def _selected(table: DataFrame, filters: DataFrame, page: str) -> DataFrame:
-    span = table.agg(F.min("date"), F.max("date")).first()
-    resolved = saved_filters.resolve(filters.where(F.col("report_page") == page), {page: span})
+def overview(tables: Mapping[str, StoredTable], filters: DataFrame) -> DataFrame:
+    """What each filter sees of its page's table now: its dates, its rows, and their mean price or summed output."""
+    resolved = saved_filters.resolve(filters, {page: date_span(table) for page, table in tables.items()})
+    figures = union_all(
+        _rows_of(table, resolved.where(F.col("report_page") == page))
+        .groupBy(*_BY)
+        .agg(F.count("*").alias("row_count"), F.expr(_OVERVIEW_VALUES[page]).alias("value"))
+        for page, table in tables.items()
+    )
+    return resolved.join(figures, list(_BY), "left").selectExpr(
+        *(*_BY, "report_page", "start_date", "end_date"),
+        "problem IS NULL AS valid",
+        "coalesce(row_count, 0) AS row_count",
+        "value",
+        "last_date AS last_available_date",
+    )
+
+
+def _selected(table: StoredTable, filters: DataFrame, page: str) -> DataFrame:
+    resolved = saved_filters.resolve(filters.where(F.col("report_page") == page), {page: date_span(table)})
     report_problems("rejected filter", saved_filters.rejected(resolved))
-    return saved_filters.select(table, resolved)
+    return _rows_of(table, resolved)
+
+
+def _rows_of(table: StoredTable, resolved: DataFrame) -> DataFrame:
+    """Months that no filter reaches are not read."""
+    return saved_filters.select(table.read(table.partitions_of(saved_filters.months_selected(resolved))), resolved)
 
 
 def _lines(report: str, result: DataFrame, value: str, label: str = "NULL", rank: str = "NULL") -> DataFrame:

@@ -7,6 +7,11 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from gridspark.operators.filters import filter_dates, filter_in, trailing_days
+from gridspark.storage.tables import StoredTable
+from gridspark.storage.warehouse import last_date
+
+# A clean table: as a DataFrame, or as stored, in which case only the months selected are listed and read.
+Table = DataFrame | StoredTable
 
 # The pick lists of the offer and generation pages, in the order in which they narrow one another.
 FACETS = {"operator": "operators", "gen_type": "gen_types", "unit_name": "unit_names"}
@@ -23,17 +28,26 @@ class Selection:
     unit_names: Sequence[str] = ()
     drop_outliers: bool = False
 
-    def in_range(self, table: DataFrame, lookback_days: int | None = None) -> DataFrame:
+    def in_range(self, table: Table, lookback_days: int | None = None) -> DataFrame:
         """Rows in the date range. Without a start, the range reaches ``lookback_days`` back from the
         table's latest date, or else over all dates. A reversed range raises ``ValueError``.
         """
-        if self.start is None and lookback_days is not None:
+        looks_back = self.start is None and lookback_days is not None
+        if isinstance(table, StoredTable):
+            start = self.start
+            if looks_back and (last := last_date(table)):
+                start = date.fromordinal(max(last.toordinal() - lookback_days, 1))
+            table = filter_dates(table.read_dates(start, self.end), start)
+        elif looks_back:
             table = trailing_days(table, lookback_days)
         return filter_dates(table, self.start, self.end)
 
-    def apply(self, table: DataFrame, lookback_days: int | None = None) -> DataFrame:
+    def apply(self, table: Table, lookback_days: int | None = None) -> DataFrame:
         """Rows in the date range that pass all three lists."""
-        rows = self.in_range(table, lookback_days)
+        return self.picked(self.in_range(table, lookback_days))
+
+    def picked(self, rows: DataFrame) -> DataFrame:
+        """Rows that pass all three lists."""
         for column, picked in FACETS.items():
             rows = filter_in(rows, column, getattr(self, picked))
         return rows

@@ -7,7 +7,7 @@ numbers and times arrive as text and are parsed by ``gridspark.functions.parsing
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from gridspark.conventions import GENERATION_MEASURES, HOUR_COLUMNS
+from gridspark.conventions import GENERATION_MEASURES, HOUR_COLUMNS, PLANT_DAY
 from gridspark.errors import SchemaMismatch
 
 TEXT = T.StringType()
@@ -76,6 +76,24 @@ GENERATION = struct(
     **dict.fromkeys(GENERATION_MEASURES, DOUBLE),
 )
 
+# What each clean table has one row for.
+KEYS = {
+    "plants": ("plant_code",),
+    "operator_map": ("name_key",),
+    "spot_price": ("date", "hour"),
+    "offer_price": PLANT_DAY,
+    "generation": PLANT_DAY,
+}
+
+
+def conform(df: DataFrame, declared: T.StructType) -> DataFrame:
+    """Exactly the declared columns, in their order. Those that ``df`` lacks are null."""
+    present = df.columns
+    if present == declared.names:
+        return df
+    absent = "CAST(NULL AS {}) AS {}".format
+    return df.selectExpr(*(f.name if f.name in present else absent(f.dataType.simpleString(), f.name) for f in declared))
+
 
 def check_schema(df: DataFrame, declared: T.StructType, name: str) -> None:
     """Raise ``SchemaMismatch`` unless ``df`` has every declared column under its type. Extra columns are fine."""

@@ -4,7 +4,6 @@ Every attempt becomes a row in the shape of the ``feed_replies`` table, so what
 and what was landed earlier go through the same decoding.
 """
 
-import logging
 from collections.abc import Iterator, Mapping
 from datetime import date
 
@@ -16,15 +15,15 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from gridspark.errors import FetchFailed
 from gridspark.functions import ColumnOrName
-from gridspark.functions.dates import months_spanned
+from gridspark.functions.dates import month_of, months_spanned
+from gridspark.operators.joins import lookup_side
+from gridspark.problems import report_problems
 from gridspark.schemas import RAW
 from gridspark.sources import http
 from gridspark.sources.http import Retries, Transport
-from gridspark.sources.replies import SNAPSHOT, judge_replies, raw_records, settle_requests
+from gridspark.sources.replies import DATASETS, SNAPSHOT, judge_replies, raw_records, settle_requests, unusable_replies
 from gridspark.storage.scratch import materialize
 
-log = logging.getLogger(__name__)
-
 # The client travels with its tasks, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(http)
 
@@ -42,13 +41,18 @@ def month_windows(df: DataFrame, start: ColumnOrName, end: ColumnOrName) -> Data
 
 
 def plan_requests(spark: SparkSession, dataset: str, start: date | None = None, end: date | None = None) -> DataFrame:
-    """The requests for a dataset, by default for all its history up to today."""
+    """The requests for a dataset, by default for all its history up to today.
+
+    An id is the dataset's number followed by ``yyyymm``, so replies of all datasets can share one table.
+    """
+    first_id = f"{DATASETS.index(dataset) + 1}000000L"
     one = spark.range(1, numPartitions=1).select(F.lit(dataset).alias("dataset"))
     if dataset == SNAPSHOT:
-        return one.selectExpr("0L AS request_id", "dataset", "date(NULL) AS start_date", "date(NULL) AS end_date")
+        dates = ("date(NULL) AS start_date", "date(NULL) AS end_date")
+        return one.selectExpr(f"{first_id} AS request_id", "dataset", *dates)
     windows = month_windows(one, F.lit(start or HISTORY_STARTS[dataset]), F.lit(end or date.today()))
     return windows.selectExpr(
-        "100L * year(window_start) + month(window_start) AS request_id",
+        f"{first_id} + 100 * year(window_start) + month(window_start) AS request_id",
         "dataset",
         "window_start AS start_date",
         "window_end AS end_date",
@@ -65,7 +69,7 @@ def fetch_replies(
     schema = to_arrow_schema(RAW["feed_replies"])
 
     def replies_to(wanted: Mapping) -> pa.RecordBatch:
-        first_id = wanted["request_id"] * retries.attempts
+        first_id = wanted["request_id"] << 20
         rows = [
             {**wanted, "reply_id": first_id + attempt, "attempt": attempt, "http_status": status, "body": body}
             for attempt, status, body in retries.replies(transport, wanted, wanted["dataset"] != SNAPSHOT)
@@ -80,17 +84,34 @@ def fetch_replies(
     return materialize(requests.repartition(tasks, "request_id").mapInArrow(fetch, RAW["feed_replies"]))
 
 
-def settle_fetch(replies: DataFrame, datasets: list[str], on_error: str = "fail") -> DataFrame:
-    """Settle fetched replies. A request that never succeeded raises ``FetchFailed``, or with ``skip`` leaves a gap."""
+def landed_answers(landed: DataFrame, requests: DataFrame) -> DataFrame:
+    """Instead of fetching: all ``landed`` replies to requests for the datasets and months of ``requests``."""
+    asked = _by_month(landed).join(_by_month(requests), ["dataset", "month"], "left_semi")
+    return landed.join(lookup_side(asked.select("request_id").distinct()), "request_id", "left_semi")
+
+
+def unanswered(requests: DataFrame, replies: DataFrame) -> DataFrame:
+    """The monthly requests that no reply concerns, not even a failed one."""
+    return _by_month(requests).join(_by_month(replies), ["dataset", "month"], "left_anti").select(*requests.columns)
+
+
+def _by_month(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("month", month_of("start_date"))
+
+
+def check_error_policy(on_error: str) -> None:
     if on_error not in ("fail", "skip"):
         raise ValueError(f"on_error is 'fail' or 'skip', not {on_error!r}")
+
+
+def settle_fetch(replies: DataFrame, datasets: list[str], on_error: str = "fail") -> DataFrame:
+    """Settle fetched replies. A request that never succeeded raises ``FetchFailed``, or with ``skip`` leaves a gap."""
+    check_error_policy(on_error)
     settled = materialize(settle_requests(judge_replies(replies, datasets)))
-    failures = settled.where("problem IS NOT NULL")
-    count, first = failures.agg(F.count("*"), F.min(F.concat_ws(" ", "dataset", "start_date", "problem"))).first()
-    if count and on_error == "fail":
-        raise FetchFailed(f"{count} requests failed, among them: {first}")
-    if count:
-        log.warning("skipping %d failed requests, among them: %s", count, first)
+    failed = report_problems("failed request", unusable_replies(settled))
+    if failed.count and on_error == "fail":
+        first = "{dataset} {start_date} {problem}".format(**failed.logged[0].asDict())
+        raise FetchFailed(f"{failed.count} requests failed, among them {first}; all are listed in {failed.full_list}")
     return settled
 
 

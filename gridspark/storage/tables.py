@@ -23,8 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gridspark.operators.ordering import sort
-from gridspark.schemas import struct
-from gridspark.sources.csv import WRITE_OPTIONS, read_csv
+from gridspark.schemas import conform, struct
 from gridspark.storage import files
 from gridspark.storage.scratch import cached
 
@@ -41,13 +40,15 @@ class Layout:
     """How a table lies on disk.
 
     ``partition`` is a SQL expression that is never null and has few values, such as ``BY_MONTH``.
-    ``order_by`` orders rows across the files; see ``operators.ordering``.
+    ``order_by`` orders rows across the files; see ``operators.ordering``. ``fold`` makes one row
+    of those that several appends left for a key. ``view`` is what readers see of the stored rows.
     """
 
     schema: T.StructType
     partition: str | None = None
     order_by: tuple[str, ...] = ()
-    format: str = "parquet"
+    fold: Callable[[DataFrame], DataFrame] | None = None
+    view: Callable[[DataFrame], DataFrame] | None = None
 
     def with_columns(self, **columns: T.DataType) -> "Layout":
         """The same table with more columns, which read as null in files written without them."""
@@ -88,11 +89,6 @@ class StoredTable:
         """The folders that hold the table now, by partition."""
         return {label: [f"{self.path}/{name}" for name in names] for label, names in self._latest().folders.items()}
 
-    def folder(self) -> str:
-        """The one folder that holds an export, or any unpartitioned table that was written in one go."""
-        (only,) = self.folders()[_UNPARTITIONED]
-        return only
-
     def superseded_folders(self) -> list[str]:
         """Folders of earlier commits that the current one no longer uses."""
         ever, current = set(), set()
@@ -101,10 +97,15 @@ class StoredTable:
             ever |= current
         return sorted(f"{self.path}/{name}" for name in ever - current)
 
-    def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
-        """The table as it is now, or some of its partitions. Later writes do not affect the result."""
+    def stored(self, partitions: Iterable[str] | None = None) -> DataFrame:
+        """The table as it is now with its bookkeeping, or some partitions. Later writes do not affect the result."""
         return self._read(self._latest().folders, partitions)
 
+    def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
+        """What readers see of the ``stored`` rows."""
+        rows = self.stored(partitions)
+        return self.layout.view(rows) if self.layout.view else rows
+
     def read_dates(self, start: date | None, end: date | None) -> DataFrame:
         """Only the months or years that can hold dates of a range. The caller still filters the rows."""
         labels = sorted(self._latest().folders)
@@ -142,7 +143,8 @@ class StoredTable:
             return
         scattered = {label for label, names in base.folders.items() if len(names) >= MOST_FOLDERS} - dropped
         if scattered:
-            rows = self._read(base.folders, scattered).union(rows.select(*self.layout.schema.names))
+            rows = self._read(base.folders, scattered).union(conform(rows, self.layout.schema))
+            rows = self.layout.fold(rows) if self.layout.fold else rows
         self._commit(base, self._write(rows), mark, dropped | scattered)
 
     def merge(
@@ -150,19 +152,14 @@ class StoredTable:
     ) -> list[str]:
         """Rewrite the partitions that ``changes`` fall in as ``combine(their rows, changes)``, and return them.
 
-        Other partitions are neither read nor written. Nothing happens if ``mark`` was applied before.
+        Other partitions are neither read nor written. Nothing happens without changes, or if ``mark`` was applied.
         """
         base = self._latest()
         if base.covers(mark):
             return []
-        if not base.folders:
-            written = self._write(combine(self._read({}), changes))
-            self._commit(base, written, mark)
-            return sorted(written)
         with cached(changes):
-            touched = self.partitions_of(changes)
-            written = self._write(combine(self._read(base.folders, touched), changes))
-        self._commit(base, written, mark, dropped=touched)
+            if touched := self.partitions_of(changes):
+                self._commit(base, self._write(combine(self._read(base.folders, touched), changes)), mark, touched)
         return touched
 
     def _commit_of(self, version: int) -> _Commit:
@@ -172,19 +169,20 @@ class StoredTable:
         return self._commit_of(version) if (version := self.version()) else _Commit()
 
     def _read(self, folders: dict[str, list[str]], partitions: Iterable[str] | None = None) -> DataFrame:
-        labels = folders if partitions is None else sorted(set(partitions))
-        paths = [f"{self.path}/{name}" for label in labels for name in folders.get(label, [])]
-        schema = self.layout.schema
-        if not paths:
-            return self.spark.range(0).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
-        if self.layout.format == "csv":
-            return read_csv(self.spark, paths, schema)
-        return self.spark.read.load(paths, self.layout.format, schema)
+        whole, scattered = [], []
+        for label in sorted(folders.keys() & set(folders if partitions is None else partitions)):
+            (scattered if self.layout.fold and len(folders[label]) > 1 else whole).extend(folders[label])
+        rows = self._scan(whole)
+        return rows.unionByName(self.layout.fold(self._scan(scattered))) if scattered else rows
+
+    def _scan(self, names: list[str]) -> DataFrame:
+        if not names:
+            return conform(self.spark.range(0).select(), self.layout.schema).limit(0)
+        return self.spark.read.schema(self.layout.schema).parquet(*(f"{self.path}/{name}" for name in names))
 
     def _write(self, rows: DataFrame) -> dict[str, list[str]]:
         layout, folder = self.layout, f"data/{uuid.uuid4().hex}"
-        if rows.columns != layout.schema.names:
-            rows = rows.select(*layout.schema.names)
+        rows = conform(rows, layout.schema)
         parts = ["part"] if layout.partition else []
         if parts:
             rows = rows.withColumn("part", F.expr(layout.partition))
@@ -193,8 +191,7 @@ class StoredTable:
             rows = sort(rows, [*parts, *layout.order_by])
         elif parts:
             rows = rows.hint("rebalance", *parts)
-        options = WRITE_OPTIONS if layout.format == "csv" else {}
-        rows.write.save(f"{self.path}/{folder}", layout.format, partitionBy=parts, **options)
+        rows.write.parquet(f"{self.path}/{folder}", partitionBy=parts)
         if not parts:
             return {_UNPARTITIONED: [folder]}
         names = files.list_names(self.spark, f"{self.path}/{folder}")
@@ -208,10 +205,3 @@ class StoredTable:
             folders[label] = [*folders.get(label, []), *names]
         commit = _Commit(base.version + 1, folders, base.marks | dict([mark] if mark else []))
         files.publish_json(self.spark, files.numbered(f"{self.path}/commits", commit.version), asdict(commit))
-
-
-def write_table(rows: DataFrame, path: str, format: str = "parquet", order_by: Iterable[str] = ()) -> StoredTable:
-    """Publish ``rows`` at ``path``, as Parquet or as CSV with a header, in place of what was there."""
-    table = StoredTable(rows.sparkSession, path, Layout(rows.schema, order_by=tuple(order_by), format=format))
-    table.overwrite(rows)
-    return table

@@ -1,19 +1,50 @@
-"""The five clean tables in one output folder."""
+"""The five clean tables in one output folder.
+
+Loads, merges, fetches and streams all write these same tables. So beside what reports read, each fact table
+stores what it takes to fold in more rows: the revision that stands, or the totals behind a mean.
+"""
 
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gridspark import schemas
+from gridspark.plans import offers, spot
+from gridspark.schemas import DOUBLE, INT, LONG, TEXT
 from gridspark.storage.scratch import scratch_folder
 from gridspark.storage.tables import BY_MONTH, BY_YEAR, Layout, StoredTable
 
+# In the fact tables ``source`` says where a row came from, if not from the feed.
 LAYOUTS = {
     "plants": Layout(schemas.PLANTS),
     "operator_map": Layout(schemas.OPERATOR_MAP),
-    "spot_price": Layout(schemas.SPOT_PRICE, BY_YEAR, ("date", "hour")),
-    "offer_price": Layout(schemas.OFFER_PRICE, BY_MONTH, ("date", "-offer_price", "plant_code")),
-    "generation": Layout(schemas.GENERATION, BY_MONTH, ("date", "-gen_actual", "plant_code")),
+    # Hours whose standing revision has no price are stored too, so that older revisions cannot come back.
+    "spot_price": Layout(schemas.SPOT_PRICE, BY_YEAR, ("date", "hour"), view=spot.priced).with_columns(
+        tx_version=TEXT, seq=LONG, batch=INT, source=TEXT
+    ),
+    "offer_price": Layout(
+        schemas.OFFER_PRICE,
+        BY_MONTH,
+        ("date", "-offer_price", "plant_code"),
+        fold=offers.fold_labelled,
+        view=lambda rows: rows.select(*schemas.OFFER_PRICE.names),
+    ).with_columns(
+        readings=LONG,
+        price_sum=DOUBLE,
+        lowest=DOUBLE,
+        highest=DOUBLE,
+        first_increment=LONG,
+        last_increment=LONG,
+        source=TEXT,
+    ),
+    "generation": Layout(
+        schemas.GENERATION,
+        BY_MONTH,
+        ("date", "-gen_actual", "plant_code"),
+        view=lambda rows: rows.select(*schemas.GENERATION.names),
+    ).with_columns(source=TEXT),
 }
 
 
@@ -36,3 +67,24 @@ class Warehouse:
     def table(self, name: str, layout: Layout | None = None) -> StoredTable:
         """One of the clean tables, or any other table if its ``layout`` is given."""
         return StoredTable(self.spark, self.path(name), layout or LAYOUTS[name])
+
+
+def date_span(table: StoredTable) -> tuple[date | None, date | None]:
+    """A fact table's first and last date, read from its outermost months alone."""
+    return _outermost_date(table, last=False), last_date(table)
+
+
+def last_date(table: StoredTable) -> date | None:
+    return _outermost_date(table, last=True)
+
+
+def _outermost_date(table: StoredTable, last: bool) -> date | None:
+    outermost = F.max("date") if last else F.min("date")
+    found = (table.read([label]).agg(outermost).first()[0] for label in sorted(table.folders(), reverse=last))
+    return next(filter(None, found), None)
+
+
+def same_dates(table: StoredTable, rows: DataFrame) -> DataFrame:
+    """A table's rows on the dates that ``rows`` have. If it is ordered by date, the scan skips the other dates."""
+    dates = [f"DATE '{day}'" for (day,) in rows.select("date").distinct().collect()]
+    return table.read(table.partitions_of(rows)).where(f"date IN ({', '.join(dates) or 'NULL'})")

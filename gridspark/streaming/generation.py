@@ -4,21 +4,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridspark.audits.matching import lacks_operator
-from gridspark.conventions import GENERATION_MEASURES
+from gridspark.conventions import GENERATION_MEASURES, PLANT_DAY
 from gridspark.functions.numbers import total
-from gridspark.operators.joins import upsert
+from gridspark.operators.dedup import keep_first
 from gridspark.plans.generation import daily_sums, readings, with_deviation
 from gridspark.plans.plants import Directory
 from gridspark.schemas import DATE, DOUBLE, LONG, TEXT, TIME, struct
 from gridspark.storage.scratch import cached
 from gridspark.storage.tables import BY_MONTH, Layout, Mark
-from gridspark.storage.warehouse import Warehouse
+from gridspark.storage.warehouse import Warehouse, same_dates
 from gridspark.streaming.jobs import StreamJob
 
 OPERATOR_DAYS = Layout(
     struct(date=DATE, operator=TEXT, readings=LONG, gen_actual=DOUBLE, gen_scheduled=DOUBLE, deviation=DOUBLE), BY_MONTH
 )
-READINGS = Layout(struct(plant_code=TEXT, date=DATE, **dict.fromkeys(GENERATION_MEASURES, DOUBLE)), BY_MONTH)
+READINGS = Layout(struct(plant_code=TEXT, date=DATE, **dict.fromkeys(GENERATION_MEASURES, DOUBLE)), BY_MONTH, PLANT_DAY)
 WORKLIST = Layout(
     struct(
         plant_code=TEXT,
@@ -28,7 +28,8 @@ WORKLIST = Layout(
         last_date=DATE,
         readings=LONG,
         gen_actual=DOUBLE,
-    )
+    ),
+    fold=lambda rows: keep_first(rows, ["plant_code"], [-F.col("readings")]),
 )
 
 
@@ -50,14 +51,14 @@ def operator_deviation(feed: DataFrame, directory: Directory, warehouse: Warehou
 def distinct_readings(feed: DataFrame, warehouse: Warehouse) -> StreamJob:
     """Append each reading once, however often and however late it is delivered again.
 
-    A batch is checked against the months it falls in. Streaming ``dropDuplicates`` would keep a
+    A batch is checked against the dates it falls on. Streaming ``dropDuplicates`` would keep a
     second copy of all history as state, and send every copy of a reading to the same task.
     """
     table = warehouse.table("generation_readings", READINGS)
 
     def apply_batch(rows: DataFrame, mark: Mark) -> None:
         with cached(rows.distinct()) as arrived:
-            seen = table.read(table.partitions_of(arrived))
+            seen = same_dates(table, arrived)
             same = [arrived[name].eqNullSafe(seen[name]) for name in seen.columns]
             table.append(arrived.join(seen, same, "left_anti"), mark)
 
@@ -67,7 +68,8 @@ def distinct_readings(feed: DataFrame, warehouse: Warehouse) -> StreamJob:
 def unmatched_plants(feed: DataFrame, directory: Directory, warehouse: Warehouse) -> StreamJob:
     """Keep a worklist of the plant codes that report generation but have no operator.
 
-    The whole list is resolved with every batch, so a restart with better rules clears the plants they fix.
+    A batch resolves and appends only the codes that it changes. The whole list is resolved once when the job is
+    built, so a restart with better rules clears the plants they fix.
     """
     table, directory = warehouse.table("unmatched_plants", WORKLIST), directory.pinned()
     plants = (
@@ -81,8 +83,10 @@ def unmatched_plants(feed: DataFrame, directory: Directory, warehouse: Warehouse
         )
     )
 
-    def combine(stored: DataFrame, changed: DataFrame) -> DataFrame:
-        listed = directory.enrich(upsert(stored.select(*changed.columns), changed, ["plant_code"]))
+    def unmatched(rows: DataFrame) -> DataFrame:
+        listed = directory.enrich(rows.select(*plants.columns))
         return listed.where(lacks_operator(listed)).hint("rebalance")
 
-    return StreamJob(plants, lambda changed, _: table.merge(changed, combine), table)
+    if table.version():
+        table.replace_partitions(unmatched(table.read()), table.folders())
+    return StreamJob(plants, lambda changed, _: table.append(unmatched(changed)), table)

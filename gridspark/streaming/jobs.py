@@ -24,18 +24,20 @@ class StreamJob:
     """A stream, and how each of its micro-batches changes ``table``.
 
     Progress is kept beside the table, so a job that is built and started again resumes where it
-    stopped. The job must have written all of the table: it cannot know what is behind other rows.
+    stopped. A table that something else has loaded is refused, since the stream may hold the same
+    rows again, unless ``only_new_rows`` says that it does not.
     """
 
     stream: DataFrame
     apply_batch: Callable[[DataFrame, Mark], None]
     table: StoredTable
+    only_new_rows: bool = False
 
     def start(self, **trigger) -> StreamingQuery:
         """Start with the arguments of ``DataStreamWriter.trigger``, for instance ``processingTime="1 minute"``."""
         spark, progress = self.table.spark, f"{self.table.path}/progress"
-        if self.table.version() and not files.list_names(spark, progress):
-            raise FileExistsError(f"{self.table.path} was not written by this stream; use another warehouse")
+        if not self.only_new_rows and self.table.version() and not files.list_names(spark, progress):
+            raise FileExistsError(f"{self.table.path} is loaded already; use another warehouse, or land only new rows")
         writer = (
             self.stream.writeStream.outputMode("update")
             .option("checkpointLocation", progress)

@@ -8,30 +8,33 @@ from pyspark.sql import functions as F
 
 from gridspark.errors import EmptyInput
 from gridspark.jobs.checks import check_times
-from gridspark.jobs.merges import RUNNING_OFFERS, fold_offers
 from gridspark.plans import offers, spot
 from gridspark.plans.plants import Directory
 from gridspark.schemas import LONG, SPOT_PRICE, TEXT
 from gridspark.storage.scratch import cached
 from gridspark.storage.tables import BY_MONTH, BY_YEAR, Layout, Mark
-from gridspark.storage.warehouse import Warehouse
+from gridspark.storage.warehouse import LAYOUTS, Warehouse, same_dates
 from gridspark.streaming.jobs import StreamJob
 
 # How many offers each hour had at each price.
-OFFER_LEVELS = Layout(SPOT_PRICE, BY_MONTH).with_columns(offers=LONG)
+OFFER_LEVELS = Layout(SPOT_PRICE, BY_MONTH, spot.HOUR_KEY).with_columns(offers=LONG)
 STANDING_SPOT = Layout(SPOT_PRICE, BY_YEAR).with_columns(tx_version=TEXT, seq=LONG)
-COVERED_OFFERS = OFFER_LEVELS.with_columns(in_merit=LONG)
+COVERED_OFFERS = Layout(SPOT_PRICE, BY_MONTH).with_columns(offers=LONG, in_merit=LONG)
 
 
 def offer_price(feed: DataFrame, directory: Directory, warehouse: Warehouse) -> StreamJob:
-    """Keep the enriched daily offers in ``running_offers`` current. Malformed times are reported and left out."""
-    table = warehouse.table("running_offers", replace(RUNNING_OFFERS, order_by=()))
+    """Keep the offer table current. Malformed times are reported and left out.
+
+    A batch appends the totals of its own plant-days and reads nothing. The table folds those into the earlier ones
+    when it is read, and for good whenever a month has had many appends.
+    """
+    table = warehouse.table("offer_price", replace(LAYOUTS["offer_price"], order_by=()))
     directory = directory.pinned()
 
     def apply_batch(rows: DataFrame, mark: Mark) -> None:
         with suppress(EmptyInput):
-            check_times(rows, "fecha_hora", f"offer batch {mark.position}", strict=False)
-        fold_offers(offers.offer_rows(rows), mark.position, directory, table, mark)
+            check_times(rows, "fecha_hora", f"offer batch {mark.position}", strict=False, output=warehouse.folder)
+        table.append(directory.enrich(offers.daily_totals(offers.offer_rows(rows), mark.position)), mark)
 
     return StreamJob(feed.drop("received_at"), apply_batch, table)
 
@@ -60,8 +63,8 @@ def offers_against_spot(offer_feed: DataFrame, spot_feed: DataFrame, warehouse:
 
             touched = arrived.select(*hour).distinct()
             months = levels.folders().keys() & set(table.partitions_of(arrived))
-            settled = spot.priced(prices.read()).join(touched, hour, "left_semi")
-            compared = levels.read(months).withColumnRenamed("price", "offered_at").join(settled, hour)
+            settled = spot.priced(prices.read(prices.partitions_of(arrived))).join(touched, hour, "left_semi")
+            compared = same_dates(levels, arrived).withColumnRenamed("price", "offered_at").join(settled, hour)
             recounted = compared.groupBy(*hour, "price").agg(
                 F.sum("offers").alias("offers"), F.expr("sum(if(offered_at <= price, offers, 0)) AS in_merit")
             )

@@ -1,8 +1,11 @@
 """Decoding JSON replies as they land."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridspark.operators.joins import join_lookup
 from gridspark.schemas import DATE, INT, LONG, TEXT, struct
 from gridspark.sources.replies import (
     DATASETS,
@@ -19,51 +22,40 @@ from gridspark.streaming.jobs import StreamJob
 
 _RAW_COLUMNS = dict.fromkeys(members_of(DATASETS).values(), TEXT)
 
-# Requests made at about the same time share a shelf, so a batch touches few; there are never more than 256.
-_SHELF = "pmod(request_id DIV 100000, 256)"
-
 REQUESTS = Layout(
     struct(request_id=LONG, dataset=TEXT, start_date=DATE, reply_id=LONG, problem=TEXT, records=LONG, attempts=LONG),
-    _SHELF,
-)
-RECORDS = Layout(
-    struct(dataset=TEXT, request_id=LONG, reply_id=LONG, record_no=INT, **_RAW_COLUMNS), f"dataset || '-' || {_SHELF}"
+    fold=settle_requests,
 )
+RECORDS = Layout(struct(dataset=TEXT, request_id=LONG, reply_id=LONG, record_no=INT, **_RAW_COLUMNS), "dataset")
 SET_ASIDE = Layout(struct(reply_id=LONG, request_id=LONG, dataset=TEXT, start_date=DATE, attempt=INT, problem=TEXT))
 
 
 def ingest_replies(replies: DataFrame, warehouse: Warehouse) -> StreamJob:
-    """Keep ``requests`` settled, the records that count in ``reply_records``, and failures in ``unusable_replies``.
+    """Keep ``requests`` settled, the records for ``chosen_records`` stored, and failures in ``unusable_replies``.
 
-    A request's earliest usable reply counts, even if it lands after a later one, whose records are
-    then withdrawn. ``requests`` is committed last, so a replayed batch sees what it saw before.
+    A batch appends what it settles by itself and reads nothing. A request's earliest usable reply counts, even if it
+    lands after a later one: readers of ``requests`` see the batches folded, and get the records of those replies only.
     """
     requests = warehouse.table("requests", REQUESTS)
     records = warehouse.table("reply_records", RECORDS)
     set_aside = warehouse.table("unusable_replies", SET_ASIDE)
 
-    def store_records(arrived: DataFrame, earlier: DataFrame, mark: Mark) -> None:
-        chosen = earlier.where("problem IS NULL").select("request_id", F.struct("reply_id", "dataset").alias("before"))
-        usable = arrived.where("problem IS NULL").join(chosen, "request_id", "left")
-        winners = usable.where("before IS NULL OR reply_id < before.reply_id")
-        displaced = winners.where("before IS NOT NULL").select("request_id", "before.*")
-        shelves = records.partitions_of(displaced)
-        staying = records.read(shelves).join(displaced, "reply_id", "left_anti")
-        records.replace_partitions(staying.unionByName(raw_records(winners, DATASETS)), shelves, mark)
-
     def apply_batch(rows: DataFrame, mark: Mark) -> None:
         with cached(judge_replies(rows, DATASETS)) as judged:
             set_aside.append(unusable_replies(judged), mark)
-            shelves = requests.partitions_of(judged)
-            earlier = requests.read(shelves)
-            with cached(settle_requests(judged)) as arrived:
-                store_records(arrived, earlier, mark)
-                counted = arrived.withColumn("records", F.expr("bigint(array_size(records))")).select(*earlier.columns)
-                requests.replace_partitions(settle_requests(earlier.union(counted)), shelves, mark)
+            settled = settle_requests(judged.withColumn("records", F.expr("bigint(array_size(records))")))
+            records.append(raw_records(join_lookup(judged, settled.select("reply_id"), ["reply_id"]), DATASETS), mark)
+            requests.append(settled, mark)
 
     return StreamJob(replies, apply_batch, requests)
 
 
+def chosen_records(warehouse: Warehouse, datasets: Sequence[str] = DATASETS) -> DataFrame:
+    """The ingested records of the replies that count, once each."""
+    chosen = warehouse.table("requests", REQUESTS).read().where("problem IS NULL").select("reply_id")
+    return join_lookup(warehouse.table("reply_records", RECORDS).read(datasets), chosen, ["reply_id"])
+
+
 def ingest_summary(requests: DataFrame) -> DataFrame:
     """Per dataset and first day asked for: requests, their replies, those still failing, and records stored."""
     figures = (

@@ -1,24 +1,23 @@
 """Streaming jobs over the spot feed."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridspark.conventions import VERSION_ORDER
 from gridspark.functions.dates import hour_number, hour_start
+from gridspark.jobs.merges import upsert_spot
 from gridspark.operators.dedup import version_rank
 from gridspark.operators.joins import upsert
 from gridspark.operators.runs import consecutive_runs
 from gridspark.plans import spot
-from gridspark.schemas import DATE, DOUBLE, INT, TEXT, TIME, struct
+from gridspark.schemas import DATE, DOUBLE, INT, SPOT_PRICE, TEXT, TIME, struct
 from gridspark.storage.tables import BY_YEAR, Layout, Mark
-from gridspark.storage.warehouse import LAYOUTS, Warehouse
+from gridspark.storage.warehouse import Warehouse
 from gridspark.streaming.jobs import StreamJob
 
 ALERT_PRICE = 400.0
 
-HOURLY_PRICES = replace(LAYOUTS["spot_price"], order_by=())
+HOURLY_PRICES = Layout(SPOT_PRICE, BY_YEAR)
 DAILY_BANDS = Layout(
     struct(variable=TEXT, date=DATE, hours=INT, avg_price=DOUBLE, min_price=DOUBLE, max_price=DOUBLE), BY_YEAR
 )
@@ -32,12 +31,11 @@ def _standing_prices(feed: DataFrame) -> DataFrame:
 
 def spot_price(feed: DataFrame, warehouse: Warehouse) -> StreamJob:
     """Keep the spot table current. A winning revision without a number deletes its hour."""
-    table = warehouse.table("spot_price", HOURLY_PRICES)
 
-    def apply_batch(changed: DataFrame, _: Mark) -> None:
-        table.merge(changed, lambda stored, new: spot.priced(upsert(stored, new, spot.HOUR_KEY)))
+    def apply_batch(rows: DataFrame, mark: Mark) -> None:
+        upsert_spot(rows, mark.position, warehouse)
 
-    return StreamJob(_standing_prices(feed), apply_batch, table)
+    return StreamJob(spot.national(feed), apply_batch, warehouse.table("spot_price"))
 
 
 def daily_band(feed: DataFrame, warehouse: Warehouse) -> StreamJob:

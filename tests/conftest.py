@@ -1,4 +1,6 @@
+import json
 import os
+from collections import Counter
 from pathlib import Path
 
 import pytest
@@ -46,6 +48,50 @@ def as_on_a_cluster(settings):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
 
 
+@pytest.fixture
+def events_of(spark, tmp_path_factory):
+    """Calls a function with Spark's event log switched on, and gives the events."""
+
+    def record(action) -> list[dict]:
+        folder, context, jvm = tmp_path_factory.mktemp("events"), spark.sparkContext._jsc.sc(), spark._jvm
+        plain = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+        place = jvm.java.net.URI(folder.as_uri())
+        logger = jvm.org.apache.spark.scheduler.EventLoggingListener("log", jvm.scala.Option.empty(), place, plain)
+        logger.start()
+        context.listenerBus().waitUntilEmpty()
+        context.addSparkListener(logger)
+        try:
+            action()
+            context.listenerBus().waitUntilEmpty()
+        finally:
+            context.removeSparkListener(logger)
+            logger.stop()
+        return list(map(json.loads, (folder / "log").read_bytes().splitlines()))
+
+    return record
+
+
+@pytest.fixture
+def plans_run(events_of):
+    """Calls a function, and gives the physical plans of all that it ran, checkpoints and scratch tables included."""
+    return lambda action: "".join(event.get("physicalPlanDescription", "") for event in events_of(action))
+
+
+@pytest.fixture
+def rows_moved(events_of):
+    """Calls a function, and counts the rows that its tasks have ``read``, ``shuffled`` and ``written``."""
+
+    def count(action) -> Counter:
+        moved = Counter()
+        for task in filter(None, (event.get("Task Metrics") for event in events_of(action))):
+            moved["read"] += task["Input Metrics"]["Records Read"]
+            moved["shuffled"] += task["Shuffle Write Metrics"]["Shuffle Records Written"]
+            moved["written"] += task["Output Metrics"]["Records Written"]
+        return moved
+
+    return count
+
+
 @pytest.fixture(scope="session")
 def sample(spark) -> Market:
     return Market(spark, str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01"))

@@ -43,13 +43,14 @@ def test_spot_batches_may_repeat_and_come_in_any_order(spark, warehouse, order):
     }
     for number in order:
         table = merges.upsert_spot(frame(spark, "spot_feed", batches[number]), number, warehouse)
-    assert_same_rows(table.read(), [(day(1), 0, None, "TXR", 1, 1), (day(0), 0, 2, "TX1", 4, 2)])
+    assert_same_rows(table.stored().drop("source"), [(day(1), 0, None, "TXR", 1, 1), (day(0), 0, 2, "TX1", 4, 2)])
+    assert_same_rows(warehouse.table("spot_price").read(), [(day(0), 0, 2)])
 
 
 def test_an_increment_counts_once_and_leaves_other_months_alone(spark, market, warehouse):
     first = [("A", "2024-01-01", "1"), ("A", "2024-02-01", "10"), ("A", "2024-02-01", "10")]
     late = frame(spark, "offer_feed", [("A", "2024-02-01", "40"), ("B", "2024-02-01", None)])
-    table = warehouse.table("running_offers", merges.RUNNING_OFFERS)
+    table = warehouse.table("offer_price")
     merges.add_offers(frame(spark, "offer_feed", first), 0, market.directory, warehouse)
     before = table.folders()
 

@@ -1,14 +1,26 @@
 """Properties of the physical plans that small data cannot show in a result."""
 
+import random
 import re
+import string
+from dataclasses import replace
 
 import pytest
 
-from gridspark import Selection, catalog
+from gridspark import Selection, catalog, schemas
+from gridspark.analytics.generation import by_department
+from gridspark.jobs import loads
+from gridspark.operators.similarity import near_matches
 from gridspark.plans.plants import attach_plant
-from tests.support import day
+from gridspark.reports import pages, saved_pages
+from tests.support import day, frame
 
 QUERIES = catalog.queries()
+SPLITTING = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+}
 
 
 @pytest.fixture
@@ -37,8 +49,9 @@ def scan_of(plan: str, table: str) -> str:
         "spot_page",
     ],
 )
-def test_no_python_and_no_nested_loops(spark, odd, plan_of, name):
-    assert not re.search("Python|Pandas|MapInArrow|Cartesian|NestedLoop", plan_of(QUERIES[name](spark, odd.folder)))
+def test_no_python_and_no_nested_loops(spark, odd, plans_run, name):
+    plans = plans_run(lambda: QUERIES[name](spark, odd.folder).collect())
+    assert "Scan parquet" in plans and not re.search("EvalPython|InPandas|InArrow|Cartesian|NestedLoop", plans)
 
 
 def test_the_series_filter_reaches_the_scan(odd, plan_of):
@@ -73,14 +86,49 @@ def test_large_plant_tables_are_not_broadcast(odd, plan_of, as_on_a_cluster):
 
 
 def test_a_hot_plant_is_split_when_the_master_is_too_large_to_broadcast(spark, odd, plan_of, settings):
-    settings(
-        {
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
-        }
-    )
+    settings(SPLITTING)
     facts = spark.range(0, 100_000, numPartitions=8).selectExpr("id", "if(id % 5 > 0, 'BIG', string(id)) AS plant_code")
     joined = attach_plant(facts, odd.plants).selectExpr("sum(id)", "count(gen_type)")
     assert joined.collect()[0][1] == 80_000
     assert "skew=true" in plan_of(joined)
+
+
+def test_a_name_that_many_plants_share_is_split(spark, odd, plan_of, settings):
+    settings(SPLITTING | {"spark.sql.adaptive.forceOptimizeSkewedJoin": "false"})
+    plants = spark.range(0, 50_000, numPartitions=8).selectExpr(
+        "string(id) AS plant_code", "if(id % 5 > 0, 'GEMELA', 'N' || id) AS unit_name"
+    )
+    regions = by_department(odd.generation_readings, replace(odd.directory, plants=plants))
+    regions.collect()
+    assert re.search(r"Join\(skew=true\) \[match_key", plan_of(regions))
+
+
+def test_pages_list_only_their_own_months(spark, warehouse):
+    table = warehouse.table("offer_price")
+    table.overwrite(frame(spark, schemas.OFFER_PRICE, [(day(number), *"ABCD", None, 1) for number in range(1, 367)]))
+
+    def months(rows) -> list[int]:
+        return sorted({int(re.search(r"part=2024-(\d\d)", file)[1]) for file in rows.inputFiles()})
+
+    assert months(pages.offer_reports(table)["choices"]) == [7, 8, 9, 10, 11, 12]
+    assert months(Selection(day(45), day(70)).apply(table)) == [2, 3]
+    filters = frame(spark, "report_filters", [(1, "offer", day(5), day(6)), (2, "offer", day(340)), (3, "spot")])
+    assert months(saved_pages.overview({"offer": table}, filters)) == [1, 12]
+
+
+def test_a_load_scans_its_feed_once(spark, market_of, warehouse, rows_moved):
+    feed = [("A", "2024-01-01", "1")] * 10_000 + [("A", "soon", "1")]
+    market = market_of(offer_feed=feed, generation_feed=feed, spot_feed=[(0, "PB_Nal", *row[1:]) for row in feed])
+    for load in (
+        lambda: loads.load_spot_price(market.raw("spot_feed"), warehouse),
+        lambda: loads.load_offer_price(market.raw("offer_feed"), market.directory, warehouse),
+        lambda: loads.load_generation(market.raw("generation_feed"), market.directory, warehouse),
+    ):
+        assert 10_000 < rows_moved(load)["read"] < 10_100
+
+
+def test_names_with_a_long_common_part_are_not_filed_over_and_over(spark, rows_moved):
+    chance = random.Random(1)
+    names = [("PARQUE SOLAR FOTOVOLTAICO " + "".join(chance.choices(string.ascii_uppercase, k=8)),) for _ in range(10_000)]
+    sought, known = frame(spark, "a string", names[:5000]), frame(spark, "b string", names[5000:])
+    assert rows_moved(lambda: near_matches(sought, known).collect())["shuffled"] < 1_000_000

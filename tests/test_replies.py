@@ -10,6 +10,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
 from gridspark.errors import FetchFailed
+from gridspark.operators.reshape import union_all
 from gridspark.sources import http, remote, replies
 from tests.support import assert_same_rows, frame, in_order
 
@@ -107,6 +108,18 @@ class TestRemote:
         with pytest.raises(FetchFailed, match="2024-03-01"):
             remote.read_feed(spark, flaky_service, "offer", end=date(2024, 3, 5), retries=AT_ONCE)
 
+    def test_two_datasets_share_a_table_without_losing_a_request(self, spark, flaky_service):
+        datasets = ["spot", "offer"]
+        requests = (remote.plan_requests(spark, name, date(2024, 1, 1), date(2024, 3, 5)) for name in datasets)
+        landed = union_all(remote.fetch_replies(each, flaky_service, AT_ONCE) for each in requests)
+        assert landed.select("reply_id").distinct().count() == landed.count() == 14
+        outcomes = replies.request_outcomes(remote.settle_fetch(landed, datasets, "skip"))
+        expected = [(name, *month) for name in datasets for month in enumerate(("ok", "ok", "failed"), 1)]
+        assert_same_rows(outcomes.selectExpr("dataset", "month(start_date)", "outcome"), expected)
+        assert remote.settle_fetch(landed.where("month(start_date) < 3"), datasets, "fail").count() == 4
+        with pytest.raises(FetchFailed, match="2 requests failed"):
+            remote.settle_fetch(landed, datasets, "fail")
+
     def test_a_blank_snapshot_is_tried_again(self, spark):
         def answer(_, attempt):
             return 200, "" if attempt == 1 else '[{"CodigoPlanta": "NA"}]'

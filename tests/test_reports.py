@@ -1,7 +1,9 @@
+import logging
+
 import pytest
 
 from gridspark import Selection, schemas
-from gridspark.reports import generation, offers, pages, spot
+from gridspark.reports import generation, offers, pages, queries, spot
 from tests.support import assert_same_rows, day, frame, in_order
 
 
@@ -20,9 +22,16 @@ class TestSpot:
     def test_hours_weigh_the_same_in_the_summary_and_days_in_the_month(self, spark):
         prices = [(day(1), 0, 1000), (day(1), 1, 1000), (day(2), 0, 4000)]
         reports = pages.spot_reports(frame(spark, schemas.SPOT_PRICE, prices))
-        assert in_order(reports["summary"]) == [(2000, 4000, 1000, 2, day(2), "2,000.00", "4,000.00", "1,000.00")]
+        labels = ("2,000.00", "4,000.00", "1,000.00")
+        assert in_order(reports["summary"]) == [(2000, 4000, 1000, 2, day(2), *labels, day(2))]
         assert reports["monthly_distribution"].first().avg_price == 2500
 
+    def test_the_page_shows_the_last_date_with_a_price_whatever_is_selected(self, spark, warehouse):
+        table = warehouse.table("spot_price")
+        table.overwrite(frame(spark, schemas.SPOT_PRICE, [(day(0), 0, 1), (day(9), 0, 1), (day(400), 0, None)]))
+        summary = pages.spot_reports(table, Selection(end=day(0)))["summary"].first()
+        assert (summary.last_date, summary.last_available_date) == (day(0), day(9))
+
     @pytest.mark.parametrize(("start", "end", "first", "last"), [(1, 50, 20, 50), (45, 50, 45, 50), (1, 120, 90, 99)])
     def test_the_heatmap_looks_back_from_the_chosen_end(self, spark, start, end, first, last):
         table = frame(spark, schemas.SPOT_PRICE, [(day(number), 5, 1) for number in range(1, 100)])
@@ -46,6 +55,17 @@ class TestOffers:
         assert [row[2] for row in reports["plant_matrix"]] == ["A1", "B1", "A2", "C1"]
         assert [row[1] for row in reports["plant_series"]] == ["b1", "c1", "a1", "a1", "a2"]
 
+    def test_the_wide_matrix_lies_where_the_log_says(self, spark, market_of, caplog):
+        caplog.set_level(logging.INFO, "gridspark")
+        market = market_of(
+            offer_feed=[("A", "2024-01-01", "10.5"), ("B", "2024-01-02", "40")],
+            plant_master=[(1, "A", "UNO", "Solar"), (2, "B", "DOS", "Solar")],
+            plant_registry=[(1, "UNO", "One"), (2, "DOS", "Two")],
+        )
+        queries.offer_operator_matrix(spark, market.folder)
+        written = spark.read.csv(caplog.text.partition("the wide matrix is in ")[2].strip())
+        assert in_order(written) == [("operator", "2024-01-01", "2024-01-02"), ("Two", None, "40"), ("One", "10", None)]
+
     def test_pick_lists_narrow_one_another(self, table):
         reports = pages.offer_reports(table, Selection(operators=["A", "B"], gen_types=["Eolica"], unit_names=["none"]))
         types, operators = [("gen_type", "Eolica"), ("gen_type", "Solar")], [("operator", name) for name in "ABC"]

@@ -1,4 +1,5 @@
 import csv
+from dataclasses import replace
 from pathlib import Path
 from unittest.mock import MagicMock
 
@@ -6,13 +7,14 @@ import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from gridspark.operators.joins import fits_broadcast
 from gridspark.schemas import DATE, DOUBLE, TEXT, struct
 from gridspark.session import by_default
-from gridspark.sources.csv import read_csv
+from gridspark.sources.csv import read_csv, write_csv
 from gridspark.storage import files, scratch, tables
-from gridspark.storage.tables import BY_MONTH, Layout, Mark, write_table
+from gridspark.storage.tables import BY_MONTH, Layout, Mark
 from tests.support import assert_same_rows, day, frame, in_order
 
 MONTHLY = Layout(struct(date=DATE, value=DOUBLE), BY_MONTH, ("date", "-value"))
@@ -80,6 +82,16 @@ def test_many_appends_are_gathered_up(table, rows, monkeypatch):
     assert_same_rows(table.read(), [JANUARY, JANUARY, JANUARY, FEBRUARY])
 
 
+def test_appends_are_folded_when_read_and_for_good_when_gathered_up(warehouse, rows, monkeypatch):
+    monkeypatch.setattr(tables, "MOST_FOLDERS", 3)
+    summed = replace(MONTHLY, fold=lambda parts: parts.groupBy("date").agg(F.sum("value").alias("value")))
+    table = warehouse.table("values", summed)
+    for appends in range(1, 5):
+        table.append(rows(JANUARY))
+        assert_same_rows(table.read(), [(day(5), float(appends))])
+    assert warehouse.table("values", MONTHLY).read().count() == 1
+
+
 def test_a_rewritten_result_is_planned_by_its_true_size(spark):
     joined = spark.range(10_000).join(spark.range(10_000), "id")
     assert not fits_broadcast(scratch.materialize(joined))
@@ -120,15 +132,22 @@ class TestCsv:
 
     def test_round_trip(self, spark, tmp_path):
         rows = [(text, day(1), 0.1 + 0.2) for text in self.TEXTS + self.LINE_BREAKS] + [(None, None, None)]
-        export = write_table(frame(spark, self.SCHEMA, rows).coalesce(1), str(tmp_path), "csv")
-        assert_same_rows(export.read(), rows)
-        with next(Path(export.folder()).glob("*.csv")).open(newline="", encoding="utf-8") as file:
+        export = write_csv(frame(spark, self.SCHEMA, rows).coalesce(1), str(tmp_path), "texts")
+        assert_same_rows(read_csv(spark, export, self.SCHEMA), rows)
+        with next(Path(export).glob("*.csv")).open(newline="", encoding="utf-8") as file:
             assert [record["text"] or None for record in csv.DictReader(file)] == [text for text, *_ in rows]
 
-    def test_a_new_export_holds_no_earlier_file(self, spark, tmp_path):
-        write_table(frame(spark, self.SCHEMA, [("old",)] * 8), str(tmp_path), "csv")
-        export = write_table(frame(spark, self.SCHEMA, [("",), ("new",)]), str(tmp_path), "csv", ["-text"])
-        assert [file.read_text() for file in Path(export.folder()).glob("*.csv")] == ["text,date,value\nnew,,\n,,\n"]
+    def test_a_new_export_leaves_no_earlier_file_and_touches_nothing_beside_it(self, spark, tmp_path):
+        (tmp_path / "notes.txt").write_text("mine")
+        first = write_csv(frame(spark, self.SCHEMA, [("old",)] * 8), str(tmp_path), "texts")
+        assert write_csv(frame(spark, self.SCHEMA, [("",), ("new",)]), str(tmp_path), "texts", ["-text"]) == first
+        assert [file.read_text() for file in tmp_path.rglob("*.csv")] == ["text,date,value\nnew,,\n,,\n"]
+        assert (tmp_path / "notes.txt").read_text() == "mine"
+
+    @pytest.mark.parametrize("name", ["", ".", "..", "a/b"])
+    def test_an_export_cannot_reach_beyond_a_subfolder(self, spark, tmp_path, name):
+        with pytest.raises(ValueError, match="one word"):
+            write_csv(frame(spark, self.SCHEMA, []), str(tmp_path / "a" / "b"), name)
 
     def test_a_byte_order_mark_is_skipped(self, spark, tmp_path):
         (tmp_path / "a.csv").write_bytes("text,date,value\r\nNA,2024-01-01,1\r\n".encode("utf-8-sig"))
