@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gridspark.analytics import generation, offers, prices
+from gridspark.analytics.parallel_bidding import parallel_bidders
 from gridspark.plans.market import Market
 from gridspark.plans.plants import attach_plant
-from gridspark.reports.queries import offer_daily
+from gridspark.reports.queries import offer_daily, offer_daily_without_outliers
 from gridspark.reports.spot import daily_band
 from gridspark.storage.scratch import scratch_folder
 
@@ -72,6 +73,11 @@ def offer_outliers_until_stable(spark: SparkSession, folder: str) -> DataFrame:
     return offers.core_levels(offer_daily(spark, folder))
 
 
+def offer_parallel_bidders(spark: SparkSession, folder: str) -> DataFrame:
+    """For each plant, the rivals of its technology whose daily offers move most closely with its own."""
+    return parallel_bidders(offer_daily_without_outliers(spark, folder))
+
+
 def offer_merit_order(spark: SparkSession, folder: str) -> DataFrame:
     """Each date's supply curve."""
     market = Market(spark, folder)

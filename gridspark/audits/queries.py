@@ -3,11 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridspark.audits import feeds, matching, spot
+from gridspark.audits import feeds, matching, reconciliation, spot
 from gridspark.operators.ordering import sort
 from gridspark.plans.market import Market
 from gridspark.plans.spot import spot_from_sheets
+from gridspark.problems import report_problems
 from gridspark.sources.replies import TIME_SERIES, judge_replies, request_outcomes, settle_requests
+from gridspark.storage.scratch import materialize
+from gridspark.storage.warehouse import Warehouse
 
 
 def unmatched_offer_plants(spark: SparkSession, folder: str) -> DataFrame:
@@ -49,6 +52,16 @@ def feed_quality_profile(spark: SparkSession, folder: str) -> DataFrame:
     return feeds.quality_profile({name: market.raw(f"{name}_feed") for name in TIME_SERIES})
 
 
+def feed_report_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """What became of every feed row, per month. Totals that the stored tables do not bear out are reported."""
+    market = Market(spark, folder)
+    fates = materialize(reconciliation.fates(*(market.raw(f"{name}_feed") for name in TIME_SERIES), market.directory))
+    warehouse = Warehouse.scratch(spark, spot_price=market.spot_price, generation=market.generation)
+    stored = (warehouse.table(name).read() for name in ("spot_price", "generation"))
+    report_problems("unexplained total", reconciliation.differences(fates, *stored), warehouse.folder)
+    return fates
+
+
 def malformed_time_rows(spark: SparkSession, folder: str) -> DataFrame:
     """The rows of the three feeds that no load can use because their time is malformed."""
     market = Market(spark, folder)

@@ -130,3 +130,24 @@ FROM (SELECT variable, date + to_hours(hour) AS moment,
              lead(moment) OVER (PARTITION BY variable ORDER BY date, hour) AS next_moment
       FROM ({clean.SERIES_PRICES}))
 WHERE hours > 0"""
+
+_EVERY_FEED_ROW = f"""
+SELECT feed, plant_code, ({time("moment")})::DATE AS date, {number("text")} AS value, seq
+FROM (SELECT 'spot' AS feed, codigo_variable AS plant_code, fecha_hora AS moment, valor AS text, seq FROM spot_feed
+      UNION ALL SELECT 'offer', codigo_planta, fecha_hora, valor, NULL FROM offer_feed
+      UNION ALL SELECT 'generation', codigo_planta, fecha, generacion_real_estimada, NULL FROM generation_feed)"""
+
+FEED_REPORT_RECONCILIATION = f"""
+SELECT feed, month, fate, count(*) AS row_count, coalesce(sum(value), 0) AS value_sum
+FROM (SELECT feed, {MONTH} AS month, value,
+             CASE WHEN date IS NULL THEN 'unreadable_time' WHEN plant_code IS NULL THEN 'null_key'
+                  WHEN feed = 'spot' AND plant_code != 'PB_Nal' THEN 'other_series'
+                  WHEN feed = 'spot' AND seq NOT IN (SELECT seq FROM ({clean.SPOT_LATEST_ALL_VARIABLES}))
+                  THEN 'superseded'
+                  WHEN value IS NULL THEN 'missing_number'
+                  WHEN feed = 'offer' AND operator || gen_type || unit_name IS NULL THEN 'unidentified_plant'
+                  WHEN feed = 'generation' AND coalesce(gen_type, '') NOT IN ('Solar', 'Eolica', 'Hidraulica', 'Termica')
+                  THEN 'other_type'
+                  ELSE 'reported' END AS fate
+      FROM ({clean.enriched(_EVERY_FEED_ROW)}))
+GROUP BY feed, month, fate"""

@@ -4,6 +4,7 @@ from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 from importlib.util import find_spec
 
+import pyarrow as pa
 import pytest
 
 from gridspark import catalog
@@ -17,6 +18,11 @@ def statement_of(name: str) -> str | None:
     return getattr(import_module(module), name.upper(), None) if find_spec(module) else None
 
 
+def kind_of(column: pa.DataType) -> str:
+    """DuckDB counts and sums in wider integers than Spark does."""
+    return "integer" if pa.types.is_integer(column) or pa.types.is_decimal(column) and not column.scale else str(column)
+
+
 @pytest.fixture(scope="module")
 def outcomes(request, spark, sample, odd):
     """The selected cases run a few at a time, since one small query leaves most cores idle."""
@@ -26,7 +32,7 @@ def outcomes(request, spark, sample, odd):
         result = QUERIES[name](spark, folder)
         with duckdb_over(folder) as connection:
             expected = connection.sql(statement_of(name))
-            return result.toArrow(), expected.columns, expected.fetchall()
+            return result.toArrow(), expected.limit(0).to_arrow_table().schema, expected.fetchall()
 
     cases = [item.callspec.params for item in request.session.items if item.module is request.module]
     pool = ThreadPoolExecutor(6)
@@ -37,7 +43,8 @@ def outcomes(request, spark, sample, odd):
 @pytest.mark.parametrize("tables", ["sample", "odd"])
 @pytest.mark.parametrize("name", list(filter(statement_of, QUERIES)))
 def test_query_equals_its_sql(outcomes, name, tables):
-    result, columns, expected = outcomes.pop((name, tables)).result()
-    assert result.column_names == columns
+    result, schema, expected = outcomes.pop((name, tables)).result()
+    assert result.column_names == schema.names
+    assert list(map(kind_of, result.schema.types)) == list(map(kind_of, schema.types))
     assert expected, "these tables do not exercise the query"
     assert_same_rows(zip(*result.to_pydict().values()), expected)

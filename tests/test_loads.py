@@ -6,6 +6,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from gridspark.audits import reconciliation
 from gridspark.errors import EmptyInput, MalformedTimes, SchemaMismatch
 from gridspark.jobs import exports, fetches, loads
 from gridspark.jobs.refresh import RefreshFailed, refresh_market
@@ -42,7 +43,9 @@ class TestSpotLoad:
         assert_same_rows(report.table.read(), [(day(1), 0, 30)])
         assert tuple(report.source) == (7, 1, 1, "soon")
         assert tuple(report.stored) == (1, day(1), day(1), None)
-        assert "malformed time" in caplog.text
+        (listed,) = Path(warehouse.path("problems")).iterdir()
+        assert "malformed time" in caplog.text and str(listed) in caplog.text
+        assert_same_rows(feed.sparkSession.read.parquet(str(listed)), feed.where("seq = 6").selectExpr("*", "1"))
 
     def test_bad_input_leaves_the_table_as_it_was(self, feed, warehouse):
         table = loads.load_spot_price(feed.where("seq != 6"), warehouse, strict=True).table
@@ -131,11 +134,13 @@ class TestFetch:
             fetches.load_spot_price(self.replies(spark, "spot", "[]", "", "{}"), warehouse)
         with pytest.raises(EmptyInput):
             fetches.load_plants(self.replies(spark, "plants", "", "[{"), warehouse)
-        assert not Path(warehouse.folder).exists()
+        assert [folder.name for folder in Path(warehouse.folder).iterdir()] == ["problems"]
 
-    def test_a_long_list_of_failures_is_saved_whole(self, spark, warehouse):
-        report = fetches.load_plants(self.replies(spark, "plants", "[{}]", *[""] * 50), warehouse)
-        assert spark.read.parquet(report.problems["attempts"].full_list).count() == 50
+    @pytest.mark.parametrize("count", [1, 50])
+    def test_a_list_of_failures_is_saved_whole_beside_the_tables(self, spark, warehouse, count):
+        failed = fetches.load_plants(self.replies(spark, "plants", "[{}]", *[""] * count), warehouse).problems["attempts"]
+        assert failed.full_list.startswith(warehouse.folder)
+        assert spark.read.parquet(failed.full_list).count() == failed.count == count
 
 
 def test_a_refresh_spares_what_it_can_and_resumes_where_it_failed(spark, market_of, warehouse):
@@ -168,3 +173,10 @@ def test_a_refresh_spares_what_it_can_and_resumes_where_it_failed(spark, market_
     deliver("operator_overrides", [("X", "Op")])
     assert refresh_market(spark, market.folder, warehouse.folder).groupBy().sum("missing_operators").first()[0] == 0
     assert versions() == [1, 1, 1, 2, 2]
+
+
+def test_reconciliation_finds_a_table_that_lost_rows(odd):
+    fates = reconciliation.fates(*map(odd.raw, ("spot_feed", "offer_feed", "generation_feed")), odd.directory)
+    lossy = odd.generation.where("NOT (plant_code = 'UNKNOWN' AND month(date) = 9)")
+    found = reconciliation.differences(fates, odd.spot_price, lossy)
+    assert_same_rows(found.select("measure", "month"), [("all_output", day(245))])
