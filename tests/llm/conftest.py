@@ -8,21 +8,3 @@ import pytest
 def corpus() -> str:
     """The folder with the sample documents, labels, benchmark and pages."""
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
-
-
-@pytest.fixture
-def plans_run(spark):
-    """Calls a function, and gives the physical plans of all that it ran, checkpoints and scratch tables included."""
-
-    def executions() -> dict[int, object]:
-        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
-        store = spark._jsparkSession.sharedState().statusStore()
-        recent = store.executionsList(max(store.executionsCount() - 200, 0), 200)
-        return {each.executionId(): each for each in map(recent.apply, range(recent.size()))}
-
-    def record(action) -> str:
-        before = max(executions(), default=-1)
-        action()
-        return "\n".join(each.physicalPlanDescription() for number, each in executions().items() if number > before)
-
-    return record
