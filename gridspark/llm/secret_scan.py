@@ -25,6 +25,7 @@ class Detector:
     """One kind of part: the leftmost, non-overlapping matches of ``pattern``.
 
     The part is ``group``, which must end where the match ends and have ``min_length`` characters.
+    A match that also fits ``unless`` is dropped.
     Every match holds one of ``clues``, if there are any; they are much faster to look for than the pattern.
     """
 
@@ -35,6 +36,7 @@ class Detector:
     min_length: int = 1
     strong: bool = False
     clues: tuple[str, ...] = ()
+    unless: str | None = None
 
 
 _ASSIGNED = r"""["']?\x20*[:=]\x20*["']?"""
@@ -52,10 +54,11 @@ DETECTORS = (
     Detector(
         "password",
         SECRET,
-        rf"(?i)(?:\b(?:pwd|pass|pin){_ASSIGNED}|(?:{_SECRET_NAMES}){_ASSIGNED}(?!{_VALUE}{{8,}}+(?!{_WORD})))({_WORD}+)",
+        rf"(?i)(?:\b(?:pwd|pass|pin)|{_SECRET_NAMES}){_ASSIGNED}({_WORD}+)",
         group=1,
         min_length=3,
         clues=_SIGNS,
+        unless=rf"(?i)\A(?:{_SECRET_NAMES}){_ASSIGNED}{_VALUE}{{8,}}+\z",
     ),
     Detector("url_password", SECRET, r"://[^\s/:@]*+:([^\s/@<>]++)(?=@)", 1, clues=("://",)),
     Detector("url_user", IDENTIFIER, r"://([^\s/:@<>]++)(?=:[^\s/@]++@)", 1, clues=("://",)),
@@ -161,11 +164,12 @@ def _matches(number: int, detector: Detector) -> Column:
     )
 
     def measured(piece: Column, turn: Column) -> Column:
+        excused = piece.whole.rlike(detector.unless) if detector.unless else F.lit(False)
         return F.struct(
             F.lit(number).alias("detector"),
             turn.alias("turn"),
             (F.length(piece.gap) + F.length(piece.whole)).alias("advance"),
-            F.length(piece.part).alias("length"),
+            F.when(excused, 0).otherwise(F.length(piece.part)).alias("length"),
         )
 
     return F.when(_occurs(detector), F.transform(pieces, measured)).otherwise(F.array())

@@ -1,12 +1,14 @@
 """Counting tokens exactly as a tokenizer would, without ever holding the tokens of a long text.
 
-Tokens do not reach across the space between two words, so a text can be cut there and the counts added up. Cutting
+Tokens do not reach across the white space after a word, so a text can be cut there and the counts added up. Cutting
 at every such place makes most pieces repeat, and a task encodes each distinct piece once.
 """
 
 import os
+import re
 from collections.abc import Callable, Iterator
 from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +28,21 @@ _REMEMBERED_PIECES, _REMEMBERED_LENGTH = 600_000, 32
 
 # A text on which a tokenizer shows whether it can be cut: common phrases, signs, numbers and odd spacing.
 _PROBE = " One of the best, as well as in the end:  it's 12 345.6 (a + b) \n\tde la Straße über 日本 語 <|endoftext|> - x "
+_PROBE += "line\nline.\n\nend\tof\r\nit"
+
+# White space beyond ASCII, and the sign that sentencepiece reads as a space.
+_WIDE_BLANKS = (0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x2581, 0x3000)
+_WIDE_BLANK = re.compile("|".join(map(chr, _WIDE_BLANKS)).encode())
+
+
+class _Cutting(NamedTuple):
+    """A piece starts at one of the ``separators``. It is left out if it is ``implied``: the tokenizer adds its own."""
+
+    separators: bytes
+    implied: bool = False
+
+
+_CUTTINGS = (_Cutting(b" \t\r\n"), _Cutting(b" "), _Cutting(b" ", implied=True), _Cutting(b""))
 
 
 def count_tokens(
@@ -34,7 +51,7 @@ def count_tokens(
     """All rows and columns, with ``n_bytes`` (UTF-8) and ``n_tokens`` of each text.
 
     ``vocabulary`` is a ``.json`` file for tokenizers or a ``.model`` file for sentencepiece. A relative path is looked
-    up in ``folder``, by default ``$TOKENIZER_DIR``; only the driver needs the file. No special tokens are added, and
+    up in ``folder``, by default ``$TOKENIZER_DIR``; executors need no copy of it. No special tokens are added, and
     nothing is truncated or padded. A task works on ``batch_bytes`` of text at a time. If a tokenizer counts a probe
     text differently in pieces than whole, its texts are not cut.
 
@@ -42,11 +59,11 @@ def count_tokens(
     """
     path = Path(folder or os.environ.get("TOKENIZER_DIR", ""), vocabulary)
     content, suffix = path.read_bytes(), path.suffix
-    space = _space_after_cut(_encoder(content, suffix))
+    cutting = _cutting(_encoder(content, suffix))
 
     @F.arrow_udf("long")
     def tokens(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        counter = _Counter(_encoder(content, suffix), space)
+        counter = _Counter(_encoder(content, suffix), cutting)
         for texts in columns:
             batches = by_bytes([pa.record_batch({"text": texts})], batch_bytes)
             yield pa.array(np.concatenate([counter.count(batch["text"]) for batch in batches]))
@@ -68,34 +85,31 @@ def _encoder(content: bytes, suffix: str) -> Encoder:
     raise ValueError(f"a vocabulary is a .json or .model file, not {suffix!r}")
 
 
-def _space_after_cut(encode: Encoder) -> str | None:
-    """What a piece must start with: the space it was cut at, or nothing if the tokenizer adds one. None: do not cut."""
-    (whole,) = encode([_PROBE])
-    return next((space for space in (" ", "") if _Counter(encode, space).count(pa.array([_PROBE]))[0] == whole), None)
+def _cutting(encode: Encoder) -> _Cutting:
+    """The finest way of cutting that leaves the probe's count as it is."""
+    (whole,), probe = encode([_PROBE]), pa.array([_PROBE])
+    return next(way for way in _CUTTINGS if _Counter(encode, way).count(probe)[0] == whole)
 
 
-def _safe_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """The single spaces within a text that lie between two visible characters."""
-    visible = (data > 0x20) & (data != 0x7F)
-    # All white space beyond ASCII, and the word mark of sentencepiece, starts with one of these bytes.
-    leads = np.flatnonzero((data == 0xC2) | ((data >= 0xE1) & (data <= 0xE3)))
-    visible[leads] = visible[leads + np.where(data[leads] == 0xC2, 1, 2)] = False
+def _safe_cuts(data: np.ndarray, offsets: np.ndarray, separators: bytes) -> np.ndarray:
+    """The separators that follow a visible character, except at the end of a text."""
     cuts = np.zeros(len(data) + 1, bool)
-    cuts[1:-2] = visible[:-2] & (data[1:-1] == 0x20) & visible[2:]
+    cuts[1:-1] = (data[:-1] > 0x20) & np.isin(data[1:], list(separators), kind="sort")
     cuts[offsets] = cuts[offsets - 1] = False
+    cuts[[blank.end() for blank in _WIDE_BLANK.finditer(data.data)]] = False
     return np.flatnonzero(cuts)
 
 
 class _Counter:
     """Counts batches of texts, remembering a bounded number of short pieces from one batch to the next."""
 
-    def __init__(self, encode: Encoder, space: str | None):
-        self.encode, self.space = encode, space
+    def __init__(self, encode: Encoder, cutting: _Cutting):
+        self.encode, self.cutting = encode, cutting
         self.known: dict[str, int] = {}
 
     def count(self, texts: pa.Array) -> np.ndarray:
         data, offsets = utf8(texts)
-        cuts = np.empty(0, np.int64) if self.space is None else _safe_cuts(data, offsets)
+        cuts = _safe_cuts(data, offsets, self.cutting.separators)
         cuts_before = np.searchsorted(cuts, offsets)
         edges = np.insert(cuts, cuts_before, offsets)
         pieces = pa.LargeStringArray.from_buffers(len(edges) - 1, pa.py_buffer(edges), pa.py_buffer(data))
@@ -110,7 +124,7 @@ class _Counter:
         lengths = np.array([self.known.get(piece, -1) for piece in pieces], np.int64)
         unknown = np.flatnonzero(lengths < 0)
         new = [pieces[at] for at in unknown.tolist()]
-        lengths[unknown] = self._lengths(new if self.space else [piece[1:] for piece in new])
+        lengths[unknown] = self._lengths([piece[1:] for piece in new] if self.cutting.implied else new)
         if len(self.known) >= _REMEMBERED_PIECES:
             self.known.clear()
         self.known.update(pair for pair in zip(new, lengths[unknown].tolist()) if len(pair[0]) <= _REMEMBERED_LENGTH)

@@ -22,7 +22,8 @@ def whole_counts(vocabulary: str, texts: list[str]) -> list[int]:
 @pytest.mark.parametrize("vocabulary", [VOCABULARY, "word_bpe_49k.json", "piece_bpe_32k.model"])
 def test_counts_of_pieces_equal_those_of_whole_texts(spark, vocabulary):
     rng = random.Random(5)
-    parts = [*" " * 8, *"\n\t\r\x00\x1c\x85\xa0\u1680\u2003\u2028\u3000\u0301▁'.é😀日のΣ", "the", "'s", "12", "<|endoftext|>", "<s>"]
+    parts = [*" " * 8, *"\n\n\t\r\x00\x1c\x85\xa0 ᠎ ​ 　﻿́▁'.é😀日の。”Σ"]
+    parts += ["the", "'s", "12", "<|endoftext|>", "<s>"]
     texts = ["".join(rng.choices(parts, k=rng.randrange(30))) for _ in range(5000)]
     counted = count_tokens(numbered(spark, texts), vocabulary, batch_bytes=2000)
     assert_same_rows(counted.select("doc_id", "n_tokens"), enumerate(whole_counts(vocabulary, texts)))
