@@ -156,7 +156,8 @@ class _AdaGrad:
 
     def __init__(self, net: ConvNet):
         self.net = net
-        self.squares = {name: np.full_like(getattr(net, name), self.FLOOR) for name in ("filters", "offsets", "weights")}
+        layers = ("filters", "offsets", "weights")
+        self.squares = {name: np.full_like(getattr(net, name), self.FLOOR) for name in layers}
         self.table_squares = np.full(len(net.table), self.FLOOR, np.float32)
 
     def step(self, words: np.ndarray, label: int) -> None:

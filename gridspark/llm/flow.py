@@ -1,4 +1,4 @@
-"""Deciding how many tokens each source draws from each pattern of membership. The input is a few numbers per pattern."""
+"""Deciding how many tokens each source draws from each pattern of membership, given one sum per pattern."""
 
 from collections import defaultdict, deque
 from collections.abc import Mapping

@@ -66,7 +66,7 @@ def mix_sources(
     nor again before all others of its pattern. A source misses what is routed to it by at most one document per
     pattern. The same seed gives the same draws.
 
-    One row per pattern reaches the driver; more than ``max_patterns`` of them raise ``ValueError``.
+    One row per pattern is collected; more than ``max_patterns`` of them raise ``ValueError``.
 
     A null name is a source of its own. Documents without words, or with a null or empty array, are never drawn.
     Ids may be null or repeat. Repeated rows all count, and are drawn together.

@@ -270,7 +270,8 @@ def _permute_texts(docs: DataFrame, key: str, formats: Sequence[Format], backwar
         return F.coalesce(*(F.when(kind == each.kind, step(each)) for each in formats))
 
     def classified(value: Column) -> Column:
-        fits = (F.when(value.rlike(rf"^(?:{each.pattern})\z"), F.when(each.valid(value), each.kind)) for each in formats)
+        shapes = [value.rlike(rf"^(?:{each.pattern})\z") for each in formats]
+        fits = (F.when(shaped, F.when(each.valid(value), each.kind)) for shaped, each in zip(shapes, formats))
         return F.struct(value.alias("value"), F.coalesce(*fits).alias("kind"))
 
     def pseudonym(found: Column) -> Column:

@@ -110,7 +110,8 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     ``predicted`` goes by one threshold for all, ``rejected`` by that of the document's language.
     """
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
-    judged = judge_toxicity(read_table(spark, folder, "documents"), read_table(spark, folder, "labels").where(~held_out))
+    taught = read_table(spark, folder, "labels").where(~held_out)
+    judged = judge_toxicity(read_table(spark, folder, "documents"), taught)
     predicted = (F.col("score") >= THRESHOLD).cast("int").alias("predicted")
     return judged.select("doc_id", held_out.alias("held_out"), "score", predicted, "threshold", "rejected")
 

@@ -78,7 +78,8 @@ def judge_urls(
     keys = {"host": host, "shape": _shape(path)}
     bad = F.col(label).cast("boolean")
     paths = pages.select(*(value.alias(name) for name, value in keys.items()), bad.alias("bad"))
-    paths = paths.groupBy(*keys).agg(*map(F.expr, ("count(*) AS urls", "count(bad) AS labelled", "count_if(bad) AS bad")))
+    counts = ("count(*) AS urls", "count(bad) AS labelled", "count_if(bad) AS bad")
+    paths = paths.groupBy(*keys).agg(*map(F.expr, counts))
 
     judged = beside(pages.drop(*_RESULTS), _templates(rewritten(paths), settings), keys)
     judged = judged.withColumn("path", path_of(F.col("row.url"))).withColumn("fitting", _longest_rule(rules))

@@ -1,4 +1,5 @@
 import random
+from itertools import product
 
 import pytest
 from hypothesis import given, settings
@@ -36,7 +37,8 @@ def test_leaks_equal_brute_force(spark, block_bytes):
         words(-at, rng.randrange(20), 5) + edited(rng.choice(items), rng.randrange(8), rng) + words(at / 7, at % 9, 5)
         for at in range(150)
     ]
-    distances = [(d, i, min(distances_by_end(item, text))) for d, text in enumerate(texts) for i, item in enumerate(items)]
+    pairs = product(enumerate(texts), enumerate(items))
+    distances = [(doc, number, min(distances_by_end(item, text))) for (doc, text), (number, item) in pairs]
     expected = [row for row in distances if row[2] <= len(items[row[1]]) // 5]
     benchmark = frame(spark, ITEMS, enumerate(map(" ".join, items)))
     found = find_leaks(numbered(spark, map(" ".join, texts)), benchmark, block_bytes=block_bytes)
@@ -45,7 +47,8 @@ def test_leaks_equal_brute_force(spark, block_bytes):
 
 
 def test_case_and_punctuation_hide_nothing(spark):
-    item, leak = "Wie groß ist die Summe von zwei und fünf, bitte?", "WIE | GROSS | IST!! DIE SUMME VON 2 UND FÜNF\nBITTE"
+    item = "Wie groß ist die Summe von zwei und fünf, bitte?"
+    leak = "WIE | GROSS | IST!! DIE SUMME VON 2 UND FÜNF\nBITTE"
     (found,) = find_leaks(numbered(spark, [f"İ😀 « {leak} » Ende"]), frame(spark, ITEMS, [(7, item)])).collect()
     assert (found.item_id, found.item_words, found.distance, found.start, found.end) == (7, 10, 1, 5, 5 + len(leak))
 

@@ -31,7 +31,8 @@ def test_the_first_hash_stands_for_the_set_of_terms_in_the_band(spark, corpus):
 def test_order_case_and_terms_outside_the_band_do_not_count(spark, lexicon):
     own = words("text", 50, 2000)
     texts = [" ".join(own), "The once; " + ", ".join(own[::-1] + own).upper(), " ".join(own[1:])]
-    same, reworded, shorter = (row.fingerprint for row in sorted(fingerprint_documents(numbered(spark, texts), lexicon).collect()))
+    printed = fingerprint_documents(numbered(spark, texts), lexicon)
+    same, reworded, shorter = (row.fingerprint for row in sorted(printed.collect()))
     assert same == reworded != shorter
 
 
@@ -39,7 +40,8 @@ def test_likeness_follows_the_share_of_common_terms(spark, lexicon):
     rng, rows = random.Random(7), []
     for trial in range(400):
         shared, terms = (0, 30, 60, 90)[trial % 4], [f"w{at}x" for at in rng.sample(range(2000), 100)]
-        rows += [(trial, " ".join(side), None, None, shared) for side in (terms[: 50 + shared // 2], terms[50 - shared // 2 :])]
+        sides = terms[: 50 + shared // 2], terms[50 - shared // 2 :]
+        rows += [(trial, " ".join(side), None, None, shared) for side in sides]
     printed = fingerprint_documents(documents(spark, rows), lexicon, ["doc_id", "n_chars"])
     pairs = printed.groupBy("doc_id", "n_chars").agg(likeness(F.min("fingerprint"), F.max("fingerprint")).alias("near"))
     for shared, mean in pairs.groupBy("n_chars").avg("near").collect():

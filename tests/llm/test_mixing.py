@@ -38,7 +38,8 @@ def test_the_flow_is_the_largest_and_of_those_the_cheapest(seed):
 
 def test_shared_documents_go_to_the_source_that_would_otherwise_repeat(spark):
     memberships = [["web"]] * 100 + [["web", "books"]] * 40 + [["books", "web", "web"]] * 40 + [["books"]] * 20
-    docs = frame(spark, "doc_id long, text string, of array<string>", [(at, "a b", of) for at, of in enumerate(memberships)])
+    rows = [(at, "a b", sources) for at, sources in enumerate(memberships)]
+    docs = frame(spark, "doc_id long, text string, of array<string>", rows)
     mix = mix_sources(docs, {"web": 1, "books": 1}, "of")
     assert_same_rows(mix.sources, [("web", 360, 200, 200), ("books", 200, 200, 200)])
     drawn = mix.documents().select("doc_id", "epoch", "drawn_for")
@@ -67,12 +68,13 @@ def test_draws_follow_the_seed_and_not_the_partitioning(spark):
 
 
 def test_odd_rows(spark):
-    rows = [(None, "a b", None, "é"), (1, "a", None, None), (1, "a", None, None), (2, None, None, "Z"), (3, " ", None, "é")]
+    rows = [(None, "a b", None, "é"), (1, "a"), (1, "a"), (2, None, None, "Z"), (3, " ", None, "é")]
     docs = with_clashing_columns(documents(spark, [*rows, (4, prose(4, 400_000), None, "a")]))
     mix = mix_sources(docs, rotating_weights)
     targets = [("Z", 0, 0), ("a", 400_000, 399_992), ("é", 2, 6), (None, 2, 6)]
     assert_same_rows(mix.sources.drop("routed"), targets)
-    assert_same_rows(mix.documents().groupBy("doc_id", "drawn_for").count(), [(None, "é", 3), (1, None, 6), (4, "a", 1)])
+    copies = mix.documents().groupBy("doc_id", "drawn_for").count()
+    assert_same_rows(copies, [(None, "é", 3), (1, None, 6), (4, "a", 1)])
     assert clashing_columns_survive(mix.documents())
 
 

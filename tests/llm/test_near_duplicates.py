@@ -16,7 +16,7 @@ RESULT = ("doc_id", "n_shingles", "component_id", "kept")
 
 def by_brute_force(texts: dict[int, str], size: int) -> list[tuple]:
     split = {at: text.encode().lower().split() for at, text in texts.items()}
-    sets = {at: {tuple(own[i : i + size]) for i in range(max(len(own) - size + 1, 1))} - {()} for at, own in split.items()}
+    sets = {at: (set(zip(*(own[i:] for i in range(size)))) or {tuple(own)}) - {()} for at, own in split.items()}
     group = {at: at for at in texts}
     for (one, left), (other, right) in combinations(sets.items(), 2):
         if left and 4 * max(len(left), len(right)) <= 5 * min(len(left), len(right)) and group[one] != group[other]:

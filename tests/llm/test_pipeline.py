@@ -22,7 +22,8 @@ def folder(spark, tmp_path) -> str:
 def test_each_stage_catches_its_own_cases_and_leaves_the_rest(spark, folder):
     # Made up for the test: the insult "grumpus" and the password.
     texts = {at: prose(at, 10 + at * 7 % 400, 200) + " grumpus" * (at % 2) for at in range(100, 300)}
-    texts |= {1: f"{prose(1, 80, 200)} GRUMPUS", 2: prose(2, 200, 200), 3: prose(2, 198, 200), 4: f"{prose(4, 50, 200)} {ITEM}"}
+    texts |= {1: f"{prose(1, 80, 200)} GRUMPUS", 2: prose(2, 200, 200), 3: prose(2, 198, 200)}
+    texts |= {4: f"{prose(4, 50, 200)} {ITEM}"}
     texts |= {5: "password = madeUp123", 6: None, 7: "", 8: prose(8, 200_000, 200), 9: "twice", None: "no id"}
     rows = [(at, text, None, "web" if at else None, text and len(text) or None) for at, text in texts.items()]
     docs = with_clashing_columns(documents(spark, [*rows, (9, "twice", None, "web", 5)]))

@@ -1,6 +1,8 @@
 import random
 import zlib
+from functools import partial
 from pathlib import Path
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
@@ -63,13 +65,12 @@ def test_each_language_gets_the_threshold_that_suits_its_scores(spark):
 
 
 def test_the_sample_keeps_to_its_bounds(spark, monkeypatch):
-    sizes = []
-    monkeypatch.setattr(toxicity, "train", lambda texts, *rest, **_: sizes.append(len(texts)) or convnet.train(texts, *rest, 1))
+    monkeypatch.setattr(toxicity, "train", Mock(wraps=partial(convnet.train, steps=1)))
     docs = numbered(spark, [f"{at:010d}" for at in range(100)])
     labels = frame(spark, LABELS, [(at, at % 2) for at in range(100)])
     toxicity.fit_toxicity(docs, labels, max_documents=20)
     toxicity.fit_toxicity(docs, labels, max_bytes=60)
-    assert sizes == [20, 6]
+    assert [len(call.args[0]) for call in toxicity.train.call_args_list] == [20, 6]
 
 
 def test_odd_rows(spark):

@@ -30,7 +30,8 @@ def test_the_longest_fitting_rule_decides(spark):
 
 def test_templates_carry_labels_over_to_unlabelled_urls(spark, as_on_a_cluster):
     def site(host: str, layout: str, bad: bool, template: str) -> list[tuple]:
-        urls = [f"http://{host}{layout.format(n=at, slug=slug(at) + slug(len(layout)), id=f'{at:032x}')}" for at in range(40)]
+        paths = (layout.format(n=at, slug=slug(at) + slug(len(layout)), id=f"{at:032x}") for at in range(40))
+        urls = [f"http://{host}{path}" for path in paths]
         return [(url, bad if at % 2 else None, template, "block" if bad else "allow") for at, url in enumerate(urls)]
 
     rows = [

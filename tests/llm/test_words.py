@@ -21,7 +21,8 @@ def assert_hashes_stand_for(found, expected: list[list[str]]) -> None:
 @given(TEXTS, st.booleans())
 def test_words_lie_between_ascii_white_space(texts, lower):
     found = spaced_words(pa.array(["sliced away", *texts])[1:], lower)
-    assert_hashes_stand_for(found, [re.findall(r"[^ \t-\r]+", text.replace("A", "a") if lower else text) for text in texts])
+    folded = [text.replace("A", "a") for text in texts] if lower else texts
+    assert_hashes_stand_for(found, [re.findall(r"[^ \t-\r]+", text) for text in folded])
 
 
 def test_long_words_differ_by_any_one_byte():
