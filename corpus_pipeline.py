@@ -5,6 +5,8 @@ Each stage takes a session, the documents that the stage before it kept, and the
 unless a stage says otherwise, and no documents in means none out.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from gridspark.llm.decontamination import find_leaks
@@ -14,6 +16,7 @@ from gridspark.llm.near_duplicates import near_duplicates, one_of_each_group
 from gridspark.llm.queries import read_table, rotating_weights
 from gridspark.llm.secret_scan import redact_secrets
 from gridspark.llm.toxicity import judge_toxicity
+from gridspark.session import build_session
 from gridspark.storage.scratch import rewritten
 
 
@@ -57,3 +60,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = rewritten(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("folder", help="holds documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the mixed corpus")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.folder).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()
