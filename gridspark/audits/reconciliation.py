@@ -18,23 +18,26 @@ _RELATIVE_TOLERANCE = 1e-9
 
 
 def fates(spot_feed: DataFrame, offer_feed: DataFrame, generation_feed: DataFrame, directory: Directory) -> DataFrame:
-    """Rows and their summed values per ``feed``, ``month`` and ``fate``: the first rule that drops a row, or ``reported``."""
+    """Rows and summed values per ``feed``, ``month`` and ``fate``: the first rule that drops them, or ``reported``."""
     winners = standing(spot_feed).select("seq", F.lit(True).alias("stands"))
-    spot = _counted(join_lookup(spot_feed, winners, ["seq"], "left"), "codigo_variable", "fecha_hora", "valor", "stands")
+    marked = join_lookup(spot_feed, winners, ["seq"], "left")
+    spot = _counted(marked, "codigo_variable", "fecha_hora", "valor", "stands")
     offers = directory.enrich(_counted(offer_feed, "codigo_planta", "fecha_hora", "valor"))
     energy = directory.enrich(_counted(generation_feed, "codigo_planta", "fecha", "generacion_real_estimada"))
 
     unsettled = f"WHEN plant_code != '{NATIONAL_SERIES}' THEN 'other_series' WHEN stands IS NULL THEN 'superseded'"
     unidentified = "WHEN operator IS NULL OR gen_type IS NULL OR unit_name IS NULL THEN 'unidentified_plant'"
     other_type = f"WHEN (gen_type IN {MAIN_TYPES}) IS NOT TRUE THEN 'other_type'"
-    return union_all(
-        rows.groupBy(F.lit(feed).alias("feed"), "month", F.expr(f"CASE {_UNUSABLE} {rules} ELSE 'reported' END AS fate"))
-        .agg(F.sum("row_count").alias("row_count"), total("value_sum").alias("value_sum"))
-        for feed, rows, rules in (
-            ("spot", spot, f"{unsettled} {_NO_NUMBER}"),
-            ("offer", offers, f"{_NO_NUMBER} {unidentified}"),
-            ("generation", energy, f"{_NO_NUMBER} {other_type}"),
-        )
+
+    def fated(feed: str, rows: DataFrame, *rules: str) -> DataFrame:
+        fate = F.expr(f"CASE {_UNUSABLE} {' '.join(rules)} ELSE 'reported' END AS fate")
+        groups = rows.groupBy(F.lit(feed).alias("feed"), "month", fate)
+        return groups.agg(F.sum("row_count").alias("row_count"), total("value_sum").alias("value_sum"))
+
+    return (
+        fated("spot", spot, unsettled, _NO_NUMBER)
+        .union(fated("offer", offers, _NO_NUMBER, unidentified))
+        .union(fated("generation", energy, _NO_NUMBER, other_type))
     )
 
 
@@ -55,12 +58,14 @@ def differences(fated: DataFrame, spot_price: DataFrame, generation: DataFrame)
         figures(energy, "expected", all_output="value_sum", main_types=f"if({reported}, value_sum, 0)"),
         figures(days, "stored", all_output="gen_actual", main_types=f"if({main}, gen_actual, 0)"),
     ]
-    months = union_all(sides).groupBy("measure", "month").agg(*(total(side).alias(side) for side in ("expected", "stored")))
+    totals = (total(side).alias(side) for side in ("expected", "stored"))
+    months = union_all(sides).groupBy("measure", "month").agg(*totals)
     return months.where(f"abs(expected - stored) > {_RELATIVE_TOLERANCE} * greatest(abs(expected), 1)")
 
 
 def _counted(feed: DataFrame, key: str, time: str, value: str, *flags: str) -> DataFrame:
     """Rows that share a fate are counted before any plant is looked up, so that no plant is hot."""
-    typed = feed.select(F.col(key).alias("plant_code"), month_of(parse_date(time)), parse_number(value).alias("value"), *flags)
+    columns = {"plant_code": feed[key], "month": month_of(parse_date(time)), "value": parse_number(value)}
+    typed = feed.withColumns(columns)
     alike = typed.groupBy("plant_code", "month", F.isnull("value").alias("missing"), *flags)
     return alike.agg(F.count("*").alias("row_count"), F.sum("value").alias("value_sum"))

@@ -146,7 +146,8 @@ FROM (SELECT feed, {MONTH} AS month, value,
                   THEN 'superseded'
                   WHEN value IS NULL THEN 'missing_number'
                   WHEN feed = 'offer' AND operator || gen_type || unit_name IS NULL THEN 'unidentified_plant'
-                  WHEN feed = 'generation' AND coalesce(gen_type, '') NOT IN ('Solar', 'Eolica', 'Hidraulica', 'Termica')
+                  WHEN feed = 'generation'
+                   AND coalesce(gen_type, '') NOT IN ('Solar', 'Eolica', 'Hidraulica', 'Termica')
                   THEN 'other_type'
                   ELSE 'reported' END AS fate
       FROM ({clean.enriched(_EVERY_FEED_ROW)}))

@@ -100,8 +100,8 @@ def _fetch(arguments: argparse.Namespace) -> None:
     """Rebuild a clean table from the market's data service. With --start or --end, merge those months into it."""
     warehouse, dataset = Warehouse(_session(), arguments.warehouse), arguments.dataset
     directory = _directory(warehouse, arguments.rules) if dataset in ("offer", "generation") else None
-    retries = Retries(arguments.attempts)
-    service = partial(fetch_replies, transport=_transport(arguments), retries=retries, connections=arguments.connections)
+    transport, retries = _transport(arguments), Retries(arguments.attempts)
+    service = partial(fetch_replies, transport=transport, retries=retries, connections=arguments.connections)
     if dataset in HISTORY_STARTS and (arguments.start or arguments.end):
         dates = arguments.start or HISTORY_STARTS[dataset], arguments.end or date.today()
         refetch_range(service, [dataset], *dates, directory, warehouse, arguments.on_error, arguments.strict)
@@ -162,8 +162,8 @@ def _publish(arguments: argparse.Namespace) -> None:
 
 def _import(arguments: argparse.Namespace) -> None:
     """Replace a clean table by the records of a CSV file, or of a folder of them."""
-    spark = _session()
-    import_csv(arguments.table, read_files(spark, arguments.path, arguments.glob), Warehouse(spark, arguments.warehouse))
+    warehouse = Warehouse(_session(), arguments.warehouse)
+    import_csv(arguments.table, read_files(warehouse.spark, arguments.path, arguments.glob), warehouse)
 
 
 def _query(arguments: argparse.Namespace) -> None:

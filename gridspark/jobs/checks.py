@@ -54,7 +54,8 @@ def checked_groups(
     untimed = F.when(F.isnull("moment"), F.to_json(F.struct(*RAW[name].names))).alias("untimed")
     with cached(timed.groupBy(*keys, untimed).agg(*figures, F.count("*").alias("raw_rows"))) as groups:
         rows = groups.select(F.from_json("untimed", RAW[name]).alias("row"), "raw_rows")
-        texts = rows.selectExpr("raw_rows", f"row IS NOT NULL AND row.{time} IS NULL AS missing", f"row.{time} AS malformed")
+        missing = f"row IS NOT NULL AND row.{time} IS NULL AS missing"
+        texts = rows.selectExpr("raw_rows", missing, f"row.{time} AS malformed")
         malformed = rows.where(f"row.{time} IS NOT NULL").selectExpr("row.*", "raw_rows AS copies")
         counts = _judge_times(texts, malformed, name, strict, output)
         yield groups.dropna(subset=groups.columns[: len(keys)]), counts

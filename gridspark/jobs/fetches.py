@@ -25,7 +25,15 @@ from gridspark.plans.plants import Directory, build_plants
 from gridspark.plans.spot import standing
 from gridspark.problems import Problems, report_problems
 from gridspark.schemas import RAW, check_schema
-from gridspark.sources.replies import ARRIVAL, SNAPSHOT, judge_replies, raw_records, settle_requests, unusable_replies
+from gridspark.sources.replies import (
+    ARRIVAL,
+    SNAPSHOT,
+    judge_replies,
+    raw_records,
+    settle_replies,
+    settle_requests,
+    unusable_replies,
+)
 from gridspark.storage.scratch import cached, materialize
 from gridspark.storage.warehouse import Warehouse
 
@@ -94,7 +102,7 @@ class Replies:
         Daily means and sums would be silently wrong with some of their records gone. So where
         ``all_or_nothing`` names a time member, a reply with a malformed one is skipped whole.
         """
-        settled = settle_requests(judge_replies(self._about(dataset), [dataset])).where(F.col("dataset") == dataset)
+        settled = settle_replies(self._about(dataset), [dataset]).where(F.col("dataset") == dataset)
         if self.asked_from:
             settled = settled.where(F.col("start_date").between(*self.asked_from))
         if all_or_nothing:

@@ -152,7 +152,7 @@ def market_update(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def market_range_refetch(spark: SparkSession, folder: str) -> DataFrame:
-    """The three fact tables after the landed replies for a range of months were merged in, and which rows those gave."""
+    """The fact tables after the landed replies for a range of months were merged in, and which rows those gave."""
     market = Market(spark, folder)
     hours = standing(market.raw("spot_feed"))
     warehouse = Warehouse.scratch(spark, spot_price=hours, offer_price=market.offer_price, generation=market.generation)

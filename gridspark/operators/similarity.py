@@ -27,12 +27,11 @@ def near_matches(sought: DataFrame, known: DataFrame, bucket_size: int = BUCKET_
 
     A bucket is split if it would give more pairs than ``bucket_size`` texts on each side do.
     """
-    sizes = {True: f"explode(sequence(length(text) - {MAX_EDITS}, length(text) + {MAX_EDITS}))", False: "length(text)"}
-    sides = (
-        side.toDF("text").dropna().distinct().selectExpr("text", f"{is_sought} AS sought", f"{sizes[is_sought]} AS size")
-        for is_sought, side in ((True, sought), (False, known))
-    )
-    texts = materialize(union_all(sides).where("size >= 0").selectExpr("*", "0L AS bucket", "text AS rest"))
+    (left,), (right,) = sought.columns, known.columns
+    sizes = f"explode(sequence(greatest(length(text) - {MAX_EDITS}, 0), length(text) + {MAX_EDITS}))"
+    sought = sought.toDF("text").dropna().distinct().selectExpr("text", "true AS sought", f"{sizes} AS size")
+    known = known.toDF("text").dropna().distinct().selectExpr("text", "false AS sought", "length(text) AS size")
+    texts = materialize(sought.union(known).selectExpr("*", "0L AS bucket", "text AS rest"))
 
     levels = []
     while not levels or not texts.isEmpty():
@@ -44,10 +43,9 @@ def near_matches(sought: DataFrame, known: DataFrame, bucket_size: int = BUCKET_
         levels.append(filed.where(~crowded))
         texts = filed.where(crowded).drop("pairs").distinct()
 
-    roomy, (left,), (right,) = union_all(levels), sought.columns, known.columns
-    lefts, rights = (
-        roomy.where(side).select("bucket", F.col("text").alias(name)) for side, name in (("sought", left), ("NOT sought", right))
-    )
+    roomy = union_all(levels)
+    lefts = roomy.where("sought").select("bucket", F.col("text").alias(left))
+    rights = roomy.where("NOT sought").select("bucket", F.col("text").alias(right))
     measured = lefts.join(rights, "bucket").select(left, right, F.levenshtein(left, right, MAX_EDITS).alias("distance"))
     return measured.where("distance >= 0").distinct()
 
@@ -57,9 +55,7 @@ def _file_in_buckets(texts: DataFrame) -> DataFrame:
 
     ``size`` is the length of the known texts' rest, on both sides.
     """
-    places = [
-        f"struct({segment}, {shift})" for segment in range(_SEGMENTS) for shift in range(-segment, segment + 1)
-    ]
+    places = [f"struct({segment}, {shift})" for segment in range(_SEGMENTS) for shift in range(-segment, segment + 1)]
     return (
         texts.selectExpr("*", f"inline(array({', '.join(places)})) AS (segment, shift)")
         .where(f"if(sought, abs(length(rest) - size - shift) <= {MAX_EDITS} - segment, shift = 0)")

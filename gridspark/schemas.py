@@ -91,8 +91,8 @@ def conform(df: DataFrame, declared: T.StructType) -> DataFrame:
     present = df.columns
     if present == declared.names:
         return df
-    absent = "CAST(NULL AS {}) AS {}".format
-    return df.selectExpr(*(f.name if f.name in present else absent(f.dataType.simpleString(), f.name) for f in declared))
+    nulls = {field.name: f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in declared}
+    return df.selectExpr(*(name if name in present else null for name, null in nulls.items()))
 
 
 def check_schema(df: DataFrame, declared: T.StructType, name: str) -> None:

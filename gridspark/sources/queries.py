@@ -20,7 +20,7 @@ def feed_request_outcomes(spark: SparkSession, folder: str) -> DataFrame:
 def feed_reply_records(spark: SparkSession, folder: str) -> DataFrame:
     """The typed records of every spot, offer and generation reply that counts, with their place in it."""
     landed = spread(Market(spark, folder).raw("feed_replies"), "reply_id")
-    return replies.typed_records(replies.settle_requests(replies.judge_replies(landed, replies.TIME_SERIES)))
+    return replies.typed_records(replies.settle_replies(landed, replies.TIME_SERIES))
 
 
 def workbook_cells(spark: SparkSession, folder: str) -> DataFrame:

@@ -21,7 +21,7 @@ from gridspark.problems import report_problems
 from gridspark.schemas import RAW
 from gridspark.sources import http
 from gridspark.sources.http import Retries, Transport
-from gridspark.sources.replies import DATASETS, SNAPSHOT, judge_replies, raw_records, settle_requests, unusable_replies
+from gridspark.sources.replies import DATASETS, SNAPSHOT, raw_records, settle_replies, unusable_replies
 from gridspark.storage.scratch import materialize
 
 # The client travels with its tasks, so executors need no copy of this package.
@@ -107,7 +107,7 @@ def check_error_policy(on_error: str) -> None:
 def settle_fetch(replies: DataFrame, datasets: list[str], on_error: str = "fail") -> DataFrame:
     """Settle fetched replies. A request that never succeeded raises ``FetchFailed``, or with ``skip`` leaves a gap."""
     check_error_policy(on_error)
-    settled = materialize(settle_requests(judge_replies(replies, datasets)))
+    settled = materialize(settle_replies(replies, datasets))
     failed = report_problems("failed request", unusable_replies(settled))
     if failed.count and on_error == "fail":
         first = "{dataset} {start_date} {problem}".format(**failed.logged[0].asDict())

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from gridspark.functions.parsing import parse_number, parse_timestamp
 from gridspark.operators.dedup import keep_first
+from gridspark.operators.joins import join_lookup
 
 SNAPSHOT = "plants"
 TIME_SERIES = ("spot", "offer", "generation")
@@ -98,6 +99,12 @@ def settle_requests(judged: DataFrame) -> DataFrame:
     return settled.drop("attempts").withColumnRenamed("_all", "attempts")
 
 
+def settle_replies(replies: DataFrame, datasets: Sequence[str]) -> DataFrame:
+    """Judge and settle raw replies. The ids are chosen first, so that no records are sorted or shuffled for it."""
+    chosen = settle_requests(judge_replies(replies).drop("records")).select("reply_id", "attempts")
+    return judge_replies(join_lookup(replies, chosen, ["reply_id"]), datasets)
+
+
 def request_outcomes(settled: DataFrame) -> DataFrame:
     """Each request as ``ok``, ``empty`` or ``failed``, with the reply that counts and its number of records."""
     return settled.selectExpr(

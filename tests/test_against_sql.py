@@ -3,6 +3,7 @@
 from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 from importlib.util import find_spec
+from itertools import product
 
 import pyarrow as pa
 import pytest
@@ -26,10 +27,12 @@ def kind_of(column: pa.DataType) -> str:
 @pytest.fixture(scope="module")
 def outcomes(request, spark, sample, odd):
     """The selected cases run a few at a time, since one small query leaves most cores idle."""
+    shuffling = spark.newSession()
+    shuffling.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
 
     def run(name: str, tables: str):
-        folder = {"sample": sample, "odd": odd}[tables].folder
-        result = QUERIES[name](spark, folder)
+        folder = (sample if tables == "sample" else odd).folder
+        result = QUERIES[name](shuffling if tables == "odd without broadcasts" else spark, folder)
         with duckdb_over(folder) as connection:
             expected = connection.sql(statement_of(name))
             return result.toArrow(), expected.limit(0).to_arrow_table().schema, expected.fetchall()
@@ -40,8 +43,13 @@ def outcomes(request, spark, sample, odd):
     pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("tables", ["sample", "odd"])
-@pytest.mark.parametrize("name", list(filter(statement_of, QUERIES)))
+@pytest.mark.parametrize(
+    ("name", "tables"),
+    [
+        *product(filter(statement_of, QUERIES), ["sample", "odd"]),
+        *((name, "odd without broadcasts") for name, query in QUERIES.items() if ".reports." in query.__module__),
+    ],
+)
 def test_query_equals_its_sql(outcomes, name, tables):
     result, schema, expected = outcomes.pop((name, tables)).result()
     assert result.column_names == schema.names

@@ -100,7 +100,9 @@ EXPECTED = {
     ),
     "offer_page": (
         "filter_id long, report string, label string, date date, value long, rank int",
-        *((2, report, label, D1, 25, None) for report, label in (("operator", "One"), ("type", "Solar"), ("plant", "A"))),
+        (2, "operator", "One", D1, 25, None),
+        (2, "type", "Solar", D1, 25, None),
+        (2, "plant", "A", D1, 25, None),
         (2, "operator", "Three", D1, 50, None),
         (2, "type", "Termica", D1, 50, None),
         (2, "plant", "B", D1, 50, None),
@@ -155,7 +157,10 @@ EXPECTED = {
         ("alias", "NADIE", "UNO", 0, 0),
         ("override", "B", "Three", 1, 1),
     ),
-    "plant_code_variants": ("feed string, plant_code string, master_code string, row_count long", ("offer", "a ", "A", 1)),
+    "plant_code_variants": (
+        "feed string, plant_code string, master_code string, row_count long",
+        ("offer", "a ", "A", 1),
+    ),
     "feed_quality_profile": (
         "feed string, month date, row_count long, null_keys long, null_values long, junk_values long,"
         " distinct_keys long, first_date date, last_date date, max_delay_days int",
@@ -285,7 +290,10 @@ EXPECTED = {
         (D1, 0, 40, 2, "A", 25),
         (D2, 0, 60, 1, "A", 35),
     ),
-    "offer_spot_sensitivity": ("plant_code string, days long, slope double, intercept double, r2 double", ("A", 3, 0.5, 5, 1)),
+    "offer_spot_sensitivity": (
+        "plant_code string, days long, slope double, intercept double, r2 double",
+        ("A", 3, 0.5, 5, 1),
+    ),
 }
 
 

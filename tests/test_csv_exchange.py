@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from gridspark import cli, schemas
+from gridspark.conventions import NO_OPERATOR
 from gridspark.errors import EmptyInput, MalformedTimes
 from gridspark.jobs.exports import PUBLICATIONS, publish_csv, publish_market
 from gridspark.jobs.imports import import_csv
@@ -15,18 +16,18 @@ from tests.support import assert_same_rows, day, frame
 
 
 def test_every_publication_has_its_header_even_without_rows(spark, warehouse, tmp_path, as_on_a_cluster):
-    rows = [(day(2), "SIN OPERADOR", "B", None, "", 1.5, 0, 0), (day(1), "SIN OPERADOR", "NA", "Peñón", "Solar", 2, 0, 0)]
+    rows = [(day(2), NO_OPERATOR, "B", None, "", 1.5, 0, 0), (day(1), NO_OPERATOR, "NA", "Peñón", "Solar", 2, 0, 0)]
     warehouse.table("generation").overwrite(frame(spark, schemas.GENERATION, rows))
     out = tmp_path / "out"
     assert not publish_market(warehouse, str(out)).where("byte_order_mark").count()
 
     figures = {"generation": (2, 2, 3.5), "unmatched": (2, 2, None)}
-    expected = [(each.name, each.header, True, *figures.get(table, (0, 0, None))) for table, each in PUBLICATIONS.items()]
+    expected = [(it.name, it.header, True, *figures.get(table, (0, 0, None))) for table, it in PUBLICATIONS.items()]
     assert_same_rows(publish_market(warehouse, str(out), byte_order_mark=True), expected)
 
     def records(table: str) -> list[str]:
         texts = [file.read_text() for file in sorted((out / PUBLICATIONS[table].name).glob("*.csv"))]
-        assert texts and all(text.startswith(f"﻿{PUBLICATIONS[table].header}\n") for text in texts)
+        assert texts and all(text.startswith(f"\ufeff{PUBLICATIONS[table].header}\n") for text in texts)
         return [line for text in texts for line in text.splitlines()[1:]]
 
     assert records("plants") == [] and records("unmatched") == ["NA,Peñón,Solar", "B,,"]
@@ -34,7 +35,7 @@ def test_every_publication_has_its_header_even_without_rows(spark, warehouse, tm
 
 
 def test_awkward_text_survives_the_round_trip(spark, warehouse, tmp_path):
-    texts = ("NA", " padded\t", 'a, "b"', '"', "\\", '\\"', "#x", "a\nb", "a\r\nb", "end\r", "﻿x", "é" * 50_000)
+    texts = ("NA", " padded\t", 'a, "b"', '"', "\\", '\\"', "#x", "a\nb", "a\r\nb", "end\r", "\ufeffx", "é" * 50_000)
     rows = [(text, text, text, None, "x", text) for text in texts] + [(None,) * 6]
     original = Warehouse.scratch(spark, operator_map=frame(spark, schemas.OPERATOR_MAP, rows))
     folder = publish_csv("operator_map", original, str(tmp_path), byte_order_mark=True)
@@ -47,7 +48,7 @@ def test_the_first_record_stands_and_bad_input_changes_nothing(spark, warehouse)
         return import_csv("spot_price", files, warehouse)
 
     report = imported(
-        b="﻿fecha,hora,precio\r\n2024-01-01,0,9\r\n2024-01-01,1,3\r\n",
+        b="\ufefffecha,hora,precio\r\n2024-01-01,0,9\r\n2024-01-01,1,3\r\n",
         a="date,hour,price\n2024-01-01,0,1\n2024-01-01,0,2",
         c="hora,fecha,precio\n",
     )
@@ -69,6 +70,7 @@ def test_imported_plants_and_operators_enrich_a_fetch(spark, warehouse, tmp_path
         Path(tmp_path, f"{table}.csv").write_text(f"{PUBLICATIONS[table].header}\n{record}\n", "utf-8-sig")
         assert cli.main(["import", table, str(tmp_path / f"{table}.csv"), warehouse.folder]) == 0
     for date in ("2024-01-20", "2024-02-20"):
-        assert cli.main(["fetch", "offer", "https://service.invalid", warehouse.folder, "--start", date, "--end", date]) == 0
+        dates = ["--start", date, "--end", date]
+        assert cli.main(["fetch", "offer", "https://service.invalid", warehouse.folder, *dates]) == 0
     expected = [(day(number), "One, Inc", "7E120", "Río 1", "Solar", None, 5) for number in (1, 32)]
     assert_same_rows(warehouse.table("offer_price").read(), expected)

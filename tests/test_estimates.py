@@ -9,7 +9,6 @@ import pytest
 from gridspark import schemas
 from gridspark.analytics import generation, offers, queries
 from gridspark.plans import sql
-from gridspark.storage.tables import Layout
 from tests.support import assert_same_rows, duckdb_over, frame
 
 
@@ -48,8 +47,7 @@ def test_kept_offers_follow_the_reported_quartiles(market, warehouse):
         assert (row.offers, row.kept, row.kept_avg) == (len(prices), len(kept), pytest.approx(np.mean(kept), rel=1e-9))
         expected += [(row.plant_code, price) for price in kept]
     assert not plants
-    written = warehouse.table("kept", Layout(schemas.struct(plant_code=schemas.TEXT, price=schemas.DOUBLE)))
-    assert_same_rows(written.read(), expected)
+    assert_same_rows(market.spark.read.parquet(warehouse.path("kept")).select("plant_code", "price"), expected)
 
 
 def test_active_plants(spark, market):

@@ -138,7 +138,8 @@ class TestFetch:
 
     @pytest.mark.parametrize("count", [1, 50])
     def test_a_list_of_failures_is_saved_whole_beside_the_tables(self, spark, warehouse, count):
-        failed = fetches.load_plants(self.replies(spark, "plants", "[{}]", *[""] * count), warehouse).problems["attempts"]
+        replies = self.replies(spark, "plants", "[{}]", *[""] * count)
+        failed = fetches.load_plants(replies, warehouse).problems["attempts"]
         assert failed.full_list.startswith(warehouse.folder)
         assert spark.read.parquet(failed.full_list).count() == failed.count == count
 

@@ -9,7 +9,15 @@ from pyspark.sql import functions as F
 
 from gridspark import schemas
 from gridspark.conventions import MAIN_TYPES
-from gridspark.models import day_shapes, generation_forecast, offer_anomalies, operator_matching, plant_types, queries, spot_forecast
+from gridspark.models import (
+    day_shapes,
+    generation_forecast,
+    offer_anomalies,
+    operator_matching,
+    plant_types,
+    queries,
+    spot_forecast,
+)
 from gridspark.models.operator_matching import propose_operators
 from gridspark.models.support import NotConverged, load_parameters
 from gridspark.plans.plants import attach_plant

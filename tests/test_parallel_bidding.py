@@ -42,7 +42,8 @@ def test_who_is_no_rival(spark):
 
     rows = plant("A", "One", float) + plant("B", "Two", lambda at: 2.0 * at) + plant("OWN", "One", lambda at: -1.0 * at)
     rows += plant("OWN2", "One", lambda at: -2.0 * at) + plant("WIND", "Three", float, gen_type="Eolica")
-    rows += plant("SHORT", "Four", lambda at: at or None, range(60)) + plant("FLAT", "Five", lambda at: max(at, 30.1), range(90))
+    rows += plant("SHORT", "Four", lambda at: at or None, range(60))
+    rows += plant("FLAT", "Five", lambda at: max(at, 30.1), range(90))
     found = parallel_bidders(frame(spark, DAILY, rows)).where("plant_code NOT IN ('SHORT', 'FLAT')")
-    assert_same_rows(found, [("A", "One", "Solar", 1, "B", "Two", 30, 1.0), ("B", "Two", "Solar", 1, "A", "One", 30, 1.0)])
+    assert_same_rows(found, [("A", "One", "Solar", 1, "B", "Two", 30, 1), ("B", "Two", "Solar", 1, "A", "One", 30, 1)])
     assert parallel_bidders(frame(spark, DAILY, [])).isEmpty()

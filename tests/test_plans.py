@@ -129,6 +129,7 @@ def test_a_load_scans_its_feed_once(spark, market_of, warehouse, rows_moved):
 
 def test_names_with_a_long_common_part_are_not_filed_over_and_over(spark, rows_moved):
     chance = random.Random(1)
-    names = [("PARQUE SOLAR FOTOVOLTAICO " + "".join(chance.choices(string.ascii_uppercase, k=8)),) for _ in range(10_000)]
+    endings = ("".join(chance.choices(string.ascii_uppercase, k=8)) for _ in range(10_000))
+    names = [(f"PARQUE SOLAR FOTOVOLTAICO {ending}",) for ending in endings]
     sought, known = frame(spark, "a string", names[:5000]), frame(spark, "b string", names[5000:])
     assert rows_moved(lambda: near_matches(sought, known).collect())["shuffled"] < 1_000_000

@@ -14,6 +14,7 @@ from gridspark.jobs import loads, merges
 from gridspark.jobs.queries import split_by_arrival
 from gridspark.jobs.updates import FACT_TABLES, FEEDS, refetch_range, update_market
 from gridspark.sources.remote import landed_answers
+from gridspark.sources.replies import MEMBERS
 from gridspark.storage import files
 from gridspark.streaming import offers
 from gridspark.streaming.jobs import read_landing
@@ -28,7 +29,7 @@ LOADED = {
         (4, "PB_Nal", "2024-02-03", "TX2", "4"),
         (5, "PB_Nal", "2024-02-04", "TX2", "5"),
     ],
-    "offer_feed": [("A", "2024-01-01", "1"), ("A", "2024-02-01", "10"), ("A", "2024-02-01", "10"), ("A", "2024-03-01", "3")],
+    "offer_feed": [("A", "2024-01-01", "1"), *[("A", "2024-02-01", "10")] * 2, ("A", "2024-03-01", "3")],
     "generation_feed": [("A", "2024-01-01", "1"), ("A", "2024-02-01", "2")],
     "plant_master": [(1, "A", "UNO", "Solar")],
     "plant_registry": [(1, "UNO", "One")],
@@ -112,15 +113,16 @@ class TestRefetch:
     @pytest.fixture
     def refetch(self, spark, directory, warehouse):
         """Made up for the test: the service answers for February, fails for March's offers and ignores the rest."""
-        revised = [("02-01", "TX3", 20), ("02-02", "TXF", 30), ("02-03", "TX2", 40), ("02-04", "TX3", None), ("02-31", "", 0)]
+        revised = [("01", "TX3", 20), ("02", "TXF", 30), ("03", "TX2", 40), ("04", "TX3", None), ("31", "", 0)]
         bodies = {
-            "spot": [dict(CodigoVariable="PB_Nal", FechaHora=f"2024-{d}", Version=v, Valor=n) for d, v, n in revised],
+            "spot": [dict(zip(MEMBERS["spot"], ("PB_Nal", f"2024-02-{on}", *rest))) for on, *rest in revised],
             "offer": [{"CodigoPlanta": "A", "FechaHora": time} for time in ("2024-02-01", JANUARY)],
             "generation": [{"CodigoPlanta": "A", "Fecha": "2024-02-02", "GeneracionRealEstimada": 8}],
         }
         landed = [(at, at, name, day(32), day(60), 1, 200, json.dumps(bodies[name])) for at, name in enumerate(bodies)]
         replies = frame(spark, "feed_replies", [*landed, (9, 9, "offer", day(61), day(91), 1, 503, None)])
-        return partial(refetch_range, partial(landed_answers, replies), list(bodies), day(45), day(91), directory, warehouse)
+        service = partial(landed_answers, replies)
+        return partial(refetch_range, service, list(bodies), day(45), day(91), directory, warehouse)
 
     def test_only_what_arrives_in_the_range_changes(self, refetch, warehouse, caplog):
         before = warehouse.table("offer_price").folders()
