@@ -13,13 +13,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridspark.llm.documents import ROW_KEY, beside, keyed_texts, row_key
-from gridspark.llm.suffix_array import contexts, extend_matches, find_anchors, whole_buckets
-from gridspark.llm.words import by_bytes, ngrams, ranges, spaced_words, unspaced_runs
+from gridspark.llm.suffix_array import WORD_BYTES, contexts, extend_matches, find_anchors, whole_buckets
+from gridspark.llm.words import by_bytes, spaced_words, unspaced_runs
 from gridspark.operators.joins import join_lookup
+from gridspark.operators.reshape import union_all
 from gridspark.storage.scratch import rewritten
 
 _OWNER = ["doc_id", *ROW_KEY]
 _OWNER_TYPES = ", ".join(f"{name} long" for name in _OWNER)
+_CONTEXT = ("before", "after")
+_FAN_OUT = 4
 
 
 def repeated_passages(
@@ -37,7 +40,7 @@ def repeated_passages(
     with the lowest id, then position, is the first; first and later spans are merged apart and may overlap.
 
     ``anchor_words`` and ``max_bucket`` change the plan, never the result. A bucket with more than ``max_bucket``
-    suffixes is not sorted in one task: it is split by the whole windows around its anchor, which are counted.
+    suffixes is not sorted in one task: it is first split into smaller ones, without losing a match.
 
     Null, empty and short texts have no spans, nor have rows without id. Rows that share an id are one document,
     so a repeated row does not match itself and gives its spans once.
@@ -46,13 +49,12 @@ def repeated_passages(
         raise ValueError("anchor_words must lie between 1 and min_words")
     texts = keyed_texts(docs).where("doc_id IS NOT NULL")
     shared = rewritten(_shared_buckets(texts, min_words, anchor_words, within_documents, max_bucket))
-
-    def texts_with(buckets: DataFrame) -> DataFrame:
-        return join_lookup(texts, buckets.drop("crowded"), ROW_KEY)
-
-    sparse = _sorted_matches(texts_with(shared.where("NOT crowded")), min_words, anchor_words, within_documents)
-    crowded = _counted_matches(texts_with(shared.where("crowded")), min_words, anchor_words, within_documents)
-    return _merged(sparse.unionByName(crowded))
+    roomy, crowded = (
+        _suffixes(join_lookup(texts, shared.where(side).drop("crowded"), ROW_KEY), min_words, anchor_words)
+        for side in ("NOT crowded", "crowded")
+    )
+    suffixes = union_all([roomy, *_thinned(crowded, min_words - anchor_words, max_bucket)])
+    return _merged(_matches(suffixes, min_words, within_documents))
 
 
 def cut_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
@@ -102,56 +104,83 @@ def _shared_buckets(
     return placed.groupBy(*ROW_KEY, "crowded").agg(F.collect_set("bucket").alias("buckets"))
 
 
-def _with_columns(batch: pa.RecordBatch, rows: np.ndarray, **columns: np.ndarray | pa.Array) -> pa.RecordBatch:
-    return pa.record_batch({name: batch[name].take(rows) for name in _OWNER} | columns)
+def _suffixes(texts: DataFrame, min_words: int, anchor_words: int) -> DataFrame:
+    """The suffixes in each text's ``buckets``, with the words ``before`` and ``after`` the anchor.
 
+    ``room`` is how many of those words a window has.
+    """
 
-def _sorted_matches(texts: DataFrame, min_words: int, anchor_words: int, within_documents: bool) -> DataFrame:
     def retain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in by_bytes(batches):
             words = spaced_words(batch["text"])
             anchors = find_anchors(words, min_words, anchor_words).among(batch["buckets"].flatten().to_numpy())
-            before, after = contexts(words, anchors, min_words, anchor_words)
             rows = words.owners(anchors.position)
-            position = anchors.position - words.bounds[rows]
-            yield _with_columns(batch, rows, position=position, bucket=anchors.bucket, before=before, after=after)
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in whole_buckets(batches):
-            rows, start, end, is_first, first = extend_matches(batch, min_words, anchor_words, within_documents)
-            yield _with_columns(batch, rows, start_word=start, end_word=end, is_first=is_first, first_doc_id=first)
+            columns = {name: batch[name].take(rows) for name in _OWNER}
+            columns |= {"position": anchors.position - words.bounds[rows], "bucket": anchors.bucket}
+            yield pa.record_batch(columns | dict(zip(_CONTEXT, contexts(words, anchors, min_words, anchor_words))))
 
     suffixes = texts.mapInArrow(retain, f"{_OWNER_TYPES}, position long, bucket long, before binary, after binary")
-    suffix_array = suffixes.repartition("bucket").sortWithinPartitions("bucket", "after")
-    found = f"{_OWNER_TYPES}, start_word long, end_word long, is_first boolean, first_doc_id long"
-    return suffix_array.mapInArrow(compare, found)
+    return suffixes.withColumn("room", F.lit(min_words - anchor_words))
 
 
-def _counted_matches(texts: DataFrame, min_words: int, anchor_words: int, within_documents: bool) -> DataFrame:
-    """The same matches for buckets of any size: tasks count their own windows before the shuffle."""
+def _thinned(suffixes: DataFrame, room: int, max_bucket: int) -> Iterator[DataFrame]:
+    """Crowded buckets as small ones that give the same matches.
 
-    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in by_bytes(batches):
-            words = spaced_words(batch["text"])
-            anchors = find_anchors(words, min_words, anchor_words).among(batch["buckets"].flatten().to_numpy())
-            starts = ranges(anchors.first_window, anchors.last_window - anchors.first_window + 1)
-            rows, window = words.owners(starts), ngrams(words.hashes, min_words)[starts].view(np.int64)
-            yield _with_columns(batch, rows, start_word=starts - words.bounds[rows], window=window)
-
-    windows = rewritten(texts.mapInArrow(split, f"{_OWNER_TYPES}, start_word long, window long"))
-    owner = F.struct("doc_id", "start_word") if within_documents else F.col("doc_id")
-    seen = windows.groupBy("window").agg(
-        F.min(owner).alias("oldest"), F.max(owner).alias("youngest"), F.min("doc_id").alias("first_doc_id")
-    )
-    return join_lookup(windows, seen.where("oldest < youngest").drop("youngest"), ["window"]).select(
-        *_OWNER,
-        "start_word",
-        (F.col("start_word") + min_words).alias("end_word"),
-        (owner == F.col("oldest")).alias("is_first"),
-        "first_doc_id",
+    A bucket with many different contexts gets longer anchors, which tell them apart. One with few is dealt into
+    slices, and each slice also gets the first and the last suffix of every context to compare its own with.
+    """
+    columns = suffixes.columns
+    occurrence = F.struct("doc_id", "position", *ROW_KEY)
+    suffixes = rewritten(suffixes.distinct())
+    while not suffixes.isEmpty():
+        alike = suffixes.groupBy("bucket", *_CONTEXT, "room").agg(
+            F.count("*").alias("size"), F.array_distinct(F.array(F.min(occurrence), F.max(occurrence))).alias("ends")
+        )
+        alike = rewritten(alike)
+        slices = F.when(F.count("*") <= max_bucket, F.ceil(F.sum("size") / max_bucket)).alias("slices")
+        plan = alike.groupBy("bucket").agg(slices, F.sum("size").alias("crowd")).where("crowd > 1")
+
+        witnesses = alike.select("*", F.inline("ends")).select(*columns, F.lit(True).alias("witness"))
+        planned = join_lookup(union_all([suffixes, witnesses]), plan, ["bucket"])
+        own = F.array(F.pmod(F.xxhash64(occurrence), "slices"))
+        dealt_to = F.when(F.col("witness"), F.array_except(F.expr("sequence(0L, slices - 1)"), own)).otherwise(own)
+        dealt = planned.where("slices IS NOT NULL").withColumn("slice", F.explode(dealt_to))
+        yield dealt.withColumn("bucket", F.xxhash64("bucket", "slice")).select(*columns)
+
+        varied = planned.where("slices IS NULL AND witness IS NULL")
+        suffixes = rewritten(_with_longer_anchors(varied, room, room // _FAN_OUT).select(*columns))
+        room //= _FAN_OUT
+
+
+def _with_longer_anchors(suffixes: DataFrame, room: int, new_room: int) -> DataFrame:
+    """Grow each anchor to the left and right in a few ways, so that every window holds one of them."""
+    growth = room - new_room
+    ways = sorted({min(left, growth) for left in range(0, room + 1, new_room + 1)})
+    before, after = (F.octet_length(side) / WORD_BYTES for side in _CONTEXT)
+    possible = F.filter(F.lit(ways), lambda left: (left <= before) & (growth - left <= after))
+    taken = dict(zip(_CONTEXT, (WORD_BYTES * F.col("left"), WORD_BYTES * (growth - F.col("left")))))
+    return suffixes.withColumn("left", F.explode(possible)).withColumns(
+        {
+            "bucket": F.xxhash64("bucket", "left", *(F.substring(side, 1, size) for side, size in taken.items())),
+            "position": F.expr("position - left"),
+            "room": F.lit(new_room),
+            **{side: F.substring(side, size + 1, WORD_BYTES * new_room) for side, size in taken.items()},
+        }
     )
 
 
+def _matches(suffixes: DataFrame, min_words: int, within_documents: bool) -> DataFrame:
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in whole_buckets(batches):
+            found = extend_matches(batch, min_words, within_documents)._asdict()
+            rows = found.pop("suffix")
+            yield pa.record_batch({name: batch[name].take(rows) for name in _OWNER} | found)
+
+    suffix_array = suffixes.repartition("bucket").sortWithinPartitions("bucket", "after")
+    figures = "start_word long, end_word long, is_first boolean, first_doc_id long"
+    return suffix_array.mapInArrow(compare, f"{_OWNER_TYPES}, {figures}")
+
+
 def _merged(matches: DataFrame) -> DataFrame:
     """Join up the matches of one text that overlap or touch."""
     in_order = Window.partitionBy(*_OWNER, "is_first").orderBy("start_word", "end_word")

@@ -14,6 +14,8 @@ import pyarrow.compute as pc
 
 from gridspark.llm.words import Words, bounds_of, ngrams, ranges
 
+WORD_BYTES = 4
+
 
 class Anchors(NamedTuple):
     """Per anchor: its hash, where it is, and where the first and the last window that chose it begin."""
@@ -44,11 +46,11 @@ def find_anchors(words: Words, min_words: int, anchor_words: int) -> Anchors:
 
 
 def contexts(words: Words, anchors: Anchors, min_words: int, anchor_words: int) -> tuple[pa.Array, pa.Array]:
-    """The words of an anchor's windows before it, read backwards, and after it. Each word is four bytes."""
+    """The words of an anchor's windows before it, read backwards, and after it. Each word is ``WORD_BYTES``."""
     symbols = (words.hashes >> 32).astype(np.uint32)
 
     def packed(positions: np.ndarray, counts: np.ndarray) -> pa.Array:
-        buffers = [None, pa.py_buffer(4 * bounds_of(counts)), pa.py_buffer(symbols[positions])]
+        buffers = [None, pa.py_buffer(WORD_BYTES * bounds_of(counts)), pa.py_buffer(symbols[positions])]
         return pa.Array.from_buffers(pa.large_binary(), len(counts), buffers).cast(pa.binary())
 
     onwards = anchors.position + anchor_words
@@ -73,35 +75,35 @@ class Matches(NamedTuple):
     """Per match: the suffix it was grown from, its span in words, and the lowest document that shares part of it."""
 
     suffix: np.ndarray
-    start: np.ndarray
-    end: np.ndarray
+    start_word: np.ndarray
+    end_word: np.ndarray
     is_first: np.ndarray
     first_doc_id: np.ndarray
 
 
-def extend_matches(suffixes: pa.RecordBatch, min_words: int, anchor_words: int, within_documents: bool) -> Matches:
+def extend_matches(suffixes: pa.RecordBatch, min_words: int, within_documents: bool) -> Matches:
     """Grow whole buckets, sorted by ``bucket`` and ``after``, to the repeated windows around their anchors.
 
     Suffixes that agree for ``n`` words to the right are consecutive, and comparing neighbours finds those runs.
     Sorting by ``before`` does the same to the left. A window repeats where two suffixes share both runs.
     """
-    room, count = min_words - anchor_words, len(suffixes)
-    doc_id, position, bucket = (suffixes[name].to_numpy() for name in ("doc_id", "position", "bucket"))
+    doc_id, position, bucket, rooms = (suffixes[name].to_numpy() for name in ("doc_id", "position", "bucket", "room"))
+    room, count = int(rooms.max()), len(suffixes)
     mirrored = pc.sort_indices(suffixes, [("bucket", "ascending"), ("before", "ascending")]).to_numpy()
     rightwards = _shared_with_previous(bucket, suffixes["after"], room)
     leftwards = _shared_with_previous(bucket[mirrored], suffixes["before"].take(mirrored), room)
     unmirrored, by_age = np.argsort(mirrored), np.lexsort((position, doc_id))
+    owner = np.unique([doc_id, position], axis=1, return_inverse=True)[1] if within_documents else doc_id
 
     # Row 0 is for windows that were seen before, row 1 for those that are seen here first.
     furthest, nearest = np.full((2, count), -1), np.full((2, count), room)
     first_doc_id = np.tile(doc_id, (2, 1))
     for left in range(room + 1):
-        runs = np.cumsum(rightwards < room - left) * (count + 1) + np.cumsum(leftwards < left)[unmirrored]
+        runs = np.cumsum(rightwards < rooms - left) * (count + 1) + np.cumsum(leftwards < left)[unmirrored]
         order = by_age[np.argsort(runs[by_age], kind="stable")]
         opens = np.flatnonzero(np.diff(runs[order], prepend=-1))
         sizes = np.diff(opens, append=count)
         oldest, youngest = np.repeat(order[opens], sizes), np.repeat(order[opens + sizes - 1], sizes)
-        owner = np.arange(count) if within_documents else doc_id
         repeated = owner[oldest] != owner[youngest]
         at = (owner[order] == owner[oldest])[repeated].astype(int), order[repeated]
         furthest[at], nearest[at] = left, np.minimum(nearest[at], left)
@@ -116,7 +118,7 @@ def _shared_with_previous(bucket: np.ndarray, context: pa.Array, room: int) -> n
     """How many words of its context each suffix shares with the one before; -1 at the start of a bucket."""
     _, offsets, data = (context := context.cast(pa.large_binary())).buffers()
     offsets = np.frombuffer(offsets, np.int64, len(context) + 1, 8 * context.offset)
-    lengths = np.diff(offsets) // 4
+    lengths = np.diff(offsets) // WORD_BYTES
     symbols = np.zeros((len(context), room + 1), np.uint32)
     filled = np.arange(room + 1) < lengths[:, None]
     symbols[filled] = np.frombuffer(data or b"", np.uint32, lengths.sum(), offsets[0])

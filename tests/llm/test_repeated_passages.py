@@ -34,7 +34,7 @@ def by_brute_force(texts: list[str], length: int, within: bool) -> list[list]:
 
 
 @pytest.mark.parametrize(
-    ("anchor_words", "within", "max_bucket"), [(4, False, 2000), (4, True, 2000), (6, False, 40), (12, True, 1)]
+    ("anchor_words", "within", "max_bucket"), [(4, False, 2000), (2, True, 3), (6, False, 20), (12, True, 1)]
 )
 def test_spans_equal_brute_force(spark, settings, as_on_a_cluster, anchor_words, within, max_bucket):
     """Texts of two words repeat by chance in every way, with near misses on both sides."""
@@ -65,7 +65,7 @@ def test_later_copies_are_cut_and_the_first_stays(spark):
 
 def test_odd_rows(spark):
     passage, own, long = prose("passage", 60), prose("own", 60), prose("long", 300_000)
-    rows = [(None, passage), (1, own), (1, own), (2, None), (3, ""), (4, f"{long} {passage}"), (5, passage), (5, passage)]
+    rows = [(None, passage), (1, own), (1, own), (2, None), (3, ""), (4, f"{long} {passage}"), *[(5, passage)] * 2]
     docs = with_clashing_columns(documents(spark, [*rows, (5, "other text")]))
     found = repeated_passages(docs)
     assert_same_rows(found.select(*SPAN), [(4, 300_000, 300_060, True, 4), (5, 0, 60, False, 4)])
