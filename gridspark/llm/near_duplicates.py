@@ -113,7 +113,8 @@ def _pairs_with_centres(members: DataFrame) -> DataFrame:
     ranked = ranked.select("doc_id", "company", F.explode("buckets").alias("bucket"))
     centres = ranked.groupBy("bucket").agg(F.max(F.struct("company", F.col("doc_id").alias("other"))).alias("centre"))
     offered = join_lookup(members, centres.select("bucket", "centre.*"), ["bucket"])
-    return offered.groupBy("doc_id").agg(F.max(F.struct("company", "other")).other.alias("other")).where("doc_id != other")
+    best = offered.groupBy("doc_id").agg(F.max(F.struct("company", "other")).other.alias("other"))
+    return best.where("doc_id != other")
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -158,7 +159,7 @@ def _pairs_by_prefix(texts: DataFrame, similarity: Similarity) -> DataFrame:
     sets = sets.withColumn("size", F.size("shingles").cast("long"))
     postings = sets.select("doc_id", "content_hash", "group", "size", F.explode("shingles").alias("shingle"))
     counts = postings.groupBy("shingle").agg(F.expr("count(*) AS count"), F.expr("min(group) < max(group) AS mixed"))
-    postings = join_lookup(postings, counts.where("mixed").drop("mixed"), ["shingle"])
+    postings = postings.join(counts.where("mixed").drop("mixed").hint("rebalance"), "shingle")
 
     following = F.dense_rank().over(Window.partitionBy("doc_id", "content_hash").orderBy(F.desc("count"), "shingle"))
     postings = postings.withColumn("following", following.cast("long"))
