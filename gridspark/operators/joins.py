@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from gridspark.storage.scratch import materialize
 
-BROADCAST_BYTES = 64 << 20
+# A broadcast hash table takes four to five times the size of its rows.
+BROADCAST_BYTES = 16 << 20
 ROWS_PER_TASK = 4_000_000
 
 
