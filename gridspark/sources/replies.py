@@ -118,10 +118,10 @@ def request_outcomes(settled: DataFrame) -> DataFrame:
     )
 
 
-def raw_records(settled: DataFrame, datasets: Sequence[str]) -> DataFrame:
+def raw_records(settled: DataFrame, datasets: Sequence[str], *carry: str) -> DataFrame:
     """The records of the replies that count, with their origin, under the columns of the datasets' raw tables."""
     records = _one_row_per_record(settled, datasets)
-    return records.selectExpr("dataset", "request_id", *ARRIVAL, *_as_raw_columns(datasets))
+    return records.selectExpr("dataset", *carry, "request_id", *ARRIVAL, *_as_raw_columns(datasets))
 
 
 def typed_records(settled: DataFrame) -> DataFrame:
@@ -158,5 +158,5 @@ def _as_raw_columns(datasets: Sequence[str]) -> list[str]:
 
 def _one_row_per_record(settled: DataFrame, datasets: Sequence[str]) -> DataFrame:
     chosen = settled.where(F.isnull("problem") & F.col("dataset").isin(*datasets))
-    records = chosen.select("dataset", "request_id", "reply_id", F.posexplode("records").alias("position", "record"))
+    records = chosen.selectExpr("* EXCEPT (records)", "posexplode(records) AS (position, record)")
     return records.withColumn("record_no", F.col("position") + 1)

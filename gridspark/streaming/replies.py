@@ -22,11 +22,20 @@ from gridspark.streaming.jobs import StreamJob
 
 _RAW_COLUMNS = dict.fromkeys(members_of(DATASETS).values(), TEXT)
 
+# Appends go to the years asked for, so the years that nobody asks for again are never rewritten.
+_YEAR = "coalesce(year(start_date), 0)"
+
+# Replies to one request may name different years, so readers settle across partitions too.
 REQUESTS = Layout(
     struct(request_id=LONG, dataset=TEXT, start_date=DATE, reply_id=LONG, problem=TEXT, records=LONG, attempts=LONG),
+    _YEAR,
     fold=settle_requests,
+    view=settle_requests,
+)
+RECORDS = Layout(
+    struct(dataset=TEXT, start_date=DATE, request_id=LONG, reply_id=LONG, record_no=INT, **_RAW_COLUMNS),
+    f"dataset || '-' || {_YEAR}",
 )
-RECORDS = Layout(struct(dataset=TEXT, request_id=LONG, reply_id=LONG, record_no=INT, **_RAW_COLUMNS), "dataset")
 SET_ASIDE = Layout(struct(reply_id=LONG, request_id=LONG, dataset=TEXT, start_date=DATE, attempt=INT, problem=TEXT))
 
 
@@ -44,7 +53,8 @@ def ingest_replies(replies: DataFrame, warehouse: Warehouse) -> StreamJob:
         with cached(judge_replies(rows, DATASETS)) as judged:
             set_aside.append(unusable_replies(judged), mark)
             settled = settle_requests(judged.withColumn("records", F.expr("bigint(array_size(records))")))
-            records.append(raw_records(join_lookup(judged, settled.select("reply_id"), ["reply_id"]), DATASETS), mark)
+            chosen = join_lookup(judged, settled.select("reply_id"), ["reply_id"])
+            records.append(raw_records(chosen, DATASETS, "start_date"), mark)
             requests.append(settled, mark)
 
     return StreamJob(replies, apply_batch, requests)
@@ -53,7 +63,9 @@ def ingest_replies(replies: DataFrame, warehouse: Warehouse) -> StreamJob:
 def chosen_records(warehouse: Warehouse, datasets: Sequence[str] = DATASETS) -> DataFrame:
     """The ingested records of the replies that count, once each."""
     chosen = warehouse.table("requests", REQUESTS).read().where("problem IS NULL").select("reply_id")
-    return join_lookup(warehouse.table("reply_records", RECORDS).read(datasets), chosen, ["reply_id"])
+    records = warehouse.table("reply_records", RECORDS)
+    partitions = [label for label in records.folders() if label.partition("-")[0] in datasets]
+    return join_lookup(records.read(partitions), chosen, ["reply_id"])
 
 
 def ingest_summary(requests: DataFrame) -> DataFrame:
