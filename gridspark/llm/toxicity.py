@@ -9,14 +9,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridspark.llm.convnet import ConvNet, Shape, train, word_codes
 from gridspark.llm.documents import ROW_KEY, keyed_texts, row_key, whole_text
 from gridspark.llm.words import by_bytes
 from gridspark.operators.joins import join_lookup
-from gridspark.operators.ordering import top_k
 from gridspark.storage.scratch import materialize, rewritten
 
 THRESHOLD = 0.3
@@ -33,7 +33,7 @@ def fit_toxicity(
 ) -> ConvNet:
     """Learn ``labels`` (``doc_id``, ``toxic`` 0 or 1) from the texts alone.
 
-    The driver fits on a seeded sample of whole documents: at most ``max_documents`` and ``max_bytes``, half of both
+    The fit collects a seeded sample of whole documents: at most ``max_documents`` and ``max_bytes``, half of both
     for each label. Scores are then shifted back to the labels' true shares. Copies of a text are sampled once.
 
     Null labels and null ids teach nothing. An id with several labels is toxic if any says so. Without toxic
@@ -43,10 +43,15 @@ def fit_toxicity(
     distinct = labelled.groupBy("toxic", "content_hash").agg(
         F.min("id_hash").alias("id_hash"), F.max(F.octet_length("text")).alias("bytes")
     )
-    distinct = materialize(distinct.withColumn("turn", F.xxhash64(F.lit(seed), "content_hash")))
-    drawn = top_k(distinct.where(F.col("bytes") <= max_bytes // 2), ["turn"], max_documents // 2, ["toxic"])
-    drawn = drawn.withColumn("reached", F.sum("bytes").over(Window.partitionBy("toxic").orderBy("rank")))
-    chosen = drawn.where(F.col("reached") <= max_bytes // 2).select(*ROW_KEY, "toxic", "turn")
+    turn = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "content_hash"), 11) / (1 << 53)
+    distinct = materialize(distinct.withColumn("turn", turn))
+    totals = distinct.selectExpr("count_if(toxic = 0)", "count_if(toxic = 1)").first()
+    # Turns are spread evenly from 0 to 1, so about twice the keys needed are collected, however many there are.
+    early = F.col("turn") < F.lit([max_documents / max(total, 1) for total in totals])[F.col("toxic")]
+    keys = distinct.where(early & (F.col("bytes") <= max_bytes // 2)).toArrow().sort_by("turn")
+    halves = (keys.filter(pc.field("toxic") == label)[: max_documents // 2] for label in (0, 1))
+    fitting = (half.filter(np.cumsum(half["bytes"].to_numpy()) <= max_bytes // 2) for half in halves)
+    chosen = docs.sparkSession.createDataFrame(pa.concat_tables(fitting), distinct.schema)
 
     sample = join_lookup(keyed_texts(docs), chosen, ROW_KEY).select("turn", "toxic", "text").distinct().toArrow()
     sample = sample.sort_by([("turn", "ascending"), ("toxic", "ascending")])
@@ -55,8 +60,7 @@ def fit_toxicity(
     net = train(texts, toxic, shape, seed=seed)
 
     if 0 < toxic.sum() < len(toxic):
-        everywhere = dict(distinct.groupBy("toxic").count().collect())
-        net.weights[-1] += math.log(everywhere[1] / everywhere[0] * (len(toxic) - toxic.sum()) / toxic.sum())
+        net.weights[-1] += math.log(totals[1] / totals[0] * (len(toxic) - toxic.sum()) / toxic.sum())
     return net
 
 
