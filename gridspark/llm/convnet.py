@@ -117,7 +117,7 @@ class _Evidence:
     network learns its texts by heart. So the first dimension of the table starts as this evidence.
     """
 
-    PRIOR_TEXTS = 4
+    PRIOR_TEXTS = 16
 
     def __init__(self, net: ConvNet, texts: Sequence[np.ndarray], labels: np.ndarray, weights: np.ndarray):
         self.net, self.counts, exposure = net, np.zeros((2, len(net.table))), np.ones(2)

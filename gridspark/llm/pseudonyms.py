@@ -6,6 +6,7 @@ different values never share one, and the key's holder can undo it. Everything h
 row: nothing is shuffled and no table of values exists.
 """
 
+import string
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -212,30 +213,37 @@ DATE = Format(
     _write_date,
 )
 
+_ACCENTED = "àáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"
+_ALPHABETS = [string.digits, string.ascii_lowercase, string.ascii_uppercase, _ACCENTED, _ACCENTED.upper()]
+_SIGN = f"[{''.join(_ALPHABETS)}]"
+
 
 def _mailbox(value: Column) -> Column:
     return F.substring_index(value, "@", 1)
 
 
+def _alphabet_of(sign: Column) -> Column:
+    return F.filter(F.lit(_ALPHABETS), lambda alphabet: alphabet.contains(sign))[0]
+
+
 def _read_sign(sign: Column) -> Column:
-    number = F.conv(sign, 36, 10).cast("int")
-    return F.when(number < 10, _symbol(number, 10)).otherwise(_symbol(number - 10, 26))
+    return _let(_alphabet_of(sign), lambda alphabet: _symbol(F.position(sign, alphabet) - 1, F.length(alphabet)))
 
 
 def _write_email(value: Column, symbols: Column) -> Column:
     def like(sign: Column, symbol: Column) -> Column:
-        return F.char(F.when(sign >= "a", ord("a")).when(sign >= "A", ord("A")).otherwise(ord("0")) + symbol)
+        return F.substring(_alphabet_of(sign), symbol + 1, 1)
 
-    signs = F.zip_with(_all(_mailbox(value), "[A-Za-z0-9]"), symbols, like)
-    return F.concat_ws("@", _refill(_mailbox(value), "[A-Za-z0-9]", signs), F.substring_index(value, "@", -1))
+    signs = F.zip_with(_all(_mailbox(value), _SIGN), symbols, like)
+    return F.concat_ws("@", _refill(_mailbox(value), _SIGN, signs), F.substring_index(value, "@", -1))
 
 
-# The ASCII letters and digits before the at sign change, each within its class. The domain stays.
+# The Latin letters and the digits before the at sign change, each within its alphabet. The domain stays.
 EMAIL = Format(
     "email",
     r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++){1,126}",
-    lambda value: _mailbox(value).rlike("[A-Za-z0-9]"),
-    lambda value: F.transform(_all(_mailbox(value), "[A-Za-z0-9]"), _read_sign),
+    lambda value: _mailbox(value).rlike(_SIGN),
+    lambda value: F.transform(_all(_mailbox(value), _SIGN), _read_sign),
     _write_email,
 )
 

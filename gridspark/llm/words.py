@@ -102,11 +102,16 @@ def spaced_words(texts: pa.Array, lower: bool = False) -> Words:
 
 
 class PlainText:
-    """Texts as lower-case words of letters and digits, so that case, spacing and punctuation do not count."""
+    """Texts as lower-case words of letters and digits, so that case, spacing and punctuation do not count.
+
+    Chinese and Japanese have no spaces, so each of their characters is a word.
+    """
 
     def __init__(self, texts: pa.Array):
         self._data, self._offsets = utf8(pc.utf8_lower(texts))
-        self._starts, self._ends = _runs(_in_words(self._data), self._offsets)
+        ideographs = np.flatnonzero((self._data >= 0xE3) & (self._data <= 0xE9))
+        breaks = np.concatenate([self._offsets, ideographs, ideographs + 3])
+        self._starts, self._ends = _runs(_in_words(self._data), breaks)
         self._folded = np.frombuffer(self._data.tobytes().replace("ß".encode(), b"ss"), np.uint8)
         bounds = np.searchsorted(self._starts, self._offsets)
         self.words = Words(_hashes(self._folded, self._starts, self._ends), bounds)
@@ -136,10 +141,10 @@ def _in_words(data: np.ndarray) -> np.ndarray:
     return inside
 
 
-def _runs(inside: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _runs(inside: np.ndarray, breaks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     joined = np.zeros(len(inside) + 1, bool)
     joined[1:-1] = inside[1:] & inside[:-1]
-    joined[offsets] = False
+    joined[breaks] = False
     return np.flatnonzero(inside & ~joined[:-1]), np.flatnonzero(inside & ~joined[1:]) + 1
 
 

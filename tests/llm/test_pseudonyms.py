@@ -38,6 +38,7 @@ VALUES = {
     "2024-02-29": ("date", date.fromisoformat),
     "31.12.1999": ("date", lambda value: datetime.strptime(value, "%d.%m.%Y")),
     "12/31/1999": ("date", lambda value: datetime.strptime(value, "%m/%d/%Y")),
+    "éñü@example.com": ("email", bool),
     "Añn.Lee+7@mail.example.com": ("email", lambda value: value.endswith("@mail.example.com")),
 }
 
@@ -47,7 +48,9 @@ def pseudonyms(spark, texts, key=KEY) -> list[str]:
 
 
 def layout(text: str) -> str:
-    return re.sub("[a-z]", "a", re.sub("[A-Z]", "A", re.sub("[0-9]", "0", text)))
+    for signs in ("a-z", "A-Z", "0-9", "à-ÿ"):
+        text = re.sub(f"[{signs}]", signs[0], text)
+    return text
 
 
 def test_a_pseudonym_is_another_valid_value_of_the_same_format(spark):

@@ -36,6 +36,10 @@ def test_plain_words_ignore_case_and_punctuation():
     assert (plain.span(0, 1, 3), plain.span(2, 5, 7)) == ((3, 14), (6, 12))
 
 
+def test_each_ideograph_is_a_word():
+    assert_hashes_stand_for(PlainText(pa.array(["ab日本の日c、本"])).words, [["ab", *"日本の日c本"]])
+
+
 @EXAMPLES
 @given(st.lists(st.sampled_from("ab"), max_size=40), st.integers(1, 9))
 def test_equal_runs_and_only_those_have_equal_hashes(letters, n):
