@@ -53,10 +53,7 @@ def fit_toxicity(
     fitting = (half.filter(np.cumsum(half["bytes"].to_numpy()) <= max_bytes // 2) for half in halves)
     chosen = docs.sparkSession.createDataFrame(pa.concat_tables(fitting), distinct.schema)
 
-    sample = join_lookup(keyed_texts(docs), chosen, ROW_KEY).select("turn", "toxic", "text").distinct().toArrow()
-    sample = sample.sort_by([("turn", "ascending"), ("toxic", "ascending")])
-    texts = [words for batch in by_bytes(sample.to_batches()) for words in word_codes(batch["text"])]
-    toxic = sample["toxic"].to_numpy()
+    texts, toxic = _collected(join_lookup(keyed_texts(docs), chosen, ROW_KEY))
     net = train(texts, toxic, shape, seed=seed)
 
     if 0 < toxic.sum() < len(toxic):
@@ -110,6 +107,14 @@ def judge_toxicity(
     return judged.select("doc_id", *ROW_KEY, "score", "threshold", F.expr("score >= threshold AS rejected"))
 
 
+def _collected(sample: DataFrame) -> tuple[list[np.ndarray], np.ndarray]:
+    """The words and labels of a sample, in the order of its turns. The texts themselves are not kept."""
+    rows = sample.select("turn", "toxic", "text").distinct().toArrow()
+    texts = [words for batch in by_bytes(rows.to_batches()) for words in word_codes(batch["text"])]
+    order = np.lexsort((rows["toxic"], rows["turn"]))
+    return [texts[at] for at in order], rows["toxic"].to_numpy()[order]
+
+
 def _one_label_each(labels: DataFrame) -> DataFrame:
     known = labels.select("doc_id", F.col("toxic").cast("boolean").cast("int")).dropna()
     return known.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
