@@ -129,23 +129,21 @@ def _thinned(suffixes: DataFrame, room: int, max_bucket: int) -> Iterator[DataFr
     A bucket with many different contexts gets longer anchors, which tell them apart. One with few is dealt into
     slices, and each slice also gets the first and the last suffix of every context to compare its own with.
     """
-    columns = suffixes.columns
-    occurrence = F.struct("doc_id", "position", *ROW_KEY)
+    columns, occurrence = suffixes.columns, F.struct("doc_id", "position", *ROW_KEY)
+    ends = F.array_distinct(F.array(F.min(occurrence), F.max(occurrence))).alias("ends")
+    slices = F.when(F.count("*") <= max_bucket, F.ceil(F.sum("size") / max_bucket)).alias("slices")
+
     suffixes = rewritten(suffixes.distinct())
     while not suffixes.isEmpty():
-        alike = suffixes.groupBy("bucket", *_CONTEXT, "room").agg(
-            F.count("*").alias("size"), F.array_distinct(F.array(F.min(occurrence), F.max(occurrence))).alias("ends")
-        )
-        alike = rewritten(alike)
-        slices = F.when(F.count("*") <= max_bucket, F.ceil(F.sum("size") / max_bucket)).alias("slices")
+        alike = rewritten(suffixes.groupBy("bucket", *_CONTEXT, "room").agg(F.count("*").alias("size"), ends))
         plan = alike.groupBy("bucket").agg(slices, F.sum("size").alias("crowd")).where("crowd > 1")
-
         witnesses = alike.select("*", F.inline("ends")).select(*columns, F.lit(True).alias("witness"))
         planned = join_lookup(union_all([suffixes, witnesses]), plan, ["bucket"])
-        own = F.array(F.pmod(F.xxhash64(occurrence), "slices"))
-        dealt_to = F.when(F.col("witness"), F.array_except(F.expr("sequence(0L, slices - 1)"), own)).otherwise(own)
-        dealt = planned.where("slices IS NOT NULL").withColumn("slice", F.explode(dealt_to))
-        yield dealt.withColumn("bucket", F.xxhash64("bucket", "slice")).select(*columns)
+
+        dealt = planned.where("slices IS NOT NULL").withColumn("slice", F.pmod(F.xxhash64(occurrence), "slices"))
+        other_slices = F.explode(F.expr("array_remove(sequence(0L, slices - 1), slice)"))
+        for rows in (dealt.where("witness IS NULL"), dealt.where("witness").withColumn("slice", other_slices)):
+            yield rows.withColumn("bucket", F.xxhash64("bucket", "slice")).select(*columns)
 
         varied = planned.where("slices IS NULL AND witness IS NULL")
         suffixes = rewritten(_with_longer_anchors(varied, room, room // _FAN_OUT).select(*columns))

@@ -77,3 +77,7 @@ def test_odd_rows(spark):
 def test_no_documents(spark):
     docs = documents(spark, [])
     assert cut_passages(docs, repeated_passages(docs)).isEmpty()
+
+
+def test_a_repeated_row_is_no_repeat_within_its_document(spark):
+    assert repeated_passages(documents(spark, [(1, prose(1, 60))] * 2), within_documents=True).isEmpty()
