@@ -36,7 +36,7 @@ def report_problems(what: str, problems: DataFrame, output: str | None = None) -
     if not shown:
         return Problems()
     folder = save_problems(what, problems, output)
-    count = problems.sparkSession.read.schema(problems.schema).parquet(folder).count()
+    count = len(shown) if len(shown) < LOGGED_PROBLEMS else problems.sparkSession.read.parquet(folder).count()
     log.warning("%s: %d in all, listed in %s", what, count, folder)
     for row in shown:
         log.warning("%s: %s", what, ", ".join(f"{column}={value}" for column, value in row.asDict().items()))
