@@ -1,10 +1,20 @@
+import math
 import os
 from pathlib import Path
 
 import pytest
 
+from gridspark.operators import joins
+
 
 @pytest.fixture(scope="session")
 def corpus() -> str:
     """The folder with the sample documents, labels, benchmark and pages."""
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+
+
+@pytest.fixture
+def nothing_is_small(monkeypatch, settings):
+    """Join as over a large corpus, where no result fits a broadcast."""
+    monkeypatch.setattr(joins, "_bytes_of", lambda _: math.inf)
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})

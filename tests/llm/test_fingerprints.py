@@ -48,7 +48,7 @@ def test_likeness_follows_the_share_of_common_terms(spark, lexicon):
         assert mean == pytest.approx(shared / 100, abs=0.1)
 
 
-def test_odd_rows(spark, lexicon):
+def test_odd_rows(spark, lexicon, nothing_is_small):
     text, long = prose(1, 50, 2000), "the " * 300_000
     rows = [(None, text), (1, text), (1, text), (2, None), (3, ""), (4, "the once"), (5, "once w1x"), (6, long + text)]
     docs = with_clashing_columns(documents(spark, rows))

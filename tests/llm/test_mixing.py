@@ -67,7 +67,7 @@ def test_draws_follow_the_seed_and_not_the_partitioning(spark):
     assert drawn(docs, 1) != drawn(docs, 0) == drawn(docs.repartition(7), 0)
 
 
-def test_odd_rows(spark):
+def test_odd_rows(spark, nothing_is_small):
     rows = [(None, "a b", None, "é"), (1, "a"), (1, "a"), (2, None, None, "Z"), (3, " ", None, "é")]
     docs = with_clashing_columns(documents(spark, [*rows, (4, prose(4, 400_000), None, "a")]))
     mix = mix_sources(docs, rotating_weights)

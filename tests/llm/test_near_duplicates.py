@@ -66,7 +66,7 @@ def test_ties_case_and_short_texts(spark):
     assert [row.component_id for row in found] == [0, 0, 2, 3, 4, 4, 6, 7, 8, 9]
 
 
-def test_odd_rows(spark):
+def test_odd_rows(spark, nothing_is_small):
     text, long = prose(1, 50), prose("long", 300_000)
     kept = [(None, text), (-1, text), (2, None), (3, ""), (4, " "), (5, ""), (6, long)]
     docs = with_clashing_columns(documents(spark, [*kept, (-1, text), (7, f"x {long}"), (8, text), (8, text)]))

@@ -63,7 +63,7 @@ def test_later_copies_are_cut_and_the_first_stays(spark):
     assert_same_rows(result, [(0, texts[0]), (1, f" é\tc {short}"), (2, "")])
 
 
-def test_odd_rows(spark):
+def test_odd_rows(spark, nothing_is_small):
     passage, own, long = prose("passage", 60), prose("own", 60), prose("long", 300_000)
     rows = [(None, passage), (1, own), (1, own), (2, None), (3, ""), (4, f"{long} {passage}"), *[(5, passage)] * 2]
     docs = with_clashing_columns(documents(spark, [*rows, (5, "other text")]))

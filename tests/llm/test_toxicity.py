@@ -73,7 +73,7 @@ def test_the_sample_keeps_to_its_bounds(spark, monkeypatch):
     assert [len(call.args[0]) for call in toxicity.train.call_args_list] == [20, 6]
 
 
-def test_odd_rows(spark):
+def test_odd_rows(spark, nothing_is_small):
     # "grumpus" is made up for the test, to stand for an insult.
     taught = [(at, prose(at, 5 + at * 7 % 400, 200) + " grumpus" * (at % 2), "en") for at in range(10, 310)]
     labels = [(at, at % 2) for at, *_ in taught] + [(None, 1), (2, None), (11, 0), (11, 1), (9999, 1)]

@@ -63,7 +63,7 @@ def test_purity_is_drawn_towards_the_parent_and_a_rule_overrides_it(spark):
     )
 
 
-def test_odd_rows(spark):
+def test_odd_rows(spark, nothing_is_small):
     rows = [(None, None), ("", True), ("http://a/" + "x/" * 100_000, False), ("http://a//", None), ("http://a//", None)]
     pages = with_clashing_columns(frame(spark, PAGES, rows)).selectExpr("*", "1 AS verdict")
     judged = judge_urls(pages)
