@@ -5,14 +5,20 @@ grows with the logarithm of a component's size, not with the length of its chain
 of links never grows. A link always points from a ``node`` to a lower ``root``.
 """
 
+from itertools import batched
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from gridspark.operators.joins import join_lookup
 from gridspark.storage.scratch import rewritten
 
+LINKS_PER_TASK = 250_000
+
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
     """Given two columns of linked ids, each ``node`` with the lowest id of its component as ``root``.
 
     Roots themselves get no row.
@@ -20,8 +26,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     ends = edges.columns
     links = edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
     while True:
-        links = rewritten(_join_up_batches(links.where("node != root").distinct()))
-        if _all_stars(links):
+        links = rewritten(links.where("node != root").distinct())
+        tasks = links.count() // links_per_task + 1
+        links = rewritten(_join_up(links.coalesce(tasks), links_per_task))
+        if tasks == 1 or _all_stars(links):
             return links
         links = _small_star(_large_star(links))
 
@@ -48,24 +56,28 @@ def _all_stars(links: DataFrame) -> bool:
     return roles.groupBy("id").agg(F.expr("any(has_root) AND count(*) > 1 AS open")).where("open").isEmpty()
 
 
-def _join_up_batches(links: DataFrame) -> DataFrame:
-    """Collapse the chains that lie within one Arrow batch: a map-side combine that saves whole passes."""
+def _join_up(links: DataFrame, at_once: int) -> DataFrame:
+    """Collapse the chains among every ``at_once`` links of a task: a map-side combine that saves whole passes."""
+    schema = to_arrow_schema(links.schema)
+
+    def collapsed(pairs) -> pa.RecordBatch:
+        parent = {}
+
+        def find(node):
+            while (above := parent.get(node, node)) != node:
+                parent[node] = parent.get(above, above)
+                node = parent[node]
+            return node
+
+        for pair in pairs:
+            low, high = sorted(map(find, pair))
+            if low != high:
+                parent[high] = low
+        nodes = list(parent)
+        return pa.record_batch([nodes, list(map(find, nodes))], schema=schema)
 
     def collapse(batches):
-        for batch in batches:
-            parent = {}
-
-            def find(node):
-                while (above := parent.get(node, node)) != node:
-                    parent[node] = parent.get(above, above)
-                    node = parent[node]
-                return node
-
-            for pair in zip(*batch.to_pydict().values()):
-                low, high = sorted(map(find, pair))
-                if low != high:
-                    parent[high] = low
-            nodes = list(parent)
-            yield batch.from_pydict({"node": nodes, "root": list(map(find, nodes))}, batch.schema)
+        pairs = (pair for batch in batches for pair in zip(*batch.to_pydict().values()))
+        return map(collapsed, batched(pairs, at_once))
 
     return links.mapInArrow(collapse, links.schema)

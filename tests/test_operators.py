@@ -211,15 +211,14 @@ def test_runs_and_gaps_across_blocks(spark, block):
     assert_same_rows(runs.gaps(rows, ["key"], F.col("at"), block), expected_gaps)
 
 
-@pytest.mark.parametrize("links_per_batch", [2, 10_000])
-def test_components_of_a_chain_a_hub_and_a_ring(spark, settings, links_per_batch):
+@pytest.mark.parametrize("links_per_task", [2, 10_000])
+def test_components_of_a_chain_a_hub_and_a_ring(spark, links_per_task):
     names = random.Random(5).sample([f"n{at}" for at in range(100)], 100)
     chain, hub, ring, alone = names[:40], names[40:90], names[90:99], names[99]
     edges = [*zip(chain, chain[1:]), *((hub[0], leaf) for leaf in hub), *zip(ring, ring[1:] + ring[:1]), (alone, alone)]
     linked = frame(spark, "a string, b string", edges + edges[:9])
-    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": str(links_per_batch)})
     expected = [(node, min(group)) for group in (chain, hub, ring) for node in group if node != min(group)]
-    assert_same_rows(connected_components(linked), expected)
+    assert_same_rows(connected_components(linked, links_per_task), expected)
 
 
 def edit_distance(left: str, right: str) -> int:
