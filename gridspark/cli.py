@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridspark import catalog
 from gridspark.jobs import exports, fetches, files
+from gridspark.jobs.checks import FEEDS
 from gridspark.jobs.imports import import_csv
 from gridspark.jobs.refresh import RefreshFailed, refresh_market, stored_directory
-from gridspark.jobs.updates import FEEDS, refetch_range, update_market
+from gridspark.jobs.updates import refetch_range, update_market
 from gridspark.plans.market import Market
 from gridspark.plans.plants import Directory
 from gridspark.reports import pages

@@ -18,6 +18,9 @@ from gridspark.storage.tables import Mark, StoredTable
 
 log = logging.getLogger(__name__)
 
+# Each feed's time column.
+FEEDS = {"spot_feed": "fecha_hora", "offer_feed": "fecha_hora", "generation_feed": "fecha"}
+
 
 @dataclass(frozen=True)
 class LoadReport:
@@ -40,40 +43,39 @@ def check_times(raw: DataFrame, time: str, name: str, strict: bool, output: str
     return _judge_times(texts, raw.where(is_malformed_time(time)), name, strict, output)
 
 
-@contextmanager
-def checked_groups(
-    feed: DataFrame, time: str, keys: Sequence[Column], figures: Sequence[Column], name: str, strict: bool, output: str
-) -> Iterator[tuple[DataFrame, Row]]:
-    """Aggregate the raw table ``name``, and do the work of ``check_times`` in the same scan.
+def timed(feed: DataFrame, name: str) -> DataFrame:
+    """One of the ``FEEDS`` with its parsed time as ``moment``. A row without one is also packed into ``untimed``.
 
-    ``keys`` may use the parsed time as ``moment``. Rows without one go through the aggregate whole, as groups of
-    their own. Within the block, the groups with all their keys are there to be stored.
+    Grouping by ``untimed`` too carries such rows whole through an aggregate, so ``checked`` needs no scan of its own.
     """
     check_schema(feed, RAW[name], name)
-    timed = feed.select(*RAW[name].names, parse_timestamp(time).alias("moment"))
-    untimed = F.when(F.isnull("moment"), F.to_json(F.struct(*RAW[name].names))).alias("untimed")
-    with cached(timed.groupBy(*keys, untimed).agg(*figures, F.count("*").alias("raw_rows"))) as groups:
+    rows = feed.select(*RAW[name].names, parse_timestamp(FEEDS[name]).alias("moment"))
+    return rows.withColumn("untimed", F.when(F.isnull("moment"), F.to_json(F.struct(*RAW[name].names))))
+
+
+@contextmanager
+def checked(groups: DataFrame, name: str, strict: bool, output: str) -> Iterator[Row]:
+    """``check_times`` from an aggregate of ``timed`` rows that counts its ``raw_rows``. The block may reuse it."""
+    time = f"row.{FEEDS[name]}"
+    with cached(groups):
         rows = groups.select(F.from_json("untimed", RAW[name]).alias("row"), "raw_rows")
-        missing = f"row IS NOT NULL AND row.{time} IS NULL AS missing"
-        texts = rows.selectExpr("raw_rows", missing, f"row.{time} AS malformed")
-        malformed = rows.where(f"row.{time} IS NOT NULL").selectExpr("row.*", "raw_rows AS copies")
-        counts = _judge_times(texts, malformed, name, strict, output)
-        yield groups.dropna(subset=groups.columns[: len(keys)]), counts
+        texts = rows.selectExpr("raw_rows", f"row IS NOT NULL AND {time} IS NULL AS missing", f"{time} AS malformed")
+        malformed = rows.where(f"{time} IS NOT NULL").selectExpr("row.*", "raw_rows AS copies")
+        yield _judge_times(texts, malformed, name, strict, output)
 
 
 def _judge_times(texts: DataFrame, malformed_rows: DataFrame, name: str, strict: bool, output: str | None) -> Row:
-    kinds = texts.groupBy("missing", "malformed").agg(F.sum("raw_rows").alias("count"))
-    counts = kinds.selectExpr(
+    counts = texts.withColumnRenamed("raw_rows", "count").selectExpr(
         "coalesce(sum(count), 0) AS raw_rows",
         "coalesce(sum(count) FILTER (WHERE missing), 0) AS missing_times",
         "coalesce(sum(count) FILTER (WHERE malformed IS NOT NULL), 0) AS malformed_times",
-        "max_by(malformed, count) FILTER (WHERE malformed IS NOT NULL) AS commonest_malformed",
+        "max_by(malformed, count) FILTER (WHERE malformed IS NOT NULL) AS example",
     ).first()
     if not counts.raw_rows:
         raise EmptyInput(f"{name} has no rows")
     if counts.malformed_times:
         folder = save_problems(f"malformed times in {name}", malformed_rows, output)
-        message = f"{name}: {counts.malformed_times} rows have a malformed time, such as {counts.commonest_malformed!r}"
+        message = f"{name}: {counts.malformed_times} rows have a malformed time, such as {counts.example!r}"
         if strict:
             raise MalformedTimes(f"{message}; they are listed in {folder}")
         log.warning("%s; they are left out, and listed in %s", message, folder)

@@ -9,10 +9,10 @@ import logging
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridspark.conventions import NATIONAL_SERIES, VERSION_ORDER
+from gridspark.conventions import NATIONAL_SERIES, PLANT_DAY, VERSION_ORDER
 from gridspark.functions.numbers import total
 from gridspark.functions.parsing import parse_number
-from gridspark.jobs.checks import LoadReport, check_times, checked_groups, publish
+from gridspark.jobs.checks import LoadReport, check_times, checked, publish, timed
 from gridspark.operators.dedup import version_rank
 from gridspark.operators.ordering import first_rows, last_rows
 from gridspark.plans import spot
@@ -46,9 +46,10 @@ def load_spot_price(
     keys = moment.cast("date").alias("date"), F.hour(moment).alias("hour")
     delivery = F.struct(version_rank("tx_version", VERSION_ORDER), "seq", "tx_version", "valor")
     winner = F.max(F.when(moment.isNotNull(), delivery)).alias("winner")
-    with checked_groups(feed, "fecha_hora", keys, [winner], "spot_feed", strict, warehouse.folder) as (hours, source):
+    hours = timed(feed, "spot_feed").groupBy(*keys, "untimed").agg(winner, F.count("*").alias("raw_rows"))
+    with checked(hours, "spot_feed", strict, warehouse.folder) as source:
         standing = hours.select(*spot.HOUR_KEY, "winner.*").withColumn("price", parse_number("valor"))
-        return publish(standing, warehouse.table("spot_price"), source, mark)
+        return publish(standing.dropna(subset=spot.HOUR_KEY), warehouse.table("spot_price"), source, mark)
 
 
 def load_spot_sheets(sheets: DataFrame, warehouse: Warehouse, strict: bool = False, **problems: Problems) -> LoadReport:
@@ -66,20 +67,21 @@ def load_spot_sheets(sheets: DataFrame, warehouse: Warehouse, strict: bool = Fal
 def load_offer_price(
     feed: DataFrame, directory: Directory, warehouse: Warehouse, strict: bool = False, mark: Mark | None = None
 ) -> LoadReport:
-    totals = running_totals(parse_number("valor"))
-    with checked_groups(feed, "fecha_hora", _plant_day(), totals, "offer_feed", strict, warehouse.folder) as checked:
-        days, source = checked
-        return publish(directory.enrich(days), warehouse.table("offer_price"), source, mark)
+    rows = timed(feed, "offer_feed").withColumn("price", parse_number("valor"))
+    days = directory.enrich(_per_plant_day(rows, running_totals()))
+    with checked(days, "offer_feed", strict, warehouse.folder) as source:
+        return publish(days.dropna(subset=PLANT_DAY), warehouse.table("offer_price"), source, mark)
 
 
 def load_generation(
     feed: DataFrame, directory: Directory, warehouse: Warehouse, strict: bool = False, mark: Mark | None = None
 ) -> LoadReport:
     sums = [total(value).alias(name) for name, value in measures().items()]
-    with checked_groups(feed, "fecha", _plant_day(), sums, "generation_feed", strict, warehouse.folder) as checked:
-        days, source = checked
-        return publish(directory.attribute(days), warehouse.table("generation"), source, mark)
+    days = directory.attribute(_per_plant_day(timed(feed, "generation_feed"), sums))
+    with checked(days, "generation_feed", strict, warehouse.folder) as source:
+        return publish(days.dropna(subset=PLANT_DAY), warehouse.table("generation"), source, mark)
 
 
-def _plant_day() -> list[Column]:
-    return [F.expr("date(moment) AS date"), F.expr("codigo_planta AS plant_code")]
+def _per_plant_day(rows: DataFrame, figures: list[Column]) -> DataFrame:
+    groups = rows.groupBy(F.expr("date(moment) AS date"), F.expr("codigo_planta AS plant_code"), "untimed")
+    return groups.agg(*figures, F.count("*").alias("raw_rows"))

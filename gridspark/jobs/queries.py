@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from gridspark import schemas
 from gridspark.jobs import exports, fetches, files, loads, merges
+from gridspark.jobs.checks import FEEDS
 from gridspark.jobs.refresh import refresh_market
-from gridspark.jobs.updates import FACT_TABLES, FEEDS, refetch_range, update_market
+from gridspark.jobs.updates import FACT_TABLES, refetch_range, update_market
 from gridspark.operators.reshape import union_all
 from gridspark.plans.market import Market
 from gridspark.plans.spot import standing

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from gridspark.errors import EmptyInput, FetchFailed
 from gridspark.jobs import fetches, merges
-from gridspark.jobs.checks import check_times
+from gridspark.jobs.checks import FEEDS, check_times
 from gridspark.operators.reshape import union_all
 from gridspark.plans.plants import Directory
 from gridspark.problems import report_problems
@@ -20,8 +20,6 @@ from gridspark.schemas import RAW, check_schema
 from gridspark.sources.remote import check_error_policy, plan_requests, unanswered
 from gridspark.storage.warehouse import Warehouse
 
-# Each feed's time column.
-FEEDS = {"spot_feed": "fecha_hora", "offer_feed": "fecha_hora", "generation_feed": "fecha"}
 # The clean table of each time series and report page.
 FACT_TABLES = {"spot": "spot_price", "offer": "offer_price", "generation": "generation"}
 

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from gridspark import schemas
 from gridspark.conventions import PLANT_DAY
-from gridspark.functions import ColumnOrName
 from gridspark.functions.numbers import clamp, steady_mean
 from gridspark.functions.parsing import parse_date, parse_number
 from gridspark.operators.filters import keep_numbers, keep_times
@@ -39,7 +38,7 @@ def daily_means(rows: DataFrame, value: str = "price") -> DataFrame:
     return rows.groupBy(*PLANT_DAY).agg(steady_mean(value).alias("offer_price"))
 
 
-def running_totals(value: ColumnOrName = "price") -> list[Column]:
+def running_totals(value: str = "price") -> list[Column]:
     """Aggregates: the mean ``offer_price``, and the totals that let more offers be folded into it later."""
     totals = {"readings": F.count, "price_sum": F.sum, "lowest": F.min, "highest": F.max}
     return [steady_mean(value).alias("offer_price"), *(total(value).alias(name) for name, total in totals.items())]

@@ -11,8 +11,9 @@ import pytest
 from gridspark import cli, schemas
 from gridspark.errors import FetchFailed, MalformedTimes
 from gridspark.jobs import loads, merges
+from gridspark.jobs.checks import FEEDS
 from gridspark.jobs.queries import split_by_arrival
-from gridspark.jobs.updates import FACT_TABLES, FEEDS, refetch_range, update_market
+from gridspark.jobs.updates import FACT_TABLES, refetch_range, update_market
 from gridspark.sources.remote import landed_answers
 from gridspark.sources.replies import MEMBERS
 from gridspark.storage import files
