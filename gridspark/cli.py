@@ -144,13 +144,14 @@ def _unmatched(arguments: argparse.Namespace) -> None:
     """List the plants of a stored table that have no operator, and export them as CSV."""
     warehouse = Warehouse(_session(), arguments.warehouse)
     _loaded(warehouse, arguments.table)
-    exports.export_unmatched(arguments.table, warehouse, arguments.bom)
+    exports.export_unmatched(arguments.table, warehouse, arguments.bom, arguments.csv)
 
 
 def _export(arguments: argparse.Namespace) -> None:
     """Export a clean table as sorted CSV, and print the folder that holds it."""
     warehouse = Warehouse(_session(), arguments.warehouse)
-    print(exports.export_csv(_loaded(warehouse, arguments.table).read(), arguments.table, warehouse, arguments.bom))
+    rows = _loaded(warehouse, arguments.table).read()
+    print(exports.export_csv(rows, arguments.table, warehouse, arguments.bom, arguments.csv))
 
 
 def _publish(arguments: argparse.Namespace) -> None:
@@ -217,7 +218,7 @@ def _parser() -> argparse.ArgumentParser:
         "--strict": {"action": "store_true", "help": "stop on malformed times instead of leaving their rows out"},
         "--start": {"type": date.fromisoformat},
         "--end": {"type": date.fromisoformat},
-        "--csv": {"metavar": "FOLDER", "help": "save all rows there, replacing one subfolder per result"},
+        "--csv": {"metavar": "FOLDER", "help": "save all rows there, in one new subfolder per result"},
         "--bom": {"action": "store_true", "help": "start CSV files with a byte-order mark, for spreadsheets"},
         "--rules": {"metavar": "RAW", "help": "take aliases and overrides from the tables in this folder"},
         "--rows": {"type": int, "default": 20, "help": "how many rows to show"},
@@ -259,8 +260,8 @@ def _parser() -> argparse.ArgumentParser:
         report.add_argument(picked, action="append", default=[], help="may be repeated")
     report.add_argument("--drop-outliers", action="store_true")
 
-    command(_unmatched, "warehouse", "--bom", table=("offer_price", "generation"))
-    command(_export, "warehouse", "--bom", table=LAYOUTS)
+    command(_unmatched, "warehouse", "--csv", "--bom", table=("offer_price", "generation"))
+    command(_export, "warehouse", "--csv", "--bom", table=LAYOUTS)
     command(_publish, "warehouse", "folder", "--bom")
     command(_query, "raw", "--csv", "--bom", "--rows", name=catalog.queries())
     command(_list)

@@ -13,13 +13,13 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The visible entries of a folder in name order; none if it does not exist."""
+def list_names(spark: SparkSession, folder: str, hidden: bool = False) -> list[str]:
+    """The visible entries of a folder in name order, or the ``hidden`` ones too; none if it does not exist."""
     system, location = _locate(spark, folder)
     if not system.exists(location):
         return []
     names = (status.getPath().getName() for status in system.listStatus(location))
-    return sorted(name for name in names if not name.startswith(("_", ".")))
+    return sorted(name for name in names if hidden or not name.startswith(("_", ".")))
 
 
 def numbered(folder: str, number: int) -> str:

@@ -38,6 +38,15 @@ def test_an_export_prints_its_folder(loaded, capsys):
     assert first.read_text().startswith("date,hour,price\n2023-12-30,")
 
 
+@pytest.mark.parametrize("command, subfolder", [("export", "generation"), ("unmatched", "unmatched_generation")])
+def test_an_earlier_delivery_stays_and_a_new_one_goes_beside_it(loaded, tmp_path, caplog, command, subfolder):
+    (tmp_path / "monday" / subfolder).mkdir(parents=True)
+    assert cli.main([command, "generation", loaded.folder, "--csv", str(tmp_path / "monday")]) == 1
+    assert "export to another folder" in caplog.text
+    assert cli.main([command, "generation", loaded.folder, "--csv", str(tmp_path / "tuesday")]) == 0
+    assert list((tmp_path / "tuesday" / subfolder).glob("*.csv"))
+
+
 def test_a_stream_catches_up_with_its_landing_folder(odd, warehouse, tmp_path):
     odd.raw("spot_feed").repartition(2).write.parquet(str(tmp_path / "spot_feed.parquet"))
     assert cli.main(["stream", "spot_price", str(tmp_path), warehouse.folder, "--files", "1"]) == 0

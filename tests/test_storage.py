@@ -144,6 +144,18 @@ class TestCsv:
         assert [file.read_text() for file in tmp_path.rglob("*.csv")] == ["text,date,value\nnew,,\n,,\n"]
         assert (tmp_path / "notes.txt").read_text() == "mine"
 
+    @pytest.mark.parametrize("exported_here, stranger", [(False, "part-0.csv"), (True, "notes.txt"), (True, ".keep")])
+    def test_an_export_removes_nothing_that_the_run_did_not_write(self, spark, tmp_path, exported_here, stranger):
+        rows = frame(spark, self.SCHEMA, [("new",)])
+        if exported_here:
+            write_csv(rows, str(tmp_path), "texts")
+        (tmp_path / "texts").mkdir(exist_ok=True)
+        (tmp_path / "texts" / stranger).write_text("mine")
+        before = set(tmp_path.rglob("*"))
+        with pytest.raises(FileExistsError, match="another folder"):
+            write_csv(rows, str(tmp_path), "texts")
+        assert set(tmp_path.rglob("*")) == before
+
     @pytest.mark.parametrize("name", ["", ".", "..", "a/b"])
     def test_an_export_cannot_reach_beyond_a_subfolder(self, spark, tmp_path, name):
         with pytest.raises(ValueError, match="one word"):
