@@ -1,7 +1,8 @@
 """Counting tokens exactly as a tokenizer would, without ever holding the tokens of a long text.
 
 Tokens do not reach across the white space after a word, so a text can be cut there and the counts added up. Cutting
-at every such place makes most pieces repeat, and a task encodes each distinct piece once.
+at every such place makes most pieces repeat, and a task encodes each distinct piece once. A long stretch without white
+space, such as minified code or Chinese prose, is cut again where punctuation follows a letter or digit.
 """
 
 import os
@@ -29,6 +30,10 @@ _REMEMBERED_PIECES, _REMEMBERED_LENGTH = 600_000, 32
 # A text on which a tokenizer shows whether it can be cut: common phrases, signs, numbers and odd spacing.
 _PROBE = " One of the best, as well as in the end:  it's 12 345.6 (a + b) \n\tde la Straße über 日本 語 <|endoftext|> - x "
 _PROBE += "line\nline.\n\nend\tof\r\nit"
+_UNSPACED_PROBE = 'http://www.example.com/a.html?b=1,000.5;f(x){return"it\'s"}e.g.,Zm9v+/9w==<|endoftext|>日本。語、です，'
+
+# Signs that special tokens and contractions are made of are no place to cut.
+_BEFORE_PUNCTUATION = re.compile(r'(?<=[0-9A-Za-zぁ-ゖァ-ヺ一-龥])(?=[.,;:!?"(){}=+/、。，！？])')
 
 # White space beyond ASCII, and the sign that sentencepiece reads as a space.
 _WIDE_BLANKS = (0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x2581, 0x3000)
@@ -36,10 +41,14 @@ _WIDE_BLANK = re.compile("|".join(map(chr, _WIDE_BLANKS)).encode())
 
 
 class _Cutting(NamedTuple):
-    """A piece starts at one of the ``separators``. It is left out if it is ``implied``: the tokenizer adds its own."""
+    """A piece starts at one of the ``separators``. It is left out if it is ``implied``: the tokenizer adds its own.
+
+    A piece too long for one call may be cut again ``at_punctuation``.
+    """
 
     separators: bytes
     implied: bool = False
+    at_punctuation: bool = False
 
 
 _CUTTINGS = (_Cutting(b" \t\r\n"), _Cutting(b" "), _Cutting(b" ", implied=True), _Cutting(b""))
@@ -53,7 +62,8 @@ def count_tokens(
     ``vocabulary`` is a ``.json`` file for tokenizers or a ``.model`` file for sentencepiece. A relative path is looked
     up in ``folder``, by default ``$TOKENIZER_DIR``; executors need no copy of it. No special tokens are added, and
     nothing is truncated or padded. A task works on ``batch_bytes`` of text at a time. If a tokenizer counts a probe
-    text differently in pieces than whole, its texts are not cut.
+    text differently in pieces than whole, its texts are not cut that way. A stretch without any safe place to cut
+    is encoded in one call, however long.
 
     Each row is counted by itself, whatever its id. Null and empty texts have no bytes and no tokens.
     """
@@ -88,7 +98,18 @@ def _encoder(content: bytes, suffix: str) -> Encoder:
 def _cutting(encode: Encoder) -> _Cutting:
     """The finest way of cutting that leaves the probe's count as it is."""
     (whole,), probe = encode([_PROBE]), pa.array([_PROBE])
-    return next(way for way in _CUTTINGS if _Counter(encode, way).count(probe)[0] == whole)
+    cutting = next(way for way in _CUTTINGS if _Counter(encode, way).count(probe)[0] == whole)
+    unspaced, *parts = encode([_UNSPACED_PROBE, *_BEFORE_PUNCTUATION.split(_UNSPACED_PROBE)])
+    return cutting._replace(at_punctuation=unspaced == sum(parts))
+
+
+def _stretches(piece: str) -> Iterator[str]:
+    """A piece cut before punctuation into stretches of about one call's worth."""
+    start = 0
+    while cut := _BEFORE_PUNCTUATION.search(piece, start + _CALL_BYTES // 4):
+        yield piece[start : cut.start()]
+        start = cut.start()
+    yield piece[start:]
 
 
 def _safe_cuts(data: np.ndarray, offsets: np.ndarray, separators: bytes) -> np.ndarray:
@@ -132,6 +153,10 @@ class _Counter:
 
     def _lengths(self, pieces: list[str]) -> np.ndarray:
         lengths = np.empty(len(pieces), np.int64)
-        for call in balanced(np.array([len(piece.encode()) + 1 for piece in pieces], np.int64), _CALL_BYTES):
-            lengths[call] = self.encode(pieces[call])
+        sizes = np.array([len(piece.encode()) + 1 for piece in pieces], np.int64)
+        for call in balanced(sizes, _CALL_BYTES):
+            if self.cutting.at_punctuation and sizes[call.start] > _CALL_BYTES:
+                lengths[call] = sum(self.encode([stretch])[0] for stretch in _stretches(pieces[call.start]))
+            else:
+                lengths[call] = self.encode(pieces[call])
         return lengths

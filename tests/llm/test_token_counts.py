@@ -1,11 +1,14 @@
 import os
 import random
 from pathlib import Path
+from unittest.mock import Mock
 
+import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer, models
 
+from gridspark.llm import token_counts
 from gridspark.llm.queries import VOCABULARY, document_tokens
 from gridspark.llm.token_counts import count_tokens
 from tests.llm.support import clashing_columns_survive, documents, numbered, prose, with_clashing_columns
@@ -29,6 +32,21 @@ def test_counts_of_pieces_equal_those_of_whole_texts(spark, vocabulary):
     assert_same_rows(counted.select("doc_id", "n_tokens"), enumerate(whole_counts(vocabulary, texts)))
 
 
+@pytest.mark.parametrize(
+    "vocabulary, cut", [(VOCABULARY, True), ("word_bpe_49k.json", True), ("piece_bpe_32k.model", False)]
+)
+def test_text_without_spaces_is_cut_at_punctuation_where_that_is_safe(monkeypatch, vocabulary, cut):
+    monkeypatch.setattr(token_counts, "_CALL_BYTES", 4)
+    rng = random.Random(8)
+    parts = [*".,;:!?\"(){}=+/、。，！？'<|>_-aZ7é日のカ😀\u0301", "the", "com", "'s", "'ll", "2024", "<|endoftext|>", "</s>"]
+    texts = ["".join(rng.choices(parts, k=2000)) for _ in range(40)]
+    path = Path(os.environ["TOKENIZER_DIR"], vocabulary)
+    encode = Mock(wraps=token_counts._encoder(path.read_bytes(), path.suffix))
+    counter = token_counts._Counter(encode, token_counts._cutting(encode))
+    assert counter.count(pa.array(texts)).tolist() == whole_counts(vocabulary, texts)
+    assert (max(len(text) for call in encode.call_args_list for text in call.args[0]) < 1000) == cut
+
+
 def test_the_sample_corpus(spark, corpus):
     ids, texts = zip(*spark.read.parquet(f"{corpus}/documents.parquet").select("doc_id", "text").collect())
     counts = whole_counts(VOCABULARY, list(texts))
