@@ -1,8 +1,9 @@
 """A convolutional text classifier in numpy, after Kim (2014), over hashed word embeddings.
 
-A word's vector is the sum of three rows of one table: two by its hash, so that words which collide in one row still
-differ, and one by its stem, which its other forms share. Filters of several widths slide over the vectors, each keeps
-its highest response, and a logistic layer weighs those and the text's length.
+A word's vector is the sum of several rows of one table: two by its hash, so that words which collide in one row still
+differ, and one by each of its stems, which its other forms share. Filters of several widths slide over the vectors.
+Each keeps its few highest responses (k-max pooling; Kalchbrenner et al., 2014), so that one suspicious word can count
+for less than several. A logistic layer weighs those and the text's length.
 """
 
 from collections.abc import Iterator, Sequence
@@ -13,28 +14,35 @@ import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import as_strided
 
-from gridspark.llm.words import PlainText, ngrams
+from gridspark.llm.words import FIRST_BYTES, GOLDEN, PlainText, mix, ngrams
 
 _WORDS_AT_ONCE = 1 << 14
-_STEM_BYTES = 6
-_FIELD_BITS = 21
+_CODE = np.dtype([("hash", np.uint32), ("head", np.uint64)])
+
+# Responses closer than this come from the same words, and differ only by rounding.
+_SAME_RESPONSE = 1e-4
 
 
 def word_codes(texts: pa.Array) -> list[np.ndarray]:
-    """Per text, a number for each word, with two fields of bits from the word's hash and one from its stem's."""
+    """Per text, each word's ``hash`` and its first bytes as ``head``."""
     plain = PlainText(texts)
-    codes = plain.words.hashes << _FIELD_BITS | plain.stems(_STEM_BYTES) >> 64 - _FIELD_BITS
+    codes = np.empty(len(plain.words.hashes), _CODE)
+    codes["hash"], codes["head"] = plain.words.hashes >> 32, plain.heads()
     return plain.words._replace(hashes=codes).per_text()
 
 
 @dataclass(frozen=True)
 class Shape:
-    """The table has ``2 ** table_bits`` rows of ``dimensions`` numbers. Each width has ``filters`` filters."""
+    """The table has ``2 ** table_bits`` rows of ``dimensions`` numbers, and a word has a stem of each of
+    ``stem_bytes``, up to 8. Each width has ``filters`` filters, and each filter keeps ``peaks`` responses.
+    """
 
     table_bits: int = 19
     dimensions: int = 8
+    stem_bytes: tuple[int, ...] = (4, 5, 6, 7)
     widths: tuple[int, ...] = (1, 2, 3)
     filters: int = 8
+    peaks: int = 4
 
 
 class ConvNet:
@@ -46,37 +54,48 @@ class ConvNet:
         self.in_use = np.arange(widths.max() * shape.dimensions) < widths[:, None] * shape.dimensions
         self.filters = (random.normal(0, 0.3, self.in_use.shape) * self.in_use).astype(np.float32)
         self.offsets = np.zeros(len(widths), np.float32)
-        # One weight per filter, one for the text's length, and the intercept.
-        self.weights = np.zeros(len(widths) + 2, np.float32)
+        # One weight per filter and peak, one for the text's length, and the intercept.
+        self.weights = np.zeros(len(widths) * shape.peaks + 2, np.float32)
 
     def rows(self, words: np.ndarray) -> np.ndarray:
-        """The three rows of the table that each word has."""
-        return (np.stack([words, words >> _FIELD_BITS, words >> 2 * _FIELD_BITS]) & len(self.table) - 1).view(np.int64)
+        """The rows of the table that each word has, one word to a column."""
+        heads, masks = np.ascontiguousarray(words["head"]), FIRST_BYTES[list(self.shape.stem_bytes), None]
+        whole = mix(heads * GOLDEN + words["hash"])
+        return (np.vstack([whole, whole >> 32, mix(heads & masks | ~masks)]) & len(self.table) - 1).view(np.int64)
 
     def pool(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each filter's highest response over the whole text, and at which word. Memory does not grow with the text."""
-        width, dimensions = max(self.shape.widths), self.shape.dimensions
-        highest, places = np.zeros_like(self.offsets), np.zeros(len(self.offsets), np.int64)
+        """Each filter's highest different responses over the whole text, 0 at least, and at which words.
+
+        A word that repeats gives one peak. The responses in memory do not grow with the text.
+        """
+        highest = np.zeros((len(self.offsets), self.shape.peaks), np.float32)
+        places, filters = np.zeros(highest.shape, np.int64), np.arange(len(highest))
         for start in range(0, rows.shape[1], _WORDS_AT_ONCE):
-            count = min(rows.shape[1] - start, _WORDS_AT_ONCE)
-            vectors = np.zeros((count + width - 1, dimensions), np.float32)
-            for own in rows[:, start : start + len(vectors)]:
-                vectors[: len(own)] += self.table.take(own, 0)
-            windows = np.ascontiguousarray(as_strided(vectors, (count, width * dimensions), vectors.strides))
-            responses = self.filters @ windows.T
-            best = responses.argmax(1)
-            peaks = responses[np.arange(len(best)), best] + self.offsets
-            places = np.where(peaks > highest, start + best, places)
-            highest = np.maximum(highest, peaks)
-        return highest, places
+            responses, earlier = np.hstack([highest, self._responses(rows, start)]), places.copy()
+            for rank in range(self.shape.peaks):
+                best = responses.argmax(1)
+                kept, fresh = earlier[filters, best % self.shape.peaks], start + best - self.shape.peaks
+                highest[:, rank], places[:, rank] = responses[filters, best], np.where(fresh < start, kept, fresh)
+                responses[responses >= highest[:, [rank]] - _SAME_RESPONSE] = -np.inf
+        return np.maximum(highest, 0), places
 
     def features(self, pooled: np.ndarray, n_words: int) -> np.ndarray:
-        return np.concatenate([pooled, [np.log1p(n_words) / 2 - 3, 1]])
+        return np.concatenate([pooled.ravel(), [np.log1p(n_words) / 2 - 3, 1]])
 
     def score(self, words: np.ndarray) -> float:
         """How likely the text is to be positive, from 0 to 1."""
         return _logistic(self.weights @ self.features(self.pool(self.rows(words))[0], len(words)))
 
+    def _responses(self, rows: np.ndarray, start: int) -> np.ndarray:
+        """Each filter's response at each word of one stretch. Its last windows reach into the next stretch."""
+        width, dimensions = max(self.shape.widths), self.shape.dimensions
+        count = min(rows.shape[1] - start, _WORDS_AT_ONCE)
+        vectors = np.zeros((count + width - 1, dimensions), np.float32)
+        for own in rows[:, start : start + len(vectors)]:
+            vectors[: len(own)] += self.table.take(own, 0)
+        windows = np.ascontiguousarray(as_strided(vectors, (count, width * dimensions), vectors.strides))
+        return self.filters @ windows.T + self.offsets[:, None]
+
 
 def train(
     texts: Sequence[np.ndarray], labels: np.ndarray, shape: Shape = Shape(), steps: int = 12_000, seed: int = 0
@@ -94,8 +113,9 @@ def train(
     evidence, learner = _Evidence(net, texts, labels, weights), _AdaGrad(net)
     evidence.start(random)
     for at in random.choice(len(texts), steps, p=weights / weights.sum()):
-        with evidence.leaving_out(texts[at], labels[at], weights[at]):
-            learner.step(texts[at], labels[at])
+        rows = net.rows(texts[at])
+        with evidence.leaving_out(rows.ravel(), labels[at], weights[at]):
+            learner.step(rows, labels[at])
     return net
 
 
@@ -105,7 +125,7 @@ def _logistic(logit: float) -> float:
 
 def _novelty(texts: Sequence[np.ndarray]) -> np.ndarray:
     """About one over the number of copies and near copies that a text has, so that they teach as one text."""
-    marks = [np.unique(np.sort(ngrams(words, 4))[:16]) for words in texts]
+    marks = [np.unique(np.sort(ngrams(words["hash"].astype(np.uint64), 4))[:16]) for words in texts]
     distinct, counts = np.unique(np.concatenate(marks), return_counts=True)
     return np.array([1 / np.median(counts[np.searchsorted(distinct, own)]) if len(own) else 1.0 for own in marks])
 
@@ -113,42 +133,44 @@ def _novelty(texts: Sequence[np.ndarray]) -> np.ndarray:
 class _Evidence:
     """How much each row of the table speaks for the positive label, by the texts that it occurs in.
 
-    Max pooling passes a gradient to one word per filter. From a random start that is seldom a telling word, and the
-    network learns its texts by heart. So the first dimension of the table starts as this evidence.
+    Max pooling passes a gradient to a few words per filter. From a random start those are seldom telling words, and
+    the network learns its texts by heart. So the first dimension of the table starts as this evidence.
     """
 
     PRIOR_TEXTS = 16
 
     def __init__(self, net: ConvNet, texts: Sequence[np.ndarray], labels: np.ndarray, weights: np.ndarray):
-        self.net, self.counts, exposure = net, np.zeros((2, len(net.table))), np.ones(2)
+        self.net, self.counts, exposure = net, np.zeros((2, len(net.table)), np.float32), np.ones(2)
         for words, label, weight in zip(texts, labels, weights):
             self.counts[label, net.rows(words).ravel()] += weight
             exposure[label] += weight * len(words)
-        self.prior = self.PRIOR_TEXTS * exposure[:, None] / exposure.sum()
+        self.prior = (self.PRIOR_TEXTS * exposure[:, None] / exposure.sum()).astype(np.float32)
 
     def start(self, random: np.random.Generator) -> None:
         """Put the evidence in the table, and let the narrowest filters look for it, each from another level on."""
         net, seen = self.net, self.counts.sum(0) > 2
-        net.table[seen] = random.normal(0, 0.01, (seen.sum(), net.shape.dimensions))
+        net.table[seen] = random.standard_normal((seen.sum(), net.shape.dimensions), np.float32) / 100
         net.table[:, 0] = self._of(self.counts)
         narrowest = np.repeat(net.shape.widths, net.shape.filters) == min(net.shape.widths)
         net.filters[narrowest, 0] = 1
         net.offsets[narrowest] = -np.linspace(0, 3, narrowest.sum())
-        net.weights[:] = [*np.where(narrowest, 2 / narrowest.sum(), 0.05), 0, -4]
+        per_filter = np.where(narrowest, 2 / narrowest.sum(), 0.05 / net.shape.peaks)
+        net.weights[:] = [*np.repeat(per_filter, net.shape.peaks), 0, -4]
 
     @contextmanager
-    def leaving_out(self, words: np.ndarray, label: int, weight: float) -> Iterator[None]:
-        """Within the block a text does not vouch for its own words, and so looks as an unseen text would."""
-        rows, column = self.net.rows(words).ravel(), self.net.table[:, 0]
-        counts = self.counts[:, rows]
-        own = self._of(counts) - self._of(counts - weight * np.eye(2)[:, [label]])
+    def leaving_out(self, rows: np.ndarray, label: int, weight: float) -> Iterator[None]:
+        """Within the block a text does not vouch for its own rows, and so looks as an unseen text would."""
+        column, counts = self.net.table[:, 0], self.counts.take(rows, 1)
+        own = self._of(counts)
+        counts[label] -= weight
+        own -= self._of(counts)
         column[rows] -= own
         yield
         column[rows] += own
 
     def _of(self, counts: np.ndarray) -> np.ndarray:
         negative, positive = 1 + counts / self.prior
-        return np.maximum(np.log(positive / negative), 0) / 3
+        return np.maximum(np.log(positive / negative), 0) / (2 + len(self.net.shape.stem_bytes))
 
 
 class _AdaGrad:
@@ -160,23 +182,28 @@ class _AdaGrad:
         self.squares = {name: np.full_like(getattr(net, name), self.FLOOR) for name in layers}
         self.table_squares = np.full(len(net.table), self.FLOOR, np.float32)
 
-    def step(self, words: np.ndarray, label: int) -> None:
-        net, rows = self.net, self.net.rows(words)
+    def step(self, rows: np.ndarray, label: int) -> None:
+        net, n_words = self.net, rows.shape[1]
         pooled, places = net.pool(rows)
-        features = net.features(pooled, len(words))
+        features = net.features(pooled, n_words)
         error = _logistic(net.weights @ features) - label
         gradients = {"weights": error * features}
-        if len(words) and abs(error) > 1e-3:
-            by_response = error * net.weights[:-2] * (pooled > 0)
-            positions = places[:, None] + np.arange(max(net.shape.widths))
-            within = (positions < len(words))[..., None]
-            winners = rows[:, np.minimum(positions, len(words) - 1)]
-            windows = (net.table[winners].sum(0) * within).reshape(net.filters.shape)
-            by_vector = (by_response[:, None] * net.filters).reshape(*positions.shape, -1) * within
-            gradients |= {"filters": by_response[:, None] * windows * net.in_use, "offsets": by_response}
-            for own in winners:
-                np.add.at(self.table_squares, own, np.square(by_vector).sum(-1))
-                np.subtract.at(net.table, own, self.TABLE_RATE * by_vector / np.sqrt(self.table_squares[own, None]))
+        if n_words and abs(error) > 1e-3:
+            # Axes: filter, peak, then the window's words and their dimensions.
+            by_response = np.float32(error) * net.weights[:-2].reshape(pooled.shape) * (pooled > 0)
+            positions = places[..., None] + np.arange(max(net.shape.widths))
+            within = (positions < n_words)[..., None]
+            winners = rows[:, np.minimum(positions, n_words - 1)]
+            windows = (net.table[winners].sum(0) * within).reshape(*pooled.shape, -1)
+            by_vector = (by_response[..., None] * net.filters[:, None]).reshape(*positions.shape, -1) * within
+            by_filter = (by_response[..., None] * windows).sum(1) * net.in_use
+            gradients |= {"filters": by_filter, "offsets": by_response.sum(1)}
+            moved = by_vector.any(-1)
+            self._move(winners[:, moved].ravel(), np.tile(by_vector[moved], (len(rows), 1)))
         for name, gradient in gradients.items():
             self.squares[name] += np.square(gradient)
             getattr(net, name)[...] -= self.RATE * gradient / np.sqrt(self.squares[name])
+
+    def _move(self, rows: np.ndarray, gradients: np.ndarray) -> None:
+        np.add.at(self.table_squares, rows, np.square(gradients).sum(1))
+        np.subtract.at(self.net.table, rows, self.TABLE_RATE * gradients / np.sqrt(self.table_squares[rows, None]))

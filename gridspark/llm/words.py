@@ -16,7 +16,8 @@ BATCH_BYTES = 1 << 20
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _MULTIPLIERS = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
 
-_FIRST_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
+# Masks for the first 0 to 8 bytes of a number.
+FIRST_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
 class Words(NamedTuple):
@@ -116,9 +117,9 @@ class PlainText:
         bounds = np.searchsorted(self._starts, self._offsets)
         self.words = Words(_hashes(self._folded, self._starts, self._ends), bounds)
 
-    def stems(self, length: int) -> np.ndarray:
-        """The hash of the first ``length`` bytes of each word."""
-        return _hashes(self._folded, self._starts, np.minimum(self._ends, self._starts + length))
+    def heads(self) -> np.ndarray:
+        """The first eight bytes of each word as one number, the first byte lowest."""
+        return _eights(self._folded)[self._starts] & FIRST_BYTES[np.minimum(self._ends - self._starts, 8)]
 
     def span(self, text: int, first_word: int, end_word: int) -> tuple[int, int]:
         """Where a run of ``words`` lies in its original text, in code points."""
@@ -148,15 +149,19 @@ def _runs(inside: np.ndarray, breaks: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return np.flatnonzero(inside & ~joined[:-1]), np.flatnonzero(inside & ~joined[1:]) + 1
 
 
+def _eights(data: np.ndarray) -> np.ndarray:
+    """The eight bytes from each position, as one number."""
+    return np.ndarray(len(data), "<u8", np.concatenate([data, np.zeros(8, np.uint8)]), strides=(1,))
+
+
 def _hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Hash runs of bytes eight at a time. Most words need only the first step."""
-    eights = np.ndarray(len(data), "<u8", np.concatenate([data, np.zeros(8, np.uint8)]), strides=(1,))
-    lengths = ends - starts
-    hashes = mix(eights[starts] & _FIRST_BYTES[np.minimum(lengths, 8)]) + lengths.view(np.uint64) * GOLDEN
+    eights, lengths = _eights(data), ends - starts
+    hashes = mix(eights[starts] & FIRST_BYTES[np.minimum(lengths, 8)]) + lengths.view(np.uint64) * GOLDEN
 
     long = np.flatnonzero(lengths > 8)
     steps = (lengths[long] - 1) // 8
     word, skipped = np.repeat(long, steps), 8 * ranges(1, steps)
-    rest = eights[starts[word] + skipped] & _FIRST_BYTES[np.minimum(lengths[word] - skipped, 8)]
+    rest = eights[starts[word] + skipped] & FIRST_BYTES[np.minimum(lengths[word] - skipped, 8)]
     np.add.at(hashes, word, mix(mix(rest) + skipped.view(np.uint64)))
     return hashes

@@ -58,6 +58,32 @@ def test_a_long_text_is_pooled_as_if_at_once(monkeypatch):
     assert net.pool(rows)[0] == pytest.approx(at_once, rel=1e-5)
 
 
+@pytest.mark.parametrize("text", ["", "same " * 40, prose(1, 3), prose(2, 100, vocabulary=6)], ids=len)
+def test_peaks_are_the_highest_different_responses(monkeypatch, text):
+    monkeypatch.setattr(convnet, "_WORDS_AT_ONCE", 7)
+    random_numbers = np.random.default_rng(1)
+    net = convnet.ConvNet(convnet.Shape(table_bits=12), random_numbers)
+    net.table[:] = random_numbers.normal(size=net.table.shape)
+    rows = net.rows(hashed([text])[0])
+    vectors = np.vstack([net.table[rows].sum(0), np.zeros((2, net.shape.dimensions))])
+    for weights, peaks, places in zip(net.filters, *net.pool(rows)):
+        responses = [round(weights @ vectors[at : at + 3].ravel(), 6) for at in range(rows.shape[1])]
+        expected = sorted([*set(responses), *[0] * len(peaks)], reverse=True)[: len(peaks)]
+        assert peaks == pytest.approx(expected, abs=1e-4)
+        assert [responses[at] for at in places[peaks > 0]] == pytest.approx(peaks[peaks > 0], abs=1e-4)
+
+
+def test_several_forms_of_a_word_count_for_more_than_one_even_if_unseen():
+    rng = random.Random(7)
+    labels, texts = np.arange(800) % 2, []
+    for at, label in enumerate(labels):
+        # Words that start with "grump" are made up for the test, to stand for insults.
+        mixed = words(at, 40, vocabulary=200) + [f"grump{rng.getrandbits(32):x}" for _ in range(4 if label else 1)]
+        texts.append(" ".join(rng.sample(mixed, len(mixed))))
+    net = convnet.train(hashed(texts[:600]), labels[:600])
+    assert np.mean([(net.score(own) >= 0.5) == label for own, label in zip(hashed(texts[600:]), labels[600:])]) > 0.95
+
+
 def test_each_language_gets_the_threshold_that_suits_its_scores(spark):
     rows = [("loud", 0.55, 0), ("loud", 0.9, 1), (None, 0.02, 0), (None, 0.125, 1)] * 50 + [("few", 0.8, 0)]
     thresholds = toxicity.calibrate(frame(spark, "language string, score double, toxic int", rows))
