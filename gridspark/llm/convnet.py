@@ -16,7 +16,7 @@ from numpy.lib.stride_tricks import as_strided
 
 from gridspark.llm.words import FIRST_BYTES, GOLDEN, PlainText, mix, ngrams
 
-_WORDS_AT_ONCE = 1 << 14
+_WORDS_AT_ONCE = 1 << 11
 _CODE = np.dtype([("hash", np.uint32), ("head", np.uint64)])
 
 # Responses closer than this come from the same words, and differ only by rounding.
@@ -68,16 +68,12 @@ class ConvNet:
 
         A word that repeats gives one peak. The responses in memory do not grow with the text.
         """
-        highest = np.zeros((len(self.offsets), self.shape.peaks), np.float32)
-        places, filters = np.zeros(highest.shape, np.int64), np.arange(len(highest))
-        for start in range(0, rows.shape[1], _WORDS_AT_ONCE):
-            responses, earlier = np.hstack([highest, self._responses(rows, start)]), places.copy()
-            for rank in range(self.shape.peaks):
-                best = responses.argmax(1)
-                kept, fresh = earlier[filters, best % self.shape.peaks], start + best - self.shape.peaks
-                highest[:, rank], places[:, rank] = responses[filters, best], np.where(fresh < start, kept, fresh)
-                responses[responses >= highest[:, [rank]] - _SAME_RESPONSE] = -np.inf
-        return np.maximum(highest, 0), places
+        highest, places = _peaks(self._responses(rows, 0), self.shape.peaks)
+        for start in range(_WORDS_AT_ONCE, rows.shape[1], _WORDS_AT_ONCE):
+            further, offsets = _peaks(self._responses(rows, start), self.shape.peaks)
+            highest, chosen = _peaks(np.hstack([highest, further]), self.shape.peaks)
+            places = np.take_along_axis(np.hstack([places, start + offsets]), chosen, 1)
+        return highest, places
 
     def features(self, pooled: np.ndarray, n_words: int) -> np.ndarray:
         return np.concatenate([pooled.ravel(), [np.log1p(n_words) / 2 - 3, 1]])
@@ -94,7 +90,9 @@ class ConvNet:
         for own in rows[:, start : start + len(vectors)]:
             vectors[: len(own)] += self.table.take(own, 0)
         windows = np.ascontiguousarray(as_strided(vectors, (count, width * dimensions), vectors.strides))
-        return self.filters @ windows.T + self.offsets[:, None]
+        responses = self.filters @ windows.T
+        responses += self.offsets[:, None]
+        return responses
 
 
 def train(
@@ -119,6 +117,18 @@ def train(
     return net
 
 
+def _peaks(responses: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """Per row, the ``count`` highest different responses, 0 at least, and their columns. Uses ``responses`` up."""
+    highest, places = np.zeros((count, len(responses)), np.float32), np.zeros((count, len(responses)), np.int64)
+    row_starts = np.arange(len(responses)) * responses.shape[1]
+    for rank in range(count if responses.size else 0):
+        if rank:
+            np.putmask(responses, responses >= (highest[rank - 1] - _SAME_RESPONSE)[:, None], -np.inf)
+        places[rank] = responses.argmax(1)
+        highest[rank] = responses.take(row_starts + places[rank])
+    return np.maximum(highest.T, 0), places.T
+
+
 def _logistic(logit: float) -> float:
     return float(0.5 + 0.5 * np.tanh(logit / 2))
 
