@@ -1,20 +1,23 @@
 """Screening for parallel bidding: rival plants whose daily offers move together.
 
-Correlating all pairs of plants would grow with the square of the market. Instead each technology's plants are sorted
-by the signs of random projections of their centred offers, which brings similar series together, and only blocks of
-neighbours are correlated, exactly. That is repeated with other projections, also over parts of the period, since two
-plants may have only some weeks in common. A rival can be missed, but every figure returned is true.
+Every pair of a technology's plants is correlated, so no rival is missed. The plants are dealt into groups of a few
+thousand, and each pair of groups is a tile that one task works out by matrix products. The work grows with the square
+of a technology's plants, but a larger market makes more tiles, not larger ones, and only leaders leave a tile.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridspark.operators.ordering import running_totals, top_k
+from gridspark.operators.joins import join_lookup
+from gridspark.operators.ordering import top_k
 from gridspark.storage.scratch import materialize
 
-_SIGN_BITS = 30
+_BLOCKS_PER_GROUP = 8
 _PAIR = "plant_code string, operator string, gen_type string, peer_code string, peer_operator string"
 
 
@@ -23,13 +26,12 @@ def parallel_bidders(
     k: int = 3,
     min_days: int = 30,
     min_correlation: float = 0.8,
-    orders: int = 12,
     block: int = 512,
 ) -> DataFrame:
     """Per plant, up to ``k`` plants of its technology but of another operator, by falling ``correlation`` of offers.
 
-    A rival needs ``min_days`` ``shared_days``, over which neither offer is constant. The work is ``orders`` times
-    ``block`` comparisons per plant; raising either finds more of the best rivals.
+    A rival needs ``min_days`` ``shared_days``, over which neither offer is constant. A task compares ``block`` plants
+    with a group at a time; that sets its memory, and not which pairs are compared.
     """
     priced = daily.where("offer_price IS NOT NULL").withColumn("day", F.unix_date("date"))
     series = priced.groupBy("plant_code", "operator", "gen_type").agg(
@@ -37,62 +39,95 @@ def parallel_bidders(
     )
     series = series.selectExpr("* EXCEPT (offers)", "offers.day AS days", "offers.offer_price AS prices")
     series = materialize(series.where(f"size(days) >= {min_days} AND array_min(prices) < array_max(prices)"))
-    first, last = series.selectExpr("coalesce(min(days[0]), 0)", "coalesce(max(array_max(days)), 0)").first()
-    projections = _projections(last - first + 1, orders, 2 * min_days)
-
-    def as_matrix(plants: pa.Table | pa.RecordBatch) -> np.ndarray:
-        offers = np.full((len(plants), last - first + 1), np.nan)
-        for row, days, prices in zip(offers, plants["days"], plants["prices"]):
-            row[days.values.to_numpy() - first] = prices.values
-        return offers
-
-    def sign(batches):
-        for batch in batches:
-            offers = as_matrix(batch)
-            for order, (days, directions) in enumerate(projections):
-                part = np.ma.masked_invalid(offers[:, days])
-                signs = (part - part.mean(1, keepdims=True)).filled(0) @ directions > 0
-                signed = batch.append_column("order", pa.array(np.full(len(batch), order)))
-                yield signed.append_column("signature", pa.array(signs @ (1 << np.arange(_SIGN_BITS))))
+
+    def leaders(offers: np.ndarray, operators: np.ndarray, group: np.ndarray, peers: np.ndarray):
+        for own in _in_parts(group, block):
+            rivals = operators[own, None] != operators[peers]
+            likely = _candidates(offers[own], offers[peers], rivals, k, min_days, min_correlation)
+            for pairs in _in_parts(likely, block):
+                plant, rival = own[pairs[:, 0]], peers[pairs[:, 1]]
+                days, exact = _correlations(offers[plant], offers[rival])
+                yield np.column_stack([plant, rival, days, exact])[exact >= min_correlation]
 
     def correlate(plants: pa.Table) -> pa.Table:
         plants = plants.sort_by("plant_code")
-        offers, operators, found = as_matrix(plants), plants["operator"].to_numpy(), []
-        present = ~np.isnan(offers)
-        centred, marks = np.nan_to_num(offers - np.nanmedian(offers, 1, keepdims=True)), present.astype(float)
-        shared, sums = marks @ marks.T, centred @ marks.T
-        spread = shared * (np.square(centred) @ marks.T) - np.square(sums)
-        with np.errstate(all="ignore"):
-            rough = (shared * (centred @ centred.T) - sums * sums.T) / np.sqrt(spread * spread.T)
-        likely = (rough > min_correlation - 1e-6) & (shared >= min_days) & (operators[:, None] != operators)
-        # Sums of squares cannot tell a constant stretch from rounding noise, so the leaders are worked out again.
-        for plant, rivals in enumerate(map(np.flatnonzero, likely)):
-            wanted = len(found) + k
-            for rival in rivals[np.argsort(-rough[plant, rivals], kind="stable")]:
-                both = offers[[plant, rival]][:, present[plant] & present[rival]]
-                if np.ptp(both, axis=1).all() and (exact := np.corrcoef(both)[0, 1]) >= min_correlation:
-                    found.append((plant, rival, both.shape[1], exact))
-                if len(found) == wanted:
-                    break
-        own, peer, days, correlation = np.array(found).reshape(-1, 4).T
+        offers, found = _as_matrix(plants), [np.empty((0, 4))]
+        operators = pc.index_in(plants["operator"], plants["operator"].unique()).to_numpy()
+        group, low, high = plants["group"].to_numpy(), plants["low"][0].as_py(), plants["high"][0].as_py()
+        for one, other in {(low, high), (high, low)}:
+            found += leaders(offers, operators, np.flatnonzero(group == one), np.flatnonzero(group == other))
+        own, peer, days, correlation = np.concatenate(found).T
         own, peer = plants.take(own.astype(int)), plants.take(peer.astype(int))
         columns = {name: own[name] for name in ("plant_code", "operator", "gen_type")}
         columns |= {"peer_code": peer["plant_code"], "peer_operator": peer["operator"]}
         return pa.table(columns | {"shared_days": days.astype(int), "correlation": correlation})
 
-    signed = materialize(series.mapInArrow(sign, f"{series.schema.toDDL()}, order long, signature long"))
-    placed = running_totals(signed, ["order", "gen_type"], ["signature", "plant_code"], {"place": F.lit(1)})
-    blocks = placed.withColumn("block", F.expr(f"(place - 1) * ceil(place_overall / {block}) DIV place_overall"))
-    found = blocks.groupBy("order", "gen_type", "block").applyInArrow(
-        correlate, f"{_PAIR}, shared_days long, correlation double"
-    )
+    tiles = _tiles(series, block * _BLOCKS_PER_GROUP).groupBy("gen_type", "low", "high")
+    found = tiles.applyInArrow(correlate, f"{_PAIR}, shared_days long, correlation double")
     best = top_k(found.dropDuplicates(["plant_code", "peer_code"]), ["-correlation", "peer_code"], k, ["plant_code"])
     return best.select(*found.columns[:3], "rank", *found.columns[3:])
 
 
-def _projections(span: int, orders: int, shortest: int) -> list[tuple[slice, np.ndarray]]:
-    """Per order, the days that it looks at and random directions in them: all days, and a sliding part, in turn."""
-    random, length = np.random.default_rng(0), min(span, max(shortest, span // 3))
-    starts = np.linspace(0, span - length, orders // 2).astype(int)
-    parts = [*(slice(start, start + length) for start in starts), *[slice(0, span)] * (orders - orders // 2)]
-    return [(part, random.normal(size=(part.stop - part.start, _SIGN_BITS))) for part in parts]
+def _tiles(series: DataFrame, size: int) -> DataFrame:
+    """Each plant in a ``group`` of about ``size``, once for every tile (``low``, ``high``) that its group is in."""
+    # Unlike gen_type itself, this key also joins where the technology is null.
+    series = series.withColumn("technology", F.to_json(F.struct("gen_type")))
+    counts = series.groupBy("technology").agg(F.ceil(F.count("*") / size).alias("groups"))
+    grouped = join_lookup(series, counts, ["technology"]).withColumn("group", F.pmod(F.hash("plant_code"), "groups"))
+    paired = grouped.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("groups") - 1)))
+    paired = paired.withColumns({"low": F.least("group", "other"), "high": F.greatest("group", "other")})
+    return paired.drop("technology", "groups", "other")
+
+
+def _in_parts(rows: np.ndarray, size: int) -> Iterator[np.ndarray]:
+    return (rows[start : start + size] for start in range(0, len(rows), size))
+
+
+def _as_matrix(plants: pa.Table) -> np.ndarray:
+    """A row per plant and a column per day, NaN where there is no offer."""
+    days, columns = np.unique(pc.list_flatten(plants["days"]).to_numpy(), return_inverse=True)
+    rows = np.repeat(np.arange(len(plants)), pc.list_value_length(plants["days"]).to_numpy())
+    offers = np.full((len(plants), len(days)), np.nan)
+    offers[rows, columns] = pc.list_flatten(plants["prices"]).to_numpy()
+    return offers
+
+
+def _candidates(
+    own: np.ndarray, peers: np.ndarray, rivals: np.ndarray, k: int, min_days: int, min_correlation: float
+) -> np.ndarray:
+    """Pairs of rows: each plant's ``k`` leading rivals by sums of squares, and all that those sums cannot judge."""
+    if not rivals.any():
+        return np.argwhere(rivals)
+    x, y = (np.nan_to_num(offers - np.nanmedian(offers, 1, keepdims=True)) for offers in (own, peers))
+    has_x, has_y = ((~np.isnan(offers)).astype(float) for offers in (own, peers))
+    shared, sum_x, sum_y = has_x @ has_y.T, x @ has_y.T, has_x @ y.T
+    spread_x = shared * (np.square(x) @ has_y.T) - np.square(sum_x)
+    spread_y = shared * (has_x @ np.square(y).T) - np.square(sum_y)
+    with np.errstate(all="ignore"):
+        rough = (shared * (x @ y.T) - sum_x * sum_y) / np.sqrt(spread_x * spread_y)
+
+    # Sums of squares cannot tell a nearly constant stretch from rounding noise.
+    doubtful = (spread_x < 1e-7 * np.square(sum_x)) | (spread_y < 1e-7 * np.square(sum_y))
+    rivals = rivals & (shared >= min_days)
+    chosen, plants = rivals & doubtful, np.arange(len(own))
+    rough = np.where(rivals & ~doubtful & (rough > min_correlation - 1e-6), rough, -np.inf)
+    for _ in range(k):
+        best = plants, rough.argmax(1)
+        chosen[best] |= rough[best] > -np.inf
+        rough[best] = -np.inf
+    return np.argwhere(chosen)
+
+
+def _correlations(own: np.ndarray, peers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Row by row, the shared days and the correlation over them, which is NaN if either offer is constant."""
+    shared = ~np.isnan(own) & ~np.isnan(peers)
+    days, first = shared.sum(1, keepdims=True), shared.argmax(1, keepdims=True)
+
+    def centred(offers: np.ndarray) -> np.ndarray:
+        # Measured from one of its own values, a constant offer is exactly zero.
+        moves = np.where(shared, offers - np.take_along_axis(offers, first, 1), 0)
+        return shared * (moves - moves.sum(1, keepdims=True) / days)
+
+    with np.errstate(all="ignore"):
+        x, y = centred(own), centred(peers)
+        return days[:, 0], np.clip((x * y).sum(1) / np.sqrt(np.square(x).sum(1) * np.square(y).sum(1)), -1, 1)

@@ -36,6 +36,33 @@ def test_blocks_far_smaller_than_the_market_find_the_best_rivals(spark, as_on_a_
     assert share_of_places_found(frame(spark, DAILY, rows), block=64) >= 0.9
 
 
+def test_every_best_rival_is_found_among_many_close_ones(spark, as_on_a_cluster):
+    # Made up for the test: 600 plants follow one pattern, so only their own noise decides who is closest.
+    random, plants = np.random.default_rng(0), np.arange(600)
+    offers = 300 + 20 * random.normal(size=40) + random.normal(0, 5, (600, 40))
+    rows = [(f"P{n}", f"O{n % 7}", "Solar", day(at), price) for (n, at), price in np.ndenumerate(offers)]
+    exact = np.where(plants[:, None] % 7 != plants % 7, np.corrcoef(offers), -1)
+    best = np.ndenumerate(np.argsort(-exact)[:, :3])
+    assert_same_rows(
+        parallel_bidders(frame(spark, DAILY, rows), block=16).select("plant_code", "rank", "peer_code", "correlation"),
+        [(f"P{n}", place + 1, f"P{peer}", float(exact[n, peer])) for (n, place), peer in best],
+    )
+
+
+def test_one_operators_crowd_of_equal_offers_does_not_hide_its_rival(spark):
+    operators = {f"P{number}": "Big" for number in range(100)} | {"Z": "Small"}
+    rows = [(code, operator, "Solar", day(at), float(at)) for code, operator in operators.items() for at in range(30)]
+    found = parallel_bidders(frame(spark, DAILY, rows), block=4).where("operator = 'Big'")
+    assert_same_rows(found.select("plant_code", "peer_code"), [(f"P{number}", "Z") for number in range(100)])
+
+
+def test_small_moves_far_from_a_plants_usual_price_count(spark):
+    rows = [("A", "One", "Solar", day(at), 1e6 + at / 2**20 if at < 30 else 1.0) for at in range(90)]
+    rows += [("B", "Two", "Solar", day(at), float(at)) for at in range(30)]
+    found = parallel_bidders(frame(spark, DAILY, rows))
+    assert_same_rows(found.select("plant_code", "peer_code", "correlation"), [("A", "B", 1), ("B", "A", 1)])
+
+
 def test_who_is_no_rival(spark):
     def plant(code: str, operator: str, price, days=range(30), gen_type="Solar") -> list[tuple]:
         return [(code, operator, gen_type, day(at), price(at)) for at in days]
