@@ -1,7 +1,7 @@
 """Judging URLs by hand-kept rules and, where none fits, by a tree of path templates learnt per host.
 
-The tree grows one level of segments at a time, over counts per distinct path and not over the URLs, so a large
-host is no heavier than many small ones. Everything here is a built-in function.
+The tree is as deep as the paths. It grows from fork to fork, over counts per distinct path and not over the URLs, so a
+large host is no heavier than many small ones. Everything here is a built-in function.
 """
 
 import string
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from gridspark.llm.documents import beside
 from gridspark.operators.joins import join_lookup
+from gridspark.operators.reshape import union_all
 from gridspark.storage.scratch import rewritten
 
 ALLOW, BLOCK = "allow", "block"
@@ -40,7 +41,6 @@ class TreeSettings:
     max_deviation: a branch within so many standard errors of its median sibling joins ``*``.
     smoothing: a node's share of bad labels is drawn towards its parent's, as if by so many labels.
     min_purity: a template is rejected from this smoothed share of bad labels on.
-    levels: the last level of the tree takes the rest of a longer path as one segment.
     """
 
     min_urls: int = 5
@@ -48,7 +48,6 @@ class TreeSettings:
     max_deviation: float = 2.5
     smoothing: float = 5.0
     min_purity: float = 0.7
-    levels: int = 6
 
 
 def host_of(url: Column) -> Column:
@@ -81,7 +80,7 @@ def judge_urls(
     counts = ("count(*) AS urls", "count(bad) AS labelled", "count_if(bad) AS bad")
     paths = paths.groupBy(*keys).agg(*map(F.expr, counts))
 
-    judged = beside(pages.drop(*_RESULTS), _templates(rewritten(paths), settings), keys)
+    judged = beside(pages.drop(*_RESULTS), _templates(paths, settings), keys)
     judged = judged.withColumn("path", path_of(F.col("row.url"))).withColumn("fitting", _longest_rule(rules))
     rejected = (F.col("labelled") >= settings.min_labels) & (F.col("purity") >= settings.min_purity)
     verdict = F.coalesce("fitting.verdict", F.when(rejected, BLOCK).otherwise(ALLOW))
@@ -112,43 +111,69 @@ def _sums() -> list[Column]:
     return [*(F.sum(name).alias(name) for name in ("urls", "labelled", "bad")), F.max("prior").alias("prior")]
 
 
-def _purity(settings: TreeSettings) -> Column:
-    smoothed = F.try_divide(F.col("bad") + settings.smoothing * F.col("prior"), F.col("labelled") + settings.smoothing)
-    return F.coalesce(smoothed, "prior").alias("purity")
+def _smoothed(bad: Column, labelled: Column, prior: Column, settings: TreeSettings) -> Column:
+    return F.coalesce(F.try_divide(bad + settings.smoothing * prior, labelled + settings.smoothing), prior)
 
 
 def _templates(paths: DataFrame, settings: TreeSettings) -> DataFrame:
     """Each path's ``template``, with that template's ``labelled`` count and ``purity``."""
-    segments = F.array_remove(F.split("shape", "/", settings.levels), "")
-    depth, overall = paths.agg(F.max(F.size(segments)), F.try_divide(F.sum("bad"), F.sum("labelled"))).first()
-    paths = paths.withColumns({"template": F.lit(""), "prior": F.lit(overall or 0.0)})
-    for level in range(depth or 0):
-        at_level = paths.withColumn("segment", F.get(segments, level))
-        children = _children(at_level.where("segment IS NOT NULL"), settings)
-        descended = join_lookup(at_level, children, ["host", "template", "segment"], "left").withColumns(
-            {"template": F.concat_ws("/", "template", "child"), "prior": F.coalesce("purity", "prior")}
-        )
-        paths = rewritten(descended.select(*paths.columns))
+    # A path makes a row per segment, so short keys stand for it and for its node, however long their text is.
+    keys = {"path_id": F.monotonically_increasing_id(), "node": _node()}
+    paths = paths.withColumns({"template": F.lit(""), "rest": F.array_remove(F.split("shape", "/"), "")})
+    paths = rewritten(paths.withColumns(keys))
+    overall = paths.agg(F.try_divide(F.sum("bad"), F.sum("labelled"))).first()[0]
+    passes = [paths.withColumn("prior", F.lit(overall or 0.0))]
+    while not (longer := passes[-1].where("size(rest) > 0")).isEmpty():
+        passes.append(rewritten(_descend(longer, settings)))
+    paths = union_all(passes).where("size(rest) = 0")
+
+    purity = _smoothed(F.col("bad"), F.col("labelled"), F.col("prior"), settings).alias("purity")
+    leaves = paths.groupBy("node").agg(*_sums()).select("node", "labelled", purity)
+    judged = join_lookup(paths.select("host", "shape", "template", "node"), leaves, ["node"])
+    return judged.drop("node").replace("", "/", "template")
+
 
-    leaves = paths.groupBy("host", "template").agg(*_sums()).select("host", "template", "labelled", _purity(settings))
-    judged = join_lookup(paths.select("host", "shape", "template"), leaves, ["host", "template"])
-    return judged.replace("", "/", "template")
+def _node() -> Column:
+    return F.unhex(F.sha2(F.concat("host", "template"), 256))
 
 
-def _children(paths: DataFrame, settings: TreeSettings) -> DataFrame:
-    """Under each node, the ``child`` that each segment leads to, itself or ``*``, and the node's own ``purity``."""
-    node = ["host", "template"]
-    branches = rewritten(paths.groupBy(*node, "segment").agg(*_sums()))
+def _descend(paths: DataFrame, settings: TreeSettings) -> DataFrame:
+    """Move each path down from its ``node`` past the next fork, or to its end, and leave the ``rest`` of its segments.
+
+    A node's paths stay together until a level has several children, so all levels down to that one are judged at once.
+    """
+    steps = paths.selectExpr("* EXCEPT (host, shape, template, rest)", "posexplode(rest) AS (level, segment)")
+    children = rewritten(_children(steps, settings))
+    levels = children.groupBy("node", "level").agg(F.expr("count(*) > 1 AND any(child != '*') AS forks"))
+    forks = levels.where("forks").groupBy("node").agg(F.min("level").alias("fork"))
+    reached = join_lookup(children, forks, ["node"], "left").where("fork IS NULL OR level <= fork")
+
+    walk = F.sort_array(F.collect_list(F.struct("level", "child", "level_bad", "level_labelled"))).alias("walk")
+    walks = join_lookup(steps, reached, ["node", "level", "segment"]).groupBy("path_id").agg(walk)
+    prior = F.aggregate("walk", "prior", lambda above, at: _smoothed(at.level_bad, at.level_labelled, above, settings))
+    moved = {
+        "template": F.concat_ws("/", "template", "walk.child"),
+        "prior": prior,
+        "rest": F.slice("rest", F.size("walk") + 1, F.size("rest")),
+    }
+    return paths.join(walks, "path_id").withColumns(moved).withColumn("node", _node()).select(*paths.columns)
+
+
+def _children(steps: DataFrame, settings: TreeSettings) -> DataFrame:
+    """At each level under a node, the ``child`` that each segment leads to, itself or ``*``, and the level's counts."""
+    node = ["node", "level"]
+    branches = rewritten(steps.groupBy(*node, "segment").agg(*_sums()))
     variable = F.col("urls") < settings.min_urls
     measured = ~variable & (F.col("labelled") >= max(settings.min_labels, 1))
 
     # Rounded shares have 101 values at most, which bounds what an exact median holds in memory.
     typical = F.median(F.when(measured, F.round(F.col("bad") / F.col("labelled"), 2))).alias("typical")
     nodes = branches.groupBy(*node).agg(*_sums(), typical, F.count_if(measured).alias("measured"))
-    branches = join_lookup(branches, nodes.select(*node, "typical", "measured", _purity(settings)), node)
+    nodes = nodes.selectExpr(*node, "typical", "measured", "bad AS level_bad", "labelled AS level_labelled")
+    branches = join_lookup(branches, nodes, node)
 
     variance = F.col("labelled") * F.expr("greatest(typical * (1 - typical), 0.05)")
     close = F.expr("abs(bad - labelled * typical)") <= settings.max_deviation * F.sqrt(variance)
     alike = measured & (F.col("measured") > 1) & close
     child = F.when(variable | alike, "*").otherwise(F.col("segment"))
-    return branches.select(*node, "segment", child.alias("child"), "purity")
+    return branches.select(*node, "segment", child.alias("child"), "level_bad", "level_labelled")

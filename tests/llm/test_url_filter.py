@@ -48,6 +48,20 @@ def test_templates_carry_labels_over_to_unlabelled_urls(spark, as_on_a_cluster):
     assert_same_rows(judged.select("url", "bad", "template", "verdict"), rows)
 
 
+@pytest.mark.parametrize("depth", [5, 300])
+def test_a_bad_branch_is_told_from_its_siblings_at_any_depth(spark, depth):
+    stem = "/a" * depth
+    ends = [("story", False, "*", "allow"), ("photos", False, "*", "allow"), ("printout", True, "printout", "block")]
+    rows = [
+        (f"http://a.invalid{stem}/{slug(at)}{end}/{end}/all", bad, f"{stem}/*/{child}/all", verdict)
+        for end, bad, child, verdict in ends
+        for at in range(20)
+    ]
+    rows += [("http://a.invalid" + "/a" * length, None, "/a" * length, "allow") for length in range(1, depth)]
+    judged = judge_urls(frame(spark, PAGES, [row[:2] for row in rows]))
+    assert_same_rows(judged.select("url", "bad", "template", "verdict"), rows)
+
+
 def test_purity_is_drawn_towards_the_parent_and_a_rule_overrides_it(spark):
     rows = [("http://a/x", True)] * 6 + [("http://ruled/x", True)] * 6 + [("http://b/x", False)] * 11
     rows.append(("http://c/x", True))
