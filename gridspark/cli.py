@@ -165,7 +165,7 @@ def _publish(arguments: argparse.Namespace) -> None:
 def _import(arguments: argparse.Namespace) -> None:
     """Replace a clean table by the records of a CSV file, or of a folder of them."""
     warehouse = Warehouse(_session(), arguments.warehouse)
-    import_csv(arguments.table, read_files(warehouse.spark, arguments.path, arguments.glob), warehouse)
+    import_csv(arguments.table, arguments.path, warehouse, arguments.glob)
 
 
 def _query(arguments: argparse.Namespace) -> None:

@@ -1,6 +1,7 @@
 """Publishing the clean tables as CSV, and loading them from it."""
 
 import json
+import random
 from pathlib import Path
 
 import pytest
@@ -10,6 +11,7 @@ from gridspark.conventions import NO_OPERATOR
 from gridspark.errors import EmptyInput, MalformedTimes
 from gridspark.jobs.exports import PUBLICATIONS, publish_csv, publish_market
 from gridspark.jobs.imports import import_csv
+from gridspark.sources import csv
 from gridspark.sources.landed import read_files
 from gridspark.storage.warehouse import Warehouse
 from tests.support import assert_same_rows, day, frame
@@ -42,6 +44,33 @@ def test_awkward_text_survives_the_round_trip(spark, warehouse, tmp_path):
     assert_same_rows(import_csv("operator_map", read_files(spark, folder), warehouse).table.read(), rows)
 
 
+def test_one_large_file_is_shared_between_tasks(warehouse, tmp_path, settings, events_of):
+    rows = [(day(number), hour, number) for number in range(1, 101) for hour in range(24)]
+    records = [f"{date},{hour},{price}\n" for date, hour, price in rows + [(*row[:2], -1) for row in rows]]
+    (tmp_path / "spot.csv").write_text("fecha,hora,precio\n" + "".join(records))
+    settings({"spark.sql.files.maxPartitionBytes": "16k", "spark.sql.sources.binaryFile.maxLength": "16384"})
+    events = events_of(lambda: cli.main(["import", "spot_price", str(tmp_path / "spot.csv"), warehouse.folder]))
+    assert_same_rows(warehouse.table("spot_price").read(), rows)
+    tasks = filter(None, (event.get("Task Metrics") for event in events))
+    assert max(task["Input Metrics"]["Records Read"] for task in tasks) < len(records)
+
+
+@pytest.mark.parametrize("lines", [1, 3])
+def test_records_are_the_same_wherever_a_file_is_cut(spark, tmp_path, settings, monkeypatch, lines):
+    # Made up for the test: corrupt text with stray and unclosed quotes, blank lines and mixed line ends.
+    choices, letters = random.Random(0).choices, ["x", "é", " ", ",", ",", '"', '"', "\n", "\n", "\r\n", "\r"]
+    headers = ["a,b\n", '\ufeff"a",b\r\n', "\n\r\n\n\na,b\n", "b,a\n", '"a\n",b\n']
+    texts = [headers[number % 5] + "".join(choices(letters, k=200)) for number in range(40)]
+    for number, text in enumerate([*texts, "", "\ufeff", "\n", "a,b", 'a,b\n1,"' + "x\n" * 200 + '"\n2,"y\n3,z\n']):
+        (tmp_path / f"ñ {number}%.csv").write_bytes(text.encode())
+    monkeypatch.setattr(csv, "_LINES_PER_PIECE", lines)
+    settings({"spark.sql.files.maxPartitionBytes": "150", "spark.sql.files.openCostInBytes": "0"})
+    records, rejected = csv.scan_csv(spark, str(tmp_path), "*.csv", ["a", "b"])
+    whole = read_files(spark, str(tmp_path))
+    assert_same_rows(records, csv.decode_csv(whole, ["a", "b"]))
+    assert_same_rows(rejected, csv.rejected_csv(whole, ["a", "b"]))
+
+
 def test_the_first_record_stands_and_bad_input_changes_nothing(spark, warehouse):
     def imported(**contents: str):
         files = frame(spark, "landed_files", [(name, text.encode()) for name, text in contents.items()])
