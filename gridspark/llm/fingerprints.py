@@ -12,12 +12,18 @@ from pyspark.sql import functions as F
 
 from gridspark.llm.documents import whole_text
 from gridspark.operators.joins import join_lookup
+from gridspark.storage.scratch import materialize
 
 # Subset k holds a random SHRINKAGE ** k of the lexicon. Large subsets notice small edits and small ones survive large
 # edits, whatever the text's length. Subset 0 is the whole lexicon, which gives the classic I-Match signature.
 SUBSETS = 32
 SHRINKAGE = 0.8
 
+# A broadcast takes about 100 bytes per term with a row for each, and about 20 with the terms packed into buckets.
+BROADCAST_TERMS = 4_000_000
+_TERMS_PER_BUCKET = 16
+_BYTES_PER_TERM = 20
+
 
 def build_lexicon(docs: DataFrame, low: float = 0.2, high: float = 0.8, seed: int = 0) -> DataFrame:
     """The terms whose normalised inverse document frequency, log(N / df) / log(N), lies from ``low`` to ``high``.
@@ -48,16 +54,18 @@ def fingerprint_documents(
     fewer than ``min_terms`` lexicon terms would match strangers, so its fingerprint is just a hash of the whole text.
     Equal texts have equal fingerprints, a null text that of the empty text. Keys may be null; repeated rows give one.
 
-    The terms of a text are gathered by the task that reads it, as long as the lexicon is small enough to broadcast.
+    Up to ``BROADCAST_TERMS`` in the lexicon, the terms of a text are gathered by the task that reads it. Beyond that
+    they are shuffled, with only the text's hash beside them.
     """
     inner = [f"key_{place}" for place in range(len(keys))]
     texts = docs.select(*(F.col(key).alias(name) for key, name in zip(keys, inner)), whole_text())
     texts = texts.withColumn("text_hash", F.xxhash64("text"))
-    terms = texts.select(*inner, "text_hash", F.posexplode_outer(_terms()).alias("place", "term"))
-    coded = join_lookup(terms.withColumn("term", F.xxhash64("term")), lexicon, ["term"], "left")
-    # A text's first row stays in any case, so that texts without lexicon terms are not lost.
-    coded = coded.where("code IS NOT NULL OR coalesce(place, 0) = 0")
-    gathered = coded.groupBy(*inner, "text_hash").agg(F.sort_array(F.collect_set("code")).alias("codes"))
+    lexicon = materialize(lexicon)
+    size = lexicon.count()
+    if size <= BROADCAST_TERMS:
+        gathered = _gather_codes(texts, [*inner, "text_hash"], lexicon, size)
+    else:
+        gathered = texts.drop("text").distinct().join(_gather_codes(texts, ["text_hash"], lexicon, size), "text_hash")
 
     def signature(subset: int) -> Column:
         members = F.filter("codes", lambda code: code.bitwiseAND(1 << subset) != 0)
@@ -79,5 +87,20 @@ def likeness(left: Column, right: Column) -> Column:
     return F.when(left == right, 1.0).otherwise(estimate)
 
 
+def _gather_codes(texts: DataFrame, by: Sequence[str], lexicon: DataFrame, size: int) -> DataFrame:
+    """The sorted ``codes`` of each text's terms in a lexicon of ``size`` terms."""
+    bucket = F.pmod("term", F.lit(size // _TERMS_PER_BUCKET + 1)).alias("bucket")
+    packed = lexicon.groupBy(bucket).agg(F.collect_list(F.struct("term", "code")).alias("entries"))
+    packed = packed.selectExpr("bucket", "entries.term AS bucket_terms", "entries.code AS bucket_codes")
+
+    terms = texts.select(*by, F.posexplode_outer(_terms()).alias("place", "term"))
+    terms = terms.withColumn("term", F.xxhash64("term")).select("*", bucket)
+    coded = join_lookup(terms, packed, ["bucket"], "left", BROADCAST_TERMS * _BYTES_PER_TERM)
+    code = "get(bucket_codes, int(array_position(bucket_terms, term)) - 1) AS code"
+    # A text's first row stays in any case, so that texts without lexicon terms are not lost.
+    coded = coded.selectExpr(*by, "place", code).where("code IS NOT NULL OR coalesce(place, 0) = 0")
+    return coded.groupBy(*by).agg(F.sort_array(F.collect_set("code")).alias("codes"))
+
+
 def _terms() -> Column:
     return F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0))

@@ -5,6 +5,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from gridspark.llm import fingerprints
 from gridspark.llm.fingerprints import build_lexicon, fingerprint_documents, likeness
 from gridspark.llm.queries import document_fingerprints
 from tests.llm.support import documents, numbered, prose, with_clashing_columns, words
@@ -58,6 +59,21 @@ def test_odd_rows(spark, lexicon, nothing_is_small):
     assert build_lexicon(docs).count() == len({*text.split(), "the", "once"})
 
 
+def test_a_lexicon_of_a_million_terms_does_not_shuffle_the_texts_terms(spark, lexicon, rows_moved):
+    docs = numbered(spark, [prose(at, 200, 2000) for at in range(100)])
+    printed = fingerprint_documents(docs, lexicon.union(spark.range(1_000_000).select(F.xxhash64("id"), "id")))
+    assert rows_moved(printed.collect)["shuffled"] <= 100
+    assert_same_rows(printed, fingerprint_documents(docs, lexicon))
+
+
+def test_a_lexicon_beyond_any_broadcast_gives_the_same_fingerprints(spark, lexicon, monkeypatch):
+    text = prose(1, 50, 2000)
+    docs = documents(spark, [(None, text), (1, text), (1, text), (1, prose(2, 50, 2000)), (2, None), (3, "the once")])
+    expected = fingerprint_documents(docs, lexicon).collect()
+    monkeypatch.setattr(fingerprints, "BROADCAST_TERMS", 10)
+    assert_same_rows(fingerprint_documents(docs, lexicon), expected)
+
+
 def test_no_documents(spark):
     docs = documents(spark, [])
     assert fingerprint_documents(docs, build_lexicon(docs)).isEmpty()
