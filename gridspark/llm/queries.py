@@ -46,11 +46,20 @@ def rotating_weights(sources: Sequence[Source]) -> dict[Source, int]:
 
 
 def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
-    """Per document, its credentials as ``kind:start:end``, with counts and a digest of those that need no partner."""
+    """Per document, its credentials as ``kind:start:end``, with counts and a digest of those that need no partner.
+
+    These span their whole match, so an assignment starts at its name.
+    """
+    kinds = F.lit([detector.kind for detector in DETECTORS])
     strong = [detector.kind for detector in DETECTORS if detector.strong]
 
+    def span(part: Column) -> Column:
+        start = F.when(part.kind.isin(strong), part.match_start).otherwise(part.start)
+        label = F.concat_ws(":", part.kind, start, part.end)
+        return F.struct(start.alias("start"), F.array_position(kinds, part.kind).alias("rank"), label.alias("label"))
+
     def listed(findings: Column) -> Column:
-        return F.array_join(F.transform(findings, lambda part: F.concat_ws(":", part.kind, part.start, part.end)), ",")
+        return F.array_join(F.sort_array(F.transform(findings, span)).label, ",")
 
     return scan_secrets(read_table(spark, folder, "documents")).select(
         "doc_id",
