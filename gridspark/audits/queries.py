@@ -56,7 +56,7 @@ def feed_report_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """What became of every feed row, per month. Totals that the stored tables do not bear out are reported."""
     market = Market(spark, folder)
     fates = materialize(reconciliation.fates(*(market.raw(f"{name}_feed") for name in TIME_SERIES), market.directory))
-    warehouse = Warehouse.scratch(spark, spot_price=market.spot_price, generation=market.generation)
+    warehouse = Warehouse.of_market(market, "spot_price", "generation")
     stored = (warehouse.table(name).read() for name in ("spot_price", "generation"))
     report_problems("unexplained total", reconciliation.differences(fates, *stored), warehouse.folder)
     return fates

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from gridspark import schemas
 from gridspark.conventions import PLANT_DAY, VERSION_ORDER
 from gridspark.operators.dedup import check_unique, keep_first, version_rank
-from gridspark.operators.joins import upsert
+from gridspark.operators.joins import upsert, upsert_in_ranges
+from gridspark.operators.partitioning import by_key
 from gridspark.operators.reshape import union_all
 from gridspark.plans import generation, offers, spot
 from gridspark.plans.plants import Directory
@@ -94,17 +95,21 @@ def increment_mark(increment: int) -> Mark:
 def restate_days(fetched: DataFrame, table: StoredTable) -> None:
     """Put refetched plant-days in place of an offer or generation table's own, or add them. Nothing is deleted."""
     rows = schemas.conform(fetched.withColumn("source", F.lit(FETCHED)), table.layout.schema)
-    table.merge(rows, lambda stored, new: upsert(stored, new, PLANT_DAY))
+    table.merge(rows, lambda stored, new: upsert_in_ranges(stored, new, PLANT_DAY))
 
 
 def restate_generation(fetched: DataFrame, warehouse: Warehouse) -> DataFrame:
     """``restate_days`` for the generation table. Returns it with a ``merge_action`` that tells what this merge did."""
-    table, key = warehouse.table("generation"), list(PLANT_DAY)
-    known = table.read().select(*key, F.lit("replaced").alias("merge_action"))
+    table, key = warehouse.table("generation"), ["plant_code", "date"]
     fetched = materialize(fetched)
+    known = by_key(table.read(table.partitions_of(fetched)).select(*key), key)
     restate_days(fetched, table)
-    actions = fetched.select(*key).join(known, key, "left").fillna("inserted", "merge_action")
-    result = table.read().join(actions, key, "left").fillna("kept", "merge_action")
+    actions = fetched.select(*key).join(known.withColumn("merge_action", F.lit("replaced")), key, "left")
+    actions = materialize(actions.fillna("inserted", "merge_action"))
+    # Only rows that some fetch gave can be of this one, so the others need no join.
+    stored, refetched = table.stored(), F.col("source").eqNullSafe(FETCHED)
+    result = union_all([stored.where(~refetched), stored.where(refetched).join(actions, key, "left")])
+    result = result.fillna("kept", "merge_action")
     log.info("restated %s: %s", table.path, dict(result.groupBy("merge_action").count().collect()))
     return result.select(*schemas.GENERATION.names, "merge_action")
 

@@ -131,7 +131,7 @@ def market_csv_publish(spark: SparkSession, folder: str) -> DataFrame:
 
 def unmatched_generation_plants(spark: SparkSession, folder: str) -> DataFrame:
     """The plants of the stored generation table that have no operator. The list is also exported as CSV."""
-    return exports.export_unmatched("generation", Warehouse.scratch(spark, generation=Market(spark, folder).generation))
+    return exports.export_unmatched("generation", Warehouse.of_market(Market(spark, folder), "generation"))
 
 
 def spot_price_upsert(spark: SparkSession, folder: str) -> DataFrame:
@@ -180,7 +180,7 @@ def generation_restatement_merge(spark: SparkSession, folder: str) -> DataFrame:
     """The generation table after refetched days replaced the stored ones."""
     market = Market(spark, folder)
     fetched = fetches.Replies(market.raw("feed_replies"), allow_empty=True).generation(market.directory)
-    return merges.restate_generation(fetched.rows, Warehouse.scratch(spark, generation=market.generation))
+    return merges.restate_generation(fetched.rows, Warehouse.of_market(market, "generation"))
 
 
 def plant_master_merge(spark: SparkSession, folder: str) -> DataFrame:

@@ -136,14 +136,14 @@ def spot_page(spark: SparkSession, folder: str) -> DataFrame:
 def offer_page(spark: SparkSession, folder: str) -> DataFrame:
     """The offer matrices and ranking for every saved offer filter, from the stored table."""
     market = Market(spark, folder)
-    stored = Warehouse.scratch(spark, offer_price=market.offer_price).table("offer_price")
+    stored = Warehouse.of_market(market, "offer_price").table("offer_price")
     return saved_pages.offer_page(stored, market.raw("report_filters"))
 
 
 def generation_page(spark: SparkSession, folder: str) -> DataFrame:
     """All six generation reports for every saved generation filter, from the stored table."""
     market = Market(spark, folder)
-    stored = Warehouse.scratch(spark, generation=market.generation).table("generation")
+    stored = Warehouse.of_market(market, "generation").table("generation")
     return saved_pages.generation_page(stored, market.raw("report_filters"))
 
 

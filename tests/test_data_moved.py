@@ -1,16 +1,21 @@
 """Large jobs move each fact as seldom as they can, in tasks of bounded size, and still store it in order."""
 
+from dataclasses import replace
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
+from gridspark import schemas
+from gridspark.jobs import merges
 from gridspark.jobs.exports import PUBLICATIONS
 from gridspark.jobs.imports import import_csv
 from gridspark.operators import partitioning
+from gridspark.plans import plants
 from gridspark.sources import csv
 from gridspark.sources.landed import read_files
-from tests.support import assert_same_rows, day
+from gridspark.storage.warehouse import Warehouse
+from tests.support import assert_same_rows, day, frame
 
 FACTS = [(day(number), f"P{plant:02d}", float(number * plant % 97)) for plant in range(50) for number in range(1, 61)]
 
@@ -26,6 +31,13 @@ def as_stored(table, value: str = "gen_actual") -> list[tuple]:
     return [(row["date"], row["plant_code"], row[value]) for row in rows]
 
 
+@pytest.fixture
+def market(market_of, as_on_a_cluster):
+    feed = [(code, str(date), str(value)) for date, code, value in FACTS]
+    master, registry = [(1, "P01", "UNO", "Solar"), (2, "P02", "DOS", "Solar")], [(1, "UNO", "One"), (2, "DOS", "Two")]
+    return market_of(generation_feed=feed, offer_feed=feed, plant_master=master, plant_registry=registry)
+
+
 @pytest.fixture
 def small_tasks(monkeypatch):
     """Make a few kilobytes of input call for many tasks."""
@@ -50,3 +62,19 @@ def test_lines_that_are_records_are_read_as_in_a_whole_file(spark, tmp_path, set
     records, rejected = csv.scan_csv(spark, str(tmp_path), "*.csv", ["a", "b"])
     assert_same_rows(records, csv.decode_csv(read_files(spark, str(tmp_path)), ["a", "b"]))
     assert_same_rows(rejected.select("file_name"), [("3.csv",)])
+
+
+@pytest.mark.parametrize("limit", [plants.DIRECTORY_BROADCAST_BYTES, 0])
+def test_facts_get_the_same_labels_however_large_the_directory(odd, monkeypatch, limit):
+    monkeypatch.setattr(plants, "DIRECTORY_BROADCAST_BYTES", limit)
+    warehouse = Warehouse.of_market(replace(odd), "offer_price", "generation")
+    assert_same_rows(warehouse.table("offer_price").read(), odd.offer_price)
+    assert_same_rows(warehouse.table("generation").read(), odd.generation)
+
+
+def test_a_restatement_shuffles_the_stored_rows_once_and_their_keys_once(spark, market, rows_moved):
+    warehouse = Warehouse.of_market(market, "generation")
+    fetched = frame(spark, schemas.GENERATION, [(day(number), "One", "P01", None, None, 50.5) for number in (1, 40)])
+    assert rows_moved(lambda: merges.restate_generation(fetched, warehouse).collect())["shuffled"] < 2.1 * len(FACTS)
+    restated = [(*key, 50.5 if key in ([day(1), "P01"], [day(40), "P01"]) else value) for *key, value in FACTS]
+    assert as_stored(warehouse.table("generation")) == ordered(restated)
