@@ -124,8 +124,7 @@ def offer_csv_export(spark: SparkSession, folder: str) -> DataFrame:
 
 def market_csv_publish(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the clean tables and the unmatched plants as CSV for spreadsheet users, and describe the files."""
-    market = Market(spark, folder)
-    warehouse = Warehouse.scratch(spark, **{name: getattr(market, name) for name in schemas.KEYS})
+    warehouse = Warehouse.of_market(Market(spark, folder), *schemas.KEYS)
     return exports.publish_market(warehouse, warehouse.path("published"), byte_order_mark=True)
 
 

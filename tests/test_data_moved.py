@@ -5,10 +5,11 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import SparkSession
 
 from gridspark import schemas
 from gridspark.jobs import merges
-from gridspark.jobs.exports import PUBLICATIONS
+from gridspark.jobs.exports import PUBLICATIONS, publish_csv
 from gridspark.jobs.imports import import_csv
 from gridspark.operators import partitioning
 from gridspark.plans import plants
@@ -78,3 +79,20 @@ def test_a_restatement_shuffles_the_stored_rows_once_and_their_keys_once(spark,
     assert rows_moved(lambda: merges.restate_generation(fetched, warehouse).collect())["shuffled"] < 2.1 * len(FACTS)
     restated = [(*key, 50.5 if key in ([day(1), "P01"], [day(40), "P01"]) else value) for *key, value in FACTS]
     assert as_stored(warehouse.table("generation")) == ordered(restated)
+
+
+def test_publishing_keeps_the_stored_order_without_a_shuffle(spark, market, tmp_path, rows_moved):
+    warehouse, published = Warehouse.of_market(market, "generation"), []
+
+    def publish() -> None:
+        parts = sorted(Path(publish_csv("generation", warehouse, str(tmp_path))).glob("*.csv"))
+        records = (line.split(",") for file in parts for line in file.read_text().splitlines()[1:])
+        published[:] = [(record[0], record[2], float(record[5])) for record in records]
+
+    assert rows_moved(publish)["shuffled"] < 100
+    assert published == [(str(date), *rest) for date, *rest in ordered(FACTS)]
+    assert SparkSession.getActiveSession() is spark
+
+    warehouse.table("generation").append(frame(spark, schemas.GENERATION, [(day(9), "One", "Q", None, None, 7.5)]))
+    publish()
+    assert published == [(str(date), *rest) for date, *rest in ordered([*FACTS, (day(9), "Q", 7.5)])]
