@@ -155,7 +155,7 @@ def market_range_refetch(spark: SparkSession, folder: str) -> DataFrame:
     """The fact tables after the landed replies for a range of months were merged in, and which rows those gave."""
     market = Market(spark, folder)
     hours = standing(market.raw("spot_feed"))
-    warehouse = Warehouse.scratch(spark, spot_price=hours, offer_price=market.offer_price, generation=market.generation)
+    warehouse = Warehouse.of_market(market, "offer_price", "generation", spot_price=hours)
     service = partial(landed_answers, market.raw("feed_replies"))
     refetch_range(service, list(FACT_TABLES), *REFETCHED_RANGE, market.directory, warehouse, on_error="skip")
     merged = (warehouse.table(name).stored().withColumn("dataset", F.lit(of)) for of, name in FACT_TABLES.items())

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from gridspark import schemas
-from gridspark.jobs import merges
+from gridspark.jobs import merges, queries
 from gridspark.jobs.exports import PUBLICATIONS, publish_csv
 from gridspark.jobs.imports import import_csv
 from gridspark.operators import partitioning
@@ -96,3 +96,10 @@ def test_publishing_keeps_the_stored_order_without_a_shuffle(spark, market, tmp_
     warehouse.table("generation").append(frame(spark, schemas.GENERATION, [(day(9), "One", "Q", None, None, 7.5)]))
     publish()
     assert published == [(str(date), *rest) for date, *rest in ordered([*FACTS, (day(9), "Q", 7.5)])]
+
+
+def test_a_refetch_shuffles_the_history_only_to_sum_and_to_order_it(spark, market, rows_moved):
+    rows = []
+    moved = rows_moved(lambda: rows.extend(queries.market_range_refetch(spark, market.folder).collect()))
+    assert_same_rows([(row.date, row.plant_code, row.value) for row in rows], FACTS * 2)
+    assert moved["shuffled"] < 2.1 * len(rows)
