@@ -13,7 +13,7 @@ from gridspark import schemas
 from gridspark.conventions import PLANT_DAY, VERSION_ORDER
 from gridspark.operators.dedup import check_unique, keep_first, version_rank
 from gridspark.operators.joins import upsert, upsert_in_ranges
-from gridspark.operators.partitioning import by_key
+from gridspark.operators.partitioning import by_key, in_ranges
 from gridspark.operators.reshape import union_all
 from gridspark.plans import generation, offers, spot
 from gridspark.plans.plants import Directory
@@ -72,7 +72,7 @@ def add_offers(feed: DataFrame, increment: int, directory: Directory, warehouse:
     table = warehouse.table("offer_price")
     table.merge(
         offers.daily_totals(offers.offer_rows(feed), increment),
-        lambda stored, new: directory.enrich(offers.fold_totals(union_all([stored, new]))),
+        lambda stored, new: directory.enrich_ranges(offers.fold_totals(_by_date(stored, new))),
         increment_mark(increment),
     )
     action = f"CASE {increment} WHEN first_increment THEN 'inserted' WHEN last_increment THEN 'updated' ELSE 'kept' END"
@@ -83,11 +83,16 @@ def add_generation(feed: DataFrame, increment: int, directory: Directory, wareho
     """Add a numbered increment of the generation feed to the generation table; a number counts only once."""
     warehouse.table("generation").merge(
         generation.daily_sums(generation.readings(feed)),
-        lambda stored, new: directory.attribute(generation.daily_sums(union_all([stored, new]))),
+        lambda stored, new: directory.attribute_ranges(generation.daily_sums(_by_date(stored, new))),
         increment_mark(increment),
     )
 
 
+def _by_date(stored: DataFrame, new: DataFrame) -> DataFrame:
+    """Both in ranges of dates. That one shuffle serves to fold each plant-day and to store the result in order."""
+    return in_ranges(union_all([stored, new]), ["date"])
+
+
 def increment_mark(increment: int) -> Mark:
     return Mark(f"increment {increment}")
 

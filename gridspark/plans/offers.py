@@ -62,7 +62,9 @@ def fold_totals(parts: DataFrame, *extras: Column) -> DataFrame:
         "max(last_increment) AS last_increment",
         "if(count(*) = 1, max(source), NULL) AS source",
     )
-    summed = parts.groupBy(*PLANT_DAY).agg(*map(F.expr, figures), *extras)
+    # Spark sorts this aggregate's input, and does so fastest by a leading key that varies a lot.
+    summed = parts.groupBy("plant_code", "date").agg(*map(F.expr, figures), *extras)
+    summed = summed.select(*PLANT_DAY, *summed.columns[len(PLANT_DAY) :])
     return summed.withColumn("offer_price", clamp(F.try_divide("price_sum", "readings"), "lowest", "highest"))
 
 

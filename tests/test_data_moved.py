@@ -11,6 +11,7 @@ from gridspark import schemas
 from gridspark.jobs import merges, queries
 from gridspark.jobs.exports import PUBLICATIONS, publish_csv
 from gridspark.jobs.imports import import_csv
+from gridspark.jobs.updates import update_market
 from gridspark.operators import partitioning
 from gridspark.plans import plants
 from gridspark.sources import csv
@@ -103,3 +104,12 @@ def test_a_refetch_shuffles_the_history_only_to_sum_and_to_order_it(spark, marke
     moved = rows_moved(lambda: rows.extend(queries.market_range_refetch(spark, market.folder).collect()))
     assert_same_rows([(row.date, row.plant_code, row.value) for row in rows], FACTS * 2)
     assert moved["shuffled"] < 2.1 * len(rows)
+
+
+def test_an_update_shuffles_the_stored_rows_once(spark, market, rows_moved):
+    warehouse, late = Warehouse.of_market(market, "offer_price", "generation"), [(day(n), "Q", 7.5) for n in (1, 40)]
+    rows = [(code, str(date), str(value)) for date, code, value in late]
+    feeds = {name: frame(spark, name, rows) for name in ("offer_feed", "generation_feed")}
+    assert rows_moved(lambda: update_market(feeds, 1, market.directory, warehouse))["shuffled"] < 2.1 * len(FACTS)
+    assert as_stored(warehouse.table("generation")) == ordered(FACTS + late)
+    assert as_stored(warehouse.table("offer_price"), "offer_price") == ordered(FACTS + late)
