@@ -15,6 +15,9 @@ from gridspark.conventions import GENERATION_MEASURES, PLANT_DAY
 from gridspark.functions.numbers import trailing_median
 from gridspark.models.support import first_test_date
 from gridspark.operators.joins import join_lookup
+from gridspark.operators.partitioning import by_key
+from gridspark.plans.generation import daily_sums
+from gridspark.plans.plants import attach_plant
 from gridspark.schemas import DOUBLE, LONG, TEXT, struct
 from gridspark.storage.scratch import materialize
 from gridspark.storage.tables import Layout
@@ -33,6 +36,14 @@ _TYPE_DAYS = 1
 _LARGEST_TYPICAL_SHARE = 2
 
 
+def plant_histories(readings: DataFrame, plants: DataFrame) -> DataFrame:
+    """Plant-days with their plant's details, dealt by plant over tasks of bounded size, in which ``with_guide`` works.
+
+    Readings are summed by plant and day first, so a plant that sends very many weighs no more than another.
+    """
+    return attach_plant(by_key(daily_sums(by_key(readings, PLANT_DAY)), ["plant_code"]), plants)
+
+
 def with_guide(generation: DataFrame) -> DataFrame:
     """Add each plant-day's ``guide`` and its kind. It never looks at that day's output or a later one.
 

@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gridspark.models import day_shapes, offer_anomalies, operator_matching, plant_types, spot_forecast
-from gridspark.models.generation_forecast import backtest
+from gridspark.models.generation_forecast import backtest, plant_histories
 from gridspark.plans.market import Market
-from gridspark.plans.plants import attach_plant
 from gridspark.reports.spot import daily_band
 from gridspark.storage.warehouse import Warehouse
 
@@ -18,7 +17,7 @@ def spot_price_forecast(spark: SparkSession, folder: str) -> DataFrame:
 def generation_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Forecasts of every plant's output for the last two weeks, beside the real output and both schedules."""
     market = Market(spark, folder)
-    return backtest(attach_plant(market.generation_days, market.plants), Warehouse.scratch(spark))
+    return backtest(plant_histories(market.generation_readings, market.plants), Warehouse.scratch(spark))
 
 
 def plant_type_inference(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,6 +12,7 @@ from gridspark.jobs import merges, queries
 from gridspark.jobs.exports import PUBLICATIONS, publish_csv
 from gridspark.jobs.imports import import_csv
 from gridspark.jobs.updates import update_market
+from gridspark.models.queries import generation_forecast
 from gridspark.operators import partitioning
 from gridspark.plans import plants
 from gridspark.sources import csv
@@ -33,6 +34,12 @@ def as_stored(table, value: str = "gen_actual") -> list[tuple]:
     return [(row["date"], row["plant_code"], row[value]) for row in rows]
 
 
+def largest_task(events: list[dict]) -> int:
+    """The most rows that one task took from a shuffle."""
+    tasks = filter(None, (event.get("Task Metrics") for event in events))
+    return max(task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks)
+
+
 @pytest.fixture
 def market(market_of, as_on_a_cluster):
     feed = [(code, str(date), str(value)) for date, code, value in FACTS]
@@ -113,3 +120,8 @@ def test_an_update_shuffles_the_stored_rows_once(spark, market, rows_moved):
     assert rows_moved(lambda: update_market(feeds, 1, market.directory, warehouse))["shuffled"] < 2.1 * len(FACTS)
     assert as_stored(warehouse.table("generation")) == ordered(FACTS + late)
     assert as_stored(warehouse.table("offer_price"), "offer_price") == ordered(FACTS + late)
+
+
+def test_the_tasks_of_a_forecast_follow_the_size_of_the_feed(spark, market, settings, small_tasks, events_of):
+    settings({"spark.sql.shuffle.partitions": "2"})
+    assert largest_task(events_of(lambda: generation_forecast(spark, market.folder).collect())) < len(FACTS) / 4
