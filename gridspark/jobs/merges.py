@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 from gridspark import schemas
 from gridspark.conventions import PLANT_DAY, VERSION_ORDER
 from gridspark.operators.dedup import check_unique, keep_first, version_rank
-from gridspark.operators.joins import upsert, upsert_in_ranges
-from gridspark.operators.partitioning import by_key, in_ranges
+from gridspark.operators.joins import is_within, upsert, upsert_in_ranges
+from gridspark.operators.partitioning import Ranged, by_key, in_ranges
 from gridspark.operators.reshape import union_all
 from gridspark.plans import generation, offers, spot
-from gridspark.plans.plants import Directory
+from gridspark.plans.plants import DIRECTORY_BROADCAST_BYTES, Directory
 from gridspark.schemas import DATE, TEXT
 from gridspark.storage.scratch import cached, materialize
 from gridspark.storage.tables import Mark, StoredTable
@@ -151,17 +151,19 @@ def reassign_operators(directory: Directory, warehouse: Warehouse) -> DataFrame:
     Returns the plants that changed hands, with their number of days and the energy that moved.
     """
     table = warehouse.table("generation")
-    plant_months = (
-        table.read()
-        .groupBy("plant_code", F.struct(*_LABELS).alias("old"), F.expr(table.layout.partition).alias("date"))
-        .agg(F.count("*").alias("plant_days"), F.sum("gen_actual").alias("gen_actual"))
-    )
-    resolved = directory.attribute(plant_months).withColumn("new", F.struct(*_LABELS))
-    changed = materialize(resolved.where("old != new").select(*plant_months.columns, "new"))
+    changed = materialize(_relabelled_months(table, directory))
+    months, labels = table.partitions_of(changed), changed.select("plant_code", "new").distinct()
+
+    def relabel(stored: DataFrame, lookup: DataFrame) -> DataFrame:
+        rows = stored.join(lookup, "plant_code", "left")
+        return rows.withColumns({name: F.expr(f"if(new IS NULL, {name}, new.{name})") for name in _LABELS})
 
-    months = table.partitions_of(changed)
-    rows = table.stored(months).join(changed.select("plant_code", "new").distinct(), "plant_code", "left")
-    table.replace_partitions(rows.withColumns({n: F.expr(f"if(new IS NULL, {n}, new.{n})") for n in _LABELS}), months)
+    # Labels have no part in the table's order, so rows that get them by broadcast stay where they are.
+    if is_within(DIRECTORY_BROADCAST_BYTES, labels):
+        stored = table.in_order(months)
+        table.replace_partitions(Ranged(relabel(stored.rows, F.broadcast(labels)), stored.places), months)
+    else:
+        table.replace_partitions(relabel(table.stored(months), labels), months)
 
     return (
         changed.where("old.operator != new.operator")
@@ -170,6 +172,20 @@ def reassign_operators(directory: Directory, warehouse: Warehouse) -> DataFrame:
     )
 
 
+def _relabelled_months(table: StoredTable, directory: Directory) -> DataFrame:
+    """Days and energy per plant and month, where the ``old`` labels in the table are not the directory's ``new``."""
+
+    def summed(rows: DataFrame) -> DataFrame:
+        sums = ("plant_days", "gen_actual")
+        return rows.groupBy(*rows.drop(*sums).columns).agg(*(F.sum(name).alias(name) for name in sums))
+
+    old, month = F.struct(*_LABELS).alias("old"), F.expr(table.layout.partition).alias("date")
+    days = table.read().select("plant_code", old, month, F.lit(1).alias("plant_days"), "gen_actual")
+    # With a broadcast, only the days that change are shuffled.
+    resolved = directory.broadcast.attribute(days) if directory.broadcast else directory.attribute(summed(days))
+    return summed(resolved.select(*days.columns, F.struct(*_LABELS).alias("new")).where("old != new"))
+
+
 def backfill_spot(sheets: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Add the sheets' prices for hours that the spot table lacks. Returns the table, with each price's ``source``."""
     table = warehouse.table("spot_price")

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from gridspark.operators.ordering import sort, sort_columns
+from gridspark.operators.ordering import sort_columns
 from gridspark.operators.partitioning import Ranged, in_ranges, rows_of
 from gridspark.schemas import conform, struct
 from gridspark.session import session_with
@@ -125,7 +125,8 @@ class StoredTable:
             places = {it.task: place for place, it in enumerate(sorted(pieces, key=lambda it: (it.part is None, it)))}
             if len(places) == len(pieces):
                 return Ranged(rows, places)
-        return Ranged(sort(self._read(folders), layout.order_by))
+        order = sort_columns(layout.order_by)
+        return Ranged(in_ranges(self._read(folders), layout.order_by).sortWithinPartitions(*order))
 
     def read_dates(self, start: date | None, end: date | None) -> DataFrame:
         """Only the months or years that can hold dates of a range. The caller still filters the rows."""
@@ -154,7 +155,7 @@ class StoredTable:
         """Add rows, unless ``mark`` was applied before."""
         self.replace_partitions(rows, [], mark)
 
-    def replace_partitions(self, rows: DataFrame, partitions: Iterable[str], mark: Mark | None = None) -> None:
+    def replace_partitions(self, rows: DataFrame | Ranged, partitions: Iterable[str], mark: Mark | None = None) -> None:
         """Drop ``partitions`` and add ``rows`` in one commit, unless ``mark`` was applied before.
 
         A partition that many additions have scattered over many folders is gathered up on the way.
@@ -164,7 +165,7 @@ class StoredTable:
             return
         scattered = {label for label, names in base.folders.items() if len(names) >= MOST_FOLDERS} - dropped
         if scattered:
-            rows = self._read(base.folders, scattered).union(conform(rows, self.layout.schema))
+            rows = self._read(base.folders, scattered).union(conform(rows_of(rows), self.layout.schema))
             rows = self.layout.fold(rows) if self.layout.fold else rows
         self._commit(base, self._write(rows), mark, dropped | scattered)
 

@@ -125,3 +125,15 @@ def test_an_update_shuffles_the_stored_rows_once(spark, market, rows_moved):
 def test_the_tasks_of_a_forecast_follow_the_size_of_the_feed(spark, market, settings, small_tasks, events_of):
     settings({"spark.sql.shuffle.partitions": "2"})
     assert largest_task(events_of(lambda: generation_forecast(spark, market.folder).collect())) < len(FACTS) / 4
+
+
+@pytest.mark.parametrize("appended", [[], [(day(9), "Q", 7.5)]])
+def test_new_labels_leave_the_rows_in_order(spark, market, rows_moved, appended):
+    warehouse = Warehouse.of_market(market, "generation")
+    table = warehouse.table("generation")
+    table.append(frame(spark, "date date, plant_code string, gen_actual double", appended))
+    renamed = replace(market.directory, plants=frame(spark, schemas.PLANTS, [("P01", "DOS"), ("P02", "DOS")]))
+    moved = rows_moved(lambda: merges.reassign_operators(renamed, warehouse))
+    assert moved["shuffled"] < 100 + len(FACTS) * len(appended)
+    assert as_stored(table) == ordered(FACTS + appended)
+    assert table.read().where("operator = 'Two'").count() == 120
