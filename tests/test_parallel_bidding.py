@@ -1,5 +1,10 @@
+import tracemalloc
+from unittest.mock import patch
+
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import GroupedData
 
 from gridspark.analytics.parallel_bidding import parallel_bidders
 from gridspark.reports.queries import offer_daily_without_outliers
@@ -63,6 +68,23 @@ def test_small_moves_far_from_a_plants_usual_price_count(spark):
     assert_same_rows(found.select("plant_code", "peer_code", "correlation"), [("A", "B", 1), ("B", "A", 1)])
 
 
+def test_a_full_tile_takes_little_memory(spark):
+    with patch.object(GroupedData, "applyInArrow", autospec=True, side_effect=GroupedData.applyInArrow) as applied:
+        parallel_bidders(frame(spark, DAILY, []))
+    # Made up for the test: 4,096 plants follow one pattern for 180 days.
+    random, size = np.random.default_rng(0), 4096
+    offers, codes = 20 * random.normal(size=180) + random.normal(0, 5, (size, 180)), [f"P{n}" for n in range(size)]
+    alike = {"gen_type": "Solar", "days": np.arange(180), "group": 0, "low": 0, "high": 0}
+    columns = {"plant_code": codes, "operator": codes, "prices": list(offers)}
+    tile = pa.table(columns | {name: [value] * size for name, value in alike.items()})
+    tracemalloc.start()
+    try:
+        assert len(applied.call_args.args[1](tile)) == 3 * size
+        assert tracemalloc.get_traced_memory()[1] < 64 << 20
+    finally:
+        tracemalloc.stop()
+
+
 def test_who_is_no_rival(spark):
     def plant(code: str, operator: str, price, days=range(30), gen_type="Solar") -> list[tuple]:
         return [(code, operator, gen_type, day(at), price(at)) for at in days]
