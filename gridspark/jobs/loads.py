@@ -15,6 +15,7 @@ from gridspark.functions.parsing import parse_number
 from gridspark.jobs.checks import LoadReport, check_times, checked, publish, timed
 from gridspark.operators.dedup import version_rank
 from gridspark.operators.ordering import first_rows, last_rows
+from gridspark.operators.partitioning import in_ranges
 from gridspark.plans import spot
 from gridspark.plans.generation import measures
 from gridspark.plans.offers import running_totals
@@ -77,9 +78,10 @@ def load_generation(
     feed: DataFrame, directory: Directory, warehouse: Warehouse, strict: bool = False, mark: Mark | None = None
 ) -> LoadReport:
     sums = [total(value).alias(name) for name, value in measures().items()]
-    days = directory.attribute(_per_plant_day(timed(feed, "generation_feed"), sums))
+    table = warehouse.table("generation")
+    days = in_ranges(_per_plant_day(timed(feed, "generation_feed"), sums), table.layout.order_by)
     with checked(days, "generation_feed", strict, warehouse.folder) as source:
-        return publish(days.dropna(subset=PLANT_DAY), warehouse.table("generation"), source, mark)
+        return publish(directory.attribute_ranges(days.dropna(subset=PLANT_DAY)), table, source, mark)
 
 
 def _per_plant_day(rows: DataFrame, figures: list[Column]) -> DataFrame:

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from gridspark import schemas
-from gridspark.jobs import merges, queries
+from gridspark.jobs import loads, merges, queries
 from gridspark.jobs.exports import PUBLICATIONS, publish_csv
 from gridspark.jobs.imports import import_csv
 from gridspark.jobs.updates import update_market
@@ -137,3 +137,12 @@ def test_new_labels_leave_the_rows_in_order(spark, market, rows_moved, appended)
     assert moved["shuffled"] < 100 + len(FACTS) * len(appended)
     assert as_stored(table) == ordered(FACTS + appended)
     assert table.read().where("operator = 'Two'").count() == 120
+
+
+def test_the_tasks_of_a_load_follow_the_size_of_the_feed(market, warehouse, settings, small_tasks, events_of):
+    settings({"spark.sql.shuffle.partitions": "2"})
+    events = events_of(lambda: loads.load_generation(market.raw("generation_feed"), market.directory, warehouse))
+    tasks = list(filter(None, (event.get("Task Metrics") for event in events)))
+    assert max(task["Output Metrics"]["Records Written"] for task in tasks) < len(FACTS) / 8
+    assert sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks) < 2.1 * len(FACTS)
+    assert as_stored(warehouse.table("generation")) == ordered(FACTS)
