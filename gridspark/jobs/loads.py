@@ -69,9 +69,10 @@ def load_offer_price(
     feed: DataFrame, directory: Directory, warehouse: Warehouse, strict: bool = False, mark: Mark | None = None
 ) -> LoadReport:
     rows = timed(feed, "offer_feed").withColumn("price", parse_number("valor"))
-    days = directory.enrich(_per_plant_day(rows, running_totals()))
+    table = warehouse.table("offer_price")
+    days = in_ranges(_per_plant_day(rows, running_totals()), table.layout.order_by)
     with checked(days, "offer_feed", strict, warehouse.folder) as source:
-        return publish(days.dropna(subset=PLANT_DAY), warehouse.table("offer_price"), source, mark)
+        return publish(directory.enrich_ranges(days.dropna(subset=PLANT_DAY)), table, source, mark)
 
 
 def load_generation(

@@ -11,6 +11,7 @@ from gridspark import schemas
 from gridspark.jobs import loads, merges, queries
 from gridspark.jobs.exports import PUBLICATIONS, publish_csv
 from gridspark.jobs.imports import import_csv
+from gridspark.jobs.refresh import refresh_market
 from gridspark.jobs.updates import update_market
 from gridspark.models.queries import generation_forecast
 from gridspark.operators import partitioning
@@ -44,7 +45,8 @@ def largest_task(events: list[dict]) -> int:
 def market(market_of, as_on_a_cluster):
     feed = [(code, str(date), str(value)) for date, code, value in FACTS]
     master, registry = [(1, "P01", "UNO", "Solar"), (2, "P02", "DOS", "Solar")], [(1, "UNO", "One"), (2, "DOS", "Two")]
-    return market_of(generation_feed=feed, offer_feed=feed, plant_master=master, plant_registry=registry)
+    spot = [(1, "PB_Nal", "2024-01-01", "TX1", "5")]
+    return market_of(generation_feed=feed, offer_feed=feed, spot_feed=spot, plant_master=master, plant_registry=registry)
 
 
 @pytest.fixture
@@ -146,3 +148,11 @@ def test_the_tasks_of_a_load_follow_the_size_of_the_feed(market, warehouse, sett
     assert max(task["Output Metrics"]["Records Written"] for task in tasks) < len(FACTS) / 8
     assert sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks) < 2.1 * len(FACTS)
     assert as_stored(warehouse.table("generation")) == ordered(FACTS)
+
+
+def test_a_refresh_stores_both_fact_tables_in_small_tasks(spark, market, warehouse, settings, small_tasks):
+    settings({"spark.sql.shuffle.partitions": "2"})
+    refresh_market(spark, market.folder, warehouse.folder)
+    assert max(pq.read_metadata(file).num_rows for file in Path(warehouse.folder).rglob("part-*")) < len(FACTS) / 8
+    assert as_stored(warehouse.table("generation")) == ordered(FACTS)
+    assert as_stored(warehouse.table("offer_price"), "offer_price") == ordered(FACTS)
